@@ -1,0 +1,58 @@
+"""The few file-system questions that Spark has no DataFrame call for. Nothing here deletes.
+
+They go through Hadoop's client, so they work on any store that the cluster can read.
+"""
+
+from pyspark.sql import SparkSession
+
+COMPLETE_MARKER = "_COMPLETE"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing files and folders that a path or glob pattern names, in order."""
+    files, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
+
+
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """The name of some visible file at or below a path or glob pattern, if there is one."""
+    files, location = _locate(spark, pattern)
+    for status in files.globStatus(location) or []:
+        listing = files.listFiles(status.getPath(), True)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name
+    return None
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    """A number above that of every folder ``v<number>-<kind>`` in ``root``, complete or not."""
+    return 1 + max(map(version_of, matching_paths(spark, f"{root}/v[0-9]*-*")), default=0)
+
+
+def version_folder(root: str, version: int, kind: str) -> str:
+    """The path of a numbered folder."""
+    return f"{root}/v{version:09d}-{kind}"
+
+
+def version_of(folder: str) -> int:
+    """The number in the path of a numbered folder."""
+    return int(folder.rpartition("/v")[2].partition("-")[0])
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Commit a numbered folder. Until this one empty file exists, readers ignore the folder."""
+    files, marker = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
+    files.create(marker, False).close()
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """The committed numbered folders in ``root``, oldest first."""
+    markers = matching_paths(spark, f"{root}/v[0-9]*-*/{COMPLETE_MARKER}")
+    return [marker.rpartition("/")[0] for marker in markers]
