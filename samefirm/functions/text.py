@@ -20,8 +20,11 @@ WORD_CHARACTER = "\\p{L}\\p{N}_\U00010400"
 
 
 def whole_word(pattern: str) -> str:
-    """A regular expression for ``pattern`` with no letter, number or underscore next to it."""
-    return f"(?<![{WORD_CHARACTER}])(?:{pattern})(?![{WORD_CHARACTER}])"
+    """A regular expression for ``pattern`` with no letter, number or underscore next to it.
+
+    The first, ASCII-only, test is redundant. It rejects most positions at half the cost.
+    """
+    return rf"(?<!\w)(?<![{WORD_CHARACTER}])(?:{pattern})(?![{WORD_CHARACTER}])"
 
 
 def or_empty(text: Column | str) -> Column:

@@ -1,16 +1,28 @@
 """Between the two shapes of a set of pairs, lists per anchor and rows, and on to their records."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, CANDIDATE, CANDIDATE_LIST, COUNTRY, ID, PAIR, SOURCE
+from samefirm.columns import (
+    ANCHOR,
+    CANDIDATE,
+    CANDIDATE_LIST,
+    COUNTRY,
+    ID,
+    MATCH_LIST,
+    PAIR,
+    SOURCE,
+)
 from samefirm.functions.id_lists import joined_ids, split_ids
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.skew import join_one
 from samefirm.workspace import checkpointed
 
+# Each kind of list, and the column that holds its length.
+LIST_SIZES = {CANDIDATE_LIST: "n_candidates", MATCH_LIST: "n_matches"}
+
 
 def explode_lists(lists: DataFrame, column: str) -> DataFrame:
     """One row per item of an id-list table, repeats included; a null item for an empty list."""
@@ -22,13 +34,19 @@ def listed_pairs(lists: DataFrame, column: str = CANDIDATE_LIST) -> DataFrame:
     return explode_lists(lists, column).dropna().distinct()
 
 
-def lists_per_anchor(anchors: DataFrame, pairs: DataFrame, column: str, count: str) -> DataFrame:
-    """Add to every row of ``anchors`` the sorted list and the number of its distinct ``pairs``.
+def lists_per_anchor(anchors: DataFrame, pair_sets: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for every anchor, with its country and a sorted list for each set of its pairs.
 
-    A list is one cell, so only final outputs take this shape. Everything before works on rows.
+    ``pair_sets`` maps a list column of ``LIST_SIZES`` to distinct pairs. A list is a single cell,
+    so only final outputs take this shape. Everything before them works on one row per pair.
     """
-    lists = pairs.groupBy(ANCHOR).agg(joined_ids(CANDIDATE).alias(column), F.count("*").alias(count))
-    return anchors.join(lists, ANCHOR, "left").fillna({column: "", count: 0})
+    rows = anchors.selectExpr(f"{ID} AS {ANCHOR}", COUNTRY)
+    aggregates = [F.max(COUNTRY).alias(COUNTRY)]
+    for column, pairs in pair_sets.items():
+        items = pairs.selectExpr(ANCHOR, f"{CANDIDATE} AS {column}")
+        rows = rows.unionByName(items, allowMissingColumns=True)
+        aggregates += [joined_ids(column).alias(column), F.count(column).alias(LIST_SIZES[column])]
+    return rows.groupBy(ANCHOR).agg(*aggregates)
 
 
 def attach_records(
@@ -36,7 +54,7 @@ def attach_records(
 ) -> DataFrame:
     """Add ``fields`` of the anchor as ``s1_<field>`` and of the candidate as ``cand_<field>``.
 
-    A chain gives one anchor a large share of all pairs, so that join is salted.
+    A chain gives one anchor a large share of all pairs, so that join is salted if need be.
     """
     anchors, pool = (
         records.selectExpr(f"{ID} AS {key}", *(f"{field} AS {prefix}_{field}" for field in fields))
@@ -50,7 +68,7 @@ def build_pairs(candidate_lists: DataFrame, corpus: Corpus, fields: Sequence[str
 
     A pair is ``usable`` if both records exist and lie in the same country.
     """
-    pairs = checkpointed(listed_pairs(candidate_lists))
+    pairs = listed_pairs(candidate_lists)
     usable = F.expr(f"coalesce(s1_{COUNTRY} = cand_{COUNTRY}, false)")
     return attach_records(pairs, corpus, [*fields, COUNTRY], "left").withColumn("usable", usable)
 

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from samefirm.columns import COUNTRY, ID, NORMALIZED_FIELDS, RAW_FIELDS, SOURCE
 from samefirm.functions import names, places
 from samefirm.functions.text import apply_rules, clean, squeeze
+from samefirm.operators.skew import planned_bytes
 from samefirm.workspace import checkpointed
 
 RULES_PER_PASS = 1_000
 
+_SMALL_INPUT_BYTES_PER_CORE = 1 << 20
+_LEAST_BYTES_PER_TASK = 1 << 17
+
 
 def stack_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the sources, each with the name of its source and with null fields empty."""
@@ -24,7 +28,12 @@ def stack_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 def union_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The records of the sources: :func:`stack_rows` with repeated rows counted once."""
-    return stack_rows(sources).distinct()
+    rows = stack_rows(sources)
+    # Spark would pack a small input into one or two tasks, not knowing what normalizing it costs.
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows)
+    if size < cores * _SMALL_INPUT_BYTES_PER_CORE:
+        rows = rows.repartition(min(cores, 1 + size // _LEAST_BYTES_PER_TASK), ID)
+    return rows.distinct()
 
 
 def normalize_records(

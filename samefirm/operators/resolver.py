@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from samefirm.columns import ANCHOR, CANDIDATE_LIST, COUNTRY, FEATURES, ID, MATCH_LIST
+from samefirm.columns import ANCHOR, CANDIDATE_LIST, COUNTRY, FEATURES, MATCH_LIST
 from samefirm.functions.scores import Weights, complete_weights
 from samefirm.operators.blocking import find_candidates
 from samefirm.operators.corpus import Corpus
@@ -32,9 +32,8 @@ class Resolution:
 
     def lists(self) -> DataFrame:
         """One row for every anchor: its country, and the list and number of each kind of pair."""
-        anchors = self.anchors.selectExpr(f"{ID} AS {ANCHOR}", COUNTRY)
-        blocked = lists_per_anchor(anchors, self.candidates, CANDIDATE_LIST, "n_candidates")
-        return lists_per_anchor(blocked, self.matches, MATCH_LIST, "n_matches")
+        lists = {CANDIDATE_LIST: self.candidates, MATCH_LIST: self.matches}
+        return lists_per_anchor(self.anchors, lists)
 
     def summary(self) -> DataFrame:
         """Anchors, candidate pairs and anchors with a match, per country and overall."""

@@ -18,6 +18,20 @@ _RANK_PUSHDOWN_LIMIT = 1_000
 _RANKING_SALTS = 64
 
 
+def planned_bytes(table: DataFrame) -> int:
+    """The size by which Spark plans ``table``, found without running a job.
+
+    It is real for a stored table and errs on the large side after a join or an aggregation.
+    """
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is within the session's own threshold for broadcast joins."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return planned_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a narrow table once, and mark it for broadcast only if a count proves it small."""
     table = checkpointed(table)
@@ -38,11 +52,13 @@ def grid_column(spread: Column, n_rows: Column, n_columns: Column) -> Column:
 def join_many(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Inner many-to-many join in which keys with a large output are salted.
+    """Inner many-to-many join. A small ``left`` is broadcast; else keys with many pairs are salted.
 
     Adaptive execution sees only the bytes that go into a join, not the pairs that come out, so
     it would leave such keys to one task. Both inputs are read twice and should be stored.
     """
+    if fits_broadcast(left):
+        return F.broadcast(left).join(right, list(on))
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
     sizes = sides.groupBy(*on).agg(
         F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
@@ -57,10 +73,12 @@ def join_one(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Inner or left join to a table with one row per key, salting keys that many rows hold.
+    """Inner or left join to a table with one row per key.
 
-    ``rows`` is read twice and should be cheap to compute.
+    A small table is broadcast. Otherwise a first pass over ``rows`` finds the keys to salt.
     """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
     sizes = rows.groupBy(*on).agg(F.expr("count(*) AS n_left"), F.expr("1 AS n_right"))
     return _salted_join(rows, table, list(on), how, sizes, rows_per_salt)
 
@@ -74,20 +92,23 @@ def _salted_join(
     holds a tiny share of the work and is joined unsalted.
     """
     n_joined = "double(greatest(n_left, 1)) * greatest(n_right, 1)"
-    hot = checkpointed(
-        sizes.withColumn("salts", F.expr(f"least(ceil({n_joined} / {rows_per_salt}), {MOST_SALTS})"))
+    salts = f"least(ceil({n_joined} / {rows_per_salt}), {MOST_SALTS})"
+    hot_keys = (
+        sizes.withColumn("salts", F.expr(salts))
         .where("salts > 1")
         .orderBy(F.desc("salts"))
         .limit(BROADCAST_ROWS)
-        .select(
+        .selectExpr(
             *on,
-            F.expr("if(n_left >= n_right, salts, 1) AS left_parts"),
-            F.expr("if(n_left >= n_right, 1, salts) AS right_parts"),
+            "if(n_left >= n_right, salts, 1) AS left_parts",
+            "if(n_left >= n_right, 1, salts) AS right_parts",
         )
+        .toArrow()
     )
-    if hot.isEmpty():
+    if hot_keys.num_rows == 0:
         return left.join(right, on, how)
 
+    hot = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
     parts = F.expr("coalesce(left_parts, 1)"), F.expr("coalesce(right_parts, 1)")
     left, right = (
         side.join(F.broadcast(hot), on, "left").select(

@@ -10,14 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samefirm.columns import COUNTRY, ID, SOURCE
 from samefirm.functions.grams import Vocabulary, count_grams, cut_texts, paired_dots, vectorize
-from samefirm.operators.skew import BROADCAST_ROWS, top_per_group
-from samefirm.workspace import checkpointed
+from samefirm.operators.skew import BROADCAST_ROWS
+from samefirm.workspace import checkpointed, stored
 
 GROUP = [COUNTRY, SOURCE]
 TEXT = "match_text"
@@ -25,10 +25,12 @@ TEXT = "match_text"
 GRAM_SIZES = (2, 3, 4)
 MIN_RECORDS_PER_GRAM = 2
 MAX_GRAMS = 10_000
+_GRAM_SALTS = 64
 
 # Shards are measured in bytes of text, plus an allowance for each row.
 ROW_OVERHEAD = 32
 SHARD_BYTES = (200_000, 8_000_000)
+_SHARDS_PER_TASK = 16
 _MOST_TASKS = 100_000
 
 ShardTask = Callable[[pa.RecordBatch, Vocabulary], pa.Table]
@@ -43,17 +45,22 @@ class ShardPlan:
 
     @classmethod
     def of(cls, table: DataFrame) -> "ShardPlan":
-        """Compute the table once. It is broadcast if it proves small and joined as usual if not."""
-        table = checkpointed(table)
-        n_rows, n_shards = table.selectExpr("count(*)", "zeroifnull(sum(n_shards))").first()
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(max(cores, n_shards // 8), _MOST_TASKS)
-        return cls(F.broadcast(table) if n_rows <= BROADCAST_ROWS else table, n_tasks)
+        """Compute the table. It is broadcast if it proves small, and joined as usual if not."""
+        spark = table.sparkSession
+        head = table.limit(BROADCAST_ROWS + 1).toArrow()
+        if head.num_rows <= BROADCAST_ROWS:
+            table = F.broadcast(spark.createDataFrame(head))
+            n_shards = sum(head["n_shards"].to_pylist())
+        else:
+            table = stored(table, "shards")
+            n_shards = table.selectExpr("sum(n_shards)").first()[0]
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_shards // _SHARDS_PER_TASK)
+        return cls(table, min(n_tasks, _MOST_TASKS))
 
 
 @dataclass(frozen=True)
 class TfidfModel:
-    """Fitted models: a table with one row per group, whose ``entries`` are its vocabulary."""
+    """Fitted models: a table with one row per group, whose arrays are its vocabulary."""
 
     groups: DataFrame
     gram_sizes: Sequence[int]
@@ -73,31 +80,39 @@ class TfidfModel:
         weighs ``ln((1 + N) / (1 + df)) + 1``.
         """
         sizes = tuple(sorted(set(gram_sizes)))
-        frequent = (
-            pool.select(*GROUP, TEXT)
-            .mapInArrow(
-                lambda batches: _partial_counts(batches, sizes),
-                f"{COUNTRY} string, {SOURCE} string, gram string, df bigint, total_count bigint",
-            )
-            .groupBy(*GROUP, "gram")
-            .agg(F.sum("df").alias("df"), F.sum("total_count").alias("total_count"))
-            .where(F.col("df") >= min_records)
+        partial_counts = pool.select(*GROUP, TEXT).mapInArrow(
+            lambda batches: _partial_counts(batches, sizes),
+            f"{COUNTRY} string, {SOURCE} string, gram string, df bigint, total_count bigint",
         )
-        counts = (
-            top_per_group(frequent, GROUP, [F.desc("total_count"), "gram"], max_grams, "gram_rank")
-            .groupBy(*GROUP)
-            .agg(F.expr("sort_array(collect_list(struct(gram, df, total_count))) AS counts"))
+        # Grams are summed and trimmed in salted parts, so no task sees all those of a country.
+        entries = (
+            partial_counts.withColumn("salt", F.pmod(F.hash("gram"), _GRAM_SALTS))
+            .repartition(*GROUP, "salt")
+            .groupBy(*GROUP, "salt", "gram")
+            .agg(F.expr("sum(df) AS df"), F.expr("sum(total_count) AS total_count"))
+            .where(F.col("df") >= min_records)
         )
-        entries = F.expr(
-            "transform(counts, c -> struct(c.gram AS gram, c.df AS df,"
-            " c.total_count AS total_count, ln((1 + count) / (1 + c.df)) + 1 AS idf)) AS entries"
+        for keys in ([*GROUP, "salt"], GROUP):
+            rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("total_count"), "gram"))
+            entries = entries.withColumn("rank", rank).where(f"rank <= {max_grams + 1}")
+        # The first entry is the empty gram, which stands for the group as a whole.
+        groups = (
+            entries.groupBy(*GROUP)
+            .agg(F.expr("sort_array(collect_list(struct(gram, df, total_count))) AS entries"))
+            .selectExpr(*GROUP, "entries[0].df AS n", f"slice(entries, 2, {max_grams}) AS kept")
+            .selectExpr(
+                *GROUP,
+                "kept.gram",
+                "kept.df",
+                "kept.total_count",
+                "transform(kept.df, df -> ln((1 + n) / (1 + df)) + 1) AS idf",
+            )
         )
-        groups = counts.join(pool.groupBy(*GROUP).count(), GROUP).select(*GROUP, entries)
         return cls(checkpointed(groups), sizes)
 
     def vocabulary(self) -> DataFrame:
         """One row per group and gram, with its ``df``, ``total_count`` and ``idf``."""
-        return self.groups.select(*GROUP, F.inline("entries"))
+        return self.groups.selectExpr(*GROUP, "inline(arrays_zip(gram, df, total_count, idf))")
 
     def transform(self, records: DataFrame) -> DataFrame:
         """The non-zero weights of each record's unit vector, under the model of its group."""
@@ -142,14 +157,13 @@ class TfidfModel:
         sizes = self.gram_sizes
 
         def run(shard: pa.Table, model: pa.Table) -> pa.Table:
-            entries = model["entries"].combine_chunks().flatten()
-            vocabulary = Vocabulary(entries.field("gram"), entries.field("idf").to_numpy(), sizes)
-            columns = [column.combine_chunks() for column in shard.columns]
-            return task(pa.record_batch(columns, shard.column_names), vocabulary)
+            grams, idf = (model[name].combine_chunks().flatten() for name in ("gram", "idf"))
+            return task(_as_one_batch(shard), Vocabulary(grams, idf.to_numpy(), sizes))
 
         copies = self.groups.join(plan.table, GROUP).selectExpr(
             *(f"{column} AS {column}" for column in GROUP),
-            "transform(entries, e -> struct(e.gram AS gram, e.idf AS idf)) AS entries",
+            "gram",
+            "idf",
             "explode(sequence(first_shard, first_shard + n_shards - 1)) AS shard",
         )
         in_turn = F.expr(f"int(pmod(hash({COUNTRY}, {SOURCE}) + shard, {plan.n_tasks}))")
@@ -196,19 +210,44 @@ def char_ngrams(records: DataFrame, gram_sizes: Sequence[int] = GRAM_SIZES) -> D
     return records.select(ID, TEXT).mapInArrow(count, schema)
 
 
+def _as_one_batch(table: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
+
+
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about the size of a large shard."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= SHARD_BYTES[1]:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _partial_counts(
     batches: Iterator[pa.RecordBatch], sizes: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    """Gram counts per group within each batch, so that only totals are shuffled."""
-    for batch in batches:
+    """Gram counts per group within each stretch of rows, so that only totals are shuffled.
+
+    Every record also holds the empty gram, more often than any other, which counts the records.
+    """
+    for batch in _enlarged(batches):
         country, source = (batch[name].dictionary_encode().indices.to_numpy() for name in GROUP)
         group = country.astype(np.int64) * len(batch) + source
-        for number in np.unique(group):
-            members = batch.filter(group == number)
-            cut = cut_texts(members[TEXT], sizes)
-            grams, counts = count_grams(cut)
-            labels = {name: pa.repeat(members[name][0], len(cut.grams)) for name in GROUP}
-            totals = np.bincount(grams.items, counts).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            cut = cut_texts(batch[TEXT].take(rows), sizes)
+            held, counts = count_grams(cut)
+            grams = pa.concat_arrays([cut.grams, pa.array([""])])
+            totals = np.bincount(held.items, counts).astype(np.int64)
             yield pa.record_batch(
-                {**labels, "gram": cut.grams, "df": np.bincount(grams.items), "total_count": totals}
+                {
+                    **{name: pa.repeat(batch[name][rows[0]], len(grams)) for name in GROUP},
+                    "gram": grams,
+                    "df": np.append(np.bincount(held.items), len(rows)),
+                    "total_count": np.append(totals, totals.sum()),
+                }
             )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefirm.columns import ANCHOR, CANDIDATE_LIST, COUNTRY, FEATURES, ID, MATCH_LIST, PAIR, POOL_SOURCES, SCORE, SOURCE
+from samefirm.columns import ANCHOR, CANDIDATE_LIST, COUNTRY, FEATURES, MATCH_LIST, PAIR, POOL_SOURCES, SCORE, SOURCE
 from samefirm.operators import assignment, clusters, pairs
 from samefirm.operators.features import AGREEMENTS, COSINE
 from samefirm.operators.scoring import select_matches
@@ -91,8 +91,7 @@ def pool_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lists(data: Dataset, some_pairs: DataFrame, column: str) -> DataFrame:
-    anchors = data.corpus.anchors.selectExpr(f"{ID} AS {ANCHOR}")
-    return pairs.lists_per_anchor(anchors, some_pairs, column, "n").drop("n")
+    return pairs.lists_per_anchor(data.corpus.anchors, {column: some_pairs}).select(ANCHOR, column)
 
 
 def candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
