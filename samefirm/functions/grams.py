@@ -13,11 +13,21 @@ import pyarrow.compute as pc
 
 NO_GRAM = -1
 
+# Fills a window that reaches past its token. Cleaned text holds no line break, nor a tab.
+_FILLER = "\n"
+
 # Bounds on one step of paired_dots: vectors laid out densely, and products held at once.
 _DENSE_VECTORS = 64
 _PRODUCTS_AT_ONCE = 1 << 16
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integer ranges with these starts and lengths, end to end."""
+    positions = np.repeat(starts - (lengths.cumsum() - lengths), lengths)
+    positions += np.arange(len(positions))
+    return positions
+
+
 class Ragged(NamedTuple):
     """Rows of unequal length: row ``n`` is ``items[offsets[n]:offsets[n + 1]]``."""
 
@@ -29,6 +39,11 @@ class Ragged(NamedTuple):
         """Build from items that are already in row order."""
         return cls(row_of_item.searchsorted(np.arange(n_rows + 1, dtype=row_of_item.dtype)), items)
 
+    @classmethod
+    def from_lengths(cls, lengths: np.ndarray, items: np.ndarray) -> "Ragged":
+        """Build from the items of all rows, one row after another."""
+        return cls(np.concatenate([[0], lengths.cumsum()]), items)
+
     @property
     def n_rows(self) -> int:
         return len(self.offsets) - 1
@@ -44,9 +59,12 @@ class Ragged(NamedTuple):
         """Where the items of ``rows`` lie, one row after another, and how many each row has."""
         starts = self.offsets[rows]
         lengths = self.offsets[rows + 1] - starts
-        positions = np.repeat(starts - (lengths.cumsum() - lengths), lengths)
-        positions += np.arange(len(positions))
-        return positions, lengths
+        return spans(starts, lengths), lengths
+
+    def without(self, item: int) -> "Ragged":
+        """The same rows with every occurrence of ``item`` left out."""
+        kept = np.flatnonzero(self.items != item)
+        return Ragged(kept.searchsorted(self.offsets), self.items[kept])
 
 
 class Vocabulary(NamedTuple):
@@ -58,10 +76,17 @@ class Vocabulary(NamedTuple):
 
 
 class CutTexts(NamedTuple):
-    """Texts as lists of tokens, and each distinct token as the grams that start along it."""
+    """Texts as lists of tokens, tokens as lists of windows, and windows as grams.
+
+    A window is the stretch of a token, as long as the longest gram, that starts at one position.
+    Its row of ``window_grams`` holds, per size, the number within ``grams`` of the gram that
+    starts there, or ``NO_GRAM`` if none fits or it is not listed. Tokens and windows recur a
+    lot, and each distinct one is held once.
+    """
 
     text_tokens: Ragged
-    token_grams: Ragged
+    token_windows: Ragged
+    window_grams: np.ndarray
     grams: pa.Array
 
 
@@ -74,48 +99,53 @@ class Vectors(NamedTuple):
 
 
 def cut_texts(texts: pa.Array, sizes: Sequence[int], grams: pa.Array | None = None) -> CutTexts:
-    """Cut texts into tokens, and each distinct token, padded with spaces, into grams.
+    """Cut cleaned texts into space-padded tokens, and those into grams of ascending ``sizes``.
 
-    An item of ``token_grams`` is one position in a token. It holds, per size, the number within
-    ``grams`` of the gram that starts there, or ``NO_GRAM`` if none fits or it is not listed.
-    Without ``grams``, all grams that occur are listed.
+    Without ``grams``, all the grams that occur are listed.
     """
     pieces = pc.split_pattern(texts, " ")
     is_token = pc.not_equal(pieces.flatten(), "")
     tokens = pieces.flatten().filter(is_token).dictionary_encode()
     text_of_token = pieces.value_parent_indices().filter(is_token).to_numpy()
     text_tokens = Ragged.from_rows(text_of_token, tokens.indices.to_numpy(), len(texts))
+    token_windows, windows = _cut_tokens(tokens.dictionary, sizes[0], sizes[-1])
 
-    padded = [f" {token} " for token in tokens.dictionary.to_numpy(zero_copy_only=False)]
-    offsets = np.cumsum([0, *map(len, padded)])
-    room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
-    characters = pa.array(list("".join(padded) + " " * max(sizes)), pa.string())
-    windows = []
-    for size in sizes:
-        shifted = [characters.slice(step, len(room)) for step in range(size)]
-        windows.append(pc.if_else(room >= size, pc.binary_join_element_wise(*shifted, ""), None))
-    found = pa.concat_arrays(windows).dictionary_encode()
-    numbers = found.indices
+    openings = pa.concat_arrays([pc.utf8_slice_codeunits(windows, 0, size) for size in sizes])
+    openings = pc.if_else(pc.ends_with(openings, _FILLER), None, openings)
     if grams is None:
-        grams = found.dictionary
-    else:
-        numbers = pc.index_in(found.dictionary, grams).take(numbers)
-    by_position = numbers.fill_null(NO_GRAM).to_numpy().reshape(len(sizes), len(room)).T
-    return CutTexts(text_tokens, Ragged(offsets, by_position), grams)
+        grams = openings.drop_null().unique()
+    numbers = pc.index_in(openings, grams).fill_null(NO_GRAM).to_numpy()
+    return CutTexts(text_tokens, token_windows, numbers.reshape(len(sizes), -1).T.copy(), grams)
+
+
+def _cut_tokens(tokens: pa.Array, shortest: int, width: int) -> tuple[Ragged, pa.Array]:
+    """The windows of each token, and the distinct windows as text filled up to ``width``."""
+    ending = " " + _FILLER * width
+    joined = "".join([f" {token}{ending}" for token in tokens.to_numpy(zero_copy_only=False)])
+    characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    lengths = pc.utf8_length(tokens).to_numpy().astype(np.intp) + 2
+    n_windows = (lengths - shortest + 1).clip(0)
+    starts = spans((lengths + width).cumsum() - (lengths + width), n_windows)
+
+    cells = np.column_stack([characters[starts + step] for step in range(width)])
+    found = pa.Array.from_buffers(pa.binary(4 * width), len(cells), [None, pa.py_buffer(cells)])
+    numbers = found.dictionary_encode().indices.to_numpy()
+    tab_ended = np.full((numbers.max(initial=-1) + 1, width + 1), ord("\t"), "<u4")
+    tab_ended[numbers, :width] = cells
+    windows = pc.split_pattern([tab_ended.tobytes().decode("utf-32-le")], "\t").flatten()[:-1]
+    return Ragged.from_lengths(n_windows, numbers), windows
 
 
 def count_grams(cut: CutTexts) -> tuple[Ragged, np.ndarray]:
     """The distinct grams of each text, in ascending order of number, and how often each occurs."""
     n_texts, n_grams = cut.text_tokens.n_rows, max(len(cut.grams), 1)
     narrow = np.min_scalar_type((n_texts + 1) * n_grams)
-    listed = cut.token_grams.items != NO_GRAM
-    token = np.repeat(cut.token_grams.row_of_item(), listed.sum(axis=1))
-    numbers = cut.token_grams.items[listed].astype(narrow)
-    positions, lengths = Ragged.from_rows(token, numbers, cut.token_grams.n_rows).locate(
-        cut.text_tokens.items
-    )
+    along_tokens = cut.window_grams.take(cut.token_windows.items, axis=0)
+    token_grams = Ragged(cut.token_windows.offsets * along_tokens.shape[1], along_tokens.ravel())
+    token_grams = token_grams.without(NO_GRAM)
+    positions, lengths = token_grams.locate(cut.text_tokens.items)
     cells = np.repeat((cut.text_tokens.row_of_item() * n_grams).astype(narrow), lengths)
-    cells, counts = np.unique(cells + numbers[positions], return_counts=True)
+    cells, counts = np.unique(cells + token_grams.items.astype(narrow)[positions], return_counts=True)
     text = cells // n_grams
     return Ragged.from_rows(text, (cells - text * n_grams).astype(np.intp), n_texts), counts
 

@@ -28,53 +28,58 @@ _ROWS_AT_ONCE = 2048
 
 
 class _RowSums:
-    """For each row of a ragged index, the sum of the table rows that it names."""
+    """For each row of a ragged index, the sum of the table rows that it names.
 
-    def __init__(self, index: Ragged):
-        self._n_rows = index.n_rows
+    Rows of equal length are summed together, so the sums come out ordered by length: that of row
+    ``n`` is at ``place[n]``. Likewise the table's row ``n`` is expected at ``table_place[n]``.
+    """
+
+    def __init__(self, index: Ragged, table_place: np.ndarray):
+        order = np.argsort(index.lengths, kind="stable")
+        self.place = np.empty_like(order)
+        self.place[order] = np.arange(len(order))
         self._steps = []
-        lengths = index.lengths
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            n_steps = min(len(rows), 1 + len(rows) * length // _ROWS_AT_ONCE)
-            for part in np.array_split(rows, n_steps):
-                named = index.items[index.offsets[part] + np.arange(length)[:, None]]
-                self._steps.append((part, named.astype(np.intp)))
-
-    def __call__(self, table: np.ndarray, dtype: np.dtype) -> np.ndarray:
-        sums = np.empty((self._n_rows, table.shape[1]), dtype)
-        for rows, named in self._steps:
-            sums[rows] = table.take(named, axis=0).sum(axis=0, dtype=dtype)
+        runs = np.unique(index.lengths[order], return_index=True, return_counts=True)
+        for length, first, n_rows in zip(*runs):
+            rows_per_step = max(1, _ROWS_AT_ONCE // max(1, length))
+            for start in range(first, first + n_rows, rows_per_step):
+                part = slice(start, min(start + rows_per_step, first + n_rows))
+                named = index.items[index.offsets[order[part]] + np.arange(length)[:, None]]
+                self._steps.append((part, table_place[named]))
+
+    def __call__(self, table: np.ndarray) -> np.ndarray:
+        sums = np.empty((len(self.place), table.shape[1]), table.dtype)
+        for part, named in self._steps:
+            np.add.reduce(table.take(named, axis=0), axis=0, dtype=table.dtype, out=sums[part])
         return sums
 
 
 class _TextSums:
-    """For each text, the sum of the table rows of all its grams.
+    """For each text, the sum of the table rows of all its grams; that of text ``n`` at ``place[n]``.
 
-    Texts share tokens and tokens share windows of characters, so sums are built up from each
-    distinct window to each distinct token to the texts. That takes a fifth of the additions.
-    The table's last row, which ``NO_GRAM`` names, must be zero.
+    Texts share tokens and tokens share windows, so sums are built up level by level over the
+    distinct ones. That takes a fifth of the additions.
     """
 
-    def __init__(self, cut: CutTexts, dtype: np.dtype):
-        starting = cut.token_grams.items
-        longest = np.full(len(starting), NO_GRAM)
-        for numbers in starting.T:
+    def __init__(self, cut: CutTexts):
+        # A window's longest listed gram determines its others, so it can stand for the window.
+        longest = np.full(len(cut.window_grams), NO_GRAM)
+        for numbers in cut.window_grams.T:
             longest = np.where(numbers == NO_GRAM, longest, numbers)
-        used = np.flatnonzero(longest != NO_GRAM)
-        _, example, window = np.unique(longest[used], return_index=True, return_inverse=True)
-        windows = starting[used[example]]
-        token = cut.token_grams.row_of_item()[used]
-        self._dtype = dtype
-        self._levels = [
-            _RowSums(Ragged(np.arange(len(windows) + 1) * windows.shape[1], windows.ravel())),
-            _RowSums(Ragged.from_rows(token, window, cut.token_grams.n_rows)),
-            _RowSums(cut.text_tokens),
-        ]
+        with_prefixes = np.full((len(cut.grams) + 1, cut.window_grams.shape[1]), NO_GRAM)
+        with_prefixes[longest] = cut.window_grams
+        listed = with_prefixes != NO_GRAM
+        windows = Ragged.from_lengths(listed.sum(axis=1), with_prefixes[listed])
+        tokens = Ragged(cut.token_windows.offsets, longest[cut.token_windows.items]).without(NO_GRAM)
+
+        self.place, self._levels = np.arange(len(cut.grams)), []
+        for index in (windows, tokens, cut.text_tokens):
+            self._levels.append(_RowSums(index, self.place))
+            self.place = self._levels[-1].place
 
     def __call__(self, table: np.ndarray) -> np.ndarray:
         for level in self._levels:
-            table = level(table, self._dtype)
+            table = level(table)
         return table
 
 
@@ -85,18 +90,19 @@ class _Pool:
         cut = cut_texts(texts, vocabulary.sizes, vocabulary.grams)
         self.vectors = unit_vectors(cut, vocabulary.idf)
         self._idf = vocabulary.idf
-        self._to_cosine = (1 / (_SCALE * self.vectors.norms.clip(1))).astype(np.float32)[:, None]
-        self._sums = _TextSums(cut, np.uint16)
+        self._sums = _TextSums(cut)
+        self.text_of_row = np.argsort(self._sums.place)
+        norms = self.vectors.norms[self.text_of_row]
+        self._to_cosine = (1 / (_SCALE * norms.clip(1))).astype(np.float32)[:, None]
 
         # Rounding adds less than 1 per gram. Sums that could outgrow 16 bits are redone in more.
-        grams_of_token = cut.token_grams.lengths[cut.text_tokens.items] * len(vocabulary.sizes)
+        grams_of_token = cut.token_windows.lengths[cut.text_tokens.items] * len(vocabulary.sizes)
         n_grams = np.bincount(cut.text_tokens.row_of_item(), grams_of_token, len(texts))
-        largest_sum = _SCALE * self.vectors.norms + n_grams
-        self._long = np.flatnonzero(largest_sum > np.iinfo(np.uint16).max)
-        self._long_sums = _TextSums(
-            cut_texts(texts.take(self._long), vocabulary.sizes, vocabulary.grams),
-            np.min_scalar_type(int(largest_sum.max()) + 1),
-        )
+        largest_sum = _SCALE * norms + n_grams[self.text_of_row]
+        self._long_rows = np.flatnonzero(largest_sum > np.iinfo(np.uint16).max)
+        self._long_type = np.min_scalar_type(int(largest_sum.max()) + 1)
+        long_texts = texts.take(self.text_of_row[self._long_rows])
+        self._long_sums = _TextSums(cut_texts(long_texts, vocabulary.sizes, vocabulary.grams))
 
     def estimate(self, anchors: Vectors, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Estimated cosines, one column per anchor, and how far off each column can be.
@@ -110,22 +116,27 @@ class _Pool:
         rounded = np.rint(anchors.weights[at] / step).clip(1)
         error = np.sqrt(np.bincount(column, (rounded * step - anchors.weights[at]) ** 2, len(rows)))
 
-        table = np.zeros((len(self._idf) + 1, len(rows)), np.uint16)
+        table = np.zeros((len(self._idf), len(rows)), np.uint16)
         table[grams, column] = rounded
         estimates = self._sums(table) * self._to_cosine
-        estimates[self._long] = self._long_sums(table) * self._to_cosine[self._long]
+        if self._long_rows.size:
+            long_sums = self._long_sums(table.astype(self._long_type))[self._long_sums.place]
+            estimates[self._long_rows] = long_sums * self._to_cosine[self._long_rows]
         return estimates, error + 8 * np.finfo(np.float32).eps
 
 
-def _contenders(estimates: np.ndarray, error: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of every estimate whose exact value could be among its column's best ``k``."""
+def _contenders(
+    estimates: np.ndarray, error: np.ndarray, text_of_row: np.ndarray, k: int, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Text and column of every estimate whose exact value could be among its column's best ``k``."""
     n_pool, n_anchors = estimates.shape
     n_groups = min(n_pool, 12 * k)
     group_best = estimates[: n_pool - n_pool % n_groups].reshape(-1, n_groups, n_anchors).max(axis=0)
-    floor = np.partition(group_best, -k, axis=0)[-k] - 2 * error
+    floor = np.maximum(np.partition(group_best, -k, axis=0)[-k] - error, min_cosine) - error
     contending = estimates > floor.clip(0).astype(np.float32)
-    contending[:k] |= floor <= 0
-    return np.divmod(np.flatnonzero(contending), n_anchors)
+    contending[text_of_row < k] |= floor <= 0
+    rows, columns = np.divmod(np.flatnonzero(contending), n_anchors)
+    return text_of_row[rows], columns
 
 
 def _first_of_each(groups: np.ndarray, k: int) -> np.ndarray:
@@ -134,11 +145,16 @@ def _first_of_each(groups: np.ndarray, k: int) -> np.ndarray:
 
 
 def top_cosines(
-    anchor_texts: pa.Array, pool_texts: pa.Array, vocabulary: Vocabulary, k: int
+    anchor_texts: pa.Array,
+    pool_texts: pa.Array,
+    vocabulary: Vocabulary,
+    k: int,
+    min_cosine: float = 0,
 ) -> tuple[np.ndarray, ...]:
     """The anchor positions, pool positions and cosines of each anchor's ``k`` nearest texts.
 
-    Ties go to the earlier pool position, and texts with cosine 0 fill a list that is too short.
+    Ties go to the earlier pool position, and texts with cosine 0 fill a list that is too short,
+    unless ``min_cosine`` rules them out.
     """
     if len(anchor_texts) == 0 or len(pool_texts) == 0 or k == 0:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
@@ -147,13 +163,14 @@ def top_cosines(
     eligible = np.sort(by_text[_first_of_each(copy_of[by_text], k)])
     pool = _Pool(pool_texts.take(eligible), vocabulary)
     anchors = vectorize(anchor_texts, vocabulary)
+    k = min(k, len(eligible))
 
     found = []
     for start in range(0, len(anchor_texts), _ANCHORS_AT_ONCE):
         rows = np.arange(start, min(start + _ANCHORS_AT_ONCE, len(anchor_texts)))
-        record, column = _contenders(*pool.estimate(anchors, rows), min(k, len(eligible)))
+        record, column = _contenders(*pool.estimate(anchors, rows), pool.text_of_row, k, min_cosine)
         cosines = paired_dots(anchors, rows[column], pool.vectors, record, len(vocabulary.idf))
         ranked = np.lexsort((record, -cosines.round(RANK_DECIMALS), column))
-        best = ranked[_first_of_each(column[ranked], k)]
+        best = ranked[_first_of_each(column[ranked], k) & (cosines[ranked] >= min_cosine)]
         found.append((rows[column[best]], eligible[record[best]], cosines[best]))
     return tuple(map(np.concatenate, zip(*found)))

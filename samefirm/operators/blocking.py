@@ -14,7 +14,8 @@ from samefirm.workspace import checkpointed
 
 # The kinds of name key, and the column that holds each.
 NAME_KEYS = {"phonetic": "phonetic_key", "sorted": "sorted_key"}
-BLOCK = ["key_kind", COUNTRY, "block_key"]
+# The key comes first because Spark sorts fastest when the first column varies.
+BLOCK = ["block_key", COUNTRY, "key_kind"]
 
 
 def _memberships(corpus: Corpus, keys: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +51,7 @@ def block_sizes(corpus: Corpus) -> DataFrame:
         anchors.unionByName(pool, allowMissingColumns=True)
         .groupBy(*BLOCK)
         .agg(F.count(ANCHOR).alias("n_anchors"), F.count(CANDIDATE).alias("n_pool"))
-        .withColumn("n_pairs", F.expr("n_anchors * n_pool"))
+        .selectExpr(*reversed(BLOCK), "n_anchors", "n_pool", "n_anchors * n_pool AS n_pairs")
         .where("n_pairs > 0")
     )
 

@@ -88,7 +88,7 @@ def duplicate_groups(pool: DataFrame) -> DataFrame:
         f"struct({n} AS kind, {name} AS name, {place} AS place)"
         for n, (name, place) in enumerate(combinations)
     )
-    block = [COUNTRY, "kind", "name", "place"]
+    block = ["place", "name", "kind", COUNTRY]
     members = pool.selectExpr(ID, COUNTRY, f"inline(array({keys}))").where("name != '' AND place != ''")
     hubs = (
         members.groupBy(*block)

@@ -60,15 +60,21 @@ def search_cells(
     model: TfidfModel,
     top_k: int,
     tile_side_bytes: tuple[int, int] = TILE_SIDE_BYTES,
+    min_cosine: float = 0,
 ) -> DataFrame:
-    """Pairs that include each anchor's exact ``top_k`` among the pool rows of its ``cell``."""
+    """Pairs that include each anchor's exact ``top_k`` among the pool rows of its ``cell``.
+
+    Pairs below ``min_cosine`` are left out.
+    """
     if top_k < 0:
         raise ValueError(f"top_k must not be negative, got {top_k}")
 
     def search(tile: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Table:
         is_anchor = tile["is_anchor"].to_numpy(zero_copy_only=False)
         asking, offered = tile.filter(is_anchor), tile.filter(~is_anchor).sort_by(ID)
-        anchor, record, cosine = top_cosines(asking[TEXT], offered[TEXT], vocabulary, top_k)
+        anchor, record, cosine = top_cosines(
+            asking[TEXT], offered[TEXT], vocabulary, top_k, min_cosine
+        )
         pairs = [asking[ID].take(anchor), *offered.select([ID, *GROUP]).take(record).columns]
         return pa.table([*pairs, cosine], [ANCHOR, CANDIDATE, *GROUP, "cosine"])
 

@@ -31,7 +31,7 @@ def union_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     rows = stack_rows(sources)
     # Spark would pack a small input into one or two tasks, not knowing what normalizing it costs.
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows)
-    if size < cores * _SMALL_INPUT_BYTES_PER_CORE:
+    if _LEAST_BYTES_PER_TASK <= size < cores * _SMALL_INPUT_BYTES_PER_CORE:
         rows = rows.repartition(min(cores, 1 + size // _LEAST_BYTES_PER_TASK), ID)
     return rows.distinct()
 

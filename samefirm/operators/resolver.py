@@ -1,6 +1,7 @@
 """Blocking, scoring and selection put together: from a corpus to each anchor's matches."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -30,10 +31,18 @@ class Resolution:
     candidates: DataFrame
     matches: DataFrame
 
+    @cached_property
     def lists(self) -> DataFrame:
         """One row for every anchor: its country, and the list and number of each kind of pair."""
-        lists = {CANDIDATE_LIST: self.candidates, MATCH_LIST: self.matches}
-        return lists_per_anchor(self.anchors, lists)
+        return checkpointed(self._per_anchor())
+
+    def results(self) -> DataFrame:
+        """One row for every anchor: the number of its candidates and the list of its matches."""
+        return self._per_anchor().select(*RESULT_COLUMNS)
+
+    def _per_anchor(self) -> DataFrame:
+        pair_sets = {CANDIDATE_LIST: self.candidates, MATCH_LIST: self.matches}
+        return lists_per_anchor(self.anchors, pair_sets)
 
     def summary(self) -> DataFrame:
         """Anchors, candidate pairs and anchors with a match, per country and overall."""

@@ -54,8 +54,8 @@ class ShardPlan:
         else:
             table = stored(table, "shards")
             n_shards = table.selectExpr("sum(n_shards)").first()[0]
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_shards // _SHARDS_PER_TASK)
-        return cls(table, min(n_tasks, _MOST_TASKS))
+        cores = spark.sparkContext.defaultParallelism
+        return cls(table, min(cores * (1 + n_shards // (cores * _SHARDS_PER_TASK)), _MOST_TASKS))
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ class TfidfModel:
             .agg(F.expr("sum(df) AS df"), F.expr("sum(total_count) AS total_count"))
             .where(F.col("df") >= min_records)
         )
-        for keys in ([*GROUP, "salt"], GROUP):
+        for keys in (["salt", *GROUP], GROUP):
             rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("total_count"), "gram"))
             entries = entries.withColumn("rank", rank).where(f"rank <= {max_grams + 1}")
         # The first entry is the empty gram, which stands for the group as a whole.
@@ -170,7 +170,7 @@ class TfidfModel:
         shards, models = (
             side.withColumn("task", in_turn)
             .repartitionById(plan.n_tasks, "task")
-            .groupBy("task", *GROUP, "shard")
+            .groupBy("shard", *GROUP, "task")
             for side in (rows, copies)
         )
         return shards.cogroup(models).applyInArrow(run, schema)

@@ -1 +1,111 @@
-from samefirm.operators.neighbours import nearest_neighbours as approximate_neighbours
+"""Approximate nearest neighbours, for countries too large to compare in full.
+
+Close texts nearly always share a rare word, or else two of their most telling common words. So
+every record is filed under those keys, keys are hashed into cells of a few thousand records, and
+the exact search runs within each cell. No key is skipped and no cell is cut short: a large one is
+tiled like a country. An anchor meets a small fraction of the pool, and every cosine is exact.
+"""
+
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from samefirm.columns import ANCHOR, ID, PAIR, SOURCE
+from samefirm.functions.text import tokens
+from samefirm.operators.corpus import Corpus
+from samefirm.operators.neighbours import (
+    TOP_K,
+    anchors_per_source,
+    nearest_neighbours,
+    rank_neighbours,
+    search_cells,
+)
+from samefirm.operators.skew import broadcast_if_small, join_one
+from samefirm.operators.tfidf import GROUP, TEXT
+from samefirm.workspace import checkpointed, stored
+
+# Up to this many pool records in a country and source, the exact search is the cheaper one.
+EXACT_UP_TO = 50_000
+# A word is rare if at most this many of those records hold it.
+RARE_UP_TO = 256
+# Pool records per cell, before each is copied to the seven or so cells of its keys.
+RECORDS_PER_CELL = 400
+# Neighbours weaker than this are not looked for.
+MIN_COSINE = 0.25
+
+_TELLING_WORDS = 3
+# Past this rarity a word's grams drop out of the vocabulary, and it gains no further weight.
+_HIGHEST_RARITY = 6
+
+
+def approximate_neighbours(
+    corpus: Corpus,
+    top_k: int = TOP_K,
+    exact_up_to: int = EXACT_UP_TO,
+    rare_up_to: int = RARE_UP_TO,
+    records_per_cell: int = RECORDS_PER_CELL,
+) -> DataFrame:
+    """Like :func:`nearest_neighbours`, but a large country may miss some weaker neighbours."""
+    large = broadcast_if_small(
+        corpus.pool.groupBy(*GROUP).agg(F.count("*").alias("n_pool")).where(f"n_pool > {exact_up_to}")
+    )
+    if large.isEmpty():
+        return nearest_neighbours(corpus, top_k)
+    small = Corpus(corpus.anchors, corpus.pool.join(large, GROUP, "left_anti"), corpus.model)
+
+    anchors, pool = (
+        side.select(ID, *GROUP, TEXT).join(large, GROUP)
+        for side in (anchors_per_source(corpus.anchors), corpus.pool)
+    )
+    common = stored(_common_words(pool, rare_up_to), "common-words")
+    anchors, pool = (_file_in_cells(side, common, records_per_cell) for side in (anchors, pool))
+    found = search_cells(anchors, pool, corpus.model, top_k, min_cosine=MIN_COSINE)
+    once = found.repartition(ANCHOR, SOURCE).groupBy(*PAIR, *GROUP).agg(F.max("cosine").alias("cosine"))
+    return rank_neighbours(once, top_k).unionByName(nearest_neighbours(small, top_k))
+
+
+def _words(records: DataFrame) -> DataFrame:
+    return records.withColumn("word", F.explode(F.array_distinct(tokens(TEXT))))
+
+
+def _common_words(pool: DataFrame, rare_up_to: int) -> DataFrame:
+    """Each word that is not rare, with an estimate of its share in a vector's squared length."""
+    rarity = f"least(1 + ln(n_pool / count), {_HIGHEST_RARITY})"
+    return (
+        _words(pool)
+        .groupBy(*GROUP, "n_pool", "word")
+        .count()
+        .where(f"count > {rare_up_to}")
+        .selectExpr(*GROUP, "word", f"length(word) * pow({rarity}, 2) AS weight")
+    )
+
+
+def _file_in_cells(records: DataFrame, common: DataFrame, records_per_cell: int) -> DataFrame:
+    """Each record once for every distinct cell that its keys fall into.
+
+    A common word is also a key by itself where it makes up a third of the text.
+    """
+    pair_keys = ", ".join(
+        f"array_sort(array(get(telling, {a}), get(telling, {b})))"
+        for a, b in combinations(range(_TELLING_WORDS), 2)
+    )
+    words = _words(records).selectExpr(ID, *GROUP, "word", f"length({TEXT}) AS text_length")
+    keys = (
+        join_one(words, common, ["word", *GROUP], "left")
+        .groupBy(ID, SOURCE)
+        .agg(
+            F.expr(
+                "collect_list(array(word))"
+                " FILTER (WHERE weight IS NULL OR 3 * length(word) >= text_length) AS alone"
+            ),
+            F.expr(
+                "sort_array(collect_list(struct(weight, word))"
+                " FILTER (WHERE weight IS NOT NULL), false).word AS telling"
+            ),
+        )
+        .selectExpr(ID, SOURCE, f"alone || filter(array({pair_keys}), k -> k[1] IS NOT NULL) AS keys")
+    )
+    cells = f"array_distinct(transform(keys, k -> pmod(xxhash64(k), ceil(n_pool / {records_per_cell}))))"
+    filed = checkpointed(records.join(keys, [ID, SOURCE]).selectExpr(ID, *GROUP, TEXT, f"{cells} AS cell"))
+    return filed.withColumn("cell", F.explode("cell"))

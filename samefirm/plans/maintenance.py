@@ -103,7 +103,7 @@ def refresh_key_pairs(anchors: DataFrame, states: DataFrame, table: KeyedTable)
 
 def store_matches(corpus: Corpus, table: KeyedTable, resolver: Resolver = Resolver()) -> None:
     """Resolve the corpus and store one row per anchor."""
-    table.replace(resolver.resolve(corpus).lists().select(ANCHOR, MATCH_LIST))
+    table.replace(resolver.resolve(corpus).results().select(ANCHOR, MATCH_LIST))
 
 
 def update_matches(
@@ -127,7 +127,7 @@ def update_matches(
     now, before = split_ids(MATCH_LIST), split_ids(or_empty("before"))
     difference = checkpointed(
         resolver.resolve(affected)
-        .lists()
+        .results()
         .join(table.read().withColumnRenamed(MATCH_LIST, "before"), ANCHOR, "left")
         .where(f"{MATCH_LIST} IS DISTINCT FROM before")
         .select(

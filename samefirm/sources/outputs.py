@@ -3,19 +3,29 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from samefirm.columns import ANCHOR, CANDIDATE_LIST, MATCH_LIST
+from samefirm.columns import ANCHOR, CANDIDATE_LIST, MATCH_LIST, PAIR, SCORE
 from samefirm.sources import filesystem
 from samefirm.sources.tsv import write_tsv
 
+CANDIDATES_NAME = "candidate_pairs"
+MATCHES_NAME = "matching_results"
+
 
 def write_candidates(lists: DataFrame, output_dir: str) -> str:
     """Write every anchor's candidate list, in place of that of an earlier run. Returns the path."""
-    return write_tsv(lists.select(ANCHOR, CANDIDATE_LIST), output_dir, "candidate_pairs")
+    return write_tsv(lists.select(ANCHOR, CANDIDATE_LIST), output_dir, CANDIDATES_NAME)
 
 
 def write_matches(lists: DataFrame, output_dir: str) -> str:
     """Write every anchor's match list, in place of that of an earlier run. Returns the path."""
-    return write_tsv(lists.select(ANCHOR, MATCH_LIST), output_dir, "matching_results")
+    return write_tsv(lists.select(ANCHOR, MATCH_LIST), output_dir, MATCHES_NAME)
+
+
+def write_pair_tables(candidates: DataFrame, matches: DataFrame, output_dir: str) -> list[str]:
+    """Write both results as tables with one row per pair, and return their paths."""
+    write_table(candidates.select(*PAIR), output_dir, CANDIDATES_NAME)
+    write_table(matches.select(*PAIR, SCORE), output_dir, MATCHES_NAME)
+    return [f"{output_dir}/{name}" for name in (CANDIDATES_NAME, MATCHES_NAME)]
 
 
 def write_table(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
