@@ -11,6 +11,10 @@ UNKNOWN_COUNTRY = "__unknown__"
 ID = "entity_id"
 SOURCE = "source"
 COUNTRY = "country_norm"
+TEXT = "match_text"
+# The pool records that share one gram model.
+GROUP = [COUNTRY, SOURCE]
+
 ANCHOR = "source1_entity_id"
 CANDIDATE = "candidate_entity_id"
 PAIR = [ANCHOR, CANDIDATE]
@@ -31,7 +35,7 @@ NORMALIZED_FIELDS = [
     "phonetic_key",
     "postal_code",
     "state",
-    "match_text",
+    TEXT,
 ]
 
 FEATURES = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from samefirm.columns import ANCHOR, CANDIDATE, PAIR, SCORE, SOURCE
 from samefirm.functions.scores import comparable
-from samefirm.operators.skew import top_per_group
+from samefirm.operators.skew import join_one, top_per_group
 from samefirm.workspace import checkpointed, stored
 
 # About how many of the best open pairs one task settles in a pass.
@@ -44,14 +44,14 @@ def one_to_one(matches: DataFrame, pairs_per_sweep: int = PAIRS_PER_SWEEP) -> Da
     the best open pairs in order.
     """
     turn = F.struct((-comparable()).alias("rank"), *PAIR, SOURCE, SCORE).alias("turn")
-    open_pairs = checkpointed(matches.select(*PAIR, SOURCE, turn))
+    open_pairs = stored(matches.select(*PAIR, SOURCE, turn), "open-pairs")
     kept = newly_kept = checkpointed(_best_of_both_ends(open_pairs))
     sweep_next = True
     while True:
-        open_pairs = stored(
-            open_pairs.join(newly_kept, _SLOT, "left_anti").join(newly_kept, CANDIDATE, "left_anti"),
-            "open-pairs",
-        )
+        free_slot = join_one(open_pairs, newly_kept.select(*_SLOT), _SLOT, "left_anti")
+        taken = newly_kept.select(CANDIDATE)
+        free = join_one(free_slot, taken, [CANDIDATE], "left_anti", count_on=open_pairs)
+        open_pairs = stored(free, "open-pairs")
         if open_pairs.isEmpty():
             return kept
         step = _sweep(open_pairs, pairs_per_sweep) if sweep_next else _best_of_both_ends(open_pairs)

@@ -1,6 +1,6 @@
 """One shared id for all the records that a path of links connects."""
 
-from itertools import count, product
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,36 +24,40 @@ def connected_components(links: DataFrame) -> DataFrame:
     are logarithmic in number even on a long chain, and later ones cost almost nothing. A hub's
     neighbours are reduced by partial aggregation and are never gathered.
     """
-    edges = checkpointed(links.toDF("a", "b"))
+    edges = stored(links.toDF("a", "b"), "edges")
     renamings = []
-    for seed in count():
-        # Id order first: hubs have the smallest ids in the graphs built here, so stars collapse.
-        order = f"xxhash64(other, {seed})" if seed else "0"
-        names = checkpointed(
-            edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-            .selectExpr("node", "explode(array(a, b)) AS other")
-            .groupBy("node")
-            .agg(F.expr(f"min(struct({order}, other)).other AS root"))
-        )
-        renamings.append(names)
-        edges = stored(
-            edges.join(names.toDF("a", "x"), "a")
-            .join(names.toDF("b", "y"), "b")
-            .where("x != y")
-            .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-            .distinct(),
-            "edges",
-        )
-        if edges.isEmpty():
-            break
+    while not renamings or not edges.isEmpty():
+        renamings.append(checkpointed(_first_neighbours(edges, seed=len(renamings))))
+        edges = stored(_renamed(edges, renamings[-1]), "edges")
 
     roots = renamings.pop()
     for names in reversed(renamings):
-        followed = names.join(roots.toDF("root", "final"), "root", "left")
+        followed = join_one(names, roots.toDF("root", "final"), ["root"], "left")
         roots = checkpointed(followed.selectExpr("node", "coalesce(final, root) AS root"))
     return roots
 
 
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the first among itself and its neighbours in an order drawn from ``seed``.
+
+    Seed 0 is id order. Hubs have the smallest ids in the graphs built here, so stars collapse.
+    """
+    order = f"xxhash64(other, {seed})" if seed else "0"
+    return (
+        edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
+        .selectExpr("node", "explode(array(a, b)) AS other")
+        .groupBy("node")
+        .agg(F.expr(f"min(struct({order}, other)).other AS root"))
+    )
+
+
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """The distinct edges that remain between the new names of their ends."""
+    one_end = join_one(edges, names.toDF("a", "x"), ["a"])
+    both_ends = join_one(one_end, names.toDF("b", "y"), ["b"], count_on=edges).where("x != y")
+    return both_ends.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
+
+
 def group_records(records: DataFrame, links: DataFrame) -> DataFrame:
     """Each record's cluster: its smallest id, its size and its number of anchors.
 

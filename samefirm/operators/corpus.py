@@ -34,7 +34,3 @@ class Corpus:
         if self._model is None:
             self._model = TfidfModel.fit(self.pool)
         return self._model
-
-    def with_anchors(self, anchors: DataFrame) -> "Corpus":
-        """Other normalized anchors against the same pool and model."""
-        return Corpus(anchors, self.pool, self.model)

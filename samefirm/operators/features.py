@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import FEATURES, PAIR
+from samefirm.columns import FEATURES, PAIR, TEXT
 from samefirm.functions.similarity import agreement, jaro_winkler, token_jaccard
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.pairs import attach_records
-from samefirm.operators.tfidf import TEXT, deal_out, even_shards
+from samefirm.operators.shards import ShardPlan
 
 COSINE = "tfidf_cosine"
 
@@ -52,6 +52,6 @@ def _sides_with_cosine(pairs: DataFrame, corpus: Corpus, fields: Sequence[str])
     """Sharding by the pair, not by either record, also evens out the comparisons that follow."""
     if COSINE not in pairs.columns:
         pairs = pairs.withColumn(COSINE, F.lit(None).cast("double"))
-    plan = even_shards(pairs, str(_TYPICAL_PAIR_BYTES))
-    sides = deal_out(attach_records(pairs, corpus, [*fields, TEXT]), plan, PAIR)
+    plan = ShardPlan.even(pairs, str(_TYPICAL_PAIR_BYTES))
+    sides = plan.deal_out(attach_records(pairs, corpus, [*fields, TEXT]), PAIR)
     return corpus.model.with_cosine(sides, plan, f"s1_{TEXT}", f"cand_{TEXT}", COSINE)

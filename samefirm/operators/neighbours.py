@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, ID, POOL_SOURCES, SOURCE
+from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, GROUP, ID, POOL_SOURCES, SOURCE, TEXT
 from samefirm.functions.grams import Vocabulary
 from samefirm.functions.scores import comparable
 from samefirm.functions.top_cosines import top_cosines
 from samefirm.operators.corpus import Corpus
+from samefirm.operators.shards import RECORD_BYTES, ShardPlan
 from samefirm.operators.skew import grid_column, grid_row, top_per_group
-from samefirm.operators.tfidf import GROUP, ROW_OVERHEAD, TEXT, ShardPlan, TfidfModel
+from samefirm.operators.tfidf import TfidfModel
 
 TOP_K = 10
 
@@ -96,7 +97,7 @@ def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPl
     """The grid of every cell that has both anchors and pool records."""
     smallest, largest = tile_side_bytes
     cores = members.sparkSession.sparkContext.defaultParallelism
-    size = f"sum(octet_length({TEXT}) + {ROW_OVERHEAD}D)"
+    size = f"sum(double({RECORD_BYTES}))"
     side = f"least(greatest(sqrt(anchor_bytes * pool_bytes / {cores}), {smallest}), {largest})"
     grids = (
         members.groupBy(*GROUP, "cell")

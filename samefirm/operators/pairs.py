@@ -54,13 +54,14 @@ def attach_records(
 ) -> DataFrame:
     """Add ``fields`` of the anchor as ``s1_<field>`` and of the candidate as ``cand_<field>``.
 
-    A chain gives one anchor a large share of all pairs, so that join is salted if need be.
+    A chain can put one record in a large share of all pairs, so both joins are salted if need be.
     """
     anchors, pool = (
         records.selectExpr(f"{ID} AS {key}", *(f"{field} AS {prefix}_{field}" for field in fields))
         for records, key, prefix in ((corpus.anchors, ANCHOR, "s1"), (corpus.pool, CANDIDATE, "cand"))
     )
-    return join_one(pairs, anchors, [ANCHOR], how).join(pool, CANDIDATE, how)
+    with_anchor = join_one(pairs, anchors, [ANCHOR], how)
+    return join_one(with_anchor, pool, [CANDIDATE], how, count_on=pairs)
 
 
 def build_pairs(candidate_lists: DataFrame, corpus: Corpus, fields: Sequence[str]) -> DataFrame:
@@ -68,7 +69,7 @@ def build_pairs(candidate_lists: DataFrame, corpus: Corpus, fields: Sequence[str
 
     A pair is ``usable`` if both records exist and lie in the same country.
     """
-    pairs = listed_pairs(candidate_lists)
+    pairs = checkpointed(listed_pairs(candidate_lists))
     usable = F.expr(f"coalesce(s1_{COUNTRY} = cand_{COUNTRY}, false)")
     return attach_records(pairs, corpus, [*fields, COUNTRY], "left").withColumn("usable", usable)
 

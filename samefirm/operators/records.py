@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from samefirm.columns import COUNTRY, ID, NORMALIZED_FIELDS, RAW_FIELDS, SOURCE
 from samefirm.functions import names, places
 from samefirm.functions.text import apply_rules, clean, squeeze
-from samefirm.operators.skew import planned_bytes
+from samefirm.operators.skew import join_one, planned_bytes
 from samefirm.workspace import checkpointed
 
 RULES_PER_PASS = 1_000
@@ -36,6 +36,12 @@ def union_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     return rows.distinct()
 
 
+def in_countries(records: DataFrame, countries: DataFrame) -> DataFrame:
+    """The raw records whose country label is listed, found without normalizing other fields."""
+    labelled = records.withColumn(COUNTRY, places.country_label(clean(F.col("country"))))
+    return join_one(labelled, countries.select(COUNTRY), [COUNTRY], "left_semi").drop(COUNTRY)
+
+
 def normalize_records(
     records: DataFrame,
     name_column: str = "business_name",

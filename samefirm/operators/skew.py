@@ -71,15 +71,18 @@ def join_one(
     table: DataFrame,
     on: Sequence[str],
     how: str = "inner",
+    count_on: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Inner or left join to a table with one row per key.
+    """Inner, left, semi or anti join to a table with one row per key.
 
-    A small table is broadcast. Otherwise a first pass over ``rows`` finds the keys to salt.
+    A small table is broadcast. Otherwise a first pass finds the keys to salt. It reads ``rows``,
+    or ``count_on`` if that holds the same keys and is cheaper to read.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    sizes = rows.groupBy(*on).agg(F.expr("count(*) AS n_left"), F.expr("1 AS n_right"))
+    counted = rows if count_on is None else count_on
+    sizes = counted.groupBy(*on).agg(F.expr("count(*) AS n_left"), F.expr("1 AS n_right"))
     return _salted_join(rows, table, list(on), how, sizes, rows_per_salt)
 
 
@@ -111,7 +114,7 @@ def _salted_join(
     hot = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
     parts = F.expr("coalesce(left_parts, 1)"), F.expr("coalesce(right_parts, 1)")
     left, right = (
-        side.join(F.broadcast(hot), on, "left").select(
+        side.join(hot, on, "left").select(
             *side.columns, cells(F.xxhash64(*side.columns), *parts).alias("salt")
         )
         for side, cells in ((left, grid_row), (right, grid_column))

@@ -14,50 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from samefirm.columns import COUNTRY, ID, SOURCE
+from samefirm.columns import COUNTRY, GROUP, ID, SOURCE, TEXT
 from samefirm.functions.grams import Vocabulary, count_grams, cut_texts, paired_dots, vectorize
-from samefirm.operators.skew import BROADCAST_ROWS
-from samefirm.workspace import checkpointed, stored
-
-GROUP = [COUNTRY, SOURCE]
-TEXT = "match_text"
+from samefirm.operators.shards import RECORD_BYTES, SHARD_BYTES, ShardPlan
+from samefirm.workspace import checkpointed
 
 GRAM_SIZES = (2, 3, 4)
 MIN_RECORDS_PER_GRAM = 2
 MAX_GRAMS = 10_000
 _GRAM_SALTS = 64
 
-# Shards are measured in bytes of text, plus an allowance for each row.
-ROW_OVERHEAD = 32
-SHARD_BYTES = (200_000, 8_000_000)
-_SHARDS_PER_TASK = 16
-_MOST_TASKS = 100_000
-
 ShardTask = Callable[[pa.RecordBatch, Vocabulary], pa.Table]
 
 
-@dataclass(frozen=True)
-class ShardPlan:
-    """How rows are cut into shards: a table with the group, ``first_shard`` and ``n_shards``."""
-
-    table: DataFrame
-    n_tasks: int
-
-    @classmethod
-    def of(cls, table: DataFrame) -> "ShardPlan":
-        """Compute the table. It is broadcast if it proves small, and joined as usual if not."""
-        spark = table.sparkSession
-        head = table.limit(BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= BROADCAST_ROWS:
-            table = F.broadcast(spark.createDataFrame(head))
-            n_shards = sum(head["n_shards"].to_pylist())
-        else:
-            table = stored(table, "shards")
-            n_shards = table.selectExpr("sum(n_shards)").first()[0]
-        cores = spark.sparkContext.defaultParallelism
-        return cls(table, min(cores * (1 + n_shards // (cores * _SHARDS_PER_TASK)), _MOST_TASKS))
-
-
 @dataclass(frozen=True)
 class TfidfModel:
     """Fitted models: a table with one row per group, whose arrays are its vocabulary."""
@@ -123,8 +92,8 @@ class TfidfModel:
             grams = vocabulary.grams.take(vectors.grams.items)
             return pa.table([*owners.columns, grams, vectors.weights], [ID, SOURCE, "gram", "weight"])
 
-        plan = even_shards(records, f"octet_length({TEXT}) + {ROW_OVERHEAD}")
-        rows = deal_out(records.select(ID, *GROUP, TEXT), plan, [ID])
+        plan = ShardPlan.even(records, RECORD_BYTES)
+        rows = plan.deal_out(records.select(ID, *GROUP, TEXT), [ID])
         return self.apply(rows, plan, weigh, f"{ID} string, {SOURCE} string, gram string, weight double")
 
     def with_cosine(
@@ -151,8 +120,7 @@ class TfidfModel:
     ) -> DataFrame:
         """Run ``task`` on each ``shard`` of ``rows`` with the vocabulary of the shard's group.
 
-        A group without a model gets an empty vocabulary. Shards are small in bytes but heavy in
-        work, so they are dealt to the tasks in turn instead of being hashed and coalesced.
+        A group without a model gets an empty vocabulary.
         """
         sizes = self.gram_sizes
 
@@ -160,40 +128,8 @@ class TfidfModel:
             grams, idf = (model[name].combine_chunks().flatten() for name in ("gram", "idf"))
             return task(_as_one_batch(shard), Vocabulary(grams, idf.to_numpy(), sizes))
 
-        copies = self.groups.join(plan.table, GROUP).selectExpr(
-            *(f"{column} AS {column}" for column in GROUP),
-            "gram",
-            "idf",
-            "explode(sequence(first_shard, first_shard + n_shards - 1)) AS shard",
-        )
-        in_turn = F.expr(f"int(pmod(hash({COUNTRY}, {SOURCE}) + shard, {plan.n_tasks}))")
-        shards, models = (
-            side.withColumn("task", in_turn)
-            .repartitionById(plan.n_tasks, "task")
-            .groupBy("shard", *GROUP, "task")
-            for side in (rows, copies)
-        )
-        return shards.cogroup(models).applyInArrow(run, schema)
-
-
-def even_shards(rows: DataFrame, row_bytes: str) -> ShardPlan:
-    """Plan a shard of each group for every core, as far as the ``SHARD_BYTES`` limits allow.
-
-    ``row_bytes`` is an SQL expression for the size of a row.
-    """
-    smallest, largest = SHARD_BYTES
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = f"sum({row_bytes})"
-    n_shards = f"ceil(greatest({size} / {largest}, least({size} / {smallest}, {cores})))"
-    return ShardPlan.of(
-        rows.groupBy(*GROUP).agg(F.expr("0L AS first_shard"), F.expr(f"{n_shards} AS n_shards"))
-    )
-
-
-def deal_out(rows: DataFrame, plan: ShardPlan, key: Sequence[str]) -> DataFrame:
-    """Give each row a ``shard`` of its group, by the hash of its unique ``key``."""
-    shard = F.pmod(F.xxhash64(*key), "n_shards").alias("shard")
-    return rows.join(plan.table, GROUP).select(*rows.columns, shard)
+        models = plan.copy_to_shards(self.groups.select(*GROUP, "gram", "idf"))
+        return plan.grouped(rows).cogroup(plan.grouped(models)).applyInArrow(run, schema)
 
 
 def char_ngrams(records: DataFrame, gram_sizes: Sequence[int] = GRAM_SIZES) -> DataFrame:

@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, ID, PAIR, SOURCE
+from samefirm.columns import ANCHOR, GROUP, ID, PAIR, SOURCE, TEXT
 from samefirm.functions.text import tokens
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.neighbours import (
@@ -22,7 +22,6 @@ from samefirm.operators.neighbours import (
     search_cells,
 )
 from samefirm.operators.skew import broadcast_if_small, join_one
-from samefirm.operators.tfidf import GROUP, TEXT
 from samefirm.workspace import checkpointed, stored
 
 # Up to this many pool records in a country and source, the exact search is the cheaper one.

@@ -67,11 +67,10 @@ def validate_blocking(
     resolver = Resolver(top_k, approximate=approximate)
     sources, truth = sources.load(spark), parse_truth(load_truth(spark, label_file))
 
-    corpus = Corpus.prepare(*sources)
-    held_out = holdout_split(corpus.anchors, holdout_share, seed).where("is_holdout")
+    held_out = holdout_split(sources.source1, holdout_share, seed).where("is_holdout")
     if sample_size is not None:
         held_out = development_sample(held_out, sample_size)
-    corpus = corpus.with_anchors(checkpointed(held_out))
+    corpus = Corpus.prepare(held_out, sources.source2, sources.source3)
     anchors = corpus.anchors.selectExpr(f"{ID} AS {ANCHOR}")
     candidates = resolver.block(corpus).select(*PAIR)
     entities = checkpointed(found_and_missed(candidates, truth.join(anchors, ANCHOR, "left_semi")))

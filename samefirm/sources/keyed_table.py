@@ -8,13 +8,15 @@ from pyspark.sql.types import StructType
 
 from samefirm.sources import filesystem
 
-MERGES_BEFORE_COMPACTION = 32
+MERGES_PER_DIGEST = 32
 
 
 class KeyedTable:
     """A table kept as a full snapshot and the merges made since, one Parquet folder each.
 
     A merge writes only the rows that change, so its cost does not depend on the table's size.
+    Every so often the merges are folded into one *digest*, which keeps reading cheap.
+
     No folder is ever altered, and one counts only once it is complete, so a writer that stops
     midway leaves the earlier contents readable. There must be one writer at a time.
     """
@@ -24,12 +26,12 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str],
-        compact_after: int = MERGES_BEFORE_COMPACTION,
+        merges_per_digest: int = MERGES_PER_DIGEST,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.compact_after = compact_after
+        self.merges_per_digest = merges_per_digest
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -53,33 +55,46 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows)
             return
-        _, *earlier_merges = self._current_folders()
         changes = rows.withColumn("_is_row", F.lit(True))
         if removed is not None:
             changes = changes.unionByName(removed.select(*self.key), allowMissingColumns=True)
         self._commit(changes, "merge")
-        if len(earlier_merges) + 1 >= self.compact_after:
-            self.replace(self.read())
+        _, merges = self._current_folders()
+        if len(merges) >= self.merges_per_digest:
+            self._commit(self._net_changes(merges), "digest")
 
     def read(self) -> DataFrame:
         """The contents as of this call. Later writes do not change what it returns."""
-        snapshot_folder, *merges = self._current_folders()
+        snapshot_folder, merges = self._current_folders()
         snapshot = self.spark.read.parquet(snapshot_folder).drop("_version")
         if not merges:
             return snapshot
+        changes = self._net_changes(merges)
+        untouched = snapshot.join(changes.select(*self.key).distinct(), self.key, "left_anti")
+        columns = snapshot.columns
+        return untouched.select(*columns).union(changes.where("_is_row").select(*columns))
+
+    def compact(self) -> None:
+        """Rewrite the table as one snapshot, after which all its older folders can be expired."""
+        self.replace(self.read())
+
+    def _net_changes(self, merges: Sequence[str]) -> DataFrame:
+        """For each key, the rows or the removal in the last merge that names it."""
         changes = self.spark.read.parquet(*merges)
         latest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        current = changes.where("_is_row").join(latest, latest.columns, "left_semi")
-        untouched = snapshot.join(latest, self.key, "left_anti")
-        return untouched.select(*snapshot.columns).union(current.select(*snapshot.columns))
-
-    def _current_folders(self) -> list[str]:
-        """The newest snapshot and the merges after it."""
-        folders = filesystem.complete_versions(self.spark, self.path)
-        snapshots = [n for n, folder in enumerate(folders) if folder.endswith("snapshot")]
-        if not snapshots:
+        return changes.join(latest, latest.columns, "left_semi")
+
+    def _current_folders(self) -> tuple[str, list[str]]:
+        """The newest snapshot, and the folders that hold the changes made since."""
+        snapshot, merges = None, []
+        for folder in filesystem.complete_versions(self.spark, self.path):
+            if folder.endswith("snapshot"):
+                snapshot, merges = folder, []
+            else:
+                merges = [folder] if folder.endswith("digest") else [*merges, folder]
+        if snapshot is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return folders[snapshots[-1] :]
+        return snapshot, merges
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
         version = filesystem.next_version(self.spark, self.path)

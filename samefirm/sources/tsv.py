@@ -49,7 +49,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> Da
     - ``missing_id``: the id is absent, empty or a missing marker
     """
     headers = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header")
-    layouts = _layouts(headers, columns).drop("header")
+    layouts = stored(_layouts(headers, columns).drop("header"), "headers")
     with_layout = join_one(lines.where("line_no != 1"), layouts, ["file_name"], "left")
     return _parse(with_layout, columns).select(*lines.columns, *columns, "reason")
 
@@ -78,7 +78,7 @@ def read_tsv(
     worst = layouts.orderBy(F.col("places").isNotNull(), "file_name").first()
     if worst is None or worst.places is None:
         raise ValueError(f"{worst.file_name if worst else path} needs the columns {list(columns)}")
-    data = lines.join(layouts, "file_name").where("line_text != header")
+    data = join_one(lines, layouts, ["file_name"]).where("line_text != header")
     complaint = F.format_string("%s in %s: %s", "reason", "file_name", "line_text")
     is_sound = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(complaint))
     return _parse(data, columns).where(is_sound).select(*columns)

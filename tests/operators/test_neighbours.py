@@ -2,7 +2,7 @@
 
 import pytest
 
-from samefirm.operators import tfidf
+from samefirm.operators import shards, tfidf
 from samefirm.operators.neighbours import nearest_neighbours
 from samefirm.operators.word_search import approximate_neighbours
 from samefirm.queries.dataset import Dataset
@@ -35,8 +35,10 @@ def test_small_tiles_give_the_same_neighbours(dataset, labelled):
 def test_a_plan_too_large_to_broadcast_gives_the_same_neighbours(
     dataset, labelled, no_broadcast, monkeypatch
 ):
-    monkeypatch.setattr(tfidf, "BROADCAST_ROWS", 2)
-    assert_rows(nearest_neighbours(dataset.corpus).select(*COLUMNS), expected_rows(labelled, 10))
+    monkeypatch.setattr(shards, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(shards, "_COPIES_PER_TASK", 3)
+    found = nearest_neighbours(dataset.corpus, tile_side_bytes=(5000, 5000))
+    assert_rows(found.select(*COLUMNS), expected_rows(labelled, 10))
 
 
 @pytest.mark.parametrize("rare_up_to", [4, 256])

@@ -11,9 +11,9 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), "value int, key string")
 
 
-@pytest.mark.parametrize("compact_after", [2, 32])
-def test_merges_replace_and_remove_whole_keys(spark, tmp_path, rows, compact_after):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after)
+@pytest.mark.parametrize("merges_per_digest", [2, 32])
+def test_merges_replace_and_remove_whole_keys(spark, tmp_path, rows, merges_per_digest):
+    table = KeyedTable(spark, str(tmp_path), ["key"], merges_per_digest)
     table.merge(rows((1, "a"), (2, "a"), (3, "b"), (4, "c")))
     first = table.read()
     table.merge(rows((5, "a"), (6, "d"), (7, "d")), removed=rows((0, "b"), (0, "d"), (0, "z")))
@@ -21,6 +21,8 @@ def test_merges_replace_and_remove_whole_keys(spark, tmp_path, rows, compact_aft
     for _ in range(2):
         table.merge(rows((8, "b")), removed=rows((0, "d")))
         assert_rows(table.read(), [(5, "a"), (8, "b"), (4, "c")])
+    table.compact()
+    assert_rows(table.read(), [(5, "a"), (8, "b"), (4, "c")])
     assert_rows(first, [(1, "a"), (2, "a"), (3, "b"), (4, "c")])
 
 
