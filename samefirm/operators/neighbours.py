@@ -22,10 +22,10 @@ from samefirm.operators.tfidf import TfidfModel
 
 TOP_K = 10
 
-# Least and most bytes of text along one side of a tile. Within these limits tiles are as large
-# as keeps all cores busy, since a record is copied to fewer tiles the larger they are.
-TILE_SIDE_BYTES = (400_000, 4_000_000)
+# Least and most bytes of records along one side of a tile.
+TILE_SIDE_BYTES = (150_000, 4_000_000)
 
+_TILES_PER_CORE = 2
 # A prime above the number of tiles in any cell, so that shard numbers differ and spread evenly.
 _SHARDS_PER_CELL = 2_147_483_647
 
@@ -94,11 +94,15 @@ def search_cells(
 
 
 def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPlan:
-    """The grid of every cell that has both anchors and pool records."""
+    """The grid of every cell that has both anchors and pool records.
+
+    Pool blocks are as large as allowed, since each one adds ``top_k`` rows per anchor. Anchor
+    blocks shrink as far as is needed to keep all cores busy.
+    """
     smallest, largest = tile_side_bytes
     cores = members.sparkSession.sparkContext.defaultParallelism
     size = f"sum(double({RECORD_BYTES}))"
-    side = f"least(greatest(sqrt(anchor_bytes * pool_bytes / {cores}), {smallest}), {largest})"
+    for_all_cores = f"least(anchor_bytes / {smallest}, {_TILES_PER_CORE * cores} / pool_blocks)"
     grids = (
         members.groupBy(*GROUP, "cell")
         .agg(
@@ -109,8 +113,8 @@ def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPl
         .selectExpr(
             *GROUP,
             "cell",
-            f"ceil(anchor_bytes / {side}) AS anchor_blocks",
-            f"ceil(pool_bytes / {side}) AS pool_blocks",
+            f"ceil(pool_bytes / {largest}) AS pool_blocks",
+            f"ceil(greatest(anchor_bytes / {largest}, {for_all_cores})) AS anchor_blocks",
             "anchor_blocks * pool_blocks AS n_shards",
             f"cell * {_SHARDS_PER_CELL}L AS first_shard",
         )

@@ -54,21 +54,22 @@ class TfidfModel:
             f"{COUNTRY} string, {SOURCE} string, gram string, df bigint, total_count bigint",
         )
         # Grams are summed and trimmed in salted parts, so no task sees all those of a country.
-        entries = (
+        in_part = Window.partitionBy("salt", *GROUP).orderBy(F.desc("total_count"), "gram")
+        contenders = (
             partial_counts.withColumn("salt", F.pmod(F.hash("gram"), _GRAM_SALTS))
-            .repartition(*GROUP, "salt")
-            .groupBy(*GROUP, "salt", "gram")
+            .repartition("salt", *GROUP)
+            .groupBy("salt", *GROUP, "gram")
             .agg(F.expr("sum(df) AS df"), F.expr("sum(total_count) AS total_count"))
-            .where(F.col("df") >= min_records)
+            .where(f"df >= {min_records}")
+            .withColumn("rank", F.row_number().over(in_part))
+            .where(f"rank <= {max_grams + 1}")
         )
-        for keys in (["salt", *GROUP], GROUP):
-            rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("total_count"), "gram"))
-            entries = entries.withColumn("rank", rank).where(f"rank <= {max_grams + 1}")
-        # The first entry is the empty gram, which stands for the group as a whole.
+        # The most frequent of all is the empty gram, whose df is the size of the group.
+        ranked = "sort_array(collect_list(struct(-total_count AS rank, gram, df, total_count)))"
         groups = (
-            entries.groupBy(*GROUP)
-            .agg(F.expr("sort_array(collect_list(struct(gram, df, total_count))) AS entries"))
-            .selectExpr(*GROUP, "entries[0].df AS n", f"slice(entries, 2, {max_grams}) AS kept")
+            contenders.groupBy(*GROUP)
+            .agg(F.expr(f"{ranked} AS ranked"))
+            .selectExpr(*GROUP, "ranked[0].df AS n", f"slice(ranked, 2, {max_grams}) AS kept")
             .selectExpr(
                 *GROUP,
                 "kept.gram",
