@@ -11,7 +11,7 @@ from samefirm.operators.learning import MODEL_TYPES, TREES
 from samefirm.operators.neighbours import TOP_K
 from samefirm.operators.resolver import THRESHOLD
 from samefirm.operators.splits import HOLDOUT_SHARE, SEED
-from samefirm.plans import ingest, prediction, training, validation
+from samefirm.plans import ingest, prediction, resumable, training, validation
 from samefirm.session import build_session
 from samefirm.sources.inputs import MultiLineTsv, Sources
 
@@ -35,6 +35,7 @@ _OPTIONS = {
     "approximate": {"action": "store_true", "help": "search large countries approximately"},
     "threshold": {"type": float, "default": THRESHOLD, "help": "the lowest score that matches"},
     "max-matches": {"type": int, "help": "the most matches that an anchor keeps"},
+    "max-countries": {"type": int, "help": "stop after this many countries, largest first"},
     "weights": {"type": json.loads, "help": "a JSON object that replaces the rule weights"},
     "validation-share": {"type": float, "default": HOLDOUT_SHARE, "help": "anchors to hold out"},
     "holdout-share": {"type": float, "default": HOLDOUT_SHARE, "help": "anchors to hold out"},
@@ -65,6 +66,17 @@ def _resolve(spark: SparkSession, **options) -> dict:
     return prediction.resolve_entities(spark, **options).totals._asdict()
 
 
+def _resume(
+    spark: SparkSession, sources: Sources, output_dir: str, max_countries: int | None, **settings
+) -> dict:
+    """Resolve the countries that the output folder does not hold yet."""
+    resolver = prediction.load_resolver(spark, **settings)
+    n_countries = resumable.resolve_by_country(
+        spark, sources, output_dir, resolver, max_countries=max_countries
+    )
+    return {"countries_completed": n_countries}
+
+
 def _match(spark: SparkSession, **options) -> dict:
     """Narrow a candidate file down to the match file."""
     return {"anchors": prediction.match_candidate_file(spark, **options).count()}
@@ -89,6 +101,7 @@ _JOBS = {
     "load": (_load, "lines output-dir"),
     "candidates": (_candidates, f"{_SEARCH} output-dir"),
     "resolve": (_resolve, f"{_SEARCH} output-dir as-pairs {_SCORING}"),
+    "resume": (_resume, f"{_SEARCH} output-dir max-countries {_SCORING}"),
     "match": (_match, f"sources multi-line candidate-file output-dir {_SCORING}"),
     "train": (_train, f"{_SEARCH} label-file model-path model-type validation-share seed"),
     "validate": (_validate, f"{_SEARCH} label-file holdout-share seed sample-size"),

@@ -3,6 +3,8 @@
 They go through Hadoop's client, so they work on any store that the cluster can read.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -20,14 +22,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """The name of some visible file at or below a path or glob pattern, if there is one."""
+    """Some file at or below a path or glob pattern that Spark would read, if there is one."""
     files, location = _locate(spark, pattern)
     for status in files.globStatus(location) or []:
+        root = status.getPath().toString()
         listing = files.listFiles(status.getPath(), True)
         while listing.hasNext():
-            name = listing.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
+            path = listing.next().getPath().toString()
+            if not re.search("/[_.]", path.removeprefix(root)):
+                return path
     return None
 
 

@@ -1,7 +1,7 @@
 """Character grams and TF-IDF vectors of one batch of cleaned texts.
 
 These run inside tasks, on NumPy and Arrow arrays. A record has some 150 grams, and counting them
-here is several times cheaper than exploding them into Spark rows.
+here costs a fraction of exploding them into Spark rows.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from samefirm.functions.ragged import Ragged, spans, sum_runs
+
 NO_GRAM = -1
 
 # Fills a window that reaches past its token. Cleaned text holds no line break, nor a tab.
@@ -21,52 +23,6 @@ _DENSE_VECTORS = 64
 _PRODUCTS_AT_ONCE = 1 << 16
 
 
-def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integer ranges with these starts and lengths, end to end."""
-    positions = np.repeat(starts - (lengths.cumsum() - lengths), lengths)
-    positions += np.arange(len(positions))
-    return positions
-
-
-class Ragged(NamedTuple):
-    """Rows of unequal length: row ``n`` is ``items[offsets[n]:offsets[n + 1]]``."""
-
-    offsets: np.ndarray
-    items: np.ndarray
-
-    @classmethod
-    def from_rows(cls, row_of_item: np.ndarray, items: np.ndarray, n_rows: int) -> "Ragged":
-        """Build from items that are already in row order."""
-        return cls(row_of_item.searchsorted(np.arange(n_rows + 1, dtype=row_of_item.dtype)), items)
-
-    @classmethod
-    def from_lengths(cls, lengths: np.ndarray, items: np.ndarray) -> "Ragged":
-        """Build from the items of all rows, one row after another."""
-        return cls(np.concatenate([[0], lengths.cumsum()]), items)
-
-    @property
-    def n_rows(self) -> int:
-        return len(self.offsets) - 1
-
-    @property
-    def lengths(self) -> np.ndarray:
-        return np.diff(self.offsets)
-
-    def row_of_item(self) -> np.ndarray:
-        return np.repeat(np.arange(self.n_rows), self.lengths)
-
-    def locate(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the items of ``rows`` lie, one row after another, and how many each row has."""
-        starts = self.offsets[rows]
-        lengths = self.offsets[rows + 1] - starts
-        return spans(starts, lengths), lengths
-
-    def without(self, item: int) -> "Ragged":
-        """The same rows with every occurrence of ``item`` left out."""
-        kept = np.flatnonzero(self.items != item)
-        return Ragged(kept.searchsorted(self.offsets), self.items[kept])
-
-
 class Vocabulary(NamedTuple):
     """One fitted model: its grams, their inverse document frequencies and the gram sizes."""
 
@@ -99,10 +55,11 @@ class Vectors(NamedTuple):
 
 
 def cut_texts(texts: pa.Array, sizes: Sequence[int], grams: pa.Array | None = None) -> CutTexts:
-    """Cut cleaned texts into space-padded tokens, and those into grams of ascending ``sizes``.
+    """Cut cleaned texts into space-padded tokens, and those into grams of the given ``sizes``.
 
     Without ``grams``, all the grams that occur are listed.
     """
+    sizes = sorted(set(sizes))
     pieces = pc.split_pattern(texts, " ")
     is_token = pc.not_equal(pieces.flatten(), "")
     tokens = pieces.flatten().filter(is_token).dictionary_encode()
@@ -127,34 +84,38 @@ def _cut_tokens(tokens: pa.Array, shortest: int, width: int) -> tuple[Ragged, pa
     n_windows = (lengths - shortest + 1).clip(0)
     starts = spans((lengths + width).cumsum() - (lengths + width), n_windows)
 
-    cells = np.column_stack([characters[starts + step] for step in range(width)])
-    found = pa.Array.from_buffers(pa.binary(4 * width), len(cells), [None, pa.py_buffer(cells)])
-    numbers = found.dictionary_encode().indices.to_numpy()
+    # Windows are told apart as raw bytes, and only the distinct ones are decoded.
+    stretches = np.column_stack([characters[starts + step] for step in range(width)])
+    raw = pa.Array.from_buffers(pa.binary(4 * width), len(starts), [None, pa.py_buffer(stretches)])
+    numbers = raw.dictionary_encode().indices.to_numpy()
     tab_ended = np.full((numbers.max(initial=-1) + 1, width + 1), ord("\t"), "<u4")
-    tab_ended[numbers, :width] = cells
+    tab_ended[numbers, :width] = stretches
     windows = pc.split_pattern([tab_ended.tobytes().decode("utf-32-le")], "\t").flatten()[:-1]
     return Ragged.from_lengths(n_windows, numbers), windows
 
 
 def count_grams(cut: CutTexts) -> tuple[Ragged, np.ndarray]:
     """The distinct grams of each text, in ascending order of number, and how often each occurs."""
-    n_texts, n_grams = cut.text_tokens.n_rows, max(len(cut.grams), 1)
-    narrow = np.min_scalar_type((n_texts + 1) * n_grams)
     along_tokens = cut.window_grams.take(cut.token_windows.items, axis=0)
     token_grams = Ragged(cut.token_windows.offsets * along_tokens.shape[1], along_tokens.ravel())
     token_grams = token_grams.without(NO_GRAM)
     positions, lengths = token_grams.locate(cut.text_tokens.items)
-    cells = np.repeat((cut.text_tokens.row_of_item() * n_grams).astype(narrow), lengths)
-    cells, counts = np.unique(cells + token_grams.items.astype(narrow)[positions], return_counts=True)
-    text = cells // n_grams
-    return Ragged.from_rows(text, (cells - text * n_grams).astype(np.intp), n_texts), counts
+
+    # One key per occurrence of a gram in a text, in the narrowest type because they get sorted.
+    n_texts, n_grams = cut.text_tokens.n_rows, max(len(cut.grams), 1)
+    narrow = np.min_scalar_type((n_texts + 1) * n_grams)
+    keys = np.repeat((cut.text_tokens.row_of_item() * n_grams).astype(narrow), lengths)
+    keys += token_grams.items.astype(narrow)[positions]
+    keys, counts = np.unique(keys, return_counts=True)
+    text = keys // n_grams
+    return Ragged.from_rows(text, (keys - text * n_grams).astype(np.intp), n_texts), counts
 
 
 def unit_vectors(cut: CutTexts, idf: np.ndarray) -> Vectors:
     """Gram counts times ``idf``, scaled to length 1. A text without listed grams stays empty."""
     grams, counts = count_grams(cut)
     weights = counts * idf[grams.items]
-    norms = np.sqrt(_sum_runs(weights * weights, grams.lengths))
+    norms = np.sqrt(sum_runs(weights * weights, grams.lengths))
     weights /= np.repeat(norms, grams.lengths)
     return Vectors(grams, weights, norms)
 
@@ -184,13 +145,14 @@ def paired_dots(
         dense[filled] = left.weights[at]
         at, lengths = right.grams.locate(right_rows[pairs])
         probed = np.repeat(slots * n_grams, lengths) + right.grams.items[at]
-        dots[pairs] = _sum_runs(dense[probed] * right.weights[at], lengths)
+        dots[pairs] = sum_runs(dense[probed] * right.weights[at], lengths)
         dense[filled] = 0
     return dots
 
 
-def _sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(lengths))
-    filled = lengths > 0
-    sums[filled] = np.add.reduceat(values, (lengths.cumsum() - lengths)[filled])
-    return sums
+def paired_cosines(left: pa.Array, right: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
+    """The cosine of the two texts at each position. A text that recurs is vectorized once."""
+    texts = pa.concat_arrays([left, right]).dictionary_encode()
+    vectors = vectorize(texts.dictionary, vocabulary)
+    left_rows, right_rows = np.split(texts.indices.to_numpy(), 2)
+    return paired_dots(vectors, left_rows, vectors, right_rows, len(vocabulary.idf))

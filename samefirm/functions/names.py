@@ -23,8 +23,9 @@ def core_name(cleaned: Column) -> Column:
     Each suffix gets one chance, in list order. On the reversed name that is a single anchored
     pattern of optional parts, instead of one scan of the name per suffix.
     """
-    chances = (f"(?:{re.escape(suffix[::-1])}(?![{WORD_CHARACTER}]) ?)?" for suffix in LEGAL_SUFFIXES)
-    return F.reverse(F.regexp_replace(F.reverse(cleaned), "^" + "".join(chances), ""))
+    word_end = f"(?![{WORD_CHARACTER}])"
+    chances = "".join(f"(?:{re.escape(suffix[::-1])}{word_end} ?)?" for suffix in LEGAL_SUFFIXES)
+    return F.reverse(F.regexp_replace(F.reverse(cleaned), f"^{chances}", ""))
 
 
 def significant_tokens(core: Column | str) -> Column:

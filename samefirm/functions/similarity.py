@@ -16,7 +16,7 @@ PREFIX_LENGTH = 4
 BONUS_ABOVE = 0.7
 
 # Pairs compared in one go; few enough for the working arrays to stay in the processor's cache.
-_PAIRS_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 1024
 _POSITION_BITS = 40
 
 
@@ -43,6 +43,7 @@ def jaro_winkler_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     for start in range(0, len(left), _PAIRS_AT_ONCE):
         part = slice(start, start + _PAIRS_AT_ONCE)
         jaro[part] = _jaro(left[part], right[part])
+    # This overcounts for short equal texts, where there is nothing left to add a bonus to.
     prefix = np.zeros(len(left))
     for n in range(1, PREFIX_LENGTH + 1):
         openings = [pc.utf8_slice_codeunits(texts, 0, n) for texts in (left, right)]

@@ -50,7 +50,7 @@ def _nfkc_beyond_ascii(text: Column, recase: Callable[[str], str]) -> Column:
     def normalize_batch(texts: pa.Array) -> pa.Array:
         return convert_distinct(texts, lambda value: recase(unicodedata.normalize("NFKC", value)))
 
-    non_ascii = F.when(F.octet_length(text) > F.length(text), text)
+    non_ascii = F.when(F.octet_length(text) > F.length(text), F.make_valid_utf8(text))
     return F.arrow_udf(normalize_batch, StringType())(non_ascii)
 
 

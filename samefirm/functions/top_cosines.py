@@ -11,7 +11,6 @@ from samefirm.columns import RANK_DECIMALS
 from samefirm.functions.grams import (
     NO_GRAM,
     CutTexts,
-    Ragged,
     Vectors,
     Vocabulary,
     cut_texts,
@@ -19,43 +18,17 @@ from samefirm.functions.grams import (
     unit_vectors,
     vectorize,
 )
+from samefirm.functions.ragged import Ragged, RowSums
 
 # Estimates round an anchor's weights to multiples of 1 / _SCALE, so that they add up in 16 bits.
 _SCALE = 256
-# Sizes that keep the working arrays in the processor's cache.
+# Anchors estimated in one step; few enough for the working arrays to stay in the cache.
 _ANCHORS_AT_ONCE = 128
-_ROWS_AT_ONCE = 2048
-
-
-class _RowSums:
-    """For each row of a ragged index, the sum of the table rows that it names.
-
-    Rows of equal length are summed together, so the sums come out ordered by length: that of row
-    ``n`` is at ``place[n]``. Likewise the table's row ``n`` is expected at ``table_place[n]``.
-    """
-
-    def __init__(self, index: Ragged, table_place: np.ndarray):
-        order = np.argsort(index.lengths, kind="stable")
-        self.place = np.empty_like(order)
-        self.place[order] = np.arange(len(order))
-        self._steps = []
-        runs = np.unique(index.lengths[order], return_index=True, return_counts=True)
-        for length, first, n_rows in zip(*runs):
-            rows_per_step = max(1, _ROWS_AT_ONCE // max(1, length))
-            for start in range(first, first + n_rows, rows_per_step):
-                part = slice(start, min(start + rows_per_step, first + n_rows))
-                named = index.items[index.offsets[order[part]] + np.arange(length)[:, None]]
-                self._steps.append((part, table_place[named]))
-
-    def __call__(self, table: np.ndarray) -> np.ndarray:
-        sums = np.empty((len(self.place), table.shape[1]), table.dtype)
-        for part, named in self._steps:
-            np.add.reduce(table.take(named, axis=0), axis=0, dtype=table.dtype, out=sums[part])
-        return sums
+_GROUPS_PER_NEIGHBOUR = 12
 
 
 class _TextSums:
-    """For each text, the sum of the table rows of all its grams; that of text ``n`` at ``place[n]``.
+    """For each text, the sum of the table rows of all its grams, at row ``place[text]``.
 
     Texts share tokens and tokens share windows, so sums are built up level by level over the
     distinct ones. That takes a fifth of the additions.
@@ -70,11 +43,11 @@ class _TextSums:
         with_prefixes[longest] = cut.window_grams
         listed = with_prefixes != NO_GRAM
         windows = Ragged.from_lengths(listed.sum(axis=1), with_prefixes[listed])
-        tokens = Ragged(cut.token_windows.offsets, longest[cut.token_windows.items]).without(NO_GRAM)
+        tokens = Ragged(cut.token_windows.offsets, longest[cut.token_windows.items])
 
         self.place, self._levels = np.arange(len(cut.grams)), []
-        for index in (windows, tokens, cut.text_tokens):
-            self._levels.append(_RowSums(index, self.place))
+        for index in (windows, tokens.without(NO_GRAM), cut.text_tokens):
+            self._levels.append(RowSums(index, self.place))
             self.place = self._levels[-1].place
 
     def __call__(self, table: np.ndarray) -> np.ndarray:
@@ -128,12 +101,18 @@ class _Pool:
 def _contenders(
     estimates: np.ndarray, error: np.ndarray, text_of_row: np.ndarray, k: int, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Text and column of every estimate whose exact value could be among its column's best ``k``."""
+    """Text and column of each estimate whose exact value could be among its column's best ``k``.
+
+    The k-th largest of the maxima of some groups of rows is a close lower bound on the k-th
+    largest estimate, and far cheaper to find.
+    """
     n_pool, n_anchors = estimates.shape
-    n_groups = min(n_pool, 12 * k)
-    group_best = estimates[: n_pool - n_pool % n_groups].reshape(-1, n_groups, n_anchors).max(axis=0)
-    floor = np.maximum(np.partition(group_best, -k, axis=0)[-k] - error, min_cosine) - error
+    n_groups = min(n_pool, _GROUPS_PER_NEIGHBOUR * k)
+    in_groups = estimates[: n_pool - n_pool % n_groups].reshape(-1, n_groups, n_anchors)
+    surely_reached = np.partition(in_groups.max(axis=0), -k, axis=0)[-k] - error
+    floor = np.maximum(surely_reached, min_cosine) - error
     contending = estimates > floor.clip(0).astype(np.float32)
+    # Of the texts with cosine 0, only the first k can be needed to fill a list.
     contending[text_of_row < k] |= floor <= 0
     rows, columns = np.divmod(np.flatnonzero(contending), n_anchors)
     return text_of_row[rows], columns
@@ -158,6 +137,7 @@ def top_cosines(
     """
     if len(anchor_texts) == 0 or len(pool_texts) == 0 or k == 0:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    # Copies of a text tie, so only the first k of them can be among the nearest.
     copy_of = pool_texts.dictionary_encode().indices.to_numpy()
     by_text = np.argsort(copy_of, kind="stable")
     eligible = np.sort(by_text[_first_of_each(copy_of[by_text], k)])

@@ -1,14 +1,15 @@
 """Changes to pool records, which may arrive late, out of order and more than once.
 
 The *state* of a record is its raw fields with the change that set them. A deleted record keeps
-a state too, so that an older upsert that arrives afterwards cannot bring it back. All but
-:func:`newer_states` work on streams as well as on tables.
+a state too, so that an older upsert that arrives afterwards cannot bring it back. Validation and
+:func:`latest_states` work on streams as well as on tables.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.columns import ID, POOL_SOURCES, RAW_FIELDS, SOURCE
+from samefirm.operators.records import normalize_records
 
 CHANGE_TYPES = {
     "change_id": "bigint",
@@ -51,7 +52,10 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
 def initial_states(records: DataFrame) -> DataFrame:
     """The states of records that no change has touched."""
     return records.selectExpr(
-        "*", "bigint(NULL) AS last_change_id", "timestamp(NULL) AS changed_at", "false AS is_deleted"
+        "*",
+        "bigint(NULL) AS last_change_id",
+        "timestamp(NULL) AS changed_at",
+        "false AS is_deleted",
     )
 
 
@@ -81,11 +85,17 @@ def latest_states(changes: DataFrame) -> DataFrame:
 def newer_states(states: DataFrame, stored_states: DataFrame) -> DataFrame:
     """Those of ``states`` that no stored state of the same record equals or supersedes."""
     version = F.struct("changed_at", "last_change_id")
-    stored_versions = stored_states.where("last_change_id IS NOT NULL").select(ID, version.alias("held"))
-    held = F.col("held")
-    return states.join(stored_versions, ID, "left").where(held.isNull() | (version > held)).drop("held")
+    held = stored_states.where("last_change_id IS NOT NULL").select(ID, version.alias("held"))
+    is_newer = F.col("held").isNull() | (version > F.col("held"))
+    return states.join(held, ID, "left").where(is_newer).drop("held")
 
 
 def live_records(states: DataFrame) -> DataFrame:
     """The records that have not been deleted, each with its ``last_change_id``."""
     return states.where("NOT is_deleted").drop("is_deleted", "changed_at")
+
+
+def changed_pool(pool: DataFrame, states: DataFrame) -> DataFrame:
+    """A normalized pool with the records of ``states`` added, replaced or deleted."""
+    arrived = normalize_records(live_records(states)).select(*pool.columns)
+    return arrived.unionByName(pool.join(states, ID, "left_anti"))

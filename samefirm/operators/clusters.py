@@ -93,7 +93,8 @@ def duplicate_groups(pool: DataFrame) -> DataFrame:
         for n, (name, place) in enumerate(combinations)
     )
     block = ["place", "name", "kind", COUNTRY]
-    members = pool.selectExpr(ID, COUNTRY, f"inline(array({keys}))").where("name != '' AND place != ''")
+    keyed = pool.selectExpr(ID, COUNTRY, f"inline(array({keys}))")
+    members = keyed.where("name != '' AND place != ''")
     hubs = (
         members.groupBy(*block)
         .agg(F.min(ID).alias("hub"), F.count("*").alias("size"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR_SOURCE, POOL_SOURCES, SOURCE
+from samefirm.columns import ANCHOR_SOURCE, COUNTRY, POOL_SOURCES, SOURCE
 from samefirm.operators.records import normalize_records, union_sources
+from samefirm.operators.skew import broadcast_if_small
 from samefirm.operators.tfidf import TfidfModel
-from samefirm.workspace import stored
+from samefirm.workspace import stored_apart
 
 
 class Corpus:
@@ -24,9 +25,8 @@ class Corpus:
     def prepare(cls, source1: DataFrame, source2: DataFrame, source3: DataFrame) -> "Corpus":
         """Normalize three raw sources in one pass and store the result."""
         sources = dict(zip((ANCHOR_SOURCE, *POOL_SOURCES), (source1, source2, source3)))
-        records = stored(normalize_records(union_sources(sources)), "records")
-        is_anchor = F.col(SOURCE) == ANCHOR_SOURCE
-        return cls(records.where(is_anchor), records.where(~is_anchor))
+        records = normalize_records(union_sources(sources))
+        return cls(*stored_apart(records, F.col(SOURCE) == ANCHOR_SOURCE, "records"))
 
     @property
     def model(self) -> TfidfModel:
@@ -34,3 +34,9 @@ class Corpus:
         if self._model is None:
             self._model = TfidfModel.fit(self.pool)
         return self._model
+
+    def within(self, countries: DataFrame) -> "Corpus":
+        """The records of the distinct listed countries, which resolve just as in the whole."""
+        listed = broadcast_if_small(countries.select(COUNTRY))
+        anchors = self.anchors.join(listed, COUNTRY, "left_semi")
+        return Corpus(anchors, self.pool.join(listed, COUNTRY, "left_semi"), self._model)

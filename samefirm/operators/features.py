@@ -29,7 +29,9 @@ AGREEMENTS = [name for name, (measure, _) in COMPARISONS.items() if measure is a
 _TYPICAL_PAIR_BYTES = 200
 
 
-def compare_pairs(pairs: DataFrame, corpus: Corpus, features: Sequence[str] = FEATURES) -> DataFrame:
+def compare_pairs(
+    pairs: DataFrame, corpus: Corpus, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Add the chosen features to pairs that carry their country and pool source.
 
     Cosines that the pairs already have are kept and only the others are computed. ``pairs`` is
@@ -54,4 +56,4 @@ def _sides_with_cosine(pairs: DataFrame, corpus: Corpus, fields: Sequence[str])
         pairs = pairs.withColumn(COSINE, F.lit(None).cast("double"))
     plan = ShardPlan.even(pairs, str(_TYPICAL_PAIR_BYTES))
     sides = plan.deal_out(attach_records(pairs, corpus, [*fields, TEXT]), PAIR)
-    return corpus.model.with_cosine(sides, plan, f"s1_{TEXT}", f"cand_{TEXT}", COSINE)
+    return corpus.model.fill_cosines(sides, plan, f"s1_{TEXT}", f"cand_{TEXT}", COSINE)

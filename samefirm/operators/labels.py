@@ -53,7 +53,8 @@ def per_truth_entity(pairs: DataFrame, truth: DataFrame, *aggregates: Column) ->
     listed = truth.withColumn("listed", F.col(CANDIDATE).isNotNull())
     return (
         given.join(listed, PAIR, "full")
-        .withColumns({"is_given": F.expr("is_given <=> true"), "is_true": F.expr("listed <=> true")})
+        .withColumn("is_true", F.col("listed"))
+        .fillna(False, ["is_given", "is_true"])
         .groupBy(ANCHOR)
         .agg(F.expr("sum(int(listed)) AS n_true"), *aggregates)
         .where("n_true IS NOT NULL")

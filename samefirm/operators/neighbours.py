@@ -25,6 +25,7 @@ TOP_K = 10
 # Least and most bytes of records along one side of a tile.
 TILE_SIDE_BYTES = (150_000, 4_000_000)
 
+_FOUND = f"{ANCHOR} string, {CANDIDATE} string, {COUNTRY} string, {SOURCE} string, cosine double"
 _TILES_PER_CORE = 2
 # A prime above the number of tiles in any cell, so that shard numbers differ and spread evenly.
 _SHARDS_PER_CELL = 2_147_483_647
@@ -89,8 +90,7 @@ def search_cells(
         .selectExpr(ID, *GROUP, TEXT, "is_anchor", "first_shard + tile AS shard")
         for side, tiles in ((anchors, grid_row), (pool, grid_column))
     )
-    schema = f"{ANCHOR} string, {CANDIDATE} string, {COUNTRY} string, {SOURCE} string, cosine double"
-    return model.apply(anchors.union(pool), plan, search, schema)
+    return model.apply(anchors.union(pool), plan, search, _FOUND)
 
 
 def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPlan:

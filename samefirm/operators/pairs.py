@@ -56,10 +56,12 @@ def attach_records(
 
     A chain can put one record in a large share of all pairs, so both joins are salted if need be.
     """
-    anchors, pool = (
-        records.selectExpr(f"{ID} AS {key}", *(f"{field} AS {prefix}_{field}" for field in fields))
-        for records, key, prefix in ((corpus.anchors, ANCHOR, "s1"), (corpus.pool, CANDIDATE, "cand"))
-    )
+
+    def side(records: DataFrame, key: str, prefix: str) -> DataFrame:
+        renamed = (f"{field} AS {prefix}_{field}" for field in fields)
+        return records.selectExpr(f"{ID} AS {key}", *renamed)
+
+    anchors, pool = side(corpus.anchors, ANCHOR, "s1"), side(corpus.pool, CANDIDATE, "cand")
     with_anchor = join_one(pairs, anchors, [ANCHOR], how)
     return join_one(with_anchor, pool, [CANDIDATE], how, count_on=pairs)
 

@@ -1,8 +1,8 @@
-"""What normalized records hold, to judge blocking keys and costs before a run."""
+"""What normalized records hold, to weigh up blocking keys and costs before a run."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.columns import ANCHOR_SOURCE, COUNTRY, POOL_SOURCES, SOURCE
@@ -56,10 +56,11 @@ def key_selectivity(records: DataFrame, fields: Sequence[str] = KEY_FIELDS) -> D
     There is a row for each country, and an overall row that merges the countries' sketches.
     """
     value = null_if_empty("value")
+    sketch = F.hll_sketch_agg(value, _SKETCH_BITS)
     return (
         records.unpivot(COUNTRY, list(fields), "field", "value")
         .groupBy("field", COUNTRY)
-        .agg(F.count(value).alias("n_filled"), F.hll_sketch_agg(value, _SKETCH_BITS).alias("sketch"))
+        .agg(F.count(value).alias("n_filled"), sketch.alias("sketch"))
         .withColumn(COUNTRY, F.explode(F.array(COUNTRY, F.lit(ALL_COUNTRIES))))
         .groupBy("field", COUNTRY)
         .agg(
@@ -69,9 +70,13 @@ def key_selectivity(records: DataFrame, fields: Sequence[str] = KEY_FIELDS) -> D
     )
 
 
+def _distinct_tokens() -> Column:
+    return F.array_distinct(significant_tokens("name_core"))
+
+
 def token_sounds(records: DataFrame) -> DataFrame:
     """Every significant name token with its Metaphone code and the records that hold it."""
-    token = F.explode(F.array_distinct(significant_tokens("name_core"))).alias("token")
+    token = F.explode(_distinct_tokens()).alias("token")
     counts = records.select(token).groupBy("token").agg(F.count("*").alias("n_records"))
     return counts.select("token", metaphone("token").alias("code"), "n_records")
 
@@ -81,7 +86,7 @@ def frequent_name_tokens(records: DataFrame, min_share: float = FREQUENT_SHARE)
 
     Every record also holds a null token, whose count is the size of the country.
     """
-    held = F.array_append(F.array_distinct(significant_tokens("name_core")), F.lit(None).cast("string"))
+    held = F.array_append(_distinct_tokens(), F.lit(None).cast("string"))
     counts = checkpointed(
         records.select(COUNTRY, F.explode(held).alias("token"))
         .groupBy(COUNTRY, "token")

@@ -66,15 +66,18 @@ def entity_sweep(
     ``scores`` maps each output column to the score column that it measures. ``is_best`` marks the
     threshold that is best for the last of them, ties going to the higher threshold.
     """
-    rounded = scored.select(*PAIR, *(comparable(score).alias(name) for name, score in scores.items()))
-    each = {name: _entity_score(name + " >= {value} / 100") for name in scores}
-    entities = per_truth_entity(rounded, truth, sweep("threshold_pct", percents, **each).alias("f05"))
+    rounded = (comparable(score).alias(name) for name, score in scores.items())
+    own_scores = {name: _entity_score(name + " >= {value} / 100") for name in scores}
+    per_entity = sweep("threshold_pct", percents, **own_scores).alias("f05")
+    entities = per_truth_entity(scored.select(*PAIR, *rounded), truth, per_entity)
+
     means = {name: f"avg(f05[{{index}}].{name})" for name in scores}
-    table = entities.agg(sweep("threshold_pct", percents, n_entities="count(*)", **means).alias("rows"))
-    *_, deciding = scores
-    ranking = F.transform("rows", lambda row: F.struct(comparable(row[deciding]), row.threshold_pct))
+    rows = sweep("threshold_pct", percents, n_entities="count(*)", **means).alias("rows")
+    deciding = list(scores)[-1]
+    merits = F.transform("rows", lambda row: F.struct(comparable(row[deciding]), row.threshold_pct))
     return (
-        table.select(F.inline("rows"), F.array_max(ranking).threshold_pct.alias("best"))
+        entities.agg(rows)
+        .select(F.inline("rows"), F.array_max(merits).threshold_pct.alias("best"))
         .withColumn("is_best", F.expr("threshold_pct = best"))
         .drop("best")
     )

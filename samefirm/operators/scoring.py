@@ -3,6 +3,7 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from samefirm.columns import ANCHOR, CANDIDATE, FEATURES, SCORE
 from samefirm.functions.scores import Weights, comparable, complete_weights, logistic_score
@@ -18,7 +19,9 @@ def score_with_rules(
     return features.withColumn(output, logistic_score(complete_weights(weights)))
 
 
-def score_with_matcher(features: DataFrame, matcher: PipelineModel, output: str = SCORE) -> DataFrame:
+def score_with_matcher(
+    features: DataFrame, matcher: PipelineModel, output: str = SCORE
+) -> DataFrame:
     """Add a trained matcher's probability of a match. Unknown features become 0.
 
     Any fitted MLlib pipeline will do that reads the feature columns and adds ``probability``.
@@ -35,7 +38,9 @@ def select_matches(
     With ``max_per_anchor``, only each anchor's best few of both sources together, with their
     ``match_rank``. Equal scores go to the smaller candidate id.
     """
-    matches = scored.where(comparable() >= threshold)
+    # Spark would push a plain filter below the features and then compute them a second time.
+    passing = F.filter(F.array(SCORE), lambda score: comparable(score) >= threshold)
+    matches = scored.withColumn(SCORE, F.explode(passing))
     if max_per_anchor is None:
         return matches
     best_first = [comparable().desc(), CANDIDATE]

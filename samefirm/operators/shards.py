@@ -56,8 +56,8 @@ class ShardPlan:
 
     def deal_out(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Give each row a ``shard`` of an :meth:`even` plan, by the hash of its unique ``key``."""
-        shard = F.pmod(F.xxhash64(*key), "n_shards")
-        return rows.join(self.table, GROUP).withColumn("shard", shard).drop("first_shard", "n_shards")
+        shard = F.pmod(F.xxhash64(*key), "n_shards").alias("shard")
+        return rows.join(self.table, GROUP).select(*rows.columns, shard)
 
     def copy_to_shards(self, per_group: DataFrame) -> DataFrame:
         """The one row of each group, once for every ``shard`` of that group.

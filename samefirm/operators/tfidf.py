@@ -1,4 +1,4 @@
-"""TF-IDF over character grams, with one model for each country and pool source.
+"""TF-IDF over character grams, with one model for each *group*: a country and a pool source.
 
 A vector takes twenty times the bytes of the text that it stands for. So vectors are never stored
 or shuffled: texts are cut into shards of bounded size, each shard is sent the one model that it
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samefirm.columns import COUNTRY, GROUP, ID, SOURCE, TEXT
-from samefirm.functions.grams import Vocabulary, count_grams, cut_texts, paired_dots, vectorize
-from samefirm.operators.shards import RECORD_BYTES, SHARD_BYTES, ShardPlan
+from samefirm.functions.batches import as_one_batch, evenly_sized, split_by
+from samefirm.functions.grams import Vocabulary, count_grams, cut_texts, paired_cosines, vectorize
+from samefirm.operators.shards import RECORD_BYTES, ShardPlan
 from samefirm.workspace import checkpointed
 
 GRAM_SIZES = (2, 3, 4)
 MIN_RECORDS_PER_GRAM = 2
 MAX_GRAMS = 10_000
+
 _GRAM_SALTS = 64
+# Rows of weights are so much larger than their text that shards are planned this much smaller.
+_WEIGHT_ROWS_FACTOR = 8
 
 ShardTask = Callable[[pa.RecordBatch, Vocabulary], pa.Table]
 
@@ -48,37 +52,12 @@ class TfidfModel:
         records hold, ties to the smaller gram. Among N records, a gram that df of them hold
         weighs ``ln((1 + N) / (1 + df)) + 1``.
         """
-        sizes = tuple(sorted(set(gram_sizes)))
-        partial_counts = pool.select(*GROUP, TEXT).mapInArrow(
-            lambda batches: _partial_counts(batches, sizes),
-            f"{COUNTRY} string, {SOURCE} string, gram string, df bigint, total_count bigint",
-        )
-        # Grams are summed and trimmed in salted parts, so no task sees all those of a country.
-        in_part = Window.partitionBy("salt", *GROUP).orderBy(F.desc("total_count"), "gram")
-        contenders = (
-            partial_counts.withColumn("salt", F.pmod(F.hash("gram"), _GRAM_SALTS))
-            .repartition("salt", *GROUP)
-            .groupBy("salt", *GROUP, "gram")
-            .agg(F.expr("sum(df) AS df"), F.expr("sum(total_count) AS total_count"))
-            .where(f"df >= {min_records}")
-            .withColumn("rank", F.row_number().over(in_part))
-            .where(f"rank <= {max_grams + 1}")
-        )
-        # The most frequent of all is the empty gram, whose df is the size of the group.
-        ranked = "sort_array(collect_list(struct(-total_count AS rank, gram, df, total_count)))"
-        groups = (
-            contenders.groupBy(*GROUP)
-            .agg(F.expr(f"{ranked} AS ranked"))
-            .selectExpr(*GROUP, "ranked[0].df AS n", f"slice(ranked, 2, {max_grams}) AS kept")
-            .selectExpr(
-                *GROUP,
-                "kept.gram",
-                "kept.df",
-                "kept.total_count",
-                "transform(kept.df, df -> ln((1 + n) / (1 + df)) + 1) AS idf",
-            )
-        )
-        return cls(checkpointed(groups), sizes)
+        # The empty gram always ranks first, and its df is N.
+        ranked = _most_frequent(_partial_counts(pool, gram_sizes), min_records, 1 + max_grams)
+        kept = ranked.selectExpr(*GROUP, "top[0].df AS n", f"slice(top, 2, {max_grams}) AS kept")
+        idf = "transform(kept.df, df -> ln((1 + n) / (1 + df)) + 1) AS idf"
+        groups = kept.selectExpr(*GROUP, "kept.gram", "kept.df", "kept.total_count", idf)
+        return cls(checkpointed(groups), gram_sizes)
 
     def vocabulary(self) -> DataFrame:
         """One row per group and gram, with its ``df``, ``total_count`` and ``idf``."""
@@ -87,34 +66,39 @@ class TfidfModel:
     def transform(self, records: DataFrame) -> DataFrame:
         """The non-zero weights of each record's unit vector, under the model of its group."""
 
-        def weigh(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Table:
-            vectors = vectorize(batch[TEXT], vocabulary)
-            owners = batch.select([ID, SOURCE]).take(vectors.grams.row_of_item())
-            grams = vocabulary.grams.take(vectors.grams.items)
-            return pa.table([*owners.columns, grams, vectors.weights], [ID, SOURCE, "gram", "weight"])
-
-        plan = ShardPlan.even(records, RECORD_BYTES)
+        def weigh(shard: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Table:
+            vectors = vectorize(shard[TEXT], vocabulary)
+            owner = vectors.grams.row_of_item()
+            columns = {
+                ID: shard[ID].take(owner),
+                SOURCE: shard[SOURCE].take(owner),
+                "gram": vocabulary.grams.take(vectors.grams.items),
+                "weight": vectors.weights,
+            }
+            return pa.table(columns)
+
+        plan = ShardPlan.even(records, f"{_WEIGHT_ROWS_FACTOR}L * ({RECORD_BYTES})")
         rows = plan.deal_out(records.select(ID, *GROUP, TEXT), [ID])
-        return self.apply(rows, plan, weigh, f"{ID} string, {SOURCE} string, gram string, weight double")
+        schema = f"{ID} string, {SOURCE} string, gram string, weight double"
+        return self.apply(rows, plan, weigh, schema)
 
-    def with_cosine(
+    def fill_cosines(
         self, rows: DataFrame, plan: ShardPlan, left: str, right: str, output: str
     ) -> DataFrame:
-        """Fill the nulls of column ``output`` with the cosine of two text columns of sharded rows."""
-        schema = rows.drop("shard").schema
-        columns = schema.names
+        """In sharded rows, replace each null of ``output`` by the cosine of two text columns."""
 
-        def fill(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Table:
+        def fill_batch(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
             cosines = batch[output].to_numpy(zero_copy_only=False, writable=True)
             unknown = np.flatnonzero(np.isnan(cosines))
-            both_sides = pa.concat_arrays([batch[left].take(unknown), batch[right].take(unknown)])
-            texts = both_sides.dictionary_encode()
-            vectors = vectorize(texts.dictionary, vocabulary)
-            a, b = np.split(texts.indices.to_numpy(), 2)
-            cosines[unknown] = paired_dots(vectors, a, vectors, b, len(vocabulary.idf))
-            return pa.table({name: cosines if name == output else batch[name] for name in columns})
+            texts = batch[left].take(unknown), batch[right].take(unknown)
+            cosines[unknown] = paired_cosines(*texts, vocabulary)
+            return batch.set_column(batch.column_names.index(output), output, cosines)
+
+        def fill(shard: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Table:
+            filled = [fill_batch(batch, vocabulary) for batch in evenly_sized([shard])]
+            return pa.Table.from_batches(filled or [shard])
 
-        return self.apply(rows, plan, fill, schema)
+        return self.apply(rows, plan, fill, rows.drop("shard").schema)
 
     def apply(
         self, rows: DataFrame, plan: ShardPlan, task: ShardTask, schema: StructType | str
@@ -124,10 +108,12 @@ class TfidfModel:
         A group without a model gets an empty vocabulary.
         """
         sizes = self.gram_sizes
+        columns = [column for column in rows.columns if column != "shard"]
 
         def run(shard: pa.Table, model: pa.Table) -> pa.Table:
             grams, idf = (model[name].combine_chunks().flatten() for name in ("gram", "idf"))
-            return task(_as_one_batch(shard), Vocabulary(grams, idf.to_numpy(), sizes))
+            vocabulary = Vocabulary(grams, idf.to_numpy(), sizes)
+            return task(as_one_batch(shard.select(columns)), vocabulary)
 
         models = plan.copy_to_shards(self.groups.select(*GROUP, "gram", "idf"))
         return plan.grouped(rows).cogroup(plan.grouped(models)).applyInArrow(run, schema)
@@ -137,54 +123,57 @@ def char_ngrams(records: DataFrame, gram_sizes: Sequence[int] = GRAM_SIZES) -> D
     """One row per record and distinct gram of its space-padded tokens, with its count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in evenly_sized(batches):
             cut = cut_texts(batch[TEXT], gram_sizes)
-            grams, counts = count_grams(cut)
-            columns = [batch[ID].take(grams.row_of_item()), cut.grams.take(grams.items), counts]
+            held, counts = count_grams(cut)
+            columns = [batch[ID].take(held.row_of_item()), cut.grams.take(held.items), counts]
             yield pa.record_batch(columns, [ID, "gram", "n_occurrences"])
 
     schema = f"{ID} string, gram string, n_occurrences bigint"
     return records.select(ID, TEXT).mapInArrow(count, schema)
 
 
-def _as_one_batch(table: pa.Table) -> pa.RecordBatch:
-    return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
+def _partial_counts(pool: DataFrame, gram_sizes: Sequence[int]) -> DataFrame:
+    """Gram counts per group within each batch of records, so that only totals are shuffled.
 
+    Every record also holds the empty gram, as often as all its other grams together.
+    """
 
-def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about the size of a large shard."""
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= SHARD_BYTES[1]:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
+    def count_group(records: pa.RecordBatch) -> pa.RecordBatch:
+        cut = cut_texts(records[TEXT], gram_sizes)
+        held, counts = count_grams(cut)
+        totals = np.bincount(held.items, counts).astype(np.int64)
+        columns = {
+            **{name: pa.repeat(records[name][0], len(cut.grams) + 1) for name in GROUP},
+            "gram": pa.concat_arrays([cut.grams, pa.array([""])]),
+            "df": np.append(np.bincount(held.items), len(records)),
+            "total_count": np.append(totals, totals.sum()),
+        }
+        return pa.record_batch(columns)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in evenly_sized(batches):
+            yield from map(count_group, split_by(batch, GROUP))
+
+    schema = f"{COUNTRY} string, {SOURCE} string, gram string, df bigint, total_count bigint"
+    return pool.select(*GROUP, TEXT).mapInArrow(count, schema)
 
-def _partial_counts(
-    batches: Iterator[pa.RecordBatch], sizes: Sequence[int]
-) -> Iterator[pa.RecordBatch]:
-    """Gram counts per group within each stretch of rows, so that only totals are shuffled.
 
-    Every record also holds the empty gram, more often than any other, which counts the records.
+def _most_frequent(partial_counts: DataFrame, min_records: int, n: int) -> DataFrame:
+    """Per group, an array ``top`` that starts with its ``n`` most frequent grams, in order.
+
+    Grams are summed and trimmed in salted parts, so no task sees all those of a country.
     """
-    for batch in _enlarged(batches):
-        country, source = (batch[name].dictionary_encode().indices.to_numpy() for name in GROUP)
-        group = country.astype(np.int64) * len(batch) + source
-        order = np.argsort(group, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            cut = cut_texts(batch[TEXT].take(rows), sizes)
-            held, counts = count_grams(cut)
-            grams = pa.concat_arrays([cut.grams, pa.array([""])])
-            totals = np.bincount(held.items, counts).astype(np.int64)
-            yield pa.record_batch(
-                {
-                    **{name: pa.repeat(batch[name][rows[0]], len(grams)) for name in GROUP},
-                    "gram": grams,
-                    "df": np.append(np.bincount(held.items), len(rows)),
-                    "total_count": np.append(totals, totals.sum()),
-                }
-            )
+    in_part = Window.partitionBy("salt", *GROUP).orderBy(F.desc("total_count"), "gram")
+    top = "sort_array(collect_list(struct(-total_count AS rank, gram, df, total_count))) AS top"
+    return (
+        partial_counts.withColumn("salt", F.pmod(F.hash("gram"), _GRAM_SALTS))
+        .repartition("salt", *GROUP)
+        .groupBy("salt", *GROUP, "gram")
+        .agg(F.sum("df").alias("df"), F.sum("total_count").alias("total_count"))
+        .where(f"df >= {min_records}")
+        .withColumn("rank", F.row_number().over(in_part))
+        .where(f"rank <= {n}")
+        .groupBy(*GROUP)
+        .agg(F.expr(top))
+    )

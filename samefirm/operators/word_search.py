@@ -1,7 +1,7 @@
 """Approximate nearest neighbours, for countries too large to compare in full.
 
 Close texts nearly always share a rare word, or else two of their most telling common words. So
-every record is filed under those keys, keys are hashed into cells of a few thousand records, and
+every record is filed under those keys, keys are hashed into cells of some 1,500 records, and
 the exact search runs within each cell. No key is skipped and no cell is cut short: a large one is
 tiled like a country. An anchor meets a small fraction of the pool, and every cosine is exact.
 """
@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, GROUP, ID, PAIR, SOURCE, TEXT
+from samefirm.columns import ANCHOR, GROUP, ID, SOURCE, TEXT
 from samefirm.functions.text import tokens
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.neighbours import (
@@ -25,13 +25,13 @@ from samefirm.operators.skew import broadcast_if_small, join_one
 from samefirm.workspace import checkpointed, stored
 
 # Up to this many pool records in a country and source, the exact search is the cheaper one.
-EXACT_UP_TO = 50_000
+EXACT_UP_TO = 100_000
 # A word is rare if at most this many of those records hold it.
-RARE_UP_TO = 256
+RARE_UP_TO = 128
 # Pool records per cell, before each is copied to the seven or so cells of its keys.
-RECORDS_PER_CELL = 400
+RECORDS_PER_CELL = 200
 # Neighbours weaker than this are not looked for.
-MIN_COSINE = 0.25
+MIN_COSINE = 0.35
 
 _TELLING_WORDS = 3
 # Past this rarity a word's grams drop out of the vocabulary, and it gains no further weight.
@@ -46,9 +46,8 @@ def approximate_neighbours(
     records_per_cell: int = RECORDS_PER_CELL,
 ) -> DataFrame:
     """Like :func:`nearest_neighbours`, but a large country may miss some weaker neighbours."""
-    large = broadcast_if_small(
-        corpus.pool.groupBy(*GROUP).agg(F.count("*").alias("n_pool")).where(f"n_pool > {exact_up_to}")
-    )
+    sizes = corpus.pool.groupBy(*GROUP).agg(F.count("*").alias("n_pool"))
+    large = broadcast_if_small(sizes.where(f"n_pool > {exact_up_to}"))
     if large.isEmpty():
         return nearest_neighbours(corpus, top_k)
     small = Corpus(corpus.anchors, corpus.pool.join(large, GROUP, "left_anti"), corpus.model)
@@ -60,7 +59,8 @@ def approximate_neighbours(
     common = stored(_common_words(pool, rare_up_to), "common-words")
     anchors, pool = (_file_in_cells(side, common, records_per_cell) for side in (anchors, pool))
     found = search_cells(anchors, pool, corpus.model, top_k, min_cosine=MIN_COSINE)
-    once = found.repartition(ANCHOR, SOURCE).groupBy(*PAIR, *GROUP).agg(F.max("cosine").alias("cosine"))
+    # A pair is found in every cell that its records share, always with the very same cosine.
+    once = found.repartition(ANCHOR, SOURCE).distinct()
     return rank_neighbours(once, top_k).unionByName(nearest_neighbours(small, top_k))
 
 
@@ -80,31 +80,30 @@ def _common_words(pool: DataFrame, rare_up_to: int) -> DataFrame:
     )
 
 
-def _file_in_cells(records: DataFrame, common: DataFrame, records_per_cell: int) -> DataFrame:
-    """Each record once for every distinct cell that its keys fall into.
+def _search_keys(records: DataFrame, common: DataFrame) -> DataFrame:
+    """Each record's ``keys``, as arrays of one word or of two.
 
-    A common word is also a key by itself where it makes up a third of the text.
+    A word is a key by itself if it is rare or makes up a third of the text.
     """
-    pair_keys = ", ".join(
-        f"array_sort(array(get(telling, {a}), get(telling, {b})))"
-        for a, b in combinations(range(_TELLING_WORDS), 2)
-    )
     words = _words(records).selectExpr(ID, *GROUP, "word", f"length({TEXT}) AS text_length")
-    keys = (
-        join_one(words, common, ["word", *GROUP], "left")
-        .groupBy(ID, SOURCE)
-        .agg(
-            F.expr(
-                "collect_list(array(word))"
-                " FILTER (WHERE weight IS NULL OR 3 * length(word) >= text_length) AS alone"
-            ),
-            F.expr(
-                "sort_array(collect_list(struct(weight, word))"
-                " FILTER (WHERE weight IS NOT NULL), false).word AS telling"
-            ),
-        )
-        .selectExpr(ID, SOURCE, f"alone || filter(array({pair_keys}), k -> k[1] IS NOT NULL) AS keys")
+    weighed = join_one(words, common, ["word", *GROUP], "left")
+    single = F.expr("if(weight IS NULL OR 3 * length(word) >= text_length, array(word), NULL)")
+    common_word = F.expr("if(weight IS NOT NULL, struct(weight, word), NULL)")
+    per_record = weighed.groupBy(ID, SOURCE).agg(
+        F.collect_list(single).alias("singles"),
+        F.sort_array(F.collect_list(common_word), asc=False)["word"].alias("telling"),
     )
-    cells = f"array_distinct(transform(keys, k -> pmod(xxhash64(k), ceil(n_pool / {records_per_cell}))))"
-    filed = checkpointed(records.join(keys, [ID, SOURCE]).selectExpr(ID, *GROUP, TEXT, f"{cells} AS cell"))
+    pairs = ", ".join(
+        f"if(size(telling) > {b}, sort_array(array(telling[{a}], telling[{b}])), NULL)"
+        for a, b in combinations(range(_TELLING_WORDS), 2)
+    )
+    return per_record.selectExpr(ID, SOURCE, f"singles || array_compact(array({pairs})) AS keys")
+
+
+def _file_in_cells(records: DataFrame, common: DataFrame, records_per_cell: int) -> DataFrame:
+    """Each record once for every distinct ``cell`` that its keys fall into."""
+    n_cells = F.ceil(F.col("n_pool") / records_per_cell)
+    cells = F.array_distinct(F.transform("keys", lambda key: F.pmod(F.xxhash64(key), n_cells)))
+    keyed = records.join(_search_keys(records, common), [ID, SOURCE])
+    filed = checkpointed(keyed.select(ID, *GROUP, TEXT, cells.alias("cell")))
     return filed.withColumn("cell", F.explode("cell"))

@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from samefirm.columns import RECORD_COLUMNS
-from samefirm.sources.filesystem import first_data_file
+from samefirm.filesystem import first_data_file
 from samefirm.sources.inputs import load
-from samefirm.sources.outputs import write_table
+from samefirm.sources.keyed_table import KeyedTable
 from samefirm.sources.tsv import LINE_COLUMNS, parse_lines, read_lines
 from samefirm.workspace import checkpointed
 
@@ -20,17 +20,28 @@ class Delivery(NamedTuple):
 
 
 def load_deliveries(spark: SparkSession, lines: DataFrame | str, output_dir: str) -> Delivery:
-    """Write the tables ``records`` and ``quarantine`` from tab-separated deliveries.
+    """Add tab-separated deliveries to the tables in ``output_dir``, and return those tables.
 
-    ``lines`` is a table of numbered lines, or the path of a file or of a folder of files.
+    ``lines`` is a table of numbered lines, or the path of a file or of a folder of files. A file
+    that is delivered again replaces all that was loaded from it, so a load can be repeated.
     """
     if isinstance(lines, str):
         if first_data_file(spark, lines) is None:
             raise FileNotFoundError(f"no input files at {lines}")
         lines = read_lines(spark, lines)
-    parsed = checkpointed(parse_lines(load(spark, lines, LINE_COLUMNS)))
+    lines = load(spark, lines, LINE_COLUMNS)
+    parsed = checkpointed(parse_lines(lines))
     accepted = parsed.where("reason IS NULL").select("line_id", "file_name", *RECORD_COLUMNS)
     rejected = parsed.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")
-    return Delivery(
-        write_table(accepted, output_dir, "records"), write_table(rejected, output_dir, "quarantine")
-    )
+    for name, rows in zip(Delivery._fields, (accepted, rejected)):
+        _table(spark, output_dir, name).merge(rows, removed=lines.select("file_name").distinct())
+    return read_deliveries(spark, output_dir)
+
+
+def read_deliveries(spark: SparkSession, output_dir: str) -> Delivery:
+    """All that has been loaded into ``output_dir``."""
+    return Delivery(*(_table(spark, output_dir, name).read() for name in Delivery._fields))
+
+
+def _table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/{name}", ["file_name"])

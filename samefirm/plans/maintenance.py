@@ -13,6 +13,7 @@ from samefirm.columns import (
     COUNTRY,
     ID,
     MATCH_LIST,
+    NORMALIZED_FIELDS,
     PAIR,
     POOL_SOURCES,
     RECORD_COLUMNS,
@@ -24,7 +25,6 @@ from samefirm.operators.blocking import key_pairs
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.records import normalize_records, union_sources
 from samefirm.operators.resolver import Resolver
-from samefirm.operators.skew import broadcast_if_small
 from samefirm.sources.inputs import Input, load
 from samefirm.sources.keyed_table import KeyedTable
 from samefirm.workspace import checkpointed
@@ -45,9 +45,14 @@ def key_pair_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, PAIR)
 
 
-def match_table(spark: SparkSession, path: str) -> KeyedTable:
+def match_table(spark: SparkSession, results_dir: str) -> KeyedTable:
     """Every anchor with the list of its matches."""
-    return KeyedTable(spark, path, [ANCHOR])
+    return KeyedTable(spark, f"{results_dir}/matches", [ANCHOR])
+
+
+def last_changes_table(spark: SparkSession, results_dir: str) -> KeyedTable:
+    """For consumers: the anchors that the latest update with any effect changed, and how."""
+    return KeyedTable(spark, f"{results_dir}/last_changes", [ANCHOR])
 
 
 def store_pool(spark: SparkSession, source2: Input, source3: Input, pool_dir: str) -> None:
@@ -91,51 +96,59 @@ def refresh_key_pairs(anchors: DataFrame, states: DataFrame, table: KeyedTable)
     now = key_pairs(Corpus(anchors, changed)).selectExpr(*PAIR, "true AS is_now")
     changed_ids = states.select(F.col(ID).alias(CANDIDATE))
     before = table.read().join(changed_ids, CANDIDATE, "left_semi").selectExpr(*PAIR, "false")
-    difference = checkpointed(
-        now.union(before)
-        .groupBy(*PAIR)
-        .agg(F.expr("CASE WHEN every(is_now) THEN 'added' WHEN NOT any(is_now) THEN 'removed' END AS delta"))
-        .dropna()
-    )
-    table.merge(difference.where("delta = 'added'").drop("delta"), difference.where("delta = 'removed'"))
+    delta = "CASE WHEN every(is_now) THEN 'added' WHEN NOT any(is_now) THEN 'removed' END AS delta"
+    difference = checkpointed(now.union(before).groupBy(*PAIR).agg(F.expr(delta)).dropna())
+    added = difference.where("delta = 'added'").select(*PAIR)
+    table.merge(added, removed=difference.where("delta = 'removed'"))
     return difference
 
 
-def store_matches(corpus: Corpus, table: KeyedTable, resolver: Resolver = Resolver()) -> None:
-    """Resolve the corpus and store one row per anchor."""
-    table.replace(resolver.resolve(corpus).results().select(ANCHOR, MATCH_LIST))
+def update_matches(corpus: Corpus, results_dir: str, resolver: Resolver = Resolver()) -> DataFrame:
+    """Make the stored matches those of ``corpus``, the records as they are now.
 
+    A changed record shifts the gram weights of its whole country, and with them any score there.
+    So a fingerprint of each country's records is stored with the matches, and just the countries
+    whose fingerprint differs are resolved again; at first that is all of them. Use one
+    ``results_dir`` with one ``resolver`` only.
 
-def update_matches(
-    corpus: Corpus, states: DataFrame, table: KeyedTable, resolver: Resolver = Resolver()
-) -> DataFrame:
-    """Bring the stored matches of ``corpus`` in line with the ``states`` of changed records.
-
-    A change shifts the gram weights of its whole country, and with them any score there. So each
-    country that a record leaves or enters is resolved again, and the others are left alone.
-    Returns the anchors whose matches differ, with their new, added and removed ids.
+    Returns the anchors that are new or whose matches differ, with the added and removed ids.
     """
-    states = checkpointed(states)
-    arrived = checkpointed(normalize_records(pool_changes.live_records(states)).select(*corpus.pool.columns))
-    departed = corpus.pool.join(states, ID, "left_semi")
-    touched = broadcast_if_small(arrived.unionByName(departed).select(COUNTRY).distinct())
-    pool = corpus.pool.join(states, ID, "left_anti").unionByName(arrived)
-    affected = Corpus(
-        *(checkpointed(side.join(touched, COUNTRY, "left_semi")) for side in (corpus.anchors, pool))
-    )
+    spark = corpus.anchors.sparkSession
+    matches = match_table(spark, results_dir)
+    fingerprints = KeyedTable(spark, f"{results_dir}/fingerprints", [COUNTRY])
+    matches.create_if_missing(f"{ANCHOR} string, {MATCH_LIST} string")
+
+    current = stale = checkpointed(_fingerprints(corpus))
+    if fingerprints.exists():
+        stale = current.subtract(fingerprints.read())
+        # Until the merge is through, no fingerprint may vouch for a country that it touches.
+        fingerprints.replace(current.intersect(fingerprints.read()))
+    before = matches.read()
+    now = resolver.resolve(corpus.within(stale)).results()
+    difference = checkpointed(_differences(before, now))
+    if not difference.isEmpty():
+        last_changes_table(spark, results_dir).replace(difference)
+    gone = before.join(corpus.anchors.select(F.col(ID).alias(ANCHOR)), ANCHOR, "left_anti")
+    matches.merge(difference.select(ANCHOR, MATCH_LIST), removed=gone)
+    fingerprints.replace(current)
+    return difference
+
+
+def _fingerprints(corpus: Corpus) -> DataFrame:
+    digest = F.xxhash64(F.to_json(F.struct(ID, *NORMALIZED_FIELDS))).alias("digest")
+    records = corpus.anchors.select(COUNTRY, digest).union(corpus.pool.select(COUNTRY, digest))
+    return records.groupBy(COUNTRY).agg(F.bit_xor("digest").alias("fingerprint"))
 
-    now, before = split_ids(MATCH_LIST), split_ids(or_empty("before"))
-    difference = checkpointed(
-        resolver.resolve(affected)
-        .results()
-        .join(table.read().withColumnRenamed(MATCH_LIST, "before"), ANCHOR, "left")
+
+def _differences(before: DataFrame, now: DataFrame) -> DataFrame:
+    new_ids, old_ids = split_ids(MATCH_LIST), split_ids(or_empty("before"))
+    return (
+        now.join(before.withColumnRenamed(MATCH_LIST, "before"), ANCHOR, "left")
         .where(f"{MATCH_LIST} IS DISTINCT FROM before")
         .select(
             ANCHOR,
             MATCH_LIST,
-            F.array_join(F.array_except(now, before), ",").alias("added_entity_ids"),
-            F.array_join(F.array_except(before, now), ",").alias("removed_entity_ids"),
+            F.array_join(F.array_except(new_ids, old_ids), ",").alias("added_entity_ids"),
+            F.array_join(F.array_except(old_ids, new_ids), ",").alias("removed_entity_ids"),
         )
     )
-    table.merge(difference.select(ANCHOR, MATCH_LIST))
-    return difference

@@ -24,7 +24,7 @@ RECALL_TARGET = 0.95
 
 @dataclass(frozen=True)
 class BlockingReport:
-    """The anchors that were tried, their candidates, and what each labelled one found and missed."""
+    """The anchors that were tried, their candidates, and the hits and misses among those."""
 
     anchors: DataFrame
     candidates: DataFrame
@@ -45,7 +45,8 @@ class BlockingReport:
         """One row for each anchor, labelled or not, with its counts and its missed ids."""
         found = self.entities.select(ANCHOR, "n_true", "n_found", "missed_entity_ids")
         blocked = self.candidates.groupBy(ANCHOR).agg(F.count("*").alias("n_candidates"))
-        return self.anchors.join(blocked, ANCHOR, "left").join(found, ANCHOR, "left").fillna(0).fillna("")
+        rows = self.anchors.join(blocked, ANCHOR, "left").join(found, ANCHOR, "left")
+        return rows.fillna(0).fillna("")
 
 
 def validate_blocking(

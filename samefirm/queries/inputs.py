@@ -78,7 +78,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def development_truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The development sample of the held-out anchors with their true matches, null if unlabelled."""
+    """The anchors of the development sample with their true matches; null if unlabelled."""
     sample = splits.development_sample(holdout_split(spark, data_dir).where("is_holdout"))
     anchors = sample.selectExpr(f"{ID} AS {ANCHOR}")
     truth = Dataset(spark, data_dir).truth.join(anchors, ANCHOR, "left_semi")

@@ -4,7 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefirm.columns import ANCHOR, CANDIDATE_LIST, COUNTRY, FEATURES, MATCH_LIST, PAIR, POOL_SOURCES, SCORE, SOURCE
+from samefirm.columns import (
+    ANCHOR,
+    CANDIDATE_LIST,
+    COUNTRY,
+    FEATURES,
+    MATCH_LIST,
+    PAIR,
+    POOL_SOURCES,
+    SCORE,
+    SOURCE,
+)
 from samefirm.operators import assignment, clusters, pairs
 from samefirm.operators.features import AGREEMENTS, COSINE
 from samefirm.operators.scoring import select_matches
@@ -24,7 +34,8 @@ def build_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     fields = ["name_core", "addr_norm"]
     sides = [f"{side}_{field}" for side in ("s1", "cand") for field in (*fields, COUNTRY)]
-    return pairs.build_pairs(data.candidate_file, data.corpus, fields).select(*PAIR, *sides, "usable")
+    built = pairs.build_pairs(data.candidate_file, data.corpus, fields)
+    return built.select(*PAIR, *sides, "usable")
 
 
 def pair_jaro_winkler(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,8 @@ _PARSED_LINES = rf"""
         FROM cut, (SELECT ['business_address', 'business_name', 'country', 'entity_id'] AS wanted)
         WHERE line_no = 1 AND list_sort(list_filter(cells, lambda cell: cell IN wanted)) = wanted
     ), data_lines AS (
-        SELECT *, list_transform(cells, lambda cell: if(cell IN {MISSING_MARKERS}, '', cell)) AS kept
+        SELECT *,
+               list_transform(cells, lambda cell: if(cell IN {MISSING_MARKERS}, '', cell)) AS kept
         FROM cut LEFT JOIN headers USING (file_name)
         WHERE line_no != 1 AND trim(line_text, ' ') != ''
     )

@@ -1,5 +1,6 @@
 """The inputs of a job, given as tables or as files, and checked before the job starts."""
 
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -7,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from samefirm.columns import ANCHOR, CANDIDATE_LIST, MATCH_LIST, RECORD_COLUMNS
-from samefirm.sources.filesystem import first_data_file
+from samefirm.filesystem import first_data_file
 from samefirm.sources.tsv import read_tsv
 
 TABLE_PREFIX = "table:"
@@ -20,7 +21,7 @@ class MultiLineTsv:
     path: str
 
 
-Input = DataFrame | MultiLineTsv | str
+Input = DataFrame | MultiLineTsv | os.PathLike | str
 
 
 def load(spark: SparkSession, given: Input, columns: Sequence[str]) -> DataFrame:
@@ -41,9 +42,9 @@ def load(spark: SparkSession, given: Input, columns: Sequence[str]) -> DataFrame
     return table if table.columns == list(columns) else table.select(*columns)
 
 
-def _read_files(spark: SparkSession, given: MultiLineTsv | str, columns: Sequence[str]) -> DataFrame:
+def _read_files(spark: SparkSession, given: Input, columns: Sequence[str]) -> DataFrame:
     multi_line = isinstance(given, MultiLineTsv)
-    path = given.path if multi_line else given
+    path = os.fspath(given.path if multi_line else given)
     example = first_data_file(spark, path)
     if example is None:
         raise FileNotFoundError(f"no input files at {path}")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from samefirm.sources import filesystem
+from samefirm import filesystem
+from samefirm.operators.skew import join_one
 
 MERGES_PER_DIGEST = 32
 
@@ -61,7 +62,7 @@ class KeyedTable:
         self._commit(changes, "merge")
         _, merges = self._current_folders()
         if len(merges) >= self.merges_per_digest:
-            self._commit(self._net_changes(merges), "digest")
+            self._commit(self._net_effect(self.spark.read.parquet(*merges)), "digest")
 
     def read(self) -> DataFrame:
         """The contents as of this call. Later writes do not change what it returns."""
@@ -69,20 +70,19 @@ class KeyedTable:
         snapshot = self.spark.read.parquet(snapshot_folder).drop("_version")
         if not merges:
             return snapshot
-        changes = self._net_changes(merges)
-        untouched = snapshot.join(changes.select(*self.key).distinct(), self.key, "left_anti")
-        columns = snapshot.columns
-        return untouched.select(*columns).union(changes.where("_is_row").select(*columns))
+        changes = self.spark.read.parquet(*merges)
+        untouched = join_one(snapshot, changes.select(*self.key).distinct(), self.key, "left_anti")
+        changed = self._net_effect(changes).where("_is_row")
+        return untouched.select(*snapshot.columns).union(changed.select(*snapshot.columns))
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, after which all its older folders can be expired."""
         self.replace(self.read())
 
-    def _net_changes(self, merges: Sequence[str]) -> DataFrame:
+    def _net_effect(self, changes: DataFrame) -> DataFrame:
         """For each key, the rows or the removal in the last merge that names it."""
-        changes = self.spark.read.parquet(*merges)
         latest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        return changes.join(latest, latest.columns, "left_semi")
+        return join_one(changes, latest, latest.columns, "left_semi")
 
     def _current_folders(self) -> tuple[str, list[str]]:
         """The newest snapshot, and the folders that hold the changes made since."""

@@ -1,10 +1,10 @@
-"""What jobs write: result files, tables and saved matchers."""
+"""What jobs write: result files and saved matchers."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from samefirm import filesystem
 from samefirm.columns import ANCHOR, CANDIDATE_LIST, MATCH_LIST, PAIR, SCORE
-from samefirm.sources import filesystem
 from samefirm.sources.tsv import write_tsv
 
 CANDIDATES_NAME = "candidate_pairs"
@@ -21,18 +21,15 @@ def write_matches(lists: DataFrame, output_dir: str) -> str:
     return write_tsv(lists.select(ANCHOR, MATCH_LIST), output_dir, MATCHES_NAME)
 
 
-def write_pair_tables(candidates: DataFrame, matches: DataFrame, output_dir: str) -> list[str]:
-    """Write both results as tables with one row per pair, and return their paths."""
-    write_table(candidates.select(*PAIR), output_dir, CANDIDATES_NAME)
-    write_table(matches.select(*PAIR, SCORE), output_dir, MATCHES_NAME)
-    return [f"{output_dir}/{name}" for name in (CANDIDATES_NAME, MATCHES_NAME)]
-
-
-def write_table(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write the Parquet table ``output_dir/name``, in place of an earlier one, and read it back."""
-    path = f"{output_dir}/{name}"
-    frame.write.parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def write_pair_tables(
+    candidates: DataFrame, matches: DataFrame, output_dir: str
+) -> tuple[str, str]:
+    """Write both results as Parquet with one row per pair, in place of those of an earlier run."""
+    candidates_path = f"{output_dir}/{CANDIDATES_NAME}"
+    matches_path = f"{output_dir}/{MATCHES_NAME}"
+    candidates.select(*PAIR).write.parquet(candidates_path, mode="overwrite")
+    matches.select(*PAIR, SCORE).write.parquet(matches_path, mode="overwrite")
+    return candidates_path, matches_path
 
 
 def save_matcher(spark: SparkSession, matcher: PipelineModel, path: str) -> None:

@@ -16,6 +16,7 @@ from samefirm.workspace import stored
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line_text"]
 
+_BYTE_ORDER_MARK = "\ufeff"
 _DIALECT = {"sep": "\t", "header": True, "escape": '"'}
 
 
@@ -85,7 +86,7 @@ def read_tsv(
 
 
 def write_tsv(frame: DataFrame, folder: str, name: str) -> str:
-    """Write headed part files to ``folder/name``, in place of any earlier ones. Returns that path."""
+    """Write headed part files in place of any at ``folder/name``, and return that path."""
     path = f"{folder}/{name}"
     frame.write.csv(
         path,
@@ -102,7 +103,7 @@ def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
-        "value AS line_text",
+        "make_valid_utf8(value) AS line_text",
     )
 
 
@@ -114,26 +115,32 @@ def _scan_order() -> Column:
 def _layouts(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each file's width, and the ``places`` of ``columns`` in it; null if its header is bad."""
     names, wanted = F.col("names"), F.lit(list(columns))
-    once_each = F.forall(wanted, lambda one: F.size(F.filter(names, lambda name: name == one)) == 1)
-    places = F.transform(wanted, lambda one: F.array_position(names, one).cast("int"))
-    return headers.withColumn("names", split_cells(F.regexp_replace("header", "^﻿", ""))).select(
-        *headers.columns, F.size(names).alias("width"), F.when(once_each, places).alias("places")
+
+    def is_named_once(column: Column) -> Column:
+        return F.size(names) - F.size(F.array_remove(names, column)) == 1
+
+    places = F.transform(wanted, lambda column: F.array_position(names, column).cast("int"))
+    header = F.regexp_replace("header", f"^{_BYTE_ORDER_MARK}", "")
+    return headers.withColumn("names", split_cells(header)).select(
+        *headers.columns,
+        F.size(names).alias("width"),
+        F.when(F.forall(wanted, is_named_once), places).alias("places"),
     )
 
 
 def _parse(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = F.transform("places", lambda place: blank_if_missing(F.try_element_at("cells", place)))
-    reason = F.expr(
-        """CASE WHEN places IS NULL THEN 'bad_header'
-                WHEN cells IS NULL THEN 'bad_quoting'
-                WHEN size(cells) > width THEN 'too_many_cells'
-                WHEN wanted[0] = '' THEN 'missing_id' END"""
-    )
+    """Add ``columns`` and ``reason`` to the lines, with their file's layout, that are not blank."""
     # Generating the cells keeps filters on the result from being pushed down and cutting again.
     cells = F.explode(F.array(split_cells(F.col("line_text"))))
+    wanted = F.transform("places", lambda place: blank_if_missing(F.try_element_at("cells", place)))
+    reason = """CASE WHEN places IS NULL THEN 'bad_header'
+                     WHEN cells IS NULL THEN 'bad_quoting'
+                     WHEN size(cells) > width THEN 'too_many_cells'
+                     WHEN wanted[0] = '' THEN 'missing_id' END"""
     return (
         lines.where("trim(line_text) != ''")
         .withColumn("cells", cells)
-        .withColumn("wanted", values)
-        .withColumns({"reason": reason} | {name: F.get("wanted", n) for n, name in enumerate(columns)})
+        .withColumn("wanted", wanted)
+        .withColumn("reason", F.expr(reason))
+        .withColumns({name: F.get("wanted", n) for n, name in enumerate(columns)})
     )

@@ -29,7 +29,7 @@ def normalized_upserts(changes: DataFrame) -> DataFrame:
 def normalize_changes(
     changes: DataFrame, output_dir: str, interval: str | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append upserts to ``output_dir/normalized`` and invalid changes to ``output_dir/quarantine``."""
+    """Append upserts to the table ``normalized`` and invalid changes to ``quarantine``."""
     rejected = invalid_changes(changes).dropDuplicates(["change_id"])
     return (
         append_to(normalized_upserts(changes), f"{output_dir}/normalized", interval),
@@ -51,16 +51,19 @@ def daily_count_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def daily_counts(changes: DataFrame) -> DataFrame:
     """Valid changes per UTC day and source: all, deletes, late ones, and unplaceable upserts."""
+    # Arithmetic on instants, since the date functions follow the session's time zone.
     micros = "unix_micros(changed_at)"
-    day = f"({micros} - pmod({micros}, {_MICROSECONDS_PER_DAY})) div {_MICROSECONDS_PER_DAY}"
+    days = f"({micros} - pmod({micros}, {_MICROSECONDS_PER_DAY})) div {_MICROSECONDS_PER_DAY}"
+    change_day = F.expr(f"date_from_unix_date(int({days}))")
+    is_late = f"unix_micros(received_at) - {micros} > {LATE_AFTER_SECONDS * 10**6}"
     upsert = f"change_kind = '{UPSERT}'"
     return (
         normalize_records(valid_changes(changes).dropDuplicates(["change_id"]))
-        .groupBy(F.expr(f"date_from_unix_date(int({day})) AS change_day"), source_of_id().alias(SOURCE))
+        .groupBy(change_day.alias("change_day"), source_of_id().alias(SOURCE))
         .agg(
             F.expr("count(*) AS n_changes"),
             F.expr(f"count_if(change_kind = '{DELETE}') AS n_deletes"),
-            F.expr(f"count_if(unix_micros(received_at) - {micros} > {LATE_AFTER_SECONDS * 10**6}) AS n_late"),
+            F.expr(f"count_if({is_late}) AS n_late"),
             F.expr(f"count_if({upsert} AND {COUNTRY} = '{UNKNOWN_COUNTRY}') AS n_no_country"),
             F.expr(f"count_if({upsert} AND sorted_key = '' AND phonetic_key = '') AS n_no_key"),
         )

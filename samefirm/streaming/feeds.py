@@ -62,5 +62,5 @@ def await_all(*queries: StreamingQuery) -> None:
 
 def _writer(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:
     """With an ``interval`` such as "1 minute" a job runs on; without, it catches up and ends."""
-    writer = stream.writeStream.option("checkpointLocation", f"{path}/_progress")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", f"{path}/_progress").trigger(**trigger)

@@ -3,7 +3,9 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from samefirm.filesystem import matching_paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,3 +45,16 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     path = new_folder(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def stored_apart(frame: DataFrame, condition: Column, label: str) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`stored`, but into two tables: the rows that meet ``condition``, and the rest."""
+    spark = frame.sparkSession
+    path = new_folder(spark, label)
+    frame.withColumn("meets", condition).write.partitionBy("meets").parquet(path)
+
+    def read(value: str) -> DataFrame:
+        folder_if_any = matching_paths(spark, f"{path}/meets={value}")
+        return spark.read.schema(frame.schema).parquet(*folder_if_any)
+
+    return read("true"), read("false")

@@ -169,7 +169,8 @@ class Linkage:
         asking, found = grouped(self.anchors.values(), lambda one: one.country_norm), {}
         for (country, source), members in self._pool_groups.items():
             texts = ([one.match_text for one in side] for side in (asking[country], members))
-            for anchor, row in zip(asking[country], cosine_matrix(*texts, self.models[country, source])):
+            cosines = cosine_matrix(*texts, self.models[country, source])
+            for anchor, row in zip(asking[country], cosines):
                 for rank, n in enumerate(np.argsort(-row.round(9), kind="stable")[:20], 1):
                     found[anchor.entity_id, members[n].entity_id] = rank, float(row[n])
         return found
@@ -185,7 +186,8 @@ class Linkage:
             blocks = grouped(records, lambda one: (one.country_norm, getattr(one, field)))
             for anchor in self.anchors.values():
                 if key := getattr(anchor, field):
-                    pairs.update((anchor.entity_id, one.entity_id) for one in blocks[anchor.country_norm, key])
+                    block = blocks[anchor.country_norm, key]
+                    pairs.update((anchor.entity_id, one.entity_id) for one in block)
         return pairs
 
     def candidates(self, top_k=10):
@@ -254,7 +256,8 @@ class Linkage:
 
     def matches_of_changed_records(self):
         """Key matches of the latest upserts, scored with the gram weights of the first pool."""
-        changed = {k: one for k, one in self.after_changes.pool.items() if one.change_id is not None}
+        pool = self.after_changes.pool
+        changed = {key: one for key, one in pool.items() if one.change_id is not None}
         scored = [
             (a, b, changed[b].change_id, rule_score(self.compare(self.anchors[a], changed[b])))
             for a, b in self.key_pairs(pool=changed)

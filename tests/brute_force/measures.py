@@ -25,7 +25,9 @@ def entity_score(predicted, true):
 
 def recall_figures(candidates, truth):
     """Macro and micro recall, entities with matches, those fully missed, mean candidates."""
-    counts = [(len(ids & candidates.get(key, set())), len(ids)) for key, ids in truth.items() if ids]
+    counts = [
+        (len(ids & candidates.get(key, set())), len(ids)) for key, ids in truth.items() if ids
+    ]
     return (
         ratio(sum(found / n for found, n in counts), len(counts)),
         ratio(sum(found for found, _ in counts), sum(n for _, n in counts)),
@@ -39,19 +41,22 @@ class LogisticProblem:
     """Class-balanced, ridge-penalised logistic regression on some pairs. The bias comes last."""
 
     def __init__(self, linkage, pairs):
-        self.x = np.array([[value or 0 for value in linkage.features(p).values()] + [1] for p in pairs])
+        rows = [[*linkage.features(pair).values(), 1] for pair in pairs]
+        self.x = np.nan_to_num(np.array(rows, float))
         self.y = np.array([pair in linkage.true_pairs for pair in pairs], int)
         self.balance = len(pairs) / (2 * np.bincount(self.y)[self.y])
         self.ridge = np.diag([1.0] * len(FEATURES) + [0.0])
 
     def objective(self, weights):
         w = np.array([weights[name] for name in [*FEATURES, "bias"]])
-        return w @ self.ridge @ w / 2 + self.balance @ np.logaddexp(0, self.x @ w * (1 - 2 * self.y))
+        losses = np.logaddexp(0, self.x @ w * (1 - 2 * self.y))
+        return w @ self.ridge @ w / 2 + self.balance @ losses
 
     def minimiser(self):
         w = np.zeros(self.x.shape[1])
         for _ in range(40):
             p = (1 + np.tanh(self.x @ w / 2)) / 2
             curvature = self.ridge + (self.x.T * self.balance * p * (1 - p)) @ self.x
-            w -= np.linalg.solve(curvature, self.ridge @ w + self.x.T @ (self.balance * (p - self.y)))
+            slope = self.ridge @ w + self.x.T @ (self.balance * (p - self.y))
+            w -= np.linalg.solve(curvature, slope)
         return dict(zip([*FEATURES, "bias"], w.tolist()))

@@ -3,7 +3,7 @@
 from itertools import count
 from unittest import mock
 
-from samefirm.sources import filesystem
+from samefirm import filesystem
 
 
 class Stopped(Exception):

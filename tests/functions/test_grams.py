@@ -22,7 +22,8 @@ def strings(values):
 
 
 def vocabulary_of(model):
-    return Vocabulary(strings(list(model)), np.array([idf for *_, idf in model.values()]), (2, 3, 4))
+    idf = np.array([idf for *_, idf in model.values()])
+    return Vocabulary(strings(list(model)), idf, (2, 3, 4))
 
 
 def assert_finds_the_nearest(anchors, pool, k, max_grams=10_000, min_cosine=0):
@@ -34,7 +35,9 @@ def assert_finds_the_nearest(anchors, pool, k, max_grams=10_000, min_cosine=0):
         for record in np.argsort(-row.round(9), kind="stable")[:k]
         if row[record] >= min_cosine
     ]
-    *found, cosines = top_cosines(strings(anchors), strings(pool), vocabulary_of(model), k, min_cosine)
+    *found, cosines = top_cosines(
+        strings(anchors), strings(pool), vocabulary_of(model), k, min_cosine
+    )
     assert list(zip(*found)) == expected
     assert cosines == pytest.approx(matrix[tuple(found)], abs=1e-12)
 
@@ -45,7 +48,9 @@ def test_gram_counts(batch, sizes):
     cut = cut_texts(strings(batch), sizes)
     grams, counts = count_grams(cut)
     found = zip(grams.row_of_item(), cut.grams.take(grams.items).to_pylist(), counts)
-    expected = [(n, *item) for n, one in enumerate(batch) for item in text.grams(one, sizes).items()]
+    expected = [
+        (n, *item) for n, one in enumerate(batch) for item in text.grams(one, sizes).items()
+    ]
     assert sorted(found) == sorted(expected)
 
 

@@ -15,10 +15,11 @@ from tests.compare import assert_rows
 
 RAW = "business_name string, business_address string, country string"
 
+# All names and addresses here, the mangled ones too, are made up for the tests.
 NAME_EXAMPLES = [
     ("Ulm's Bar-B-Q & Grill", "name_canon", "ulm s bar b q and grill"),
     ("Ａﬁ™ A+ Café #2", "name_canon", "afitm a+ café #2"),
-    ("ΟΔΟΣ İ", "name_canon", "οδος i̇"),
+    ("ΟΔΟΣ İ", "name_canon", "οδος i\u0307"),
     ("Ulm Pvt. Ltd.", "name_canon", "ulm private limited"),
     ("Ulm PvtLtd Corp Inc", "name_canon", "ulm private limited corporation incorporated"),
     ("Farm Co-op +Co", "name_canon", "farm company op +company"),
@@ -31,7 +32,7 @@ NAME_EXAMPLES = [
     ("Limited", "name_core", ""),
     ("Taco", "name_core", "taco"),
     ("zeta b mill alpha oak", "sorted_key", "alpha mill oak"),
-    ("🌿 🌿🌿 ��", "sorted_key", "�� 🌿🌿"),
+    ("🌿 🌿🌿 \ufffd\ufffd", "sorted_key", "\ufffd\ufffd 🌿🌿"),
     ("a b", "sorted_key", ""),
     ("Philton Filtun", "phonetic_key", "FLTN FLTN"),
     ("Aerwick Aadhar Çelik Ignored", "phonetic_key", "ERWK THR KLK"),
@@ -41,7 +42,8 @@ NAME_EXAMPLES = [
 ]
 PLACE_EXAMPLES = [
     ("5 St. Marks Ave, Ulm, FL", "US", "addr_norm", "5 street marks avenue ulm floor"),
-    ("PO Box, P.O. Box, 3rd Ind. Est.", "", "addr_norm", "post office box p o box 3rd industrial estate"),
+    ("PO Box, P.O. Box", "", "addr_norm", "post office box p o box"),
+    ("3rd Ind. Est.", "", "addr_norm", "3rd industrial estate"),
     ("12 Oak Ct, Ulm, TX 73301-0001", "US", "postal_code", "73301"),
     ("12 Oak Ct, Ulm, TX 73301-0001", "US", "state", "CT"),
     ("10400 Mill Road, Ulm, OK 74103", "America", "postal_code", "10400"),
@@ -62,7 +64,7 @@ PIECES = [
     *word_lists.LEGAL_SUFFIXES,
     *word_lists.ADDRESS_ABBREVIATIONS,
     *"goa Assam tx In ın 1234 56789 012345 ४११००१ philton".split(),
-    *"        &.,-'\\_+́\t\n\x1c\x85\xa0 ​ΣİßﬁＣ™𠀀🌿²",
+    *"        &.,-'\\_+\u0301\t\n\x1c\x85\xa0 \u200bΣİßﬁＣ™𠀀🌿²",
 ]
 odd_texts = st.none() | st.lists(st.sampled_from(PIECES), max_size=9).map("".join)
 odd_records = st.tuples(odd_texts, odd_texts, st.sampled_from(["US", "in", "FR", "Peru", None]))
@@ -92,13 +94,19 @@ def test_metaphone_equals_a_scan_letter_by_letter(word):
 def test_raw_columns_can_have_any_name(spark):
     frame = spark.createDataFrame([(7, "Ulm Co", "1 Oak Rd", "usa")], ["key", "n", "a", "c"])
     row = normalize_records(frame, "n", "a", "c").first()
-    assert (row.key, row.match_text, row.country_norm) == (7, "ulm company 1 oak road", "united states")
+    assert (row.key, row.country_norm) == (7, "united states")
+    assert row.match_text == "ulm company 1 oak road"
 
 
 @pytest.mark.parametrize("rules_per_pass", [2, 1000])
 def test_rules_apply_in_order_however_many_passes_they_take(spark, rules_per_pass):
-    names = ["the m s a+ $hop", "svcs svc svcsx", "dairy co", "𠀀co co co", "m s"]
+    rewritten = {
+        "the m s a+ $hop": "a plus $1 \\ shop",
+        "svcs svc svcsx": "services services svcsx",
+        "dairy co": "dairy dairy Co-op",
+        "𠀀co co co": "𠀀co Co-op Co-op",
+        "m s": "",
+    }
     rules = spark.createDataFrame(made_up.TERM_RULES, ["rule_no", "term", "replacement"])
-    frame = spark.createDataFrame([(name,) for name in names], ["name"])
-    expected = ["a plus $1 \\ shop", "services services svcsx", "dairy dairy Co-op", "𠀀co Co-op Co-op", ""]
-    assert_rows(rewrite_terms(frame, "name", rules, rules_per_pass), zip(expected))
+    frame = spark.createDataFrame([(name, name) for name in rewritten], ["before", "name"])
+    assert_rows(rewrite_terms(frame, "name", rules, rules_per_pass), rewritten.items())

@@ -18,7 +18,12 @@ SCHEMAS = {
     },
     "train_ground_truth": {"source1_entity_id": TEXT, "matched_entity_ids": TEXT},
     "proposed_candidates": {"source1_entity_id": TEXT, "candidate_entity_ids": TEXT},
-    "source_file_lines": {"line_id": NUMBER, "file_name": TEXT, "line_no": NUMBER, "line_text": TEXT},
+    "source_file_lines": {
+        "line_id": NUMBER,
+        "file_name": TEXT,
+        "line_no": NUMBER,
+        "line_text": TEXT,
+    },
     "pool_changes": {
         "change_id": NUMBER,
         "entity_id": TEXT,
@@ -38,7 +43,7 @@ PLACES = [
     (["US", " America "], "{number} {street} Ct., Ste 4, Velby, FL"),
     (["India", "IN", "Bharat"], "{number}, {street} Ind. Est., Nr Mkt, Goalpara, Assam 7{postal}"),
     (["France", "fr"], "{number} Rue {street}, {postal} Mérlot"),
-    (["Côte d'Ivoire", "CÔTE D'IVOIRE"], "{street} Blvd {number}"),
+    (["Côte d'Ivoire", "CO\u0302TE D'IVOIRE"], "{street} Blvd {number}"),
 ]
 CHAIN = "Quorvex Parcel Point"
 ODD_FIELDS = [
@@ -48,11 +53,11 @@ ODD_FIELDS = [
     (" \t", "-", "-"),
     ("Limited", "PO Box 3", "US"),
     ("24 365", "73301-0001", "US"),
-    ("Ｕｌｍ ﬁsh™", "１２ Oak　St,\nUlm\x1fny ７３３０１", "ＵＳ"),
+    ("Ｕｌｍ ﬁsh™", "１２ Oak\u3000St,\nUlm\x1fny ７３３０１", "ＵＳ"),
     ("İLM ΟΔΟΣ Co", "Straße\u0085ın 9", "us"),
     ("बहुमाल परिनतेरस", "पुणे ४११००१ Tamil Nadu", "India"),
-    ("𠀀co cafe̱co +Co", "𠀀rd rḏ _rd 🔧rd 𠀀12345 54321", "US"),
-    ("The M/s A+ $hop 🌿", 'the "old" depot\\yard​ 2000', "Norway"),
+    ("𠀀co cafe\u0331co +Co", "𠀀rd rd\u0331 _rd 🔧rd 𠀀12345 54321", "US"),
+    ("The M/s A+ $hop 🌿", 'the "old" depot\\yard\u200b 2000', "Norway"),
     ("Longwind Freight", ", ".join(f"nr gate {n} of the depot" for n in range(150)), "US"),
     ("a" * 700, "aa " * 300, "US"),
     ("Nul\x00Name", "5 Elm Dr", "U.S.A."),
@@ -78,7 +83,7 @@ DELIVERIES = {
         HEADER,
     ],
     "reordered.tsv": [
-        '﻿country\t"entity_id"\tstatus\tbusiness_address\tbusiness_name',
+        '\ufeffcountry\t"entity_id"\tstatus\tbusiness_address\tbusiness_name',
         "India\tS2-1\topen\t2 Mill Marg\tVel Motors",
         "India",
     ],
@@ -142,7 +147,8 @@ class _Family:
         address = pattern.format(number=rng.randint(1, 999), street=self.word(), postal=postal)
         names = [name, name.upper(), " ".join(reversed(name.split())), name.replace("o", "u")]
         addresses = [address, address, address.upper(), address[:14], None]
-        return lambda: (rng.choice(names), rng.choice(addresses), rng.choice(spellings * 9 + [None]))
+        countries = spellings * 9 + [None]
+        return lambda: (rng.choice(names), rng.choice(addresses), rng.choice(countries))
 
     def add_business(self, variant):
         sources = self.rng.choice([[], [2], [2, 3], [2, 3], [2, 2, 3, 3]])
@@ -158,7 +164,7 @@ def _id_lists(lists, rng):
     for n, (anchor, ids) in enumerate(lists.items()):
         ids = ids + rng.choice([[]] * 6 + [ids[:1], ["", "S3-0"], [anchor], ["s2-1", "S2 -1"]])
         parts = [ids[:1], ids[1:]] if n % 7 == 0 else [ids] * rng.choice([1] * 12 + [0, 2])
-        rows += [(anchor, rng.choice([",", " , ", "\x1f,"]).join(p) or None) for p in parts]
+        rows += [(anchor, rng.choice([",", " ,\u00a0", "\x1f,"]).join(p) or None) for p in parts]
     return rows
 
 
@@ -175,7 +181,8 @@ def _changes(family):
         when = None if change_id % 23 == 0 else changed
         rows.append((change_id, entity_id, kind, *rng.choice(contents), when, changed + delay))
     long_ago = datetime(1969, 12, 31, 23, tzinfo=UTC)
-    return [*rows, *rng.sample(rows, 15), (1000, "S2-9004", "delete", None, None, None, long_ago, start)]
+    ancient = (1000, "S2-9004", "delete", None, None, None, long_ago, start)
+    return [*rows, *rng.sample(rows, 15), ancient]
 
 
 def tables():
@@ -192,7 +199,9 @@ def tables():
         for anchor, name, *_ in labelled.rows[1]
     }
     truth = _id_lists(labelled.truth, rng) + [(labelled.rows[1][5][0], pool_ids[0])]
-    lines = [(name, n, text) for name, texts in DELIVERIES.items() for n, text in enumerate(texts, 1)]
+    lines = [
+        (name, n, text) for name, texts in DELIVERIES.items() for n, text in enumerate(texts, 1)
+    ]
     lines.append(("headless.tsv", 2, "S3-4\tA\tB\tC"))
     return {
         **{f"train_source{n}": rows for n, rows in labelled.rows.items()},
@@ -202,7 +211,9 @@ def tables():
         "source_file_lines": [(n, *line) for n, line in enumerate(rng.sample(lines, len(lines)))],
         "pool_changes": _changes(unlabelled),
         "term_rules": TERM_RULES,
-        "weight_profiles": [(name, *map(w.get, WEIGHT_NAMES)) for name, w in WEIGHT_PROFILES.items()],
+        "weight_profiles": [
+            (name, *map(weights.get, WEIGHT_NAMES)) for name, weights in WEIGHT_PROFILES.items()
+        ],
     }
 
 

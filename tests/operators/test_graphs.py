@@ -20,7 +20,9 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
 
     found = [sorted(node for node, _ in group) for group in grouped(rows, lambda r: r[1]).values()]
     expected = components({node for link in links for node in link}, links)
-    assert sorted(found) == sorted(sorted(ids) for node, ids in expected.items() if node == min(ids))
+    assert sorted(found) == sorted(
+        sorted(ids) for node, ids in expected.items() if node == min(ids)
+    )
 
 
 @pytest.mark.parametrize("pairs_per_sweep", [100, 300, 500_000])

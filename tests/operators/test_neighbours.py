@@ -41,7 +41,7 @@ def test_a_plan_too_large_to_broadcast_gives_the_same_neighbours(
     assert_rows(found.select(*COLUMNS), expected_rows(labelled, 10))
 
 
-@pytest.mark.parametrize("rare_up_to", [4, 256])
+@pytest.mark.parametrize("rare_up_to", [4, 128, 256])
 def test_approximate_search_finds_nearly_all_close_neighbours(spark, shared_tables, rare_up_to):
     corpus = Dataset(spark, str(shared_tables / "sf0.1"), "test").corpus
     exact = {row[:2]: row[-1] for row in rows_of(nearest_neighbours(corpus).select(*COLUMNS))}

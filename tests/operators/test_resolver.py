@@ -19,7 +19,9 @@ def test_custom_weights_threshold_cap_and_top_k(dataset, labelled):
     weights = dict.fromkeys(labelled.features(labelled.usable[0])) | given
     scores = labelled.matches(labelled.candidates(2), 0.7, weights)
     ranked = sorted(scores, key=lambda pair: (-round(scores[pair], 9), pair))
-    expected = [(*p, scores[p]) for own in grouped(ranked, lambda p: p[0]).values() for p in own[:2]]
+    expected = [
+        (*p, scores[p]) for own in grouped(ranked, lambda p: p[0]).values() for p in own[:2]
+    ]
     resolver = Resolver(top_k=2, threshold=0.7, max_matches=2, weights=given)
     assert_rows(resolver.resolve(dataset.corpus).matches.select(*PAIR, SCORE), expected)
 

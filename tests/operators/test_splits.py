@@ -8,7 +8,8 @@ from tests.compare import assert_rows
 
 
 @pytest.mark.parametrize(
-    ("n", "share", "size"), [(1, 0.2, 1), (3, 0.2, 1), (11, 0.2, 2), (100, 0.29, 29), (50_000, 0.3, 15_000)]
+    ("n", "share", "size"),
+    [(1, 0.2, 1), (3, 0.2, 1), (11, 0.2, 2), (100, 0.29, 29), (50_000, 0.3, 15_000)],
 )
 def test_holdout_rounds_down_but_takes_at_least_one(spark, n, share, size):
     anchors = spark.range(n).selectExpr("'S1-' || id AS entity_id").repartition(5)

@@ -6,6 +6,7 @@ import pytest
 
 from samefirm.cli import main
 from samefirm.operators.corpus import Corpus
+from samefirm.plans.resumable import read_country_results
 from samefirm.sources.inputs import load_candidate_lists, load_truth
 from samefirm.sources.tsv import write_tsv
 from tests.brute_force.linkage import joined, list_items, lowest_digests
@@ -37,16 +38,21 @@ def lists_of(labelled, pairs):
     return [(key, joined(ids)) for key, ids in labelled.per_anchor(pairs).items()]
 
 
-def test_resolve_from_text_files_replaces_earlier_output(spark, command, dataset, labelled, tmp_path):
+def test_resolve_from_text_files_over_old_output(spark, command, dataset, labelled, tmp_path):
     files = [write_tsv(table, str(tmp_path), f"s{n}") for n, table in enumerate(dataset.sources)]
     stale = tmp_path / "out/matching_results/part-stale.csv"
     stale.parent.mkdir(parents=True)
     stale.write_text("left by a run that stopped")
-    report = command("resolve", "--sources", *files, "--multi-line", "--output-dir", tmp_path / "out")
+    report = command(
+        "resolve", "--sources", *files, "--multi-line", "--output-dir", tmp_path / "out"
+    )
 
     candidates = labelled.candidates()
-    assert list(report.values())[:3] == [len(labelled.anchors), len(candidates), len(dict(list(labelled.resolved)))]
-    assert_rows(load_candidate_lists(spark, report["candidates_path"]), lists_of(labelled, candidates))
+    assert report["n_anchors"] == len(labelled.anchors)
+    assert report["n_candidate_pairs"] == len(candidates)
+    assert report["n_matched_anchors"] == len({anchor for anchor, _ in labelled.resolved})
+    candidate_file = load_candidate_lists(spark, report["candidates_path"])
+    assert_rows(candidate_file, lists_of(labelled, candidates))
     assert_rows(load_truth(spark, report["matches_path"]), lists_of(labelled, labelled.resolved))
 
 
@@ -66,7 +72,9 @@ def test_blocking_and_matching_as_two_jobs(spark, command, sources, labelled, tm
     assert_rows(load_truth(spark, f"{tmp_path}/matching_results"), expected)
 
 
-def test_training_and_prediction_share_only_the_model(spark, command, sources, labels, labelled, tmp_path):
+def test_training_and_prediction_share_only_the_model(
+    spark, command, sources, labels, labelled, tmp_path
+):
     model = ["--model-path", tmp_path / "model"]
     trained = command("train", *sources, *labels, *model, "--model-type", "logistic")
     candidates = labelled.candidates()
@@ -90,6 +98,16 @@ def test_validation_reports_missed_examples(command, sources, labels, labelled):
     assert report["missed_examples"] == dict([row for row in missed if row[1]][:10])
 
 
+def test_resume_with_its_own_settings(spark, command, sources, labelled, tmp_path):
+    settings = ["--max-countries", 2, "--top-k", 0, "--threshold", 0.9]
+    report = command("resume", *sources, *settings, "--output-dir", tmp_path)
+    assert report == {"countries_completed": 2}
+    stored = read_country_results(spark, str(tmp_path))
+    lists = rows_of(stored.select("source1_entity_id", "matched_entity_ids"))
+    of_all_countries = lists_of(labelled, labelled.matches(labelled.key_pairs(), 0.9))
+    assert set() < set(lists) < set(of_all_countries)
+
+
 def test_load(command, tmp_path):
     (tmp_path / "delivery.tsv").write_text(f"{HEADER}\nS1-1\tUlm\n\tNo Id\nS1-2\n")
     report = command("load", "--lines", tmp_path / "delivery.tsv", "--output-dir", tmp_path / "out")

@@ -1,12 +1,17 @@
 """Batch jobs that stop midway or run twice end with the same stored results."""
 
+from unittest import mock
+
 import pytest
 
-from samefirm.operators.changes import latest_states
+from samefirm.operators.changes import changed_pool, latest_states
+from samefirm.operators.corpus import Corpus
+from samefirm.operators.resolver import Resolver
 from samefirm.plans import maintenance, resumable
 from samefirm.queries.dataset import Dataset
+from samefirm.workspace import checkpointed
 from tests.brute_force.linkage import is_valid, joined
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.faults import Stopped, stop_at_commit
 
 
@@ -40,7 +45,7 @@ def test_a_restart_keeps_complete_countries_and_redoes_the_rest(spark, data, unl
     assert files_in(tmp_path) == after_second
 
 
-def test_changes_merge_alike_in_any_lots_and_keep_key_pairs_current(spark, data, unlabelled, tmp_path):
+def test_pool_and_key_pairs_end_alike_in_any_lots_of_changes(spark, data, unlabelled, tmp_path):
     pool_dir, changes = f"{tmp_path}/pool", data.table("pool_changes")
     pairs = maintenance.key_pair_table(spark, f"{tmp_path}/pairs")
     maintenance.store_pool(spark, *data.sources[1:], pool_dir)
@@ -64,11 +69,26 @@ def test_changes_merge_alike_in_any_lots_and_keep_key_pairs_current(spark, data,
 
 
 def test_a_stopped_match_update_can_be_run_again(spark, data, unlabelled, tmp_path):
-    table, states = maintenance.match_table(spark, str(tmp_path)), latest_states(data.table("pool_changes"))
-    maintenance.store_matches(data.corpus, table)
-    with stop_at_commit(1), pytest.raises(Stopped):
-        maintenance.update_matches(data.corpus, states, table)
-    assert not maintenance.update_matches(data.corpus, states, table).isEmpty()
-    assert maintenance.update_matches(data.corpus, states, table).isEmpty()
+    pool = changed_pool(data.corpus.pool, latest_states(data.table("pool_changes")))
+    leaving = min(unlabelled.anchors)
+    changed = Corpus(data.corpus.anchors.where(f"entity_id != '{leaving}'"), checkpointed(pool))
+    maintenance.update_matches(data.corpus, str(tmp_path))
+    with stop_at_commit(3), pytest.raises(Stopped, match="matches"):
+        maintenance.update_matches(changed, str(tmp_path))
+    reported = rows_of(maintenance.update_matches(changed, str(tmp_path)))
+    assert reported
+    assert maintenance.update_matches(changed, str(tmp_path)).isEmpty()
+    assert_rows(maintenance.last_changes_table(spark, str(tmp_path)).read(), reported)
+
     matched = unlabelled.per_anchor(unlabelled.after_changes.resolved)
-    assert_rows(table.read(), [(key, joined(ids)) for key, ids in matched.items()])
+    expected = [(key, joined(ids)) for key, ids in matched.items() if key != leaving]
+    assert_rows(maintenance.match_table(spark, str(tmp_path)).read(), expected)
+
+
+def test_only_the_countries_that_changed_are_resolved_again(data, tmp_path):
+    maintenance.update_matches(data.corpus, str(tmp_path))
+    changed = Corpus(data.corpus.anchors, data.corpus.pool.where("country_norm != 'france'"))
+    resolver = mock.Mock(wraps=Resolver())
+    maintenance.update_matches(changed, str(tmp_path), resolver)
+    (resolved,) = resolver.resolve.call_args.args
+    assert_rows(resolved.anchors.select("country_norm").distinct(), [("france",)])

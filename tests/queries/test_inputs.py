@@ -24,7 +24,7 @@ def parsed_lines(labelled):
     """Each data line with its fault, or None, and its four values."""
     lines = labelled.table("source_file_lines")
     headers = {
-        line["file_name"]: cells_of(line["line_text"].removeprefix("﻿"))
+        line["file_name"]: cells_of(line["line_text"].removeprefix("\ufeff"))
         for line in lines
         if line["line_no"] == 1
     }
@@ -33,7 +33,9 @@ def parsed_lines(labelled):
         if line["line_no"] == 1 or not line["line_text"].strip(" "):
             continue
         header, cells = headers.get(line["file_name"]) or [], cells_of(line["line_text"])
-        named = {name: cell for name, cell in zip(header, cells or []) if cell not in MISSING_MARKERS}
+        named = {
+            name: cell for name, cell in zip(header, cells or []) if cell not in MISSING_MARKERS
+        }
         faults = {
             "bad_header": any(header.count(name) != 1 for name in RECORD_COLUMNS),
             "bad_quoting": cells is None,
@@ -139,7 +141,9 @@ def test_frequent_name_tokens(run, unlabelled):
     expected = []
     for country, records in grouped(unlabelled.pool.values(), lambda r: r.country_norm).items():
         counts = Counter(t for r in records for t in set(r.name_core.split()) if len(t) > 1)
-        expected += [(country, t, n, len(records)) for t, n in counts.items() if 100 * n >= len(records)]
+        expected += [
+            (country, t, n, len(records)) for t, n in counts.items() if 100 * n >= len(records)
+        ]
     assert_rows(run(inputs.frequent_name_tokens), expected)
 
 
@@ -157,4 +161,5 @@ def test_development_truth(run, labelled):
 
 def test_grouped_split(run, labelled):
     sides = zip(("train", "validation"), labelled.split(labelled.usable))
-    assert_rows(run(inputs.grouped_split), [(*pair, side) for side, pairs in sides for pair in pairs])
+    expected = [(*pair, side) for side, pairs in sides for pair in pairs]
+    assert_rows(run(inputs.grouped_split), expected)

@@ -1,6 +1,7 @@
 """The feature, score and match queries, against their brute-force versions."""
 
 from itertools import combinations
+from operator import attrgetter
 
 import pytest
 
@@ -47,7 +48,9 @@ def test_features(run, labelled, query, features):
 
 
 def test_pair_tfidf_cosine(run, labelled):
-    expected = [(a, b, b[:2], labelled.features((a, b))["tfidf_cosine"]) for a, b in labelled.usable]
+    expected = [
+        (a, b, b[:2], labelled.features((a, b))["tfidf_cosine"]) for a, b in labelled.usable
+    ]
     assert_rows(run(matching.pair_tfidf_cosine), expected)
 
 
@@ -56,7 +59,8 @@ def test_score_rules(run, labelled):
 
 
 def test_threshold_matches(run, matches):
-    assert_rows(run(matching.threshold_matches), [(*pair, score) for pair, score in matches.items()])
+    expected = [(*pair, score) for pair, score in matches.items()]
+    assert_rows(run(matching.threshold_matches), expected)
 
 
 def test_cap_matches(run, matches):
@@ -95,7 +99,7 @@ def test_pool_duplicate_groups(run, labelled):
     links = [
         (a.entity_id, b.entity_id)
         for place in ("addr_norm", "postal_code")
-        for value, neighbours in grouped(labelled.pool.values(), lambda r: getattr(r, place)).items()
+        for value, neighbours in grouped(labelled.pool.values(), attrgetter(place)).items()
         if value
         for a, b in combinations(neighbours, 2)
         if agree(a, b, "country_norm") and agree(a, b, "sorted_key", "phonetic_key")
@@ -112,4 +116,5 @@ def test_candidate_lists(run, labelled, query):
 
 @pytest.mark.parametrize("query", [matching.match_lists, matching.write_matches])
 def test_match_lists(run, labelled, matches, query):
-    assert_rows(run(query), [(key, joined(ids)) for key, ids in labelled.per_anchor(matches).items()])
+    expected = [(key, joined(ids)) for key, ids in labelled.per_anchor(matches).items()]
+    assert_rows(run(query), expected)

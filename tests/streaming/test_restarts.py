@@ -1,4 +1,4 @@
-"""Streams that stop and restart neither lose nor repeat rows, even with the newest changes first."""
+"""Restarted streams neither lose nor repeat rows, even when the newest changes come first."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -71,14 +71,17 @@ def test_normalized_pool(spark, data, changes, unlabelled, tmp_path, committed):
     path = f"{tmp_path}/out"
     run_with_a_stop(lambda: pool.maintain_pool(changes, data.records("S2", "S3"), path), committed)
     stored = pool.normalized_pool_table(spark, path).read()
-    expected = [(k, one.match_text, one.change_id) for k, one in unlabelled.after_changes.pool.items()]
+    expected = [
+        (k, one.match_text, one.change_id) for k, one in unlabelled.after_changes.pool.items()
+    ]
     assert_rows(stored.select("entity_id", "match_text", "last_change_id"), expected)
 
 
 def test_current_matches(spark, data, changes, unlabelled, tmp_path):
     path = f"{tmp_path}/out"
     run_with_a_stop(lambda: pool.maintain_matches(changes, data.corpus, path), committed=False)
-    assert_rows(pool.current_match_table(spark, path).read(), unlabelled.matches_of_changed_records())
+    stored = pool.current_match_table(spark, path).read()
+    assert_rows(stored, unlabelled.matches_of_changed_records())
 
 
 def test_resolved_anchors(spark, data, unlabelled, tmp_path):
