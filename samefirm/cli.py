@@ -28,7 +28,7 @@ _OPTIONS = {
     "label-file": {"required": True, "help": "the true matches of the anchors"},
     "candidate-file": {"required": True, "help": "the candidates of the anchors"},
     "output-dir": {"required": True, "help": "the folder to write into"},
-    "as-pairs": {"action": "store_true", "help": "write Parquet rows of pairs instead of lists"},
+    "as-pairs": {"action": "store_true", "help": "write one row per pair, not per anchor"},
     "model-path": {"help": "the folder of the saved matcher"},
     "model-type": {"choices": MODEL_TYPES, "default": TREES, "help": "the learner"},
     "top-k": {"type": int, "default": TOP_K, "help": "neighbours per anchor and pool source"},
@@ -58,7 +58,7 @@ def _load(spark: SparkSession, **options) -> dict:
 
 def _candidates(spark: SparkSession, **options) -> dict:
     """Write the candidate file."""
-    return {"anchors": prediction.generate_candidates(spark, **options).count()}
+    return {"rows_written": prediction.generate_candidates(spark, **options).count()}
 
 
 def _resolve(spark: SparkSession, **options) -> dict:
@@ -79,7 +79,7 @@ def _resume(
 
 def _match(spark: SparkSession, **options) -> dict:
     """Narrow a candidate file down to the match file."""
-    return {"anchors": prediction.match_candidate_file(spark, **options).count()}
+    return {"rows_written": prediction.match_candidate_file(spark, **options).count()}
 
 
 def _train(spark: SparkSession, **options) -> dict:
@@ -99,10 +99,10 @@ def _validate(spark: SparkSession, **options) -> dict:
 
 _JOBS = {
     "load": (_load, "lines output-dir"),
-    "candidates": (_candidates, f"{_SEARCH} output-dir"),
+    "candidates": (_candidates, f"{_SEARCH} output-dir as-pairs"),
     "resolve": (_resolve, f"{_SEARCH} output-dir as-pairs {_SCORING}"),
     "resume": (_resume, f"{_SEARCH} output-dir max-countries {_SCORING}"),
-    "match": (_match, f"sources multi-line candidate-file output-dir {_SCORING}"),
+    "match": (_match, f"sources multi-line candidate-file output-dir as-pairs {_SCORING}"),
     "train": (_train, f"{_SEARCH} label-file model-path model-type validation-share seed"),
     "validate": (_validate, f"{_SEARCH} label-file holdout-share seed sample-size"),
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, ID, PAIR, SOURCE
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.neighbours import TOP_K, nearest_neighbours
-from samefirm.operators.skew import join_many
+from samefirm.operators.skew import broadcast_if_small, fits_broadcast, join_many
 from samefirm.operators.word_search import approximate_neighbours
 from samefirm.workspace import checkpointed
 
@@ -39,6 +39,21 @@ def key_pairs(corpus: Corpus, keys: Mapping[str, str] = NAME_KEYS) -> DataFrame:
     return join_many(*_memberships(corpus, keys), BLOCK)
 
 
+def anchors_sharing_keys(anchors: DataFrame, records: DataFrame) -> DataFrame:
+    """At least those anchors that share a name key with one of a small lot of pool records.
+
+    Blocking the lot against these costs one scan of all anchors instead of several shuffles.
+    """
+    if fits_broadcast(anchors):
+        return anchors
+    marked = anchors
+    for kind, key in NAME_KEYS.items():
+        blocks = records.where(f"{key} != ''").selectExpr(key, COUNTRY, f"true AS in_{kind}")
+        marked = marked.join(broadcast_if_small(blocks.distinct()), [key, COUNTRY], "left")
+    in_any_block = " OR ".join(f"in_{kind}" for kind in NAME_KEYS)
+    return checkpointed(marked.where(in_any_block).select(*anchors.columns))
+
+
 def block_on(corpus: Corpus, key_column: str) -> DataFrame:
     """Pairs that agree on one column of the normalized records, with the shared value."""
     return key_pairs(corpus, {key_column: key_column}).select(*PAIR, SOURCE, "block_key")

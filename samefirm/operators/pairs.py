@@ -43,12 +43,16 @@ def lists_per_anchor(anchors: DataFrame, pair_sets: Mapping[str, DataFrame]) ->
     rows = anchors.selectExpr(f"{ID} AS {ANCHOR}", COUNTRY)
     aggregates = [F.max(COUNTRY).alias(COUNTRY)]
     for column, pairs in pair_sets.items():
-        items = pairs.selectExpr(ANCHOR, f"{CANDIDATE} AS {column}")
-        rows = rows.unionByName(items, allowMissingColumns=True)
+        rows = rows.unionByName(one_id_per_row(pairs, column), allowMissingColumns=True)
         aggregates += [joined_ids(column).alias(column), F.count(column).alias(LIST_SIZES[column])]
     return rows.groupBy(ANCHOR).agg(*aggregates)
 
 
+def one_id_per_row(pairs: DataFrame, column: str) -> DataFrame:
+    """Pairs as an id-list table in which no cell can grow. Readers merge an anchor's rows."""
+    return pairs.selectExpr(ANCHOR, f"{CANDIDATE} AS {column}")
+
+
 def attach_records(
     pairs: DataFrame, corpus: Corpus, fields: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -12,6 +12,7 @@ BROADCAST_ROWS = 100_000
 # Joined rows of one key above which the key is split over several tasks.
 ROWS_PER_SALT = 200_000
 MOST_SALTS = 65_536
+_SAMPLED_PER_SALT = 200
 
 # Spark trims a ranking before its shuffle only up to this rank.
 _RANK_PUSHDOWN_LIMIT = 1_000
@@ -76,13 +77,15 @@ def join_one(
 ) -> DataFrame:
     """Inner, left, semi or anti join to a table with one row per key.
 
-    A small table is broadcast. Otherwise a first pass finds the keys to salt. It reads ``rows``,
-    or ``count_on`` if that holds the same keys and is cheaper to read.
+    A small table is broadcast. Otherwise the keys to salt are estimated first, from a thin sample
+    of ``rows``, or of ``count_on`` if that holds the same keys and is cheaper to read. The
+    estimate affects only how the work is spread; every row is joined.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    counted = rows if count_on is None else count_on
-    sizes = counted.groupBy(*on).agg(F.expr("count(*) AS n_left"), F.expr("1 AS n_right"))
+    share = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
+    keys = (rows if count_on is None else count_on).select(*on).sample(share, seed=0)
+    sizes = keys.groupBy(*on).agg(F.expr(f"count(*) / {share}D AS n_left"), F.expr("1 AS n_right"))
     return _salted_join(rows, table, list(on), how, sizes, rows_per_salt)
 
 

@@ -21,7 +21,7 @@ from samefirm.columns import (
 from samefirm.functions.id_lists import split_ids
 from samefirm.functions.text import or_empty
 from samefirm.operators import changes as pool_changes
-from samefirm.operators.blocking import key_pairs
+from samefirm.operators.blocking import anchors_sharing_keys, key_pairs
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.records import normalize_records, union_sources
 from samefirm.operators.resolver import Resolver
@@ -93,7 +93,8 @@ def refresh_key_pairs(anchors: DataFrame, states: DataFrame, table: KeyedTable)
     """
     states = checkpointed(states)
     changed = checkpointed(normalize_records(pool_changes.live_records(states)))
-    now = key_pairs(Corpus(anchors, changed)).selectExpr(*PAIR, "true AS is_now")
+    corpus = Corpus(anchors_sharing_keys(anchors, changed), changed)
+    now = key_pairs(corpus).selectExpr(*PAIR, "true AS is_now")
     changed_ids = states.select(F.col(ID).alias(CANDIDATE))
     before = table.read().join(changed_ids, CANDIDATE, "left_semi").selectExpr(*PAIR, "false")
     delta = "CASE WHEN every(is_now) THEN 'added' WHEN NOT any(is_now) THEN 'removed' END AS delta"

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from samefirm import filesystem
-from samefirm.columns import ANCHOR, CANDIDATE_LIST, MATCH_LIST, PAIR, SCORE
+from samefirm.columns import ANCHOR, CANDIDATE_LIST, MATCH_LIST
 from samefirm.sources.tsv import write_tsv
 
 CANDIDATES_NAME = "candidate_pairs"
@@ -12,26 +12,15 @@ MATCHES_NAME = "matching_results"
 
 
 def write_candidates(lists: DataFrame, output_dir: str) -> str:
-    """Write every anchor's candidate list, in place of that of an earlier run. Returns the path."""
+    """Write lists of candidates, in place of those of an earlier run. Returns the path."""
     return write_tsv(lists.select(ANCHOR, CANDIDATE_LIST), output_dir, CANDIDATES_NAME)
 
 
 def write_matches(lists: DataFrame, output_dir: str) -> str:
-    """Write every anchor's match list, in place of that of an earlier run. Returns the path."""
+    """Write lists of matches, in place of those of an earlier run. Returns the path."""
     return write_tsv(lists.select(ANCHOR, MATCH_LIST), output_dir, MATCHES_NAME)
 
 
-def write_pair_tables(
-    candidates: DataFrame, matches: DataFrame, output_dir: str
-) -> tuple[str, str]:
-    """Write both results as Parquet with one row per pair, in place of those of an earlier run."""
-    candidates_path = f"{output_dir}/{CANDIDATES_NAME}"
-    matches_path = f"{output_dir}/{MATCHES_NAME}"
-    candidates.select(*PAIR).write.parquet(candidates_path, mode="overwrite")
-    matches.select(*PAIR, SCORE).write.parquet(matches_path, mode="overwrite")
-    return candidates_path, matches_path
-
-
 def save_matcher(spark: SparkSession, matcher: PipelineModel, path: str) -> None:
     """Save a matcher with its feature order. It supersedes an earlier one once it is complete."""
     folder = filesystem.version_folder(path, filesystem.next_version(spark, path), "matcher")

@@ -5,18 +5,20 @@ the unfinished batch with the same rows. Since appends go through the file sink'
 merges are repeatable, a restart neither loses nor repeats anything.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from samefirm.columns import RECORD_COLUMNS
+from samefirm.operators.skew import planned_bytes
 from samefirm.workspace import new_folder
 
 RECORD_SCHEMA = ", ".join(f"{column} string" for column in RECORD_COLUMNS)
 BACKFILL_BATCHES = 3
 
+_FILE_BYTES = 32_000_000
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
@@ -29,10 +31,10 @@ def read_feed(
 
 
 def backfill_feed(table: DataFrame, schema: str, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """The rows of an existing table, unchanged, as a stream of about ``n_batches`` batches."""
+    """The rows of a stored table, unchanged, as a stream of about ``n_batches`` batches."""
     spark = table.sparkSession
     folder = new_folder(spark, "feed")
-    files_per_batch = max(1, math.ceil(table.rdd.getNumPartitions() / n_batches))
+    files_per_batch = 1 + planned_bytes(table) // (n_batches * _FILE_BYTES)
     table.repartition(files_per_batch * n_batches).write.parquet(folder)
     return read_feed(spark, folder, schema, files_per_batch)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, ID, PAIR, SCORE, SOURCE
-from samefirm.operators.blocking import key_pairs
+from samefirm.operators.blocking import anchors_sharing_keys, key_pairs
 from samefirm.operators.changes import initial_states, latest_states, live_records
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.records import normalize_records
@@ -63,7 +63,8 @@ def maintain_matches(
 
     def store(states: DataFrame) -> None:
         states = checkpointed(states)
-        arrived = Corpus(corpus.anchors, live_records(states), model)
+        records = live_records(states)
+        arrived = Corpus(anchors_sharing_keys(corpus.anchors, records), records, model)
         candidates = checkpointed(key_pairs(arrived).select(*PAIR, COUNTRY, SOURCE).distinct())
         changed = states.selectExpr(f"{ID} AS {CANDIDATE}", "last_change_id AS change_id")
         matches = resolver.resolve(arrived, candidates).matches.join(changed, CANDIDATE)

@@ -5,6 +5,7 @@ import pytest
 from samefirm.columns import PAIR, SCORE
 from samefirm.operators.blocking import block_on, find_candidates
 from samefirm.operators.resolver import Resolver
+from samefirm.operators.scoring import select_matches
 from tests.brute_force.linkage import grouped
 from tests.compare import assert_rows
 
@@ -53,5 +54,9 @@ def test_no_plan_has_a_cross_join_a_row_udf_or_a_single_task(dataset, no_broadca
 def test_only_the_fields_in_use_are_computed_and_read(dataset, capsys):
     assert "metaphone" not in plan_of(dataset.normalized("S2").select("sorted_key"), capsys)
     plan = plan_of(block_on(dataset.corpus, "sorted_key"), capsys)
-    assert "EqualTo(source,S1)" in plan
     assert "match_text" not in plan
+    assert set(dataset.corpus.anchors.inputFiles()).isdisjoint(dataset.corpus.pool.inputFiles())
+
+
+def test_selecting_matches_computes_the_features_once(dataset, capsys):
+    assert plan_of(select_matches(dataset.scored()), capsys).count(") ArrowEvalPython") == 1

@@ -56,12 +56,18 @@ def test_resolve_from_text_files_over_old_output(spark, command, dataset, labell
     assert_rows(load_truth(spark, report["matches_path"]), lists_of(labelled, labelled.resolved))
 
 
-def test_resolve_to_pair_tables(spark, command, sources, labelled, tmp_path):
+def test_resolve_to_one_row_per_pair(spark, command, sources, labelled, tmp_path):
     report = command("resolve", *sources, "--as-pairs", "--output-dir", tmp_path)
     assert report["n_candidate_pairs"] == len(labelled.candidates())
-    assert_rows(spark.read.parquet(report["candidates_path"]), labelled.candidates())
-    expected = [(*pair, score) for pair, score in labelled.resolved.items()]
-    assert_rows(spark.read.parquet(report["matches_path"]), expected)
+    assert_rows(load_candidate_lists(spark, report["candidates_path"]), labelled.candidates())
+    assert_rows(load_truth(spark, report["matches_path"]), labelled.resolved)
+
+
+def test_two_jobs_can_hand_over_one_row_per_pair(spark, command, sources, labelled, tmp_path):
+    output = ["--as-pairs", "--output-dir", tmp_path]
+    command("candidates", *sources, *output)
+    command("match", *sources, "--candidate-file", tmp_path / "candidate_pairs", *output)
+    assert_rows(load_truth(spark, tmp_path / "matching_results"), labelled.resolved)
 
 
 def test_blocking_and_matching_as_two_jobs(spark, command, sources, labelled, tmp_path):
