@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from samefirm.operators.learning import MODEL_TYPES, TREES
@@ -135,6 +136,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options["sources"] = Sources(*map(as_input, options["sources"]))
     try:
         report = job(spark or build_session(), **options)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, ValueError, SparkRuntimeException) as error:
         parser.exit(1, f"samefirm: {error}\n")
     print(json.dumps(report, indent=2))

@@ -1,6 +1,7 @@
 """Forms of a business name, and the blocking keys made from them."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,7 +39,9 @@ def sorted_token_key(core: Column | str, n_tokens: int = KEY_TOKENS) -> Column:
     return F.array_join(F.slice(F.sort_array(significant_tokens(core)), 1, n_tokens), " ")
 
 
-def phonetic_key(core: Column | str, n_tokens: int = KEY_TOKENS) -> Column:
+def phonetic_key(
+    core: Column | str, n_tokens: int = KEY_TOKENS, sounds: Callable[[Column], Column] = metaphone
+) -> Column:
     """The sounds of the first significant tokens; empty if none of them has a sound."""
     opening = F.array_join(F.slice(significant_tokens(core), 1, n_tokens), " ")
-    return F.regexp_replace(metaphone(opening), "^ +$", "")
+    return F.regexp_replace(sounds(opening), "^ +$", "")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, ID, PAIR, SOURCE
+from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, ID, PAIR, SOURCE, TEXT
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.neighbours import TOP_K, nearest_neighbours
 from samefirm.operators.skew import broadcast_if_small, fits_broadcast, join_many
@@ -14,6 +14,7 @@ from samefirm.workspace import checkpointed
 
 # The kinds of name key, and the column that holds each.
 NAME_KEYS = {"phonetic": "phonetic_key", "sorted": "sorted_key"}
+BLOCKING_FIELDS = [*NAME_KEYS.values(), TEXT]
 # The key comes first because Spark sorts fastest when the first column varies.
 BLOCK = ["block_key", COUNTRY, "key_kind"]
 

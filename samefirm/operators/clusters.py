@@ -82,11 +82,13 @@ def entity_clusters(matches: DataFrame, corpus: Corpus) -> DataFrame:
 
 
 def duplicate_groups(pool: DataFrame) -> DataFrame:
-    """Group stored, normalized records of one country that agree on a name key and on a place.
+    """Group normalized records of one country that agree on a name key and on a place.
 
     The records of a block are linked to its smallest id, not to each other, so a block of any
     size makes as many links as it has records.
     """
+    fields = [*DUPLICATE_NAME_FIELDS, *DUPLICATE_PLACE_FIELDS]
+    pool = stored(pool.select(ID, SOURCE, COUNTRY, *fields), "pool")
     combinations = product(DUPLICATE_NAME_FIELDS, DUPLICATE_PLACE_FIELDS)
     keys = ", ".join(
         f"struct({n} AS kind, {name} AS name, {place} AS place)"

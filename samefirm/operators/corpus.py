@@ -1,9 +1,11 @@
 """The normalized records that one run of record linkage works on."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR_SOURCE, COUNTRY, POOL_SOURCES, SOURCE
+from samefirm.columns import ANCHOR_SOURCE, COUNTRY, NORMALIZED_FIELDS, POOL_SOURCES, SOURCE
 from samefirm.operators.records import normalize_records, union_sources
 from samefirm.operators.skew import broadcast_if_small
 from samefirm.operators.tfidf import TfidfModel
@@ -22,10 +24,20 @@ class Corpus:
         self._model = model
 
     @classmethod
-    def prepare(cls, source1: DataFrame, source2: DataFrame, source3: DataFrame) -> "Corpus":
-        """Normalize three raw sources in one pass and store the result."""
+    def prepare(
+        cls,
+        source1: DataFrame,
+        source2: DataFrame,
+        source3: DataFrame,
+        fields: Collection[str] = NORMALIZED_FIELDS,
+    ) -> "Corpus":
+        """Normalize three raw sources in one pass and store the result.
+
+        Only the country and ``fields`` are computed.
+        """
         sources = dict(zip((ANCHOR_SOURCE, *POOL_SOURCES), (source1, source2, source3)))
-        records = normalize_records(union_sources(sources))
+        unused = [name for name in NORMALIZED_FIELDS if name not in (COUNTRY, *fields)]
+        records = normalize_records(union_sources(sources)).drop(*unused)
         return cls(*stored_apart(records, F.col(SOURCE) == ANCHOR_SOURCE, "records"))
 
     @property

@@ -1,8 +1,9 @@
 """The nine similarity features on which pairs are scored and matchers are trained."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.columns import FEATURES, PAIR, TEXT
@@ -13,47 +14,63 @@ from samefirm.operators.shards import ShardPlan
 
 COSINE = "tfidf_cosine"
 
-# Every feature but the cosine: its measure, and the field of the two records that it compares.
+Measure = Callable[[str, str], Column]
+
+
+class Comparison(NamedTuple):
+    """A measure of two columns, and the field of the two records that it is applied to."""
+
+    measure: Measure
+    field: str
+
+
+# Every feature but the cosine, which needs the gram model.
 COMPARISONS = {
-    "name_jw": (jaro_winkler, "name_core"),
-    "name_token_jaccard": (token_jaccard, "name_core"),
-    "addr_jw": (jaro_winkler, "addr_norm"),
-    "addr_token_jaccard": (token_jaccard, "addr_norm"),
-    "phonetic_match": (agreement, "phonetic_key"),
-    "sorted_key_match": (agreement, "sorted_key"),
-    "postal_match": (agreement, "postal_code"),
-    "state_match": (agreement, "state"),
+    "name_jw": Comparison(jaro_winkler, "name_core"),
+    "name_token_jaccard": Comparison(token_jaccard, "name_core"),
+    "addr_jw": Comparison(jaro_winkler, "addr_norm"),
+    "addr_token_jaccard": Comparison(token_jaccard, "addr_norm"),
+    "phonetic_match": Comparison(agreement, "phonetic_key"),
+    "sorted_key_match": Comparison(agreement, "sorted_key"),
+    "postal_match": Comparison(agreement, "postal_code"),
+    "state_match": Comparison(agreement, "state"),
 }
 AGREEMENTS = [name for name, (measure, _) in COMPARISONS.items() if measure is agreement]
 
 _TYPICAL_PAIR_BYTES = 200
 
 
+def fields_behind(features: Sequence[str]) -> list[str]:
+    """The normalized fields that these features compare."""
+    return sorted({TEXT if name == COSINE else COMPARISONS[name].field for name in features})
+
+
 def compare_pairs(
-    pairs: DataFrame, corpus: Corpus, features: Sequence[str] = FEATURES
+    pairs: DataFrame,
+    corpus: Corpus,
+    features: Sequence[str] = FEATURES,
+    measures: Mapping[str, Measure] | None = None,
 ) -> DataFrame:
     """Add the chosen features to pairs that carry their country and pool source.
 
-    Cosines that the pairs already have are kept and only the others are computed. ``pairs`` is
-    read more than once and should be checkpointed.
+    ``measures`` can name another measure for any feature but the cosine. Cosines that the pairs
+    already have are kept. ``pairs`` is read more than once and should be checkpointed.
     """
-    chosen = {name: COMPARISONS[name] for name in features if name != COSINE}
-    fields = sorted({field for _, field in chosen.values()})
-    kept = [column for column in pairs.columns if column not in features]
-    if COSINE in features:
-        sides = _sides_with_cosine(pairs, corpus, fields)
-    else:
-        sides = attach_records(pairs, corpus, fields)
+    attach = _attach_with_cosine if COSINE in features else attach_records
+    sides = attach(pairs, corpus, fields_behind(features))
     values = {
-        name: measure(f"s1_{field}", f"cand_{field}") for name, (measure, field) in chosen.items()
+        name: (measures or {}).get(name, measure)(f"s1_{field}", f"cand_{field}")
+        for name, (measure, field) in COMPARISONS.items()
+        if name in features
     }
+    kept = [column for column in pairs.columns if column not in features]
     return sides.withColumns(values).select(*kept, *features)
 
 
-def _sides_with_cosine(pairs: DataFrame, corpus: Corpus, fields: Sequence[str]) -> DataFrame:
+def _attach_with_cosine(pairs: DataFrame, corpus: Corpus, fields: Sequence[str]) -> DataFrame:
     """Sharding by the pair, not by either record, also evens out the comparisons that follow."""
     if COSINE not in pairs.columns:
         pairs = pairs.withColumn(COSINE, F.lit(None).cast("double"))
     plan = ShardPlan.even(pairs, str(_TYPICAL_PAIR_BYTES))
-    sides = plan.deal_out(attach_records(pairs, corpus, [*fields, TEXT]), PAIR)
+    sides = plan.deal_out(attach_records(pairs, corpus, fields), PAIR)
     return corpus.model.fill_cosines(sides, plan, f"s1_{TEXT}", f"cand_{TEXT}", COSINE)

@@ -17,7 +17,7 @@ from samefirm.columns import (
 )
 from samefirm.functions.id_lists import joined_ids, split_ids
 from samefirm.operators.corpus import Corpus
-from samefirm.operators.skew import join_one
+from samefirm.operators.skew import join_one, spread_if_small
 from samefirm.workspace import checkpointed
 
 # Each kind of list, and the column that holds its length.
@@ -31,7 +31,7 @@ def explode_lists(lists: DataFrame, column: str) -> DataFrame:
 
 def listed_pairs(lists: DataFrame, column: str = CANDIDATE_LIST) -> DataFrame:
     """The distinct pairs of an id-list table, however they are spread over its rows."""
-    return explode_lists(lists, column).dropna().distinct()
+    return spread_if_small(explode_lists(lists, column).dropna(), *PAIR).distinct()
 
 
 def lists_per_anchor(anchors: DataFrame, pair_sets: Mapping[str, DataFrame]) -> DataFrame:

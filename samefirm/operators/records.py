@@ -1,23 +1,21 @@
 """From raw source tables to one table of normalized records."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.columns import COUNTRY, ID, NORMALIZED_FIELDS, RAW_FIELDS, SOURCE
 from samefirm.functions import names, places
+from samefirm.functions.phonetics import metaphone
 from samefirm.functions.text import apply_rules, clean, squeeze
-from samefirm.operators.skew import join_one, planned_bytes
+from samefirm.operators.skew import join_one, spread_if_small
 from samefirm.workspace import checkpointed
 
 RULES_PER_PASS = 1_000
 
-_SMALL_INPUT_BYTES_PER_CORE = 1 << 20
-_LEAST_BYTES_PER_TASK = 1 << 17
-
 
 def stack_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the sources, each with the name of its source and with null fields empty."""
@@ -28,12 +26,7 @@ def stack_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 def union_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The records of the sources: :func:`stack_rows` with repeated rows counted once."""
-    rows = stack_rows(sources)
-    # Spark would pack a small input into one or two tasks, not knowing what normalizing it costs.
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows)
-    if _LEAST_BYTES_PER_TASK <= size < cores * _SMALL_INPUT_BYTES_PER_CORE:
-        rows = rows.repartition(min(cores, 1 + size // _LEAST_BYTES_PER_TASK), ID)
-    return rows.distinct()
+    return spread_if_small(stack_rows(sources), ID).distinct()
 
 
 def in_countries(records: DataFrame, countries: DataFrame) -> DataFrame:
@@ -47,11 +40,12 @@ def normalize_records(
     name_column: str = "business_name",
     address_column: str = "business_address",
     country_column: str = "country",
+    sounds: Callable[[Column], Column] = metaphone,
 ) -> DataFrame:
     """Replace the three raw fields by the cleaned fields and blocking keys; keep other columns.
 
     Every row depends on its own record alone, so this needs no shuffle and works on streams.
-    Only ``postal_code`` and ``state`` can be null.
+    Only ``postal_code`` and ``state`` can be null. ``sounds`` codes the phonetic key's words.
     """
     raw = {name_column, address_column, country_column}
     kept = [column for column in records.columns if column not in raw]
@@ -68,7 +62,7 @@ def normalize_records(
     }
     keys = {
         "sorted_key": names.sorted_token_key("name_core"),
-        "phonetic_key": names.phonetic_key("name_core"),
+        "phonetic_key": names.phonetic_key("name_core", sounds=sounds),
         "postal_code": places.postal_code(address, country),
         "state": places.state(address, country),
         "match_text": F.trim(F.concat_ws(" ", "name_canon", "addr_norm")),

@@ -14,6 +14,8 @@ ROWS_PER_SALT = 200_000
 MOST_SALTS = 65_536
 _SAMPLED_PER_SALT = 200
 
+_SMALL_TASK_BYTES = (1 << 17, 1 << 20)
+
 # Spark trims a ranking before its shuffle only up to this rank.
 _RANK_PUSHDOWN_LIMIT = 1_000
 _RANKING_SALTS = 64
@@ -39,6 +41,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def spread_if_small(frame: DataFrame, *key: str) -> DataFrame:
+    """Deal a small input out over the cores by ``key``, ahead of work that is costly per row.
+
+    Spark goes by bytes alone and would pack it into one or two tasks.
+    """
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, planned_bytes(frame)
+    least, most = _SMALL_TASK_BYTES
+    if least <= size < cores * most:
+        return frame.repartition(min(cores, 1 + size // least), *key)
+    return frame
+
+
 def grid_row(spread: Column, n_rows: Column, n_columns: Column) -> Column:
     """Pick a row of a grid by the hash ``spread`` and generate the number of each cell in it."""
     first = F.pmod(spread, n_rows) * n_columns

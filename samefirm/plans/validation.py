@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from samefirm.columns import ANCHOR, ID, PAIR
 from samefirm.functions.scores import comparable
+from samefirm.operators.blocking import BLOCKING_FIELDS
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.labels import parse_truth
 from samefirm.operators.neighbours import TOP_K
@@ -71,7 +72,7 @@ def validate_blocking(
     held_out = holdout_split(sources.source1, holdout_share, seed).where("is_holdout")
     if sample_size is not None:
         held_out = development_sample(held_out, sample_size)
-    corpus = Corpus.prepare(held_out, sources.source2, sources.source3)
+    corpus = Corpus.prepare(held_out, sources.source2, sources.source3, BLOCKING_FIELDS)
     anchors = corpus.anchors.selectExpr(f"{ID} AS {ANCHOR}")
     candidates = resolver.block(corpus).select(*PAIR)
     entities = checkpointed(found_and_missed(candidates, truth.join(anchors, ANCHOR, "left_semi")))

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefirm.columns import ANCHOR_SOURCE, FEATURES, POOL_SOURCES
+from samefirm.columns import ANCHOR_SOURCE, FEATURES, NORMALIZED_FIELDS, POOL_SOURCES
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.features import compare_pairs
 from samefirm.operators.labels import label_pairs, parse_truth
@@ -24,13 +24,21 @@ class Dataset:
 
     The folder holds ``<family>_source1`` to ``3`` and, as far as a query needs them,
     ``train_ground_truth``, ``proposed_candidates``, ``source_file_lines``, ``pool_changes``,
-    ``term_rules`` and ``weight_profiles``, each as ``<name>.parquet``.
+    ``term_rules`` and ``weight_profiles``, each as ``<name>.parquet``. ``fields`` are the
+    normalized fields that a query needs in the corpus besides the country.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, family: str = LABELLED):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        family: str = LABELLED,
+        fields: Sequence[str] = NORMALIZED_FIELDS,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.family = family
+        self.fields = fields
 
     def table(self, name: str) -> DataFrame:
         """A table of the folder, as it is."""
@@ -56,7 +64,7 @@ class Dataset:
     @cached_property
     def corpus(self) -> Corpus:
         """All records, normalized and stored."""
-        return Corpus.prepare(*self.sources)
+        return Corpus.prepare(*self.sources, self.fields)
 
     @cached_property
     def label_file(self) -> DataFrame:
@@ -73,6 +81,11 @@ class Dataset:
         """The lists of candidates that were proposed from outside, unparsed."""
         return self.table("proposed_candidates")
 
+    @cached_property
+    def changes(self) -> DataFrame:
+        """The later changes to the unlabelled pool."""
+        return self.table("pool_changes")
+
     @cached_property
     def pairs(self) -> DataFrame:
         """The proposed pairs whose records exist and share a country."""

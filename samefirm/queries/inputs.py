@@ -31,7 +31,7 @@ def read_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that are broken or that blocking can never reach."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, fields=[])
     return audits.audit_truth(data.truth, data.corpus)
 
 
@@ -87,4 +87,4 @@ def development_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable proposed pairs, split into training and validation sides by anchor."""
-    return splits.grouped_split(Dataset(spark, data_dir).pairs.select(*PAIR))
+    return splits.grouped_split(Dataset(spark, data_dir, fields=[]).pairs.select(*PAIR))

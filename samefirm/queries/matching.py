@@ -16,23 +16,24 @@ from samefirm.columns import (
     SOURCE,
 )
 from samefirm.operators import assignment, clusters, pairs
-from samefirm.operators.features import AGREEMENTS, COSINE
+from samefirm.operators.features import AGREEMENTS, COSINE, fields_behind
 from samefirm.operators.scoring import select_matches
 from samefirm.queries.dataset import Dataset
 from samefirm.sources import inputs, outputs
-from samefirm.workspace import new_folder, stored
+from samefirm.workspace import new_folder
 
 MATCH_CAP = 3
 
 
 def _features(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
-    return Dataset(spark, data_dir).compared(features).select(*PAIR, *features)
+    data = Dataset(spark, data_dir, fields=fields_behind(features))
+    return data.compared(features).select(*PAIR, *features)
 
 
 def build_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every proposed pair with both records' name, address and country side by side."""
-    data = Dataset(spark, data_dir)
     fields = ["name_core", "addr_norm"]
+    data = Dataset(spark, data_dir, fields=fields)
     sides = [f"{side}_{field}" for side in ("s1", "cand") for field in (*fields, COUNTRY)]
     built = pairs.build_pairs(data.candidate_file, data.corpus, fields)
     return built.select(*PAIR, *sides, "usable")
@@ -55,7 +56,8 @@ def pair_key_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_tfidf_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall text similarity of each pair, with grams weighted by the whole pool."""
-    return Dataset(spark, data_dir).compared([COSINE]).select(*PAIR, SOURCE, COSINE)
+    data = Dataset(spark, data_dir, fields=fields_behind([COSINE]))
+    return data.compared([COSINE]).select(*PAIR, SOURCE, COSINE)
 
 
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +99,7 @@ def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of pool records that describe one business, whether or not it has an anchor."""
-    pool = stored(Dataset(spark, data_dir).normalized(*POOL_SOURCES), "pool")
-    return clusters.duplicate_groups(pool)
+    return clusters.duplicate_groups(Dataset(spark, data_dir).normalized(*POOL_SOURCES))
 
 
 def _lists(data: Dataset, some_pairs: DataFrame, column: str) -> DataFrame:
@@ -107,7 +108,7 @@ def _lists(data: Dataset, some_pairs: DataFrame, column: str) -> DataFrame:
 
 def candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proposed file made valid: exactly one sorted list of usable candidates per anchor."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, fields=[])
     return _lists(data, data.pairs, CANDIDATE_LIST)
 
 

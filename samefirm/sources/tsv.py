@@ -16,6 +16,7 @@ from samefirm.workspace import stored
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line_text"]
 
+_BROKEN_LINE = "%s in %s: %s (if cells hold line breaks, read the file as multi-line)"
 _BYTE_ORDER_MARK = "\ufeff"
 _DIALECT = {"sep": "\t", "header": True, "escape": '"'}
 
@@ -80,7 +81,7 @@ def read_tsv(
     if worst is None or worst.places is None:
         raise ValueError(f"{worst.file_name if worst else path} needs the columns {list(columns)}")
     data = join_one(lines, layouts, ["file_name"]).where("line_text != header")
-    complaint = F.format_string("%s in %s: %s", "reason", "file_name", "line_text")
+    complaint = F.format_string(_BROKEN_LINE, "reason", "file_name", "line_text")
     is_sound = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(complaint))
     return _parse(data, columns).where(is_sound).select(*columns)
 

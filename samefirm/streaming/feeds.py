@@ -5,7 +5,8 @@ the unfinished batch with the same rows. Since appends go through the file sink'
 merges are repeatable, a restart neither loses nor repeats anything.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,7 @@ RECORD_SCHEMA = ", ".join(f"{column} string" for column in RECORD_COLUMNS)
 BACKFILL_BATCHES = 3
 
 _FILE_BYTES = 32_000_000
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def read_feed(
@@ -30,13 +32,27 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def backfill_feed(table: DataFrame, schema: str, n_batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """The rows of a stored table, unchanged, as a stream of about ``n_batches`` batches."""
+@contextmanager
+def backfill(
+    table: DataFrame, schema: str, n_batches: int = BACKFILL_BATCHES
+) -> Iterator[DataFrame]:
+    """The rows of a stored table, unchanged, as a stream of about ``n_batches`` batches.
+
+    A job keeps for good the number of shuffle partitions that it starts with, and commits state
+    for each of them in every batch. Within this context that number suits the table's size.
+    """
     spark = table.sparkSession
     folder = new_folder(spark, "feed")
     files_per_batch = 1 + planned_bytes(table) // (n_batches * _FILE_BYTES)
-    table.repartition(files_per_batch * n_batches).write.parquet(folder)
-    return read_feed(spark, folder, schema, files_per_batch)
+    n_files = files_per_batch * n_batches
+    table.repartition(n_files).write.parquet(folder)
+
+    before = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, max(n_files, spark.sparkContext.defaultParallelism))
+    try:
+        yield read_feed(spark, folder, schema, files_per_batch)
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, before)
 
 
 def append_to(stream: DataFrame, path: str, interval: str | None) -> StreamingQuery:

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from samefirm.columns import NORMALIZED_FIELDS
 from samefirm.functions import word_lists
@@ -98,6 +99,11 @@ def test_raw_columns_can_have_any_name(spark):
     assert row.match_text == "ulm company 1 oak road"
 
 
+def test_another_phonetic_code_can_be_plugged_in(spark):
+    frame = spark.createDataFrame([("Robert Ltd", "", "")], RAW)
+    assert normalize_records(frame, sounds=F.soundex).first().phonetic_key == "R163"
+
+
 @pytest.mark.parametrize("rules_per_pass", [2, 1000])
 def test_rules_apply_in_order_however_many_passes_they_take(spark, rules_per_pass):
     rewritten = {

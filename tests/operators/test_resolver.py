@@ -3,7 +3,9 @@
 import pytest
 
 from samefirm.columns import PAIR, SCORE
+from samefirm.functions.similarity import token_jaccard
 from samefirm.operators.blocking import block_on, find_candidates
+from samefirm.operators.features import compare_pairs
 from samefirm.operators.resolver import Resolver
 from samefirm.operators.scoring import select_matches
 from tests.brute_force.linkage import grouped
@@ -32,6 +34,12 @@ def test_the_same_matches_when_no_table_may_be_broadcast(dataset, labelled, no_b
     assert_rows(matches.select(*PAIR, SCORE), [(*p, s) for p, s in labelled.resolved.items()])
 
 
+def test_another_measure_can_be_plugged_in(dataset, labelled):
+    compared = compare_pairs(dataset.pairs, dataset.corpus, ["name_jw"], {"name_jw": token_jaccard})
+    expected = [(*pair, labelled.features(pair)["name_token_jaccard"]) for pair in labelled.usable]
+    assert_rows(compared.select(*PAIR, "name_jw"), expected)
+
+
 def test_without_neighbours_only_the_keys_block(dataset, labelled):
     assert_rows(Resolver(top_k=0).block(dataset.corpus).select(*PAIR), labelled.key_pairs())
 
