@@ -6,12 +6,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, CANDIDATE, PAIR, SCORE, SOURCE
+from samefirm.columns import ANCHOR, CANDIDATE, GROUP, PAIR, SCORE, SOURCE
 from samefirm.functions.scores import comparable
 from samefirm.operators.skew import join_one, top_per_group
 from samefirm.workspace import checkpointed, stored
 
-# About how many of the best open pairs one task settles in a pass.
+# About how many of the best open pairs one sweep settles.
 PAIRS_PER_SWEEP = 500_000
 _SAMPLED_PER_SWEEP = 100
 
@@ -38,27 +38,33 @@ def one_to_one(matches: DataFrame, pairs_per_sweep: int = PAIRS_PER_SWEEP) -> Da
 
     An anchor has one slot per pool source. Equal scores go by anchor id, then by candidate id.
 
-    Two steps alternate, and both keep only pairs that a single sequential scan would keep. The
-    first takes, all over the cluster, every pair that is the best of both its ends, which settles
-    most of them. It is slow on long chains and large ties, so the second scans a bounded run of
-    the best open pairs in order.
+    There are two kinds of pass, and both keep only pairs that one sequential scan would keep. The
+    usual one takes, all over the cluster, every pair that is the best of both its ends, which
+    settles most of those still open. It makes little headway on long chains and large ties. Then,
+    and for the last few pairs, a *sweep* scans a bounded run of the best open pairs in order.
     """
     turn = F.struct((-comparable()).alias("rank"), *PAIR, SOURCE, SCORE).alias("turn")
-    open_pairs = stored(matches.select(*PAIR, SOURCE, turn), "open-pairs")
+    open_pairs = stored(matches.select(*PAIR, *GROUP, turn), "open-pairs")
+    n_open = open_pairs.count()
     kept = newly_kept = checkpointed(_best_of_both_ends(open_pairs))
-    sweep_next = True
     while True:
-        free_slot = join_one(open_pairs, newly_kept.select(*_SLOT), _SLOT, "left_anti")
-        taken = newly_kept.select(CANDIDATE)
-        free = join_one(free_slot, taken, [CANDIDATE], "left_anti", count_on=open_pairs)
-        open_pairs = stored(free, "open-pairs")
-        if open_pairs.isEmpty():
+        open_pairs = stored(_still_open(open_pairs, newly_kept), "open-pairs")
+        n_before, n_open = n_open, open_pairs.count()
+        if n_open == 0:
             return kept
-        step = _sweep(open_pairs, pairs_per_sweep) if sweep_next else _best_of_both_ends(open_pairs)
-        newly_kept, sweep_next = checkpointed(step), not sweep_next
+        if min(n_open, n_before - n_open) < pairs_per_sweep:
+            newly_kept = checkpointed(_sweep(open_pairs, pairs_per_sweep))
+        else:
+            newly_kept = checkpointed(_best_of_both_ends(open_pairs))
         kept = kept.union(newly_kept)
 
 
+def _still_open(open_pairs: DataFrame, kept: DataFrame) -> DataFrame:
+    free_slot = join_one(open_pairs, kept.select(*_SLOT), _SLOT, "left_anti")
+    taken = kept.select(CANDIDATE)
+    return join_one(free_slot, taken, [CANDIDATE], "left_anti", count_on=open_pairs)
+
+
 def _best_of_both_ends(open_pairs: DataFrame) -> DataFrame:
     of_slot, of_record = (
         open_pairs.groupBy(*end).agg(F.min("turn").alias("turn")).select("turn.*").drop("rank")
@@ -68,7 +74,10 @@ def _best_of_both_ends(open_pairs: DataFrame) -> DataFrame:
 
 
 def _sweep(open_pairs: DataFrame, n_pairs: int) -> DataFrame:
-    """Scan about the first ``n_pairs`` open pairs. A thin sample tells where that run ends."""
+    """Scan about the first ``n_pairs`` open pairs, each country and source by itself.
+
+    A thin sample tells where that run ends, so the open pairs need not be sorted as a whole.
+    """
     stride = max(1, n_pairs // _SAMPLED_PER_SWEEP)
     markers = (
         open_pairs.where(F.pmod(F.xxhash64(*PAIR), stride) == 0)
@@ -78,7 +87,7 @@ def _sweep(open_pairs: DataFrame, n_pairs: int) -> DataFrame:
     )
     if len(markers) == _SAMPLED_PER_SWEEP:
         open_pairs = open_pairs.where(F.col("turn") <= F.struct(*map(F.lit, markers[-1].turn)))
-    run = open_pairs.repartition(1).sortWithinPartitions("turn").select("turn.*").drop("rank")
+    run = open_pairs.repartition(*GROUP).sortWithinPartitions("turn").select("turn.*").drop("rank")
     return run.mapInArrow(_keep_if_free, run.schema)
 
 
@@ -87,8 +96,9 @@ def _keep_if_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         anchors, records, sources = (batch[name].to_pylist() for name in (*PAIR, SOURCE))
         keep = []
-        for ends in zip(zip(anchors, sources), records):
-            keep.append(taken.isdisjoint(ends))
-            if keep[-1]:
-                taken.update(ends)
+        for slot, record in zip(zip(anchors, sources), records):
+            is_free = slot not in taken and record not in taken
+            if is_free:
+                taken.update((slot, record))
+            keep.append(is_free)
         yield batch.filter(pa.array(keep, pa.bool_()))

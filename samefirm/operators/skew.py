@@ -12,8 +12,10 @@ BROADCAST_ROWS = 100_000
 # Joined rows of one key above which the key is split over several tasks.
 ROWS_PER_SALT = 200_000
 MOST_SALTS = 65_536
+# Sampled rows that stand for one salt when hot keys are looked for.
 _SAMPLED_PER_SALT = 200
 
+# Input bytes that are worth a task, and input bytes per core from which Spark uses all cores.
 _SMALL_TASK_BYTES = (1 << 17, 1 << 20)
 
 # Spark trims a ranking before its shuffle only up to this rank.

@@ -21,7 +21,7 @@ from samefirm.operators.neighbours import (
     rank_neighbours,
     search_cells,
 )
-from samefirm.operators.skew import broadcast_if_small, join_one
+from samefirm.operators.skew import broadcast_if_small, join_one, top_per_group
 from samefirm.workspace import checkpointed, stored
 
 # Up to this many pool records in a country and source, the exact search is the cheaper one.
@@ -56,6 +56,8 @@ def approximate_neighbours(
         side.select(ID, *GROUP, TEXT).join(large, GROUP)
         for side in (anchors_per_source(corpus.anchors), corpus.pool)
     )
+    # Copies of a text tie, so only the first few can be neighbours. The rest would clog a cell.
+    pool = checkpointed(top_per_group(pool, [TEXT, *GROUP], [ID], top_k, "copy").drop("copy"))
     common = stored(_common_words(pool, rare_up_to), "common-words")
     anchors, pool = (_file_in_cells(side, common, records_per_cell) for side in (anchors, pool))
     found = search_cells(anchors, pool, corpus.model, top_k, min_cosine=MIN_COSINE)

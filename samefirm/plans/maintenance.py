@@ -65,7 +65,7 @@ def store_pool(spark: SparkSession, source2: Input, source3: Input, pool_dir: st
 def merge_pool_changes(spark: SparkSession, changes: Input, pool_dir: str) -> DataFrame:
     """Merge inserts, updates and deletes into the stored pool, and quarantine invalid changes.
 
-    Returns the current states of the records that the changes name, for the updates below.
+    Returns the states of the records that the changes name, for :func:`refresh_key_pairs`.
     """
     changes = load(spark, changes, pool_changes.CHANGE_COLUMNS)
     pool = pool_table(spark, pool_dir)

@@ -34,7 +34,7 @@ def test_crosswalk_of_a_falling_chain_a_tied_block_and_random_pairs(spark, pairs
         pair = f"S1-{rng.randrange(80)}", f"S{rng.choice('23')}-{rng.randrange(80)}"
         scores[pair] = rng.randrange(5, 10) / 10
     matches = spark.createDataFrame(
-        [(a, b, b[:2], score) for (a, b), score in scores.items()],
-        ["source1_entity_id", "candidate_entity_id", "source", "match_score"],
+        [(a, b, "peru", b[:2], score) for (a, b), score in scores.items()],
+        ["source1_entity_id", "candidate_entity_id", "country_norm", "source", "match_score"],
     )
     assert_rows(one_to_one(matches, pairs_per_sweep), greedy_crosswalk(scores))

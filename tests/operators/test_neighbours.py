@@ -41,6 +41,12 @@ def test_a_plan_too_large_to_broadcast_gives_the_same_neighbours(
     assert_rows(found.select(*COLUMNS), expected_rows(labelled, 10))
 
 
+def test_approximate_search_of_odd_rows_and_many_copies(dataset, labelled, no_broadcast):
+    found = approximate_neighbours(dataset.corpus, exact_up_to=0, rare_up_to=8, records_per_cell=9)
+    near_copies = [row for row in expected_rows(labelled, 10) if row[-1] >= 0.9]
+    assert_rows(found.where("cosine >= 0.9").select(*COLUMNS), near_copies)
+
+
 @pytest.mark.parametrize("rare_up_to", [4, 128, 256])
 def test_approximate_search_finds_nearly_all_close_neighbours(spark, shared_tables, rare_up_to):
     corpus = Dataset(spark, str(shared_tables / "sf0.1"), "test").corpus
