@@ -8,13 +8,19 @@ from collections.abc import Sequence
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
+from samefirm.operators.changes import CHANGE_SCHEMA
+from samefirm.operators.corpus import Corpus
 from samefirm.operators.learning import MODEL_TYPES, TREES
 from samefirm.operators.neighbours import TOP_K
 from samefirm.operators.resolver import THRESHOLD
 from samefirm.operators.splits import HOLDOUT_SHARE, SEED
-from samefirm.plans import ingest, prediction, resumable, training, validation
+from samefirm.plans import ingest, maintenance, prediction, resumable, training, validation
 from samefirm.session import build_session
-from samefirm.sources.inputs import MultiLineTsv, Sources
+from samefirm.sources.inputs import MultiLineTsv, Sources, load_pool
+from samefirm.streaming.anchors import resolve_anchors
+from samefirm.streaming.change_feed import monitor_feed, normalize_changes
+from samefirm.streaming.feeds import RECORD_SCHEMA, await_all, read_feed
+from samefirm.streaming.pool import maintain_matches, maintain_pool
 
 # Every option sets the job's parameter of the same name.
 _OPTIONS = {
@@ -25,6 +31,10 @@ _OPTIONS = {
         "help": "each a path to tab-separated or Parquet files, or table:<name>",
     },
     "multi-line": {"action": "store_true", "help": "quoted cells of the sources hold line breaks"},
+    "pool": {"nargs": 2, "required": True, "metavar": ("SOURCE2", "SOURCE3"), "help": "the pool"},
+    "changes": {"required": True, "help": "upserts and deletes of pool records"},
+    "feed": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "lines": {"required": True, "help": "a delivered file, or a folder of them"},
     "label-file": {"required": True, "help": "the true matches of the anchors"},
     "candidate-file": {"required": True, "help": "the candidates of the anchors"},
@@ -98,6 +108,51 @@ def _validate(spark: SparkSession, **options) -> dict:
     return _small_table(report.summary())[0] | {"missed_examples": report.missed_examples}
 
 
+def _merge(spark: SparkSession, pool: Sequence[str], changes: str, output_dir: str) -> dict:
+    """Merge changes into the stored pool, which the first run starts from the given sources."""
+    if not maintenance.pool_table(spark, output_dir).exists():
+        maintenance.store_pool(spark, *pool, output_dir)
+    return {"records_named": maintenance.merge_pool_changes(spark, changes, output_dir).count()}
+
+
+def _follow_changes(
+    spark: SparkSession,
+    sources: Sources,
+    feed: str,
+    output_dir: str,
+    interval: str | None,
+    **settings,
+) -> dict:
+    """Keep normalized changes, daily counts, the pool and its matches current from a feed."""
+    sources, resolver = sources.load(spark), prediction.load_resolver(spark, **settings)
+    changes = read_feed(spark, feed, CHANGE_SCHEMA)
+    first_pool = load_pool(spark, sources.source2, sources.source3)
+    corpus = Corpus.prepare(*sources)
+    paths = {name: f"{output_dir}/{name}" for name in ("changes", "counts", "pool", "matches")}
+    await_all(
+        *normalize_changes(changes, paths["changes"], interval),
+        monitor_feed(changes, paths["counts"], interval),
+        maintain_pool(changes, first_pool, paths["pool"], interval),
+        maintain_matches(changes, corpus, paths["matches"], resolver, interval),
+    )
+    return paths
+
+
+def _follow_anchors(
+    spark: SparkSession,
+    pool: Sequence[str],
+    feed: str,
+    output_dir: str,
+    interval: str | None,
+    **settings,
+) -> dict:
+    """Resolve the anchors of a feed against a standing pool."""
+    records, resolver = load_pool(spark, *pool), prediction.load_resolver(spark, **settings)
+    anchors = read_feed(spark, feed, RECORD_SCHEMA)
+    await_all(resolve_anchors(anchors, records, output_dir, resolver, interval))
+    return {"results": output_dir}
+
+
 _JOBS = {
     "load": (_load, "lines output-dir"),
     "candidates": (_candidates, f"{_SEARCH} output-dir as-pairs"),
@@ -106,6 +161,12 @@ _JOBS = {
     "match": (_match, f"sources multi-line candidate-file output-dir as-pairs {_SCORING}"),
     "train": (_train, f"{_SEARCH} label-file model-path model-type validation-share seed"),
     "validate": (_validate, f"{_SEARCH} label-file holdout-share seed sample-size"),
+    "merge": (_merge, "pool changes output-dir"),
+    "follow-changes": (_follow_changes, f"sources multi-line feed output-dir interval {_SCORING}"),
+    "follow-anchors": (
+        _follow_anchors,
+        f"pool feed output-dir interval top-k approximate {_SCORING}",
+    ),
 }
 
 
@@ -136,6 +197,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options["sources"] = Sources(*map(as_input, options["sources"]))
     try:
         report = job(spark or build_session(), **options)
-    except (FileNotFoundError, ValueError, SparkRuntimeException) as error:
+    except (OSError, ValueError, SparkRuntimeException) as error:
         parser.exit(1, f"samefirm: {error}\n")
     print(json.dumps(report, indent=2))

@@ -4,6 +4,7 @@ They go through Hadoop's client, so they work on any store that the cluster can
 """
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -21,8 +22,8 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
-def first_data_file(spark: SparkSession, pattern: str) -> str | None:
-    """Some file at or below a path or glob pattern that Spark would read, if there is one."""
+def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The files at or below a path or glob pattern that Spark would read, listed lazily."""
     files, location = _locate(spark, pattern)
     for status in files.globStatus(location) or []:
         root = status.getPath().toString()
@@ -30,8 +31,14 @@ def first_data_file(spark: SparkSession, pattern: str) -> str | None:
         while listing.hasNext():
             path = listing.next().getPath().toString()
             if not re.search("/[_.]", path.removeprefix(root)):
-                return path
-    return None
+                yield path
+
+
+def first_input_file(spark: SparkSession, pattern: str) -> str:
+    """One of :func:`data_files`, or an error if there is none."""
+    for path in data_files(spark, pattern):
+        return path
+    raise FileNotFoundError(f"no input files at {pattern}")
 
 
 def next_version(spark: SparkSession, root: str) -> int:

@@ -39,6 +39,11 @@ def _fault() -> Column:
     )
 
 
+def typed_changes(changes: DataFrame) -> DataFrame:
+    """Changes that may have been read as text, in their proper types; null where unreadable."""
+    return changes.select(*(F.col(name).try_cast(kind) for name, kind in CHANGE_TYPES.items()))
+
+
 def valid_changes(changes: DataFrame) -> DataFrame:
     """The changes that have a pool id, a known kind and a time."""
     return changes.where(_fault().isNull())

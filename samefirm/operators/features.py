@@ -72,5 +72,7 @@ def _attach_with_cosine(pairs: DataFrame, corpus: Corpus, fields: Sequence[str])
     if COSINE not in pairs.columns:
         pairs = pairs.withColumn(COSINE, F.lit(None).cast("double"))
     plan = ShardPlan.even(pairs, str(_TYPICAL_PAIR_BYTES))
-    sides = plan.deal_out(attach_records(pairs, corpus, fields), PAIR)
-    return corpus.model.fill_cosines(sides, plan, f"s1_{TEXT}", f"cand_{TEXT}", COSINE)
+    texts = f"s1_{TEXT}", f"cand_{TEXT}"
+    only_if_needed = {text: F.expr(f"if({COSINE} IS NULL, {text}, NULL)") for text in texts}
+    sides = attach_records(pairs, corpus, fields).withColumns(only_if_needed)
+    return corpus.model.fill_cosines(plan.deal_out(sides, PAIR), plan, *texts, COSINE)

@@ -7,6 +7,8 @@ merges them. The largest country is thus spread evenly over the cluster and no p
 unless it leads in its tile.
 """
 
+import logging
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from samefirm.operators.shards import RECORD_BYTES, ShardPlan
 from samefirm.operators.skew import grid_column, grid_row, top_per_group
 from samefirm.operators.tfidf import TfidfModel
 
+log = logging.getLogger(__name__)
+
 TOP_K = 10
 
 # Least and most bytes of records along one side of a tile.
@@ -83,6 +87,7 @@ def search_cells(
     anchors = anchors.withColumn("is_anchor", F.lit(True))
     pool = pool.withColumn("is_anchor", F.lit(False))
     plan = _plan_tiles(anchors.unionByName(pool), tile_side_bytes)
+    log.info("searching for neighbours in %d tiles", plan.n_shards)
     grid = F.xxhash64(ID), F.col("anchor_blocks"), F.col("pool_blocks")
     anchors, pool = (
         side.join(plan.table, [*GROUP, "cell"])

@@ -19,8 +19,11 @@ RULES_PER_PASS = 1_000
 
 def stack_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the sources, each with the name of its source and with null fields empty."""
-    fields = [F.expr(f"coalesce({field}, '') AS {field}") for field in RAW_FIELDS]
-    tagged = (rows.select(ID, F.lit(name).alias(SOURCE), *fields) for name, rows in sources.items())
+    record_id = F.col(ID).cast("string")
+    fields = [F.expr(f"coalesce(string({field}), '') AS {field}") for field in RAW_FIELDS]
+    tagged = [
+        rows.select(record_id, F.lit(name).alias(SOURCE), *fields) for name, rows in sources.items()
+    ]
     return reduce(DataFrame.union, tagged)
 
 

@@ -35,8 +35,7 @@ def grouped_split(pairs: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SE
     All pairs of an anchor fall on one side, so nothing about it can leak into training.
     """
     exact = _exact_share(share)
-    anchors = checkpointed(pairs.select(ANCHOR).distinct())
-    drawn = _lowest_draws(anchors, lambda n: math.ceil(n * exact), seed)
+    drawn = _lowest_draws(pairs.select(ANCHOR), lambda n: math.ceil(n * exact), seed)
     return pairs.withColumn(SIDE, F.when(drawn, VALIDATION).otherwise(TRAIN))
 
 
@@ -58,6 +57,7 @@ def _lowest_draws(ids: DataFrame, how_many: Callable[[int], int], seed: int) ->
     on the cut, each pass by a factor of 4,096. The result is a plain comparison with that cut, so
     it can be applied to any table with the id column, without a join.
     """
+    ids = checkpointed(ids.distinct())
     (id_column,) = ids.columns
     draw = F.concat(F.md5(F.concat(F.lit(f"{seed}:"), id_column)), id_column)
     cut, digits, wanted = "", 0, None

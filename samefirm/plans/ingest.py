@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from samefirm.columns import RECORD_COLUMNS
-from samefirm.filesystem import first_data_file
+from samefirm.filesystem import first_input_file
 from samefirm.sources.inputs import load
 from samefirm.sources.keyed_table import KeyedTable
 from samefirm.sources.tsv import LINE_COLUMNS, parse_lines, read_lines
@@ -26,8 +26,7 @@ def load_deliveries(spark: SparkSession, lines: DataFrame | str, output_dir: str
     that is delivered again replaces all that was loaded from it, so a load can be repeated.
     """
     if isinstance(lines, str):
-        if first_data_file(spark, lines) is None:
-            raise FileNotFoundError(f"no input files at {lines}")
+        first_input_file(spark, lines)
         lines = read_lines(spark, lines)
     lines = load(spark, lines, LINE_COLUMNS)
     parsed = checkpointed(parse_lines(lines))

@@ -7,25 +7,15 @@ one commit. Running it again, whether or not it finished, therefore ends in the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.columns import (
-    ANCHOR,
-    CANDIDATE,
-    COUNTRY,
-    ID,
-    MATCH_LIST,
-    NORMALIZED_FIELDS,
-    PAIR,
-    POOL_SOURCES,
-    RECORD_COLUMNS,
-)
+from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, ID, MATCH_LIST, NORMALIZED_FIELDS, PAIR
 from samefirm.functions.id_lists import split_ids
 from samefirm.functions.text import or_empty
 from samefirm.operators import changes as pool_changes
 from samefirm.operators.blocking import anchors_sharing_keys, key_pairs
 from samefirm.operators.corpus import Corpus
-from samefirm.operators.records import normalize_records, union_sources
+from samefirm.operators.records import normalize_records
 from samefirm.operators.resolver import Resolver
-from samefirm.sources.inputs import Input, load
+from samefirm.sources.inputs import Input, load, load_pool
 from samefirm.sources.keyed_table import KeyedTable
 from samefirm.workspace import checkpointed
 
@@ -57,8 +47,7 @@ def last_changes_table(spark: SparkSession, results_dir: str) -> KeyedTable:
 
 def store_pool(spark: SparkSession, source2: Input, source3: Input, pool_dir: str) -> None:
     """Start a stored pool from the two raw pool sources."""
-    sources = (load(spark, given, RECORD_COLUMNS) for given in (source2, source3))
-    records = union_sources(dict(zip(POOL_SOURCES, sources)))
+    records = load_pool(spark, source2, source3)
     pool_table(spark, pool_dir).replace(pool_changes.initial_states(records))
 
 
@@ -67,7 +56,7 @@ def merge_pool_changes(spark: SparkSession, changes: Input, pool_dir: str) -> Da
 
     Returns the states of the records that the changes name, for :func:`refresh_key_pairs`.
     """
-    changes = load(spark, changes, pool_changes.CHANGE_COLUMNS)
+    changes = pool_changes.typed_changes(load(spark, changes, pool_changes.CHANGE_COLUMNS))
     pool = pool_table(spark, pool_dir)
     before = pool.read()
     quarantine_table(spark, pool_dir).merge(pool_changes.invalid_changes(changes).distinct())

@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samefirm.columns import ANCHOR, CANDIDATE_LIST, MATCH_LIST, RECORD_COLUMNS
-from samefirm.filesystem import first_data_file
+from samefirm.columns import ANCHOR, CANDIDATE_LIST, MATCH_LIST, POOL_SOURCES, RECORD_COLUMNS
+from samefirm.filesystem import first_input_file
+from samefirm.operators.records import union_sources
 from samefirm.sources.tsv import read_tsv
 
 TABLE_PREFIX = "table:"
@@ -45,14 +46,17 @@ def load(spark: SparkSession, given: Input, columns: Sequence[str]) -> DataFrame
 def _read_files(spark: SparkSession, given: Input, columns: Sequence[str]) -> DataFrame:
     multi_line = isinstance(given, MultiLineTsv)
     path = os.fspath(given.path if multi_line else given)
-    example = first_data_file(spark, path)
-    if example is None:
-        raise FileNotFoundError(f"no input files at {path}")
-    if example.endswith(".parquet"):
+    if first_input_file(spark, path).endswith(".parquet"):
         return spark.read.parquet(path)
     return read_tsv(spark, path, columns, multi_line)
 
 
+def load_pool(spark: SparkSession, source2: Input, source3: Input) -> DataFrame:
+    """The distinct records of both pool sources, each with the name of its source."""
+    tables = (load(spark, given, RECORD_COLUMNS) for given in (source2, source3))
+    return union_sources(dict(zip(POOL_SOURCES, tables)))
+
+
 def load_truth(spark: SparkSession, given: Input) -> DataFrame:
     """A label file: anchors, each with a list of the pool records that truly match it."""
     return load(spark, given, [ANCHOR, MATCH_LIST])

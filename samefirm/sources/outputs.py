@@ -1,5 +1,7 @@
 """What jobs write: result files and saved matchers."""
 
+import re
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +12,31 @@ from samefirm.sources.tsv import write_tsv
 CANDIDATES_NAME = "candidate_pairs"
 MATCHES_NAME = "matching_results"
 
+_PART = r"part-[^/]*\.csv"
+
+
+def check_replaceable(spark: SparkSession, output_dir: str, *names: str) -> None:
+    """Raise if a result would take the place of anything but the part files of an earlier run."""
+    for name in names:
+        files = filesystem.data_files(spark, f"{output_dir}/{name}")
+        foreign = next((path for path in files if not re.search(f"/{name}/{_PART}$", path)), None)
+        if foreign:
+            raise FileExistsError(f"{foreign} is in the way, and no earlier run wrote it")
+
 
 def write_candidates(lists: DataFrame, output_dir: str) -> str:
     """Write lists of candidates, in place of those of an earlier run. Returns the path."""
-    return write_tsv(lists.select(ANCHOR, CANDIDATE_LIST), output_dir, CANDIDATES_NAME)
+    return _write_result(lists.select(ANCHOR, CANDIDATE_LIST), output_dir, CANDIDATES_NAME)
 
 
 def write_matches(lists: DataFrame, output_dir: str) -> str:
     """Write lists of matches, in place of those of an earlier run. Returns the path."""
-    return write_tsv(lists.select(ANCHOR, MATCH_LIST), output_dir, MATCHES_NAME)
+    return _write_result(lists.select(ANCHOR, MATCH_LIST), output_dir, MATCHES_NAME)
+
+
+def _write_result(rows: DataFrame, output_dir: str, name: str) -> str:
+    check_replaceable(rows.sparkSession, output_dir, name)
+    return write_tsv(rows, output_dir, name, mode="overwrite")
 
 
 def save_matcher(spark: SparkSession, matcher: PipelineModel, path: str) -> None:

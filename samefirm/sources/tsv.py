@@ -86,12 +86,12 @@ def read_tsv(
     return _parse(data, columns).where(is_sound).select(*columns)
 
 
-def write_tsv(frame: DataFrame, folder: str, name: str) -> str:
-    """Write headed part files in place of any at ``folder/name``, and return that path."""
+def write_tsv(frame: DataFrame, folder: str, name: str, mode: str = "errorifexists") -> str:
+    """Write headed part files to ``folder/name`` in a Spark save ``mode``, and return that path."""
     path = f"{folder}/{name}"
     frame.write.csv(
         path,
-        mode="overwrite",
+        mode=mode,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

@@ -25,6 +25,12 @@ def test_grouped_split_rounds_up_and_keeps_an_anchor_on_one_side(spark):
     assert_rows(grouped_split(pairs).distinct(), expected)
 
 
+def test_repeated_rows_do_not_change_the_holdout(spark):
+    anchors = spark.range(500).selectExpr("'S1-' || least(id, 10) AS entity_id")
+    held_out = holdout_split(anchors).where("is_holdout").select("entity_id").distinct()
+    assert_rows(held_out, zip(lowest_digests([f"S1-{n}" for n in range(11)], 2)))
+
+
 def test_a_share_must_be_a_fraction(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         holdout_split(spark.range(1).selectExpr("'S1-1' AS entity_id"), 20)

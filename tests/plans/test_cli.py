@@ -1,14 +1,18 @@
 """The batch jobs from the command line, on real files."""
 
 import json
+import shutil
 
 import pytest
 
 from samefirm.cli import main
 from samefirm.operators.corpus import Corpus
+from samefirm.plans.maintenance import read_pool
 from samefirm.plans.resumable import read_country_results
 from samefirm.sources.inputs import load_candidate_lists, load_truth
 from samefirm.sources.tsv import write_tsv
+from samefirm.streaming.anchors import anchor_result_table
+from samefirm.streaming.pool import current_match_table, normalized_pool_table
 from tests.brute_force.linkage import joined, list_items, lowest_digests
 from tests.brute_force.measures import LogisticProblem, pair_quality
 from tests.compare import assert_rows, rows_of
@@ -34,6 +38,16 @@ def command(spark, capsys):
     return run_job
 
 
+def unlabelled_sources(data_dir):
+    return [f"{data_dir}/test_source{n}.parquet" for n in (1, 2, 3)]
+
+
+def feed_of(table, tmp_path):
+    (tmp_path / "feed").mkdir()
+    shutil.copyfile(table, tmp_path / "feed/first.parquet")
+    return ["--feed", tmp_path / "feed"]
+
+
 def lists_of(labelled, pairs):
     return [(key, joined(ids)) for key, ids in labelled.per_anchor(pairs).items()]
 
@@ -114,6 +128,35 @@ def test_resume_with_its_own_settings(spark, command, sources, labelled, tmp_pat
     assert set() < set(lists) < set(of_all_countries)
 
 
+def test_merge_changes_from_a_text_file(spark, command, dataset, unlabelled, tmp_path):
+    changes = dataset.changes.where("business_name || business_address NOT RLIKE '[\r\n]'")
+    pool = ["--pool", *unlabelled_sources(dataset.data_dir)[1:], "--output-dir", tmp_path / "out"]
+    command("merge", *pool, "--changes", write_tsv(changes, str(tmp_path), "changes"))
+    command("merge", *pool, "--changes", f"{dataset.data_dir}/pool_changes.parquet")
+    merged = unlabelled.after_changes.pool
+    expected = [(key, one.source, *one.raw, one.change_id) for key, one in merged.items()]
+    assert_rows(read_pool(spark, f"{tmp_path}/out"), expected)
+
+
+def test_follow_changes(spark, command, data_dir, unlabelled, tmp_path):
+    feed = feed_of(f"{data_dir}/pool_changes.parquet", tmp_path)
+    sources = ["--sources", *unlabelled_sources(data_dir)]
+    paths = command("follow-changes", *sources, *feed, "--output-dir", tmp_path / "out")
+    pool = normalized_pool_table(spark, paths["pool"]).read()
+    assert_rows(pool.select("entity_id"), zip(unlabelled.after_changes.pool))
+    matches = current_match_table(spark, paths["matches"]).read()
+    assert_rows(matches, unlabelled.matches_of_changed_records())
+
+
+def test_follow_anchors(spark, command, data_dir, unlabelled, tmp_path):
+    anchors, *pool = unlabelled_sources(data_dir)
+    settings = ["--top-k", 1, "--output-dir", tmp_path / "out"]
+    paths = command("follow-anchors", "--pool", *pool, *feed_of(anchors, tmp_path), *settings)
+    candidates = unlabelled.candidates(1)
+    expected = unlabelled.result_rows(candidates, unlabelled.matches(candidates, 0.55))
+    assert_rows(anchor_result_table(spark, paths["results"]).read(), expected)
+
+
 def test_load(command, tmp_path):
     (tmp_path / "delivery.tsv").write_text(f"{HEADER}\nS1-1\tUlm\n\tNo Id\nS1-2\n")
     report = command("load", "--lines", tmp_path / "delivery.tsv", "--output-dir", tmp_path / "out")
