@@ -105,7 +105,7 @@ def _train(spark: SparkSession, **options) -> dict:
 def _validate(spark: SparkSession, **options) -> dict:
     """Measure the recall of blocking on held-out anchors."""
     report = validation.validate_blocking(spark, **options)
-    return _small_table(report.summary())[0] | {"missed_examples": report.missed_examples}
+    return _small_table(report.summary())[0] | {"report_path": report.path}
 
 
 def _merge(spark: SparkSession, pool: Sequence[str], changes: str, output_dir: str) -> dict:
@@ -160,7 +160,7 @@ _JOBS = {
     "resume": (_resume, f"{_SEARCH} output-dir max-countries {_SCORING}"),
     "match": (_match, f"sources multi-line candidate-file output-dir as-pairs {_SCORING}"),
     "train": (_train, f"{_SEARCH} label-file model-path model-type validation-share seed"),
-    "validate": (_validate, f"{_SEARCH} label-file holdout-share seed sample-size"),
+    "validate": (_validate, f"{_SEARCH} label-file output-dir holdout-share seed sample-size"),
     "merge": (_merge, "pool changes output-dir"),
     "follow-changes": (_follow_changes, f"sources multi-line feed output-dir interval {_SCORING}"),
     "follow-anchors": (

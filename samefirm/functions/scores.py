@@ -51,6 +51,15 @@ def logistic_score(weights: Mapping[str, float] | Column) -> Column:
     return 1 / (1 + F.exp(-total))
 
 
+def matcher_inputs() -> dict[str, Column]:
+    """The features as a learned matcher sees them, in training and in scoring.
+
+    Unknown ones are 0. All are rounded, or a tree could split equal values on their float noise.
+    """
+    scale = f"1e{RANK_DECIMALS}"
+    return {name: F.expr(f"rint(zeroifnull({name}) * {scale}) / {scale}") for name in FEATURES}
+
+
 def comparable(score: Column | str = SCORE) -> Column:
     """A score as it is ranked and thresholded: rounded, so that float noise decides nothing."""
     return F.round(score, RANK_DECIMALS)

@@ -5,8 +5,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, CANDIDATE, FEATURES, SCORE
-from samefirm.functions.scores import Weights, comparable, complete_weights, logistic_score
+from samefirm.columns import ANCHOR, CANDIDATE, SCORE
+from samefirm.functions.scores import (
+    Weights,
+    comparable,
+    complete_weights,
+    logistic_score,
+    matcher_inputs,
+)
 from samefirm.operators.skew import top_per_group
 
 EVEN_ODDS = 0.5
@@ -22,12 +28,13 @@ def score_with_rules(
 def score_with_matcher(
     features: DataFrame, matcher: PipelineModel, output: str = SCORE
 ) -> DataFrame:
-    """Add a trained matcher's probability of a match. Unknown features become 0.
+    """Add a trained matcher's probability of a match. Unknown features count as 0.
 
     Any fitted MLlib pipeline will do that reads the feature columns and adds ``probability``.
     """
-    predicted = matcher.transform(features.fillna(0.0, FEATURES))
-    return predicted.select(*features.columns, vector_to_array("probability")[1].alias(output))
+    inputs = features.withColumn("given", F.struct("*")).withColumns(matcher_inputs())
+    probability = vector_to_array("probability")[1]
+    return matcher.transform(inputs).select("given.*", probability.alias(output))
 
 
 def select_matches(

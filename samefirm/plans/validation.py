@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefirm.columns import ANCHOR, ID, PAIR
+from samefirm.filesystem import next_version, version_folder
 from samefirm.functions.scores import comparable
 from samefirm.operators.blocking import BLOCKING_FIELDS
 from samefirm.operators.corpus import Corpus
@@ -16,6 +17,7 @@ from samefirm.operators.recall import found_and_missed, missed_examples, recall_
 from samefirm.operators.resolver import Resolver
 from samefirm.operators.splits import HOLDOUT_SHARE, SEED, development_sample, holdout_split
 from samefirm.sources.inputs import Input, Sources, load_truth
+from samefirm.sources.tsv import write_tsv
 from samefirm.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -30,8 +32,7 @@ class BlockingReport:
     anchors: DataFrame
     candidates: DataFrame
     entities: DataFrame
-    recall: dict[str, float | None]
-    missed_examples: dict[str, str]
+    path: str
 
     def summary(self, target: float = RECALL_TARGET) -> DataFrame:
         """One row: the number of anchors, the recall figures, and whether both reach ``target``."""
@@ -54,6 +55,7 @@ def validate_blocking(
     spark: SparkSession,
     sources: Sources,
     label_file: Input,
+    output_dir: str,
     *,
     holdout_share: float = HOLDOUT_SHARE,
     seed: int = SEED,
@@ -61,7 +63,9 @@ def validate_blocking(
     sample_size: int | None = None,
     approximate: bool = False,
 ) -> BlockingReport:
-    """Block held-out anchors against the whole pool; log their recall and some of their misses.
+    """Block held-out anchors against the whole pool, and measure their recall.
+
+    The summary and the first anchors with missed matches go to a new folder in ``output_dir``.
 
     The pool is never split, so an anchor gets the same candidates as in a full run. With
     ``sample_size``, only that many of the held-out anchors are tried, for a quick look.
@@ -77,7 +81,9 @@ def validate_blocking(
     candidates = resolver.block(corpus).select(*PAIR)
     entities = checkpointed(found_and_missed(candidates, truth.join(anchors, ANCHOR, "left_semi")))
 
-    recall = recall_summary(entities).first().asDict()
-    examples = {anchor: missed for anchor, _, missed in missed_examples(entities).collect()}
-    log.info("blocking recall: %s; first anchors with missed matches: %s", recall, examples)
-    return BlockingReport(anchors, candidates, entities, recall, examples)
+    folder = version_folder(output_dir, next_version(spark, output_dir), "validation")
+    report = BlockingReport(anchors, candidates, entities, folder)
+    write_tsv(report.summary(), folder, "summary")
+    write_tsv(missed_examples(entities), folder, "missed_examples")
+    log.info("wrote the recall figures and examples of missed matches to %s", folder)
+    return report

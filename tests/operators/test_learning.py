@@ -29,6 +29,19 @@ def test_trees_do_not_depend_on_the_order_of_the_pairs(spark, monkeypatch):
     assert_rows(score_with_matcher(pairs, one), rows_of(score_with_matcher(pairs, other)))
 
 
+def test_trees_cannot_split_on_float_noise(spark, monkeypatch):
+    monkeypatch.setitem(learning.BOOSTING, "maxIter", 2)
+    pairs = spark.range(100).selectExpr(
+        "id AS source1_entity_id",
+        "id AS candidate_entity_id",
+        *(f"1 - id % 2 * 2e-16 AS {name}" for name in FEATURES),
+        "int(id % 2) AS label",
+    )
+    scored = score_with_matcher(pairs, learning.fit_matcher(pairs))
+    assert scored.select("tfidf_cosine").distinct().count() == 2
+    assert scored.select("match_score").distinct().count() == 1
+
+
 def test_a_saved_matcher_supersedes_the_last_only_once_complete(spark, examples, tmp_path):
     first = learning.fit_matcher(examples.where("source = 'S2'"), learning.LOGISTIC)
     second = learning.fit_matcher(examples, learning.LOGISTIC)

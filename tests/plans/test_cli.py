@@ -9,7 +9,7 @@ from samefirm.cli import main
 from samefirm.operators.corpus import Corpus
 from samefirm.plans.maintenance import read_pool
 from samefirm.plans.resumable import read_country_results
-from samefirm.sources.inputs import load_candidate_lists, load_truth
+from samefirm.sources.inputs import load, load_candidate_lists, load_truth
 from samefirm.sources.tsv import write_tsv
 from samefirm.streaming.anchors import anchor_result_table
 from samefirm.streaming.pool import current_match_table, normalized_pool_table
@@ -108,14 +108,16 @@ def test_training_and_prediction_share_only_the_model(
     assert min(pair_quality(found, labelled.matches(candidates, 0.55, weights))[3:]) > 0.98
 
 
-def test_validation_reports_missed_examples(command, sources, labels, labelled):
+def test_validation_reports_missed_examples(spark, command, sources, labels, labelled, tmp_path):
     settings = ["--holdout-share", 0.5, "--seed", 7, "--top-k", 0, "--sample-size", 30]
-    report = command("validate", *sources, *labels, *settings)
+    report = command("validate", *sources, *labels, *settings, "--output-dir", tmp_path)
     sample = sorted(lowest_digests(labelled.anchors, len(labelled.anchors) // 2, seed=7))[:30]
     blocked = labelled.per_anchor(labelled.key_pairs())
     missed = [(key, joined(labelled.truth.get(key, set()) - blocked[key])) for key in sample]
     assert report["n_holdout"] == 30
-    assert report["missed_examples"] == dict([row for row in missed if row[1]][:10])
+    columns = ["source1_entity_id", "missed_entity_ids"]
+    examples = load(spark, f"{report['report_path']}/missed_examples", columns)
+    assert_rows(examples, [row for row in missed if row[1]][:10])
 
 
 def test_resume_with_its_own_settings(spark, command, sources, labelled, tmp_path):
@@ -179,7 +181,7 @@ def test_a_missing_input_or_model_fails_before_any_work(command, sources, tmp_pa
         ["resolve", *sources, "--model-path", absent, *output],
         ["match", *sources, "--candidate-file", sources[1], *output],
         ["train", *sources, "--label-file", absent, "--model-path", tmp_path],
-        ["validate", *sources, "--label-file", sources[1]],
+        ["validate", *sources, "--label-file", sources[1], *output],
     ):
         with pytest.raises(SystemExit, match="1"):
             command(*arguments)
