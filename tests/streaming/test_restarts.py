@@ -66,6 +66,22 @@ def test_daily_counts(spark, data, changes, tmp_path):
     assert_rows(change_feed.daily_count_table(spark, f"{tmp_path}/out").read(), in_one_batch)
 
 
+def test_a_job_with_an_interval_keeps_running_as_files_arrive(spark, data, unlabelled, tmp_path):
+    feed = feed_of(spark, tmp_path / "feed", "pool_changes", CHANGE_SCHEMA, lots=[])
+    table = change_feed.daily_count_table(spark, f"{tmp_path}/out")
+    query = change_feed.monitor_feed(feed, table.path, interval="1 second")
+    try:
+        assert table.read().isEmpty()
+        rows = [change.values() for change in unlabelled.table("pool_changes")]
+        made_up.write_table(tmp_path / "late.parquet", "pool_changes", rows)
+        (tmp_path / "feed/late.parquet").hardlink_to(tmp_path / "late.parquet")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_rows(table.read(), rows_of(change_feed.daily_counts(data.changes)))
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_normalized_pool(spark, data, changes, unlabelled, tmp_path, committed):
     path = f"{tmp_path}/out"
