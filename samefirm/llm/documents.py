@@ -1,12 +1,12 @@
 """Steps on tables of documents that several operators share."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefirm.operators.skew import join_one
@@ -69,28 +69,47 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def text_udf(start_task: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
-    """A column computed from ``text`` in slices of bounded size. A text is never cut.
-
-    ``start_task`` is called once in each task and returns the function that handles a slice.
-    """
+def text_udf(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """A column computed from ``text`` in slices of bounded size. A text is never cut."""
 
     @F.arrow_udf(result_type)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = start_task()
         for texts in batches:
             filled = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES)
-            firsts = np.flatnonzero(np.diff(filled // SLICE_BYTES, prepend=-1))
+            firsts = np.flatnonzero(np.diff(filled // slice_bytes, prepend=-1))
             for first, end in zip(firsts, [*firsts[1:], len(texts)]):
                 yield compute(texts[first:end])
 
     return over_slices(whole_text())
 
 
-def balanced_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """At most ``size`` rows, picked by a hash of ``text``, with an equal quota for each label."""
+def balanced_sample(rows: DataFrame, label: str, by: str, size: int) -> DataFrame:
+    """At most ``size`` rows, picked by a hash of the column ``by``, with a quota for each label."""
     counts = stored(rows.groupBy(label).agg(F.count("*").alias("n_labelled")), "label-counts")
     quota = size / max(1, counts.count())
-    draw = F.pmod(F.xxhash64("text"), 1 << 40) / (1 << 40) * F.col("n_labelled")
+    draw = F.pmod(F.xxhash64(by), 1 << 40) / (1 << 40) * F.col("n_labelled")
     drawn = join_one(rows, counts, [label]).where(draw < quota)
     return drawn.orderBy(draw, label).limit(size).select(*rows.columns)
+
+
+def with_total_before(
+    rows: DataFrame, amount: str, order: str, shelf_bits: int, group: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``before``: the sum of ``amount`` over the rows of the ``group`` with a lower ``order``.
+
+    No task holds a whole group. Rows whose ``order`` differs only in its last ``shelf_bits`` bits
+    form a shelf and are summed together, and only the totals of the shelves meet.
+    """
+
+    def sum_before(keys: Sequence[Column | str], by: str) -> Column:
+        window = Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(amount).over(window) - F.col(amount)
+
+    shelf = [*group, "shelf"]
+    shelved = rows.withColumn("shelf", F.shiftright(order, shelf_bits))
+    totals = shelved.groupBy(*shelf).agg(F.sum(amount).alias(amount))
+    offsets = totals.select(*shelf, sum_before(group or [F.lit(0)], "shelf").alias("offset"))
+    before = F.col("offset") + sum_before(shelf, order)
+    return shelved.join(offsets, shelf).select(*rows.columns, before.alias("before"))
