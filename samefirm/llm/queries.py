@@ -4,12 +4,27 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.pa
 toxic) and ``embeddings.parquet`` (vec_id, embedding). Bulky outputs are reported as digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samefirm.llm.bpe import BpeCodec
+from samefirm.llm.embedding_dedup import EmbeddingDedup
 from samefirm.llm.exact_dedup import find_copies
 from samefirm.llm.jaccard_join import JaccardJoin
+from samefirm.llm.language import LanguageModel
+from samefirm.llm.mixing import TemperatureMix
+from samefirm.llm.pieces import tokenizer_path
+from samefirm.llm.pii import PiiDetector
+from samefirm.llm.pii_candidates import KINDS
+from samefirm.llm.pii_examples import made_up_examples
 from samefirm.llm.suffix_dedup import SuffixDedup
+from samefirm.llm.token_files import read_tokens, write_tokens
+from samefirm.llm.toxicity import THRESHOLD, ToxicityModel
+from samefirm.workspace import new_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -22,6 +37,40 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return SuffixDedup().apply(read_table(spark, data_dir))
 
 
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The draws that fill a budget of 80% of all words, with the sources nearly evened out."""
+    draws = TemperatureMix().schedule(read_table(spark, data_dir))
+    return draws.select("document.doc_id", "document.source", *draws.columns[1:])
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that has not seen the ``held_out`` third."""
+    documents, held_out = read_table(spark, data_dir), _in_fold(1, of=3)
+    identified = LanguageModel.fit(documents.where(~held_out)).identify(documents)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's certain spans of personal data, counted and digested, and all its spans."""
+    found = PiiDetector.fit(made_up_examples(spark)).detect(read_table(spark, data_dir))
+    certain = F.filter("spans", lambda span: span["is_certain"])
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"] == kind)
+
+    def listed(spans: Column) -> Column:
+        in_order = F.concat(*(of_kind(spans, kind) for kind in KINDS))
+        named = F.transform(in_order, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(certain, kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space, and which one stays."""
     return find_copies(read_table(spark, data_dir)).select(
@@ -32,3 +81,42 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under a similarity of 0.75 or more between 5-word shingles."""
     return JaccardJoin().components(read_table(spark, data_dir)).drop("text_hash")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learned without the ``held_out`` quarter."""
+    documents, held_out = read_table(spark, data_dir), _in_fold(2, of=4)
+    model = ToxicityModel.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans"
+    )
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place and checksum in a tokenized corpus, read back from its files."""
+    path, documents = new_folder(spark, "tokens"), read_table(spark, data_dir)
+    write_tokens(documents, path, tokenizer_path(BYTE_TOKENIZER), END_OF_DOCUMENT)
+    written = read_tokens(spark, path, packed=True)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    coded = BpeCodec(tokenizer_path(WORD_TOKENIZER)).round_trip(read_table(spark, data_dir))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.9 or more, and its component."""
+    return EmbeddingDedup().components(read_table(spark, data_dir, "embeddings"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; never if it is null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
