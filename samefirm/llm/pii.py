@@ -79,7 +79,7 @@ class PiiDetector:
         probability = F.when(F.col("is_certain"), 1.0).otherwise(F.expr(self.probability))
         scored = propose(texts).withColumn("probability", probability).drop(*FEATURES)
         threshold = literal(dict(self.thresholds), "map<string, double>")[F.col("kind")]
-        is_selected = F.col("probability") >= threshold
+        is_selected = F.col("is_certain") | (F.col("probability") >= threshold)
 
         earlier = (
             Window.partitionBy("key")

@@ -38,6 +38,7 @@ HARMLESS_FORMATS = (
     *("# ## # ### ## #", "XXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXX", "a#########b", "add::face"),
     *("W at W dot W", "W @ N.##", "######################", "N######", "N#######"),
     *("N############### N###############", "1##.##.1##.## N###############"),
+    *(f"{number} " * count + number for number in ("#", "##", "#.##") for count in (7, 11, 24)),
 )
 # Formats that fixed rules recognise; other generators must learn to leave them alone.
 CERTAIN_FORMATS = {
