@@ -75,7 +75,7 @@ class EmbeddingDedup:
         return linked.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
     def _plausible_postings(self, nodes: DataFrame) -> DataFrame:
-        """Each ``node`` under each ``filter`` where it may have a partner, and the filter's ``parts``.
+        """Each ``node`` under each ``filter`` where it may have a partner, with its ``parts``.
 
         A crowded filter is not screened, since that would compare all its sketches in one task.
         """
@@ -107,7 +107,7 @@ class EmbeddingDedup:
         return plausible.selectExpr("node", "filter", "coalesce(parts, 1) AS parts")
 
     def _verify(self, postings: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Rows of a ``node``, some of its links counted in ``n_links``, and a connected ``root``."""
+        """Rows of a ``node``, ``n_links`` of its links, and a ``root`` that they lead to."""
         lists = postings.groupBy("node").agg(
             F.sort_array(F.collect_list(F.struct("filter", "parts"))).alias("filters"),
             F.sum("parts").alias("n_cells"),

@@ -96,7 +96,7 @@ class DigestIndex:
         return target._rewritten(rows, _insert_into_shard)
 
     def delete(self, digests: DataFrame) -> "DigestIndex":
-        """Forget each ``digest``, so that its text counts as new again. Unknown ones are ignored."""
+        """Forget each ``digest``, so that its text is new again. Unknown ones are ignored."""
         doomed = self.lookup(digests).select("digest", F.lit(True).alias("doomed"))
         return self._rewritten(self.entries.join(doomed, "digest", "left"), _delete_from_shard)
 

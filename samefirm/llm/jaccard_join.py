@@ -131,9 +131,8 @@ class JaccardJoin:
         """The distinct shingle hashes of each text, in ascending order."""
         words = Words.between_spaces(pc.ascii_lower(texts)).hashes()
         padding = np.maximum(self.shingle_words - words.lengths, 0) * (words.lengths > 0)
-        padded = Ragged.from_lengths(
-            words.lengths + padding, np.insert(words.items, np.repeat(words.offsets[1:], padding), 0)
-        )
+        filled = np.insert(words.items, np.repeat(words.offsets[1:], padding), 0)
+        padded = Ragged.from_lengths(words.lengths + padding, filled)
         counts = np.maximum(padded.lengths - self.shingle_words + 1, 0)
         hashes = hash_windows(padded.items, self.shingle_words)[spans(padded.offsets[:-1], counts)]
         offsets = np.append(0, counts.cumsum())

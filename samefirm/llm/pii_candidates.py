@@ -66,6 +66,7 @@ CUES = {
 }
 COUNTER_CUES = "order|invoice|isbn|serial|version|build|ref|ticket|tracking|total|price|item|id"
 
+_DATE = r"^((19|20)\d\d([./-])\d\d?\3\d\d?|\d\d?([./-])\d\d?\4(19|20)\d\d)\b"
 _LUHN_SUM = """aggregate(sequence(1, length(digits)), 0, (total, n) -> total + int(
     substr(if(n % 2 = 1, '0123456789', '0246813579'), 1 + int(substr(digits, -n, 1)), 1)))"""
 _CUE_OF_KIND = " ".join(
@@ -86,7 +87,7 @@ FEATURES = {
     "n_spaces": "regexp_count(matched, ' ')",
     "has_brackets": r"matched RLIKE r'[\[(]'",
     "has_double_colon": "contains(matched, '::')",
-    "is_date": r"matched RLIKE r'^((19|20)\d\d([./-])\d\d?\3\d\d?|\d\d?([./-])\d\d?\4(19|20)\d\d)\b'",
+    "is_date": f"matched RLIKE r'{_DATE}'",
     "ends_in_domain": r"matched RLIKE r'\W(com|org|net|edu|gov|info|io|de|fr|es|uk)$'",
     "glued_left": r"before RLIKE r'[\w$#]\z'",
     "glued_right": r"after RLIKE r'^\w'",

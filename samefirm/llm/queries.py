@@ -118,5 +118,5 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; never if it is null."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; never for a null."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -39,7 +39,7 @@ class SortedSide(NamedTuple):
         return cls(order, np.where(run_starts(anchors[order]), -1, same.argmin(axis=1)))
 
     def intervals(self, depth: int) -> np.ndarray:
-        """A number for each suffix, equal for those that agree on the anchor and ``depth`` words."""
+        """A number for each suffix, equal for those that agree on anchor and ``depth`` words."""
         numbers = np.empty(len(self.order), np.int64)
         numbers[self.order] = np.cumsum(self.common < depth)
         return numbers

@@ -160,9 +160,9 @@ class SuffixDedup:
 
     def _match_crowded(self, suffixes: DataFrame) -> DataFrame:
         """The matches of crowded anchors, whose equal windows are reduced before the shuffle."""
-        windows = suffixes.select("*", F.posexplode("windows").alias("n", "window")).selectExpr(
-            "window", "struct(doc_id IS NULL, doc_id, text_hash, first_window + n AS start) AS place"
-        )
+        place = "struct(doc_id IS NULL, doc_id, text_hash, first_window + n AS start) AS place"
+        numbered = suffixes.select("*", F.posexplode("windows").alias("n", "window"))
+        windows = numbered.selectExpr("window", place)
         repeated = (
             windows.groupBy("window")
             .agg(F.min("place").alias("first"), F.max("place").alias("last"))

@@ -53,7 +53,9 @@ class ToxicityModel:
     calibration: tuple[float, float, float] = (4.0, 4.0, -6.0)
 
     @classmethod
-    def from_tagged_tokens(cls, sequences: DataFrame, max_sequences: int = 12_000) -> "ToxicityModel":
+    def from_tagged_tokens(
+        cls, sequences: DataFrame, max_sequences: int = 12_000
+    ) -> "ToxicityModel":
         """Learn from at most ``max_sequences`` rows, each with the ``tokens`` of about a sentence
         and as many boolean ``tags``. Without a tagged token, nothing will be found toxic.
         """
@@ -146,7 +148,7 @@ def _evidence(shares: np.ndarray, peaks: np.ndarray) -> np.ndarray:
 
 
 def _tokens(texts: pa.Array) -> Words:
-    """Lower-case runs of ASCII letters and digits and of all beyond ASCII but common punctuation."""
+    """Lower-case runs of letters and digits. Beyond ASCII, all but common signs count as such."""
     text = as_bytes(pc.utf8_lower(texts))
     data = text.items
     in_token = is_ascii_letter(data) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
@@ -247,7 +249,8 @@ def _tagged_snippets(
         chosen = np.flatnonzero(np.isin(snippets, snippets[is_cue | is_drawn]))
         offsets = np.append(np.flatnonzero(run_starts(snippets[chosen])), len(chosen))
         lengths = (tokens.ends - tokens.starts)[chosen]
-        spelled = Ragged.from_lengths(lengths, tokens.text.items[spans(tokens.starts[chosen], lengths)])
+        letters = tokens.text.items[spans(tokens.starts[chosen], lengths)]
+        spelled = Ragged.from_lengths(lengths, letters)
         yield pa.record_batch(
             {
                 "tokens": as_lists(Ragged(offsets, as_binary(spelled).cast(pa.string()))),

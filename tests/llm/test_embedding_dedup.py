@@ -48,7 +48,8 @@ def test_recall_at_the_threshold_holds_for_any_size(dimension, n_filters):
 def test_links_near_the_threshold_are_recalled_and_none_below_it(spark):
     random = np.random.default_rng(2)
     originals = unit_rows(random.normal(size=(1_000, 64)))
-    above, below = at_cosine(originals[:500], 0.9001, random), at_cosine(originals[500:], 0.8999, random)
+    above = at_cosine(originals[:500], 0.9001, random)
+    below = at_cosine(originals[500:], 0.8999, random)
     vectors = np.vstack([originals, 7 * above, below])
     result = EmbeddingDedup().components(embeddings_of(spark, enumerate(vectors)))
     _, n_links, components, _ = np.array(sorted(rows_of(result))).T

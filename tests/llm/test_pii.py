@@ -47,9 +47,9 @@ def detector(spark):
 
 
 def test_certain_spans_equal_brute_force(spark, detector, no_broadcast):
-    parts = ["a@b.c", "x_y@example.org", "10.0.0.255", "1.2.3.256", "0000000000001.2.3.4", "7", "42"]
+    parts = ["a@b.c", "x_y@example.org", "10.0.0.255", "1.2.3.256", "0000000000001.2.3.4"]
     parts += ["4111111111111111", "4111-1111 1111-1111", "+1 (555) 010-9999", "+49301234567"]
-    parts += [*" .-@_+)\n", " ", " ", "é😀", "word"]
+    parts += [*" .-@_+)\n", " ", " ", "é😀", "word", "7", "42"]
     draw = random.Random(0)
     rows = with_odd_rows(["".join(draw.choices(parts, k=12)) for _ in range(600)])
     found = Counter(
@@ -78,7 +78,8 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
 
 
 def test_precision_and_recall_on_unseen_examples(spark, detector):
-    examples = made_up_examples(spark, per_format=8, seed=1).withColumn("doc_id", F.xxhash64("text"))
+    examples = made_up_examples(spark, per_format=8, seed=1)
+    examples = examples.withColumn("doc_id", F.xxhash64("text"))
     truth, found = (
         {(row.doc_id, s.kind, s.start, s.end) for row in table.collect() for s in row.spans}
         for table in (examples, detector.detect(examples))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from samefirm.llm import queries, sql
 from samefirm.llm.pieces import tokenizer_path
+from samefirm.llm.pii_candidates import KINDS
 from samefirm.workspace import stored
 from tests.compare import assert_rows, rows_of
 from tests.llm import test_jaccard_join, test_pii, test_suffix_dedup
@@ -43,7 +44,8 @@ def sha256(text):
 def test_exact_dedup_equals_its_sql(spark, folder):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
-        assert_rows(queries.exact_dedup(spark, folder), database.execute(sql.COPY_GROUPS).fetchall())
+        stated = database.execute(sql.COPY_GROUPS).fetchall()
+    assert_rows(queries.exact_dedup(spark, folder), stated)
 
 
 def test_suffix_dedup(spark, folder, texts):
@@ -60,7 +62,7 @@ def test_personal_data(spark, folder, texts):
     for (doc_id, text), (*found, all_spans) in zip(texts, results, strict=True):
         spans = test_pii.certain_spans(text)
         counts, named = Counter(span[0] for span in spans), ["%s:%d:%d" % span for span in spans]
-        assert found == [doc_id, *(counts[kind] for kind in test_pii.RULES), sha256(",".join(named))]
+        assert found == [doc_id, *(counts[kind] for kind in KINDS), sha256(",".join(named))]
         assert set(named) <= set(all_spans.split(","))
 
 

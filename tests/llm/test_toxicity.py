@@ -105,4 +105,5 @@ def test_without_labels_nothing_is_toxic(spark):
     empty = documents_of(spark, [])
     untrained = ToxicityModel.fit(empty, spark.createDataFrame([], "doc_id long, toxic int"))
     assert untrained.score(empty).count() == 0
-    assert untrained.drop_toxic(documents_of(spark, [(1, toxic_text(9, 0)), (2, None)])).count() == 2
+    documents = documents_of(spark, [(1, toxic_text(9, 0)), (2, None)])
+    assert untrained.drop_toxic(documents).count() == 2
