@@ -162,14 +162,14 @@ def _partial_counts(pool: DataFrame, gram_sizes: Sequence[int]) -> DataFrame:
 def _most_frequent(partial_counts: DataFrame, min_records: int, n: int) -> DataFrame:
     """Per group, an array ``top`` that starts with its ``n`` most frequent grams, in order.
 
-    Grams are summed and trimmed in salted parts, so no task sees all those of a country.
+    Counts are added up within each task before they are shuffled by gram. The totals are then
+    trimmed in salted parts, so no task sees all the grams of a country.
     """
-    in_part = Window.partitionBy("salt", *GROUP).orderBy(F.desc("total_count"), "gram")
+    salt = F.pmod(F.hash("gram"), _GRAM_SALTS)
+    in_part = Window.partitionBy(salt, *GROUP).orderBy(F.desc("total_count"), "gram")
     top = "sort_array(collect_list(struct(-total_count AS rank, gram, df, total_count))) AS top"
     return (
-        partial_counts.withColumn("salt", F.pmod(F.hash("gram"), _GRAM_SALTS))
-        .repartition("salt", *GROUP)
-        .groupBy("salt", *GROUP, "gram")
+        partial_counts.groupBy("gram", *GROUP)
         .agg(F.sum("df").alias("df"), F.sum("total_count").alias("total_count"))
         .where(f"df >= {min_records}")
         .withColumn("rank", F.row_number().over(in_part))
