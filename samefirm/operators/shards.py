@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from samefirm.columns import COUNTRY, GROUP, SOURCE, TEXT
-from samefirm.operators.skew import BROADCAST_ROWS
+from samefirm.operators.skew import BROADCAST_ROWS, join_one
 from samefirm.workspace import stored
 
 # The size of a record: its text, and an allowance for the rest of its row.
@@ -62,17 +62,26 @@ class ShardPlan:
     def copy_to_shards(self, per_group: DataFrame) -> DataFrame:
         """The one row of each group, once for every ``shard`` of that group.
 
-        Very many copies are made in two steps, so that no task makes all those of a group.
+        A grid has the square of a side's blocks, so its shard numbers are never one array: they
+        are counted off in stripes, and those in lots. No task makes more than some lots of copies.
         """
-        n_lots = 1 + self.n_shards // _COPIES_PER_TASK
-        shards = F.expr("explode(sequence(first_shard, first_shard + n_shards - 1))")
-        slots = self.table.select(*GROUP, shards.alias("shard"))
-        if n_lots == 1:
-            return slots.join(per_group, GROUP)
-        lots = slots.groupBy(*GROUP, F.pmod("shard", n_lots).alias("lot"))
-        per_lot = lots.agg(F.collect_list("shard").alias("shard")).join(per_group, GROUP)
-        spread = per_lot.repartition(n_lots, *GROUP, "lot").drop("lot")
-        return spread.withColumn("shard", F.explode("shard"))
+
+        def split(ranges: DataFrame, length: str) -> DataFrame:
+            firsts = ranges.selectExpr("*", f"explode(sequence(first, last, {length})) AS next")
+            last = F.expr(f"least(last, next + {length} - 1)")
+            return firsts.withColumns({"first": F.col("next"), "last": last}).drop("next")
+
+        lots = self.table.selectExpr(
+            *GROUP, "first_shard AS first", "first_shard + n_shards - 1 AS last"
+        )
+        n_tasks = min(1 + self.n_shards // _COPIES_PER_TASK, _MOST_TASKS)
+        if n_tasks == 1:
+            lots = lots.join(per_group, GROUP)
+        else:
+            stripes = split(lots, f"ceil(sqrt(last - first + 1)) + {_COPIES_PER_TASK}")
+            stripes = join_one(stripes, per_group, GROUP).repartition(n_tasks, *GROUP, "first")
+            lots = split(stripes, f"{_COPIES_PER_TASK}L").repartition(n_tasks, *GROUP, "first")
+        return lots.selectExpr(*per_group.columns, "explode(sequence(first, last)) AS shard")
 
     def grouped(self, rows: DataFrame) -> GroupedData:
         """Rows grouped by shard.
