@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import FEATURES, PAIR, TEXT
+from samefirm.columns import COUNTRY, FEATURES, ID, PAIR, TEXT
 from samefirm.functions.similarity import agreement, jaro_winkler, token_jaccard
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.pairs import attach_records
@@ -36,8 +36,10 @@ COMPARISONS = {
     "state_match": Comparison(agreement, "state"),
 }
 AGREEMENTS = [name for name, (measure, _) in COMPARISONS.items() if measure is agreement]
+SPELLING_FEATURES = [name for name, (measure, _) in COMPARISONS.items() if measure is jaro_winkler]
 
-_TYPICAL_PAIR_BYTES = 200
+# What a field takes in a shard besides its text.
+_BYTES_PER_FIELD = 8
 
 
 def fields_behind(features: Sequence[str]) -> list[str]:
@@ -67,11 +69,18 @@ def compare_pairs(
     return sides.withColumns(values).select(*kept, *features)
 
 
+def plan_pair_shards(pairs: DataFrame, corpus: Corpus, fields: Sequence[str]) -> ShardPlan:
+    """Shards for the pairs with these fields attached, sized from each record's real length."""
+    n_bytes = F.octet_length(F.concat_ws("", ID, COUNTRY, *fields)) + _BYTES_PER_FIELD * len(fields)
+    lengths = Corpus(*(side.withColumn("bytes", n_bytes) for side in (corpus.anchors, corpus.pool)))
+    return ShardPlan.even(attach_records(pairs, lengths, ["bytes"]), "s1_bytes + cand_bytes")
+
+
 def _attach_with_cosine(pairs: DataFrame, corpus: Corpus, fields: Sequence[str]) -> DataFrame:
     """Sharding by the pair, not by either record, also evens out the comparisons that follow."""
     if COSINE not in pairs.columns:
         pairs = pairs.withColumn(COSINE, F.lit(None).cast("double"))
-    plan = ShardPlan.even(pairs, str(_TYPICAL_PAIR_BYTES))
+    plan = plan_pair_shards(pairs, corpus, fields)
     texts = f"s1_{TEXT}", f"cand_{TEXT}"
     only_if_needed = {text: F.expr(f"if({COSINE} IS NULL, {text}, NULL)") for text in texts}
     sides = attach_records(pairs, corpus, fields).withColumns(only_if_needed)
