@@ -99,7 +99,7 @@ class _Pool:
 
 
 def _contenders(
-    estimates: np.ndarray, error: np.ndarray, text_of_row: np.ndarray, k: int, min_cosine: float
+    estimates: np.ndarray, error: np.ndarray, text_of_row: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Text and column of each estimate whose exact value could be among its column's best ``k``.
 
@@ -110,7 +110,7 @@ def _contenders(
     n_groups = min(n_pool, _GROUPS_PER_NEIGHBOUR * k)
     in_groups = estimates[: n_pool - n_pool % n_groups].reshape(-1, n_groups, n_anchors)
     surely_reached = np.partition(in_groups.max(axis=0), -k, axis=0)[-k] - error
-    floor = np.maximum(surely_reached, min_cosine) - error
+    floor = surely_reached - error
     contending = estimates > floor.clip(0).astype(np.float32)
     # Of the texts with cosine 0, only the first k can be needed to fill a list.
     contending[text_of_row < k] |= floor <= 0
@@ -124,16 +124,11 @@ def _first_of_each(groups: np.ndarray, k: int) -> np.ndarray:
 
 
 def top_cosines(
-    anchor_texts: pa.Array,
-    pool_texts: pa.Array,
-    vocabulary: Vocabulary,
-    k: int,
-    min_cosine: float = 0,
+    anchor_texts: pa.Array, pool_texts: pa.Array, vocabulary: Vocabulary, k: int
 ) -> tuple[np.ndarray, ...]:
     """The anchor positions, pool positions and cosines of each anchor's ``k`` nearest texts.
 
-    Ties go to the earlier pool position, and texts with cosine 0 fill a list that is too short,
-    unless ``min_cosine`` rules them out.
+    Ties go to the earlier pool position, and texts with cosine 0 fill a list that is too short.
     """
     if len(anchor_texts) == 0 or len(pool_texts) == 0 or k == 0:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
@@ -148,9 +143,9 @@ def top_cosines(
     found = []
     for start in range(0, len(anchor_texts), _ANCHORS_AT_ONCE):
         rows = np.arange(start, min(start + _ANCHORS_AT_ONCE, len(anchor_texts)))
-        record, column = _contenders(*pool.estimate(anchors, rows), pool.text_of_row, k, min_cosine)
+        record, column = _contenders(*pool.estimate(anchors, rows), pool.text_of_row, k)
         cosines = paired_dots(anchors, rows[column], pool.vectors, record, len(vocabulary.idf))
         ranked = np.lexsort((record, -cosines.round(RANK_DECIMALS), column))
-        best = ranked[_first_of_each(column[ranked], k) & (cosines[ranked] >= min_cosine)]
+        best = ranked[_first_of_each(column[ranked], k)]
         found.append((rows[column[best]], eligible[record[best]], cosines[best]))
     return tuple(map(np.concatenate, zip(*found)))

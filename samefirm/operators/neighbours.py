@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, GROUP, ID, POOL_SOURCES, SOURCE, TEXT
+from samefirm.columns import ANCHOR, CANDIDATE, GROUP, ID, PAIR, POOL_SOURCES, SOURCE, TEXT
+from samefirm.functions.batches import split_by
 from samefirm.functions.grams import Vocabulary
 from samefirm.functions.scores import comparable
 from samefirm.functions.top_cosines import top_cosines
@@ -28,11 +29,13 @@ TOP_K = 10
 
 # Least and most bytes of records along one side of a tile.
 TILE_SIDE_BYTES = (150_000, 4_000_000)
+CELLS_PER_GRID = 16
+
+FOUND_SCHEMA = ", ".join([*(f"{name} string" for name in (*PAIR, *GROUP)), "cosine double"])
 
-_FOUND = f"{ANCHOR} string, {CANDIDATE} string, {COUNTRY} string, {SOURCE} string, cosine double"
 _TILES_PER_CORE = 2
-# A prime above the number of tiles in any cell, so that shard numbers differ and spread evenly.
-_SHARDS_PER_CELL = 2_147_483_647
+# A prime above the number of tiles in any grid, so that shard numbers differ and spread evenly.
+_SHARDS_PER_GRID = 2_147_483_647
 
 
 def nearest_neighbours(
@@ -66,40 +69,49 @@ def search_cells(
     model: TfidfModel,
     top_k: int,
     tile_side_bytes: tuple[int, int] = TILE_SIDE_BYTES,
-    min_cosine: float = 0,
 ) -> DataFrame:
     """Pairs that include each anchor's exact ``top_k`` among the pool rows of its ``cell``.
 
-    Pairs below ``min_cosine`` are left out.
+    Several cells share one grid, so that the model is sent once for all of them.
     """
     if top_k < 0:
         raise ValueError(f"top_k must not be negative, got {top_k}")
 
     def search(tile: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Table:
-        is_anchor = tile["is_anchor"].to_numpy(zero_copy_only=False)
-        asking, offered = tile.filter(is_anchor), tile.filter(~is_anchor).sort_by(ID)
-        anchor, record, cosine = top_cosines(
-            asking[TEXT], offered[TEXT], vocabulary, top_k, min_cosine
-        )
-        pairs = [asking[ID].take(anchor), *offered.select([ID, *GROUP]).take(record).columns]
-        return pa.table([*pairs, cosine], [ANCHOR, CANDIDATE, *GROUP, "cosine"])
-
-    anchors = anchors.withColumn("is_anchor", F.lit(True))
-    pool = pool.withColumn("is_anchor", F.lit(False))
+        found = []
+        for cell in split_by(tile, ["cell"]):
+            is_anchor = cell["is_anchor"].to_numpy(zero_copy_only=False)
+            sides = cell.filter(is_anchor), cell.filter(~is_anchor)
+            found.append(search_tile(*sides, vocabulary, top_k))
+        return pa.concat_tables(found)
+
+    in_grid = F.expr(f"cell DIV {CELLS_PER_GRID}")
+    anchors = anchors.withColumns({"is_anchor": F.lit(True), "grid": in_grid})
+    pool = pool.withColumns({"is_anchor": F.lit(False), "grid": in_grid})
     plan = _plan_tiles(anchors.unionByName(pool), tile_side_bytes)
     log.info("searching for neighbours in %d tiles", plan.n_shards)
     grid = F.xxhash64(ID), F.col("anchor_blocks"), F.col("pool_blocks")
     anchors, pool = (
-        side.join(plan.table, [*GROUP, "cell"])
+        side.join(plan.table, [*GROUP, "grid"])
         .withColumn("tile", tiles(*grid))
-        .selectExpr(ID, *GROUP, TEXT, "is_anchor", "first_shard + tile AS shard")
+        .selectExpr(ID, *GROUP, TEXT, "is_anchor", "cell", "first_shard + tile AS shard")
         for side, tiles in ((anchors, grid_row), (pool, grid_column))
     )
-    return model.apply(anchors.union(pool), plan, search, _FOUND)
+    return model.apply(anchors.union(pool), plan, search, FOUND_SCHEMA)
+
+
+def search_tile(
+    anchors: pa.RecordBatch, pool: pa.RecordBatch, vocabulary: Vocabulary, top_k: int
+) -> pa.Table:
+    """Within a task: each anchor's ``top_k`` of a block of pool records, as ``FOUND_SCHEMA``."""
+    pool = pool.sort_by(ID)
+    anchor, record, cosine = top_cosines(anchors[TEXT], pool[TEXT], vocabulary, top_k)
+    pairs = [anchors[ID].take(anchor), *pool.select([ID, *GROUP]).take(record).columns]
+    return pa.table([*pairs, cosine], [ANCHOR, CANDIDATE, *GROUP, "cosine"])
 
 
 def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPlan:
-    """The grid of every cell that has both anchors and pool records.
+    """The shape of every grid that has both anchors and pool records.
 
     Pool blocks are as large as allowed, since each one adds ``top_k`` rows per anchor. Anchor
     blocks shrink as far as is needed to keep all cores busy.
@@ -109,7 +121,7 @@ def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPl
     size = f"sum(double({RECORD_BYTES}))"
     for_all_cores = f"least(anchor_bytes / {smallest}, {_TILES_PER_CORE * cores} / pool_blocks)"
     grids = (
-        members.groupBy(*GROUP, "cell")
+        members.groupBy(*GROUP, "grid")
         .agg(
             F.expr(f"{size} FILTER (WHERE is_anchor) AS anchor_bytes"),
             F.expr(f"{size} FILTER (WHERE NOT is_anchor) AS pool_bytes"),
@@ -117,11 +129,11 @@ def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPl
         .dropna()
         .selectExpr(
             *GROUP,
-            "cell",
+            "grid",
             f"ceil(pool_bytes / {largest}) AS pool_blocks",
             f"ceil(greatest(anchor_bytes / {largest}, {for_all_cores})) AS anchor_blocks",
             "anchor_blocks * pool_blocks AS n_shards",
-            f"cell * {_SHARDS_PER_CELL}L AS first_shard",
+            f"grid * {_SHARDS_PER_GRID}L AS first_shard",
         )
     )
     return ShardPlan.of(grids)

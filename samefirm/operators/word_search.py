@@ -4,36 +4,32 @@ Close texts nearly always share a rare word, or else two of their most telling c
 every record is filed under those keys, keys are hashed into cells of some 1,500 records, and
 the exact search runs within each cell. No key is skipped and no cell is cut short: a large one is
 tiled like a country. An anchor meets a small fraction of the pool, and every cosine is exact.
-"""
 
-from itertools import combinations
+Keys follow from shares alone, so they are the same in a small pool and in a large one like it:
+
+- A word is a key by itself if it is rare, that is in at most ``rare_share`` of the pool's records,
+  or if it carries a quarter of its text's weight.
+- The common words of a text are taken, heaviest first, until they cover ``coverage`` of their
+  weight. Each of these makes a key with each of the two words that follow it.
+
+Every text with a word has a key, and equal texts have equal keys.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefirm.columns import ANCHOR, GROUP, ID, SOURCE, TEXT
 from samefirm.functions.text import tokens
 from samefirm.operators.corpus import Corpus
-from samefirm.operators.neighbours import (
-    TOP_K,
-    anchors_per_source,
-    nearest_neighbours,
-    rank_neighbours,
-    search_cells,
-)
+from samefirm.operators.neighbours import TOP_K, anchors_per_source, rank_neighbours, search_cells
 from samefirm.operators.skew import broadcast_if_small, join_one, top_per_group
 from samefirm.workspace import checkpointed, stored
 
-# Up to this many pool records in a country and source, the exact search is the cheaper one.
-EXACT_UP_TO = 100_000
-# A word is rare if at most this many of those records hold it.
-RARE_UP_TO = 128
-# Pool records per cell, before each is copied to the seven or so cells of its keys.
+RARE_SHARE = 0.001
+COVERAGE = 0.5
+# Pool records per cell, before each is copied to the eight or so cells of its keys.
 RECORDS_PER_CELL = 200
-# Neighbours weaker than this are not looked for.
-MIN_COSINE = 0.35
 
-_TELLING_WORDS = 3
 # Past this rarity a word's grams drop out of the vocabulary, and it gains no further weight.
 _HIGHEST_RARITY = 6
 
@@ -41,71 +37,68 @@ _HIGHEST_RARITY = 6
 def approximate_neighbours(
     corpus: Corpus,
     top_k: int = TOP_K,
-    exact_up_to: int = EXACT_UP_TO,
-    rare_up_to: int = RARE_UP_TO,
+    rare_share: float = RARE_SHARE,
+    coverage: float = COVERAGE,
     records_per_cell: int = RECORDS_PER_CELL,
 ) -> DataFrame:
-    """Like :func:`nearest_neighbours`, but a large country may miss some weaker neighbours."""
-    sizes = corpus.pool.groupBy(*GROUP).agg(F.count("*").alias("n_pool"))
-    large = broadcast_if_small(sizes.where(f"n_pool > {exact_up_to}"))
-    if large.isEmpty():
-        return nearest_neighbours(corpus, top_k)
-    small = Corpus(corpus.anchors, corpus.pool.join(large, GROUP, "left_anti"), corpus.model)
+    """Like :func:`nearest_neighbours`, but weaker neighbours may be missed or replaced.
 
+    Lower values of ``rare_share`` and ``coverage`` trade recall for fewer comparisons.
+    """
+    sizes = broadcast_if_small(corpus.pool.groupBy(*GROUP).agg(F.count("*").alias("n_pool")))
     anchors, pool = (
-        side.select(ID, *GROUP, TEXT).join(large, GROUP)
+        side.select(ID, *GROUP, TEXT).join(sizes, GROUP)
         for side in (anchors_per_source(corpus.anchors), corpus.pool)
     )
+    common = stored(_common_words(pool, rare_share), "common-words")
     # Copies of a text tie, so only the first few can be neighbours. The rest would clog a cell.
-    pool = checkpointed(top_per_group(pool, [TEXT, *GROUP], [ID], top_k, "copy").drop("copy"))
-    common = stored(_common_words(pool, rare_up_to), "common-words")
-    anchors, pool = (_file_in_cells(side, common, records_per_cell) for side in (anchors, pool))
-    found = search_cells(anchors, pool, corpus.model, top_k, min_cosine=MIN_COSINE)
-    # A pair is found in every cell that its records share, always with the very same cosine.
-    once = found.repartition(ANCHOR, SOURCE).distinct()
-    return rank_neighbours(once, top_k).unionByName(nearest_neighbours(small, top_k))
+    pool = top_per_group(pool, [TEXT, *GROUP], [ID], top_k, "copy").drop("copy")
+    records = anchors.withColumn("is_anchor", F.lit(True)).union(pool.select("*", F.lit(False)))
 
-
-def _words(records: DataFrame) -> DataFrame:
-    return records.withColumn("word", F.explode(F.array_distinct(tokens(TEXT))))
-
-
-def _common_words(pool: DataFrame, rare_up_to: int) -> DataFrame:
-    """Each word that is not rare, with an estimate of its share in a vector's squared length."""
-    rarity = f"least(1 + ln(n_pool / count), {_HIGHEST_RARITY})"
-    return (
-        _words(pool)
-        .groupBy(*GROUP, "n_pool", "word")
-        .count()
-        .where(f"count > {rare_up_to}")
-        .selectExpr(*GROUP, "word", f"length(word) * pow({rarity}, 2) AS weight")
-    )
+    n_cells = F.ceil(F.col("n_pool") / records_per_cell)
+    cells = F.array_distinct(F.transform("keys", lambda key: F.pmod(F.xxhash64(key), n_cells)))
+    keyed = records.join(search_keys(records, common, coverage), [ID, SOURCE])
+    filed = checkpointed(keyed.select(ID, *GROUP, TEXT, "is_anchor", cells.alias("cell")))
+    filed = filed.withColumn("cell", F.explode("cell"))
+    found = search_cells(filed.where("is_anchor"), filed.where("!is_anchor"), corpus.model, top_k)
+    # A pair is found in every cell that its records share, always with the very same cosine.
+    return rank_neighbours(found.repartition(ANCHOR, SOURCE).distinct(), top_k)
 
 
-def _search_keys(records: DataFrame, common: DataFrame) -> DataFrame:
+def search_keys(records: DataFrame, common: DataFrame, coverage: float) -> DataFrame:
     """Each record's ``keys``, as arrays of one word or of two.
 
-    A word is a key by itself if it is rare or makes up a third of the text.
+    ``common`` has the ``share`` of the pool that holds each ``word`` that is not rare. A word's
+    weight is an estimate of its part in the squared length of a vector.
     """
-    words = _words(records).selectExpr(ID, *GROUP, "word", f"length({TEXT}) AS text_length")
-    weighed = join_one(words, common, ["word", *GROUP], "left")
-    single = F.expr("if(weight IS NULL OR 3 * length(word) >= text_length, array(word), NULL)")
-    common_word = F.expr("if(weight IS NOT NULL, struct(weight, word), NULL)")
-    per_record = weighed.groupBy(ID, SOURCE).agg(
-        F.collect_list(single).alias("singles"),
-        F.sort_array(F.collect_list(common_word), asc=False)["word"].alias("telling"),
+    words = join_one(_words(records).select(ID, *GROUP, "word"), common, ["word", *GROUP], "left")
+    rarity = F.least(1 - F.ln("share"), F.lit(_HIGHEST_RARITY))
+    weight, word, is_rare = F.col("weight"), F.col("word"), F.col("share").isNull()
+    common_weight = F.when(is_rare, 0.0).otherwise(weight)
+
+    in_order = Window.partitionBy(ID, SOURCE).orderBy(is_rare.desc(), weight.desc(), "word")
+    whole_text = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stands_alone = is_rare | (4 * weight >= F.sum(weight).over(whole_text))
+    covered = F.sum(common_weight).over(in_order) - common_weight
+    is_paired = ~is_rare & (covered <= coverage * F.sum(common_weight).over(whole_text))
+    pairs = (
+        F.when(is_paired & partner.isNotNull(), F.array(word, partner))
+        for partner in (F.lead(word, step).over(in_order) for step in (1, 2))
     )
-    pairs = ", ".join(
-        f"if(size(telling) > {b}, sort_array(array(telling[{a}], telling[{b}])), NULL)"
-        for a, b in combinations(range(_TELLING_WORDS), 2)
+    keys = F.array_compact(F.array(F.when(stands_alone, F.array(word)), *pairs))
+    return (
+        words.withColumn("weight", F.length(word) * rarity**2)
+        .select(ID, SOURCE, keys.alias("keys"))
+        .groupBy(ID, SOURCE)
+        .agg(F.flatten(F.collect_list("keys")).alias("keys"))
     )
-    return per_record.selectExpr(ID, SOURCE, f"singles || array_compact(array({pairs})) AS keys")
 
 
-def _file_in_cells(records: DataFrame, common: DataFrame, records_per_cell: int) -> DataFrame:
-    """Each record once for every distinct ``cell`` that its keys fall into."""
-    n_cells = F.ceil(F.col("n_pool") / records_per_cell)
-    cells = F.array_distinct(F.transform("keys", lambda key: F.pmod(F.xxhash64(key), n_cells)))
-    keyed = records.join(_search_keys(records, common), [ID, SOURCE])
-    filed = checkpointed(keyed.select(ID, *GROUP, TEXT, cells.alias("cell")))
-    return filed.withColumn("cell", F.explode("cell"))
+def _words(records: DataFrame) -> DataFrame:
+    return records.withColumn("word", F.explode(F.array_distinct(tokens(TEXT))))
+
+
+def _common_words(pool: DataFrame, rare_share: float) -> DataFrame:
+    counts = _words(pool).groupBy(*GROUP, "n_pool", "word").count()
+    shares = counts.selectExpr(*GROUP, "word", "count / n_pool AS share")
+    return shares.where(F.col("share") > rare_share)

@@ -26,18 +26,15 @@ def vocabulary_of(model):
     return Vocabulary(strings(list(model)), idf, (2, 3, 4))
 
 
-def assert_finds_the_nearest(anchors, pool, k, max_grams=10_000, min_cosine=0):
+def assert_finds_the_nearest(anchors, pool, k, max_grams=10_000):
     model = fit_grams(pool, max_grams)
     matrix = cosine_matrix(anchors, pool, model)
     expected = [
         (anchor, record)
         for anchor, row in enumerate(matrix)
         for record in np.argsort(-row.round(9), kind="stable")[:k]
-        if row[record] >= min_cosine
     ]
-    *found, cosines = top_cosines(
-        strings(anchors), strings(pool), vocabulary_of(model), k, min_cosine
-    )
+    *found, cosines = top_cosines(strings(anchors), strings(pool), vocabulary_of(model), k)
     assert list(zip(*found)) == expected
     assert cosines == pytest.approx(matrix[tuple(found)], abs=1e-12)
 
@@ -73,9 +70,9 @@ def large_tile():
     return tile[:300], tile[300:]
 
 
-@pytest.mark.parametrize(("k", "min_cosine"), [(1, 0), (10, 0), (200, 0), (10, 0.3)])
-def test_top_cosines_of_a_large_tile(large_tile, k, min_cosine):
-    assert_finds_the_nearest(*large_tile, k, min_cosine=min_cosine)
+@pytest.mark.parametrize("k", [1, 10, 200])
+def test_top_cosines_of_a_large_tile(large_tile, k):
+    assert_finds_the_nearest(*large_tile, k)
 
 
 def test_paired_dots_do_not_depend_on_their_company(large_tile):

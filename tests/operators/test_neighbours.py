@@ -1,11 +1,21 @@
 """Gram models and neighbour search, whatever way the work is cut up."""
 
-import pytest
+from unittest import mock
 
+from pyspark.sql import functions as F
+
+from samefirm.columns import GROUP, ID, PAIR, TEXT
 from samefirm.operators import shards, tfidf
-from samefirm.operators.neighbours import nearest_neighbours
+from samefirm.operators.corpus import Corpus
+from samefirm.operators.features import plan_pair_shards
+from samefirm.operators.neighbours import (
+    CELLS_PER_GRID,
+    anchors_per_source,
+    nearest_neighbours,
+    search_cells,
+)
+from samefirm.operators.pairs import attach_records
 from samefirm.operators.word_search import approximate_neighbours
-from samefirm.queries.dataset import Dataset
 from tests.brute_force.linkage import fit_grams, grouped
 from tests.compare import assert_rows, rows_of
 
@@ -41,25 +51,62 @@ def test_a_plan_too_large_to_broadcast_gives_the_same_neighbours(
     assert_rows(found.select(*COLUMNS), expected_rows(labelled, 10))
 
 
+def test_gram_counts_are_added_up_before_their_shuffle(dataset):
+    counts = tfidf._partial_counts(dataset.corpus.pool, tfidf.GRAM_SIZES)
+    plan = tfidf._most_frequent(counts, 2, 10)._jdf.queryExecution().executedPlan().toString()
+    lowest_shuffle, below = plan[plan.rindex("Exchange") :].split("\n", 1)
+    assert "hashpartitioning(gram" in lowest_shuffle and "partial_sum" in below
+
+
+def test_a_grid_can_have_more_tiles_than_an_array_has_items(spark, monkeypatch):
+    monkeypatch.setattr(shards, "_MOST_TASKS", 4)
+    monkeypatch.setattr(shards, "_COPIES_PER_TASK", 50_000)
+    group = spark.range(1).selectExpr("'peru' AS country_norm", "'S2' AS source")
+    plan = shards.ShardPlan.of(group.selectExpr("*", "0L AS first_shard", "3000000000 AS n_shards"))
+    assert len(set(plan.copy_to_shards(group).take(60_000))) == 60_000
+
+
+def test_pair_shards_follow_the_length_of_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_BYTES", (1_000_000, 1_000_000))
+    group = "'peru' AS country_norm", "'S2' AS source"
+    records = spark.range(2_000).selectExpr(
+        "string(id) AS entity_id", *group, "repeat('long road ', 300) AS addr_norm"
+    )
+    pairs = records.selectExpr(*(f"entity_id AS {column}" for column in PAIR), *group)
+    corpus = Corpus(records, records)
+    sides = attach_records(pairs, corpus, ["addr_norm"])
+    dealt = plan_pair_shards(pairs, corpus, ["addr_norm"]).deal_out(sides, PAIR)
+    per_shard = dealt.groupBy("shard").agg(F.expr("sum(length(s1_addr_norm || cand_addr_norm))"))
+    sizes = [size for _, size in per_shard.collect()]
+    assert sum(sizes) == 2_000 * 6_000 and 700_000 < max(sizes) < 1_200_000
+
+
+def test_the_model_is_sent_once_for_many_cells(dataset):
+    anchors, pool = (
+        side.select(ID, *GROUP, TEXT, F.pmod(F.hash(TEXT), CELLS_PER_GRID).alias("cell"))
+        for side in (anchors_per_source(dataset.corpus.anchors), dataset.corpus.pool)
+    )
+    model = mock.Mock()
+    search_cells(anchors, pool, model, 10)
+    plan = model.apply.call_args.args[1]
+    assert plan.table.count() == plan.table.select(*GROUP).distinct().count()
+
+
 def test_approximate_search_of_odd_rows_and_many_copies(dataset, labelled, no_broadcast):
-    found = approximate_neighbours(dataset.corpus, exact_up_to=0, rare_up_to=8, records_per_cell=9)
+    found = approximate_neighbours(dataset.corpus, records_per_cell=9)
     near_copies = [row for row in expected_rows(labelled, 10) if row[-1] >= 0.9]
     assert_rows(found.where("cosine >= 0.9").select(*COLUMNS), near_copies)
 
 
-@pytest.mark.parametrize("rare_up_to", [4, 128, 256])
-def test_approximate_search_finds_nearly_all_close_neighbours(spark, shared_tables, rare_up_to):
-    corpus = Dataset(spark, str(shared_tables / "sf0.1"), "test").corpus
-    exact = {row[:2]: row[-1] for row in rows_of(nearest_neighbours(corpus).select(*COLUMNS))}
-    settings = {"exact_up_to": 1000, "rare_up_to": rare_up_to, "records_per_cell": 20}
-    rows = rows_of(approximate_neighbours(corpus, **settings).select(*COLUMNS))
-
-    found = {row[:2]: row[-1] for row in rows}
-    close = [pair for pair, cosine in exact.items() if cosine >= 0.5]
-    assert len(found) == len(rows)
-    assert found.keys() != exact.keys()
-    assert sum(pair in found for pair in close) >= 0.98 * len(close)
-    assert all(found[pair] == exact[pair] for pair in found.keys() & exact)
-    for own in grouped(rows, lambda row: (row[0], row[1][:2])).values():
-        own.sort(key=lambda row: (-round(row[-1], 9), row[1]))
-        assert [row[2] for row in own] == list(range(1, 11))[: len(own)]
+def test_equal_texts_meet_however_common_their_words_are(spark):
+    words = ["tom", "ann", "bob", "eve", "ida", "kim", "lee"]
+    texts = ["tom tom tom", "a a a a a", *(" ".join(words[:n]) for n in range(1, 8))]
+    fillers = [f"a {' '.join(words)} {n}" for n in range(300)]
+
+    def records(source, some_texts):
+        rows = [(f"{source}-{n}", "peru", source, text) for n, text in enumerate(some_texts)]
+        return spark.createDataFrame(rows, [ID, *GROUP, TEXT])
+
+    corpus = Corpus(records("S1", texts), records("S2", texts + fillers))
+    found = approximate_neighbours(corpus, top_k=20, records_per_cell=1).select(*PAIR)
+    assert {(f"S1-{n}", f"S2-{n}") for n in range(len(texts))} <= set(rows_of(found))
