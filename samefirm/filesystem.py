@@ -4,7 +4,9 @@ They go through Hadoop's client, so they work on any store that the cluster can
 """
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +43,35 @@ def first_input_file(spark: SparkSession, pattern: str) -> str:
     raise FileNotFoundError(f"no input files at {pattern}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a new file."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The short text that :func:`write_text` wrote."""
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def last_existing(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last number of paths that count up from 1 without a gap, or 0; found without listing."""
+    beyond = 1
+    while exists(spark, path_of(beyond)):
+        beyond *= 2
+    unknown = range(beyond // 2 + 1, beyond)
+    return beyond // 2 + bisect_left(unknown, True, key=lambda n: not exists(spark, path_of(n)))
+
+
 def next_version(spark: SparkSession, root: str) -> int:
     """A number above that of every folder ``v<number>-<kind>`` in ``root``, complete or not."""
     return 1 + max(map(version_of, matching_paths(spark, f"{root}/v[0-9]*-*")), default=0)
@@ -62,6 +93,11 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     files.create(marker, False).close()
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a numbered folder has been committed."""
+    return exists(spark, f"{folder}/{COMPLETE_MARKER}")
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """The committed numbered folders in ``root``, oldest first."""
     markers = matching_paths(spark, f"{root}/v[0-9]*-*/{COMPLETE_MARKER}")

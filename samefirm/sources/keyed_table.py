@@ -1,6 +1,9 @@
 """Upserts and deletes on plain Parquet, for clusters without a transactional table format."""
 
+import json
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +12,25 @@ from pyspark.sql.types import StructType
 from samefirm import filesystem
 from samefirm.operators.skew import join_one
 
-MERGES_PER_DIGEST = 32
+MERGES_PER_DIGEST = 8
+
+
+class _Part(NamedTuple):
+    """A Parquet folder of the table, and the number of merges in it; 0 for the snapshot."""
+
+    folder: str
+    n_merges: int
 
 
 class KeyedTable:
     """A table kept as a full snapshot and the merges made since, one Parquet folder each.
 
-    A merge writes only the rows that change, so its cost does not depend on the table's size.
-    Every so often the merges are folded into one *digest*, which keeps reading cheap.
+    A merge writes only the rows that change. Whenever ``merges_per_digest`` folders hold equally
+    many merges, they are folded into one *digest*. So after n merges a row has been rewritten
+    about log n times, and a reader opens about log n folders. Each commit names the current
+    folders in a log, so nothing lists the table's history.
 
-    No folder is ever altered, and one counts only once it is complete, so a writer that stops
+    No folder is ever altered, and a commit counts only once it is complete, so a writer that stops
     midway leaves the earlier contents readable. There must be one writer at a time.
     """
 
@@ -29,6 +41,8 @@ class KeyedTable:
         key: Sequence[str],
         merges_per_digest: int = MERGES_PER_DIGEST,
     ):
+        if merges_per_digest < 2:
+            raise ValueError("a digest must fold at least two merges")
         self.spark = spark
         self.path = path
         self.key = list(key)
@@ -36,7 +50,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return bool(filesystem.complete_versions(self.spark, self.path))
+        return bool(self._current_parts())
 
     def create_if_missing(self, schema: StructType | str) -> None:
         """Make the table readable, with no rows, unless it has been written already."""
@@ -45,7 +59,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents of the table, creating it if need be."""
-        self._commit(rows, "snapshot")
+        self._commit([], rows, n_merges=0)
 
     def merge(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Drop the stored rows of every key in ``rows`` or ``removed``, and add ``rows``.
@@ -53,30 +67,33 @@ class KeyedTable:
         A key may have several rows. Repeating a merge leaves the same contents. The first merge
         into a new table creates it.
         """
-        if not self.exists():
+        parts = self._current_parts()
+        if not parts:
             self.replace(rows)
             return
         changes = rows.withColumn("_is_row", F.lit(True))
         if removed is not None:
             changes = changes.unionByName(removed.select(*self.key), allowMissingColumns=True)
-        self._commit(changes, "merge")
-        _, merges = self._current_folders()
-        if len(merges) >= self.merges_per_digest:
-            self._commit(self._net_effect(self.spark.read.parquet(*merges)), "digest")
+        parts, n = self._commit(parts, changes, n_merges=1), self.merges_per_digest
+        while len(parts) > n and parts[-n].n_merges == parts[-1].n_merges:
+            digest = self._net_effect(self._read_parts(parts[-n:]))
+            parts = self._commit(parts[:-n], digest, n * parts[-1].n_merges)
 
     def read(self) -> DataFrame:
         """The contents as of this call. Later writes do not change what it returns."""
-        snapshot_folder, merges = self._current_folders()
-        snapshot = self.spark.read.parquet(snapshot_folder).drop("_version")
-        if not merges:
+        parts = self._current_parts()
+        if not parts:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        snapshot = self._read_parts(parts[:1]).drop("_version")
+        if len(parts) == 1:
             return snapshot
-        changes = self.spark.read.parquet(*merges)
+        changes = self._read_parts(parts[1:])
         untouched = join_one(snapshot, changes.select(*self.key).distinct(), self.key, "left_anti")
         changed = self._net_effect(changes).where("_is_row")
         return untouched.select(*snapshot.columns).union(changed.select(*snapshot.columns))
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot, after which all its older folders can be expired."""
+        """Rewrite the table as one snapshot, after which its older data folders can be expired."""
         self.replace(self.read())
 
     def _net_effect(self, changes: DataFrame) -> DataFrame:
@@ -84,20 +101,27 @@ class KeyedTable:
         latest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
         return join_one(changes, latest, latest.columns, "left_semi")
 
-    def _current_folders(self) -> tuple[str, list[str]]:
-        """The newest snapshot, and the folders that hold the changes made since."""
-        snapshot, merges = None, []
-        for folder in filesystem.complete_versions(self.spark, self.path):
-            if folder.endswith("snapshot"):
-                snapshot, merges = folder, []
-            else:
-                merges = [folder] if folder.endswith("digest") else [*merges, folder]
-        if snapshot is None:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return snapshot, merges
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        version = filesystem.next_version(self.spark, self.path)
-        folder = filesystem.version_folder(self.path, version, kind)
-        rows.withColumn("_version", F.lit(version)).write.parquet(folder)
-        filesystem.mark_complete(self.spark, folder)
+    def _read_parts(self, parts: Sequence[_Part]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.path}/{part.folder}" for part in parts))
+
+    def _log_entry(self, version: int) -> str:
+        return filesystem.version_folder(f"{self.path}/_log", version, "commit")
+
+    def _current_parts(self) -> list[_Part]:
+        """The snapshot and then the merges and digests, as the last complete commit names them."""
+        for version in range(filesystem.last_existing(self.spark, self._log_entry), 0, -1):
+            entry = self._log_entry(version)
+            if filesystem.is_complete(self.spark, entry):
+                listed = json.loads(filesystem.read_text(self.spark, f"{entry}/parts.json"))
+                return [_Part(*part) for part in listed]
+        return []
+
+    def _commit(self, kept: Sequence[_Part], rows: DataFrame, n_merges: int) -> list[_Part]:
+        """Make the table consist of the ``kept`` parts and a new one of ``rows``."""
+        version = 1 + filesystem.last_existing(self.spark, self._log_entry)
+        folder = filesystem.version_folder("data", version, uuid.uuid4().hex)
+        rows.withColumn("_version", F.lit(version)).write.parquet(f"{self.path}/{folder}")
+        parts, entry = [*kept, _Part(folder, n_merges)], self._log_entry(version)
+        filesystem.write_text(self.spark, f"{entry}/parts.json", json.dumps(parts))
+        filesystem.mark_complete(self.spark, entry)
+        return parts

@@ -4,6 +4,7 @@ from itertools import count
 from unittest import mock
 
 from samefirm import filesystem
+from samefirm.sources.part_table import PartTable
 
 
 class Stopped(Exception):
@@ -22,3 +23,18 @@ def stop_at_commit(number, committed=False):
             raise Stopped(folder)
 
     return mock.patch.object(filesystem, "mark_complete", mark_or_stop)
+
+
+def stop_in_part(number, committed=False):
+    """Within this context, the write of the ``number``-th part fails, or a stop follows it."""
+    add, calls = PartTable.add, count(1)
+
+    def add_or_stop(table, name, rows):
+        is_due = next(calls) == number
+        if is_due and not committed:
+            rows = rows.where("assert_true(monotonically_increasing_id() < 1, 'Stopped') IS NULL")
+        add(table, name, rows)
+        if is_due:
+            raise Stopped(name)
+
+    return mock.patch.object(PartTable, "add", add_or_stop)

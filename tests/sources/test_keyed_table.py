@@ -1,9 +1,12 @@
 """Merging into a stored table, also when a writer stops midway."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from samefirm import filesystem
 from samefirm.sources.keyed_table import KeyedTable
 from tests.compare import assert_rows
+from tests.faults import Stopped, stop_at_commit
 
 
 @pytest.fixture
@@ -29,12 +32,24 @@ def test_merges_replace_and_remove_whole_keys(spark, tmp_path, rows, merges_per_
 def test_a_stopped_merge_leaves_the_earlier_contents(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(rows((1, "a")))
-    rows((2, "a")).write.parquet(f"{tmp_path}/v000000002-merge")
+    with stop_at_commit(1), pytest.raises(Stopped):
+        table.merge(rows((2, "a")))
     assert_rows(table.read(), [(1, "a")])
     table.merge(rows((3, "a")))
     assert_rows(table.read(), [(3, "a")])
 
 
+def test_many_merges_rewrite_a_row_only_a_few_times_and_list_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "matching_paths", lambda *_: pytest.fail("a folder was listed"))
+    table = KeyedTable(spark, str(tmp_path), ["id"], merges_per_digest=3)
+    table.create_if_missing("id long")
+    for batch in range(29):
+        table.merge(spark.range(10 * batch, 10 * batch + 10, numPartitions=1))
+    assert_rows(table.read(), zip(range(290)))
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert written == 290 + 3 * 270
+
+
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, f"{tmp_path}/absent", ["key"]).read()
