@@ -70,17 +70,14 @@ def read_tsv(
         return table.select(*(blank_if_missing(F.col(name)).alias(name) for name in present))
 
     lines = _scan_lines(spark, path)
-    headers = (
-        lines.where("split_start = 0")
-        .withColumn("position", _scan_order())
-        .groupBy("file_name")
-        .agg(F.min_by("line_text", "position").alias("header"))
-    )
-    layouts = stored(_layouts(headers, columns), "headers")
+    layouts = stored(_layouts(_headers(lines, columns[0]), columns), "headers")
     worst = layouts.orderBy(F.col("places").isNotNull(), "file_name").first()
     if worst is None or worst.places is None:
         raise ValueError(f"{worst.file_name if worst else path} needs the columns {list(columns)}")
-    data = join_one(lines, layouts, ["file_name"]).where("line_text != header")
+    # A scan cannot tell a header from its copies in the same split, so those are put back.
+    others = join_one(lines, layouts, ["file_name"]).where("split_start > 0 OR line_text != header")
+    copies = layouts.selectExpr("*", "explode(array_repeat(header, int(n_copies))) AS line_text")
+    data = others.drop("split_start").unionByName(copies)
     complaint = F.format_string(_BROKEN_LINE, "reason", "file_name", "line_text")
     is_sound = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(complaint))
     return _parse(data, columns).where(is_sound).select(*columns)
@@ -113,6 +110,19 @@ def _scan_order() -> Column:
     return F.monotonically_increasing_id()
 
 
+def _headers(lines: DataFrame, id_column: str) -> DataFrame:
+    """Each file's first line, and ``n_copies``: the equal lines after it in the first split."""
+    if_like_header = F.when(F.col("line_text").contains(id_column), F.col("line_text"))
+    return (
+        lines.where("split_start = 0")
+        .withColumn("position", _scan_order())
+        .groupBy("file_name", if_like_header)
+        .agg(F.min(F.struct("position", "line_text")).alias("first"), F.count("*").alias("n"))
+        .groupBy("file_name")
+        .agg(F.min("first").line_text.alias("header"), F.expr("min_by(n, first) - 1 AS n_copies"))
+    )
+
+
 def _layouts(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each file's width, and the ``places`` of ``columns`` in it; null if its header is bad."""
     names, wanted = F.col("names"), F.lit(list(columns))
