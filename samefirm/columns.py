@@ -23,6 +23,8 @@ LABEL = "label"
 
 CANDIDATE_LIST = "candidate_entity_ids"
 MATCH_LIST = "matched_entity_ids"
+ADDED_LIST = "added_entity_ids"
+REMOVED_LIST = "removed_entity_ids"
 
 RAW_FIELDS = ["business_name", "business_address", "country"]
 RECORD_COLUMNS = [ID, *RAW_FIELDS]

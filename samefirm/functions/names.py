@@ -1,12 +1,11 @@
 """Forms of a business name, and the blocking keys made from them."""
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from samefirm.functions.phonetics import metaphone
+from samefirm.functions.phonetics import SoundCode, metaphone
 from samefirm.functions.text import WORD_CHARACTER, expand_words
 from samefirm.functions.word_lists import LEGAL_ABBREVIATIONS, LEGAL_SUFFIXES
 
@@ -40,7 +39,7 @@ def sorted_token_key(core: Column | str, n_tokens: int = KEY_TOKENS) -> Column:
 
 
 def phonetic_key(
-    core: Column | str, n_tokens: int = KEY_TOKENS, sounds: Callable[[Column], Column] = metaphone
+    core: Column | str, n_tokens: int = KEY_TOKENS, sounds: SoundCode = metaphone
 ) -> Column:
     """The sounds of the first significant tokens; empty if none of them has a sound."""
     opening = F.array_join(F.slice(significant_tokens(core), 1, n_tokens), " ")

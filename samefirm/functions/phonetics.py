@@ -1,7 +1,8 @@
-"""Metaphone (Philips, 1990): a code that is equal for words that sound alike in English."""
+"""Metaphone (Philips, 1990) and Soundex: codes that are equal for words that sound alike."""
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +12,9 @@ from pyspark.sql.types import StringType
 
 from samefirm.functions.text import convert_distinct, or_empty
 
+# From a column of space-separated lower-case words to their codes, with the spaces kept.
+SoundCode = Callable[[Column], Column]
+
 # Openings whose first letter is silent.
 SILENT_OPENINGS = ("kn", "gn", "pn", "wr", "ae")
 
@@ -70,3 +74,9 @@ def metaphone(words: Column | str) -> Column:
     Numbers and words in other scripts have an empty code.
     """
     return F.arrow_udf(metaphone_batch, StringType())(or_empty(words))
+
+
+def soundex(words: Column | str) -> Column:
+    """Like :func:`metaphone`, with the American Soundex of each word's letters a to z."""
+    letters = F.split(F.regexp_replace(or_empty(words), "[^a-z ]", ""), " ")
+    return F.array_join(F.transform(letters, lambda word: F.soundex(word)), " ")

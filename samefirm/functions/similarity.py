@@ -32,6 +32,12 @@ def agreement(left: Column | str, right: Column | str) -> Column:
     return (null_if_empty(left) == null_if_empty(right)).cast("double")
 
 
+def edit_similarity(left: Column | str, right: Column | str) -> Column:
+    """1 less the Levenshtein distance over the longer length; 0 if either text is empty."""
+    a, b = null_if_empty(left), null_if_empty(right)
+    return F.zeroifnull(1 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b)))
+
+
 def jaro_winkler(left: Column | str, right: Column | str) -> Column:
     """Jaro-Winkler similarity (Winkler, 1990) over all code points; 0 if either text is empty."""
     return F.arrow_udf(jaro_winkler_batch, DoubleType())(or_empty(left), or_empty(right))

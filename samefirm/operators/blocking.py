@@ -93,15 +93,20 @@ def block_with_size_limit(corpus: Corpus, max_pairs: int) -> tuple[DataFrame, Da
 
 
 def find_candidates(corpus: Corpus, top_k: int = TOP_K, approximate: bool = False) -> DataFrame:
-    """The distinct pairs that either name key or the neighbour search finds.
+    """The distinct pairs that either name key or the neighbour search finds."""
+    search = approximate_neighbours if approximate else nearest_neighbours
+    return union_candidates(corpus, search(corpus, top_k))
+
+
+def union_candidates(corpus: Corpus, neighbours: DataFrame) -> DataFrame:
+    """The distinct pairs that share a name key or are among the given ``neighbours``.
 
     Three flags say which blockers found a pair. Neighbours also bring their ``neighbour_rank``
     and ``tfidf_cosine``, which are null for the other pairs.
     """
-    search = approximate_neighbours if approximate else nearest_neighbours
     return (
         key_pairs(corpus)
-        .unionByName(search(corpus, top_k), allowMissingColumns=True)
+        .unionByName(neighbours, allowMissingColumns=True)
         .groupBy(*PAIR, COUNTRY, SOURCE)
         .agg(
             *_found_by_keys(),

@@ -2,11 +2,12 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.columns import ANCHOR_SOURCE, COUNTRY, NORMALIZED_FIELDS, POOL_SOURCES, SOURCE
-from samefirm.operators.records import normalize_records, union_sources
+from samefirm.functions.phonetics import SoundCode, metaphone
+from samefirm.operators.records import in_countries, normalize_records, union_sources
 from samefirm.operators.skew import broadcast_if_small
 from samefirm.operators.tfidf import TfidfModel
 from samefirm.workspace import stored_apart
@@ -30,14 +31,20 @@ class Corpus:
         source2: DataFrame,
         source3: DataFrame,
         fields: Collection[str] = NORMALIZED_FIELDS,
+        sounds: SoundCode = metaphone,
+        countries: DataFrame | None = None,
     ) -> "Corpus":
         """Normalize three raw sources in one pass and store the result.
 
-        Only the country and ``fields`` are computed.
+        Only the country and ``fields`` are computed, and if ``countries`` are given, only for the
+        records of those. ``sounds`` codes the phonetic key's words.
         """
         sources = dict(zip((ANCHOR_SOURCE, *POOL_SOURCES), (source1, source2, source3)))
         unused = [name for name in NORMALIZED_FIELDS if name not in (COUNTRY, *fields)]
-        records = normalize_records(union_sources(sources)).drop(*unused)
+        raw = union_sources(sources)
+        if countries is not None:
+            raw = in_countries(raw, countries)
+        records = normalize_records(raw, sounds=sounds).drop(*unused)
         return cls(*stored_apart(records, F.col(SOURCE) == ANCHOR_SOURCE, "records"))
 
     @property
@@ -47,6 +54,10 @@ class Corpus:
             self._model = TfidfModel.fit(self.pool)
         return self._model
 
+    def where(self, condition: Column) -> "Corpus":
+        """The records of the countries that meet ``condition``, which reaches the scans."""
+        return Corpus(self.anchors.where(condition), self.pool.where(condition), self._model)
+
     def within(self, countries: DataFrame) -> "Corpus":
         """The records of the distinct listed countries, which resolve just as in the whole."""
         listed = broadcast_if_small(countries.select(COUNTRY))

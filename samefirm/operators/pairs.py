@@ -1,11 +1,13 @@
 """Between the two shapes of a set of pairs, lists per anchor and rows, and on to their records."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.columns import (
+    ADDED_LIST,
     ANCHOR,
     CANDIDATE,
     CANDIDATE_LIST,
@@ -13,15 +15,21 @@ from samefirm.columns import (
     ID,
     MATCH_LIST,
     PAIR,
+    REMOVED_LIST,
     SOURCE,
 )
-from samefirm.functions.id_lists import joined_ids, split_ids
+from samefirm.functions.id_lists import sorted_ids, split_ids
 from samefirm.operators.corpus import Corpus
-from samefirm.operators.skew import join_one, spread_if_small
+from samefirm.operators.skew import ROWS_PER_SALT, frequent_keys, join_one, spread_if_small
 from samefirm.workspace import checkpointed
 
 # Each kind of list, and the column that holds its length.
-LIST_SIZES = {CANDIDATE_LIST: "n_candidates", MATCH_LIST: "n_matches"}
+LIST_SIZES = {
+    CANDIDATE_LIST: "n_candidates",
+    MATCH_LIST: "n_matches",
+    ADDED_LIST: "n_added",
+    REMOVED_LIST: "n_removed",
+}
 
 
 def explode_lists(lists: DataFrame, column: str) -> DataFrame:
@@ -34,23 +42,59 @@ def listed_pairs(lists: DataFrame, column: str = CANDIDATE_LIST) -> DataFrame:
     return spread_if_small(explode_lists(lists, column).dropna(), *PAIR).distinct()
 
 
-def lists_per_anchor(anchors: DataFrame, pair_sets: Mapping[str, DataFrame]) -> DataFrame:
+def lists_per_anchor(
+    anchors: DataFrame, pair_sets: Mapping[str, DataFrame], ids_per_task: int = ROWS_PER_SALT
+) -> DataFrame:
     """One row for every anchor, with its country and a sorted list for each set of its pairs.
 
-    ``pair_sets`` maps a list column of ``LIST_SIZES`` to distinct pairs. A list is a single cell,
-    so only final outputs take this shape. Everything before them works on one row per pair.
+    ``pair_sets`` maps a list column of ``LIST_SIZES`` to distinct, checkpointed pairs. A list is a
+    single cell, so only final outputs take this shape. One of more than about ``ids_per_task``
+    ids is sorted and joined in ranges by many tasks, and only their pieces are put together.
     """
     rows = anchors.selectExpr(f"{ID} AS {ANCHOR}", COUNTRY)
     aggregates = [F.max(COUNTRY).alias(COUNTRY)]
+    all_pairs = reduce(DataFrame.union, (pairs.select(ANCHOR) for pairs in pair_sets.values()))
+    crowded = frequent_keys(all_pairs, [ANCHOR], ids_per_task)
     for column, pairs in pair_sets.items():
-        rows = rows.unionByName(one_id_per_row(pairs, column), allowMissingColumns=True)
-        aggregates += [joined_ids(column).alias(column), F.count(column).alias(LIST_SIZES[column])]
+        pieces = list_pieces(pairs, crowded).toDF(ANCHOR, column, LIST_SIZES[column])
+        rows = rows.unionByName(pieces, allowMissingColumns=True)
+        aggregates += [
+            F.array_join(F.flatten(sorted_ids(column)), ",").alias(column),
+            F.zeroifnull(F.sum(LIST_SIZES[column])).alias(LIST_SIZES[column]),
+        ]
     return rows.groupBy(ANCHOR).agg(*aggregates)
 
 
-def one_id_per_row(pairs: DataFrame, column: str) -> DataFrame:
-    """Pairs as an id-list table in which no cell can grow. Readers merge an anchor's rows."""
-    return pairs.selectExpr(ANCHOR, f"{CANDIDATE} AS {column}")
+def list_pieces(pairs: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """Each anchor's list as pieces that sort in list order, with the number of ids in each.
+
+    A ``piece`` is an array of one id, or for a ``crowded`` anchor of the first id of a range and
+    the rest of that range, already joined.
+    """
+    single = [ANCHOR, F.array(CANDIDATE).alias("piece"), F.lit(1).alias("n_ids")]
+    if crowded is None:
+        return pairs.select(*single)
+    ranges = (
+        pairs.select(*PAIR)
+        .join(crowded, ANCHOR, "left_semi")
+        .repartitionByRange(*PAIR)
+        .withColumn("range", F.spark_partition_id())
+        .groupBy(ANCHOR, "range")
+        .agg(sorted_ids(CANDIDATE).alias("ids"))
+    )
+    rest = "nullif(array_join(slice(ids, 2, size(ids)), ','), '')"
+    joined = ranges.selectExpr(ANCHOR, f"array(ids[0], {rest})", "size(ids)")
+    return pairs.join(crowded, ANCHOR, "left_anti").select(*single).union(joined)
+
+
+def one_id_per_row(anchors: DataFrame, pairs: DataFrame, column: str) -> DataFrame:
+    """Pairs as an id-list table in which no cell can grow. Readers merge an anchor's rows.
+
+    An anchor without any pair has one row with an empty cell.
+    """
+    paired = pairs.select(F.col(ANCHOR).alias(ID)).distinct()
+    unpaired = anchors.join(paired, ID, "left_anti").select(ID, F.lit(""))
+    return pairs.selectExpr(ANCHOR, f"{CANDIDATE} AS {column}").union(unpaired)
 
 
 def attach_records(
@@ -80,8 +124,9 @@ def build_pairs(candidate_lists: DataFrame, corpus: Corpus, fields: Sequence[str
     return attach_records(pairs, corpus, [*fields, COUNTRY], "left").withColumn("usable", usable)
 
 
-def usable_pairs(candidate_lists: DataFrame, corpus: Corpus) -> DataFrame:
-    """The pairs of a candidate file that can be scored, with their country and pool source."""
+def usable_pairs(lists: DataFrame, corpus: Corpus, column: str = CANDIDATE_LIST) -> DataFrame:
+    """The pairs of an id-list table that can be scored, with their country and pool source."""
+    candidate_lists = lists.withColumnRenamed(column, CANDIDATE_LIST)
     usable = build_pairs(candidate_lists, corpus, [SOURCE]).where("usable")
     return checkpointed(
         usable.selectExpr(*PAIR, f"cand_{COUNTRY} AS {COUNTRY}", f"cand_{SOURCE} AS {SOURCE}")

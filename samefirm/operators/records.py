@@ -1,15 +1,15 @@
 """From raw source tables to one table of normalized records."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.columns import COUNTRY, ID, NORMALIZED_FIELDS, RAW_FIELDS, SOURCE
 from samefirm.functions import names, places
-from samefirm.functions.phonetics import metaphone
+from samefirm.functions.phonetics import SoundCode, metaphone
 from samefirm.functions.text import apply_rules, clean, squeeze
 from samefirm.operators.skew import join_one, spread_if_small
 from samefirm.workspace import checkpointed
@@ -32,9 +32,14 @@ def union_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     return spread_if_small(stack_rows(sources), ID).distinct()
 
 
+def with_country(records: DataFrame) -> DataFrame:
+    """Raw records with their country label, found without normalizing other fields."""
+    return records.withColumn(COUNTRY, places.country_label(clean(F.col("country"))))
+
+
 def in_countries(records: DataFrame, countries: DataFrame) -> DataFrame:
-    """The raw records whose country label is listed, found without normalizing other fields."""
-    labelled = records.withColumn(COUNTRY, places.country_label(clean(F.col("country"))))
+    """The raw records whose country label is listed."""
+    labelled = with_country(records)
     return join_one(labelled, countries.select(COUNTRY), [COUNTRY], "left_semi").drop(COUNTRY)
 
 
@@ -43,7 +48,7 @@ def normalize_records(
     name_column: str = "business_name",
     address_column: str = "business_address",
     country_column: str = "country",
-    sounds: Callable[[Column], Column] = metaphone,
+    sounds: SoundCode = metaphone,
 ) -> DataFrame:
     """Replace the three raw fields by the cleaned fields and blocking keys; keep other columns.
 

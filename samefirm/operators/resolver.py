@@ -1,21 +1,39 @@
 """Blocking, scoring and selection put together: from a corpus to each anchor's matches."""
 
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-
-from samefirm.columns import ANCHOR, CANDIDATE_LIST, COUNTRY, FEATURES, MATCH_LIST
+from pyspark.sql import functions as F
+
+from samefirm.columns import (
+    ANCHOR,
+    CANDIDATE,
+    CANDIDATE_LIST,
+    COUNTRY,
+    FEATURES,
+    ID,
+    MATCH_LIST,
+    NORMALIZED_FIELDS,
+    PAIR,
+    SCORE,
+)
+from samefirm.functions.phonetics import SoundCode, metaphone
 from samefirm.functions.scores import Weights, complete_weights
+from samefirm.functions.similarity import jaro_winkler
 from samefirm.operators.blocking import find_candidates
 from samefirm.operators.corpus import Corpus
-from samefirm.operators.features import compare_pairs
+from samefirm.operators.features import SPELLING_FEATURES, Measure, compare_pairs
 from samefirm.operators.neighbours import TOP_K
-from samefirm.operators.pairs import lists_per_anchor
+from samefirm.operators.pairs import lists_per_anchor, one_id_per_row
+from samefirm.operators.records import with_country
 from samefirm.operators.scoring import score_with_matcher, score_with_rules, select_matches
+from samefirm.operators.skew import join_one
 from samefirm.operators.totals import totals_by_country
-from samefirm.workspace import checkpointed
+from samefirm.workspace import checkpointed, stored
 
 # A little above even odds, because a false match costs more than a missed one.
 THRESHOLD = 0.55
@@ -25,7 +43,7 @@ RESULT_COLUMNS = [ANCHOR, "n_candidates", MATCH_LIST]
 
 @dataclass(frozen=True)
 class Resolution:
-    """The anchors of a run, their candidate pairs, and the pairs among those that match."""
+    """The anchors of a run, their scored candidate pairs, and the pairs among those that match."""
 
     anchors: DataFrame
     candidates: DataFrame
@@ -36,9 +54,29 @@ class Resolution:
         """One row for every anchor: its country, and the list and number of each kind of pair."""
         return checkpointed(self._per_anchor())
 
-    def results(self) -> DataFrame:
-        """One row for every anchor: the number of its candidates and the list of its matches."""
-        return self._per_anchor().select(*RESULT_COLUMNS)
+    def results(self, as_pairs: bool = False) -> DataFrame:
+        """One row for every anchor: the number of its candidates and the list of its matches.
+
+        With ``as_pairs``, an anchor with several matches has a row for each.
+        """
+        if not as_pairs:
+            return self._per_anchor().select(*RESULT_COLUMNS)
+        counts = self.candidates.groupBy(ANCHOR).agg(F.count("*").alias("n_candidates"))
+        rows = one_id_per_row(self.anchors, self.matches, MATCH_LIST)
+        counted = join_one(rows, counts, [ANCHOR], "left", count_on=self.matches)
+        return counted.fillna(0).select(*RESULT_COLUMNS)
+
+    def pair_rows(self) -> DataFrame:
+        """Like :attr:`lists` with a row for each candidate, whose id is repeated if it matches."""
+        paired = self.candidates.select(F.col(ANCHOR).alias(ID)).distinct()
+        unpaired = self.anchors.join(paired, ID, "left_anti").selectExpr(ID, COUNTRY, "''", "''")
+        matched = f"if({SCORE} IS NULL, '', {CANDIDATE}) AS {MATCH_LIST}"
+        return (
+            self.candidates.drop(SCORE)
+            .join(self.matches.select(*PAIR, SCORE), PAIR, "left")
+            .selectExpr(ANCHOR, COUNTRY, f"{CANDIDATE} AS {CANDIDATE_LIST}", matched)
+            .union(unpaired)
+        )
 
     def _per_anchor(self) -> DataFrame:
         pair_sets = {CANDIDATE_LIST: self.candidates, MATCH_LIST: self.matches}
@@ -67,7 +105,9 @@ class Resolver:
         max_matches: If given, the most matches that an anchor keeps.
         weights: If given, these replace the weights of the rule score.
         matcher: If given, this trained model scores the pairs instead of the rules.
-        approximate: Whether neighbours in large countries may be found approximately.
+        approximate: Whether neighbours are found approximately.
+        sounds: The sound code of the phonetic key.
+        similarity: The measure of how closely names and addresses are spelled.
     """
 
     top_k: int = TOP_K
@@ -76,6 +116,8 @@ class Resolver:
     weights: Weights | None = None
     matcher: PipelineModel | None = None
     approximate: bool = False
+    sounds: SoundCode = metaphone
+    similarity: Measure = jaro_winkler
 
     def __post_init__(self):
         complete_weights(self.weights)
@@ -84,13 +126,39 @@ class Resolver:
         if min(self.top_k, self.max_matches or 0) < 0:
             raise ValueError("top_k and max_matches must not be negative")
 
+    def settings(self, **others) -> str:
+        """A text that differs between resolvers whose results can differ, to store with those.
+
+        A trained matcher is known by its unique id, and a measure by the name of its function.
+        """
+        described = {
+            "weights": complete_weights(self.weights),
+            "matcher": self.matcher and self.matcher.uid,
+        }
+        return json.dumps(
+            vars(self) | described | others,
+            default=lambda measure: getattr(measure, "__qualname__", None) or repr(measure),
+            sort_keys=True,
+        )
+
+    def prepare(
+        self, sources: Sequence[DataFrame], fields: Collection[str] = NORMALIZED_FIELDS
+    ) -> Corpus:
+        """The corpus of three raw sources, without the pool of countries that have no anchor.
+
+        That is left out before any name or address is normalized.
+        """
+        countries = stored(with_country(sources[0]).select(COUNTRY).distinct(), "countries")
+        return Corpus.prepare(*sources, fields, self.sounds, countries)
+
     def block(self, corpus: Corpus) -> DataFrame:
         """The candidate pairs of the corpus, checkpointed."""
         return checkpointed(find_candidates(corpus, self.top_k, self.approximate))
 
     def score(self, candidates: DataFrame, corpus: Corpus) -> DataFrame:
         """Checkpointed candidate pairs with their features and ``match_score``."""
-        features = compare_pairs(candidates, corpus)
+        measures = dict.fromkeys(SPELLING_FEATURES, self.similarity)
+        features = compare_pairs(candidates, corpus, measures=measures)
         if self.matcher is not None:
             return score_with_matcher(features, self.matcher)
         return score_with_rules(features, self.weights)
@@ -99,5 +167,8 @@ class Resolver:
         """Find the matches among ``candidates``, or among the pairs that blocking finds."""
         if candidates is None:
             candidates = self.block(corpus)
-        matches = select_matches(self.score(candidates, corpus), self.threshold, self.max_matches)
-        return Resolution(corpus.anchors, candidates, checkpointed(matches.drop(*FEATURES)))
+        scored = checkpointed(self.score(candidates, corpus).drop(*FEATURES))
+        matches = select_matches(scored, self.threshold, self.max_matches)
+        if self.max_matches is not None:
+            matches = checkpointed(matches)
+        return Resolution(corpus.anchors, scored, matches)

@@ -99,12 +99,28 @@ def join_one(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    share = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)
-    keys = (rows if count_on is None else count_on).select(*on).sample(share, seed=0)
-    sizes = keys.groupBy(*on).agg(F.expr(f"count(*) / {share}D AS n_left"), F.expr("1 AS n_right"))
+    sizes = _estimated_sizes(rows if count_on is None else count_on, on, rows_per_salt)
+    sizes = sizes.selectExpr(*on, "n_rows AS n_left", "1 AS n_right")
     return _salted_join(rows, table, list(on), how, sizes, rows_per_salt)
 
 
+def frequent_keys(rows: DataFrame, on: Sequence[str], above: int) -> DataFrame | None:
+    """The keys with more than about ``above`` rows, marked for broadcast; None if there are none.
+
+    Only the ``BROADCAST_ROWS`` most frequent are listed. Any other holds a tiny share of the rows.
+    """
+    sizes = _estimated_sizes(rows, on, above).where(F.col("n_rows") > above)
+    keys = sizes.orderBy(F.desc("n_rows")).limit(BROADCAST_ROWS).select(*on).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(keys)) if keys.num_rows else None
+
+
+def _estimated_sizes(rows: DataFrame, on: Sequence[str], of_interest: int) -> DataFrame:
+    """Each key's ``n_rows``, from a sample just large enough for keys of the size of interest."""
+    share = min(1.0, _SAMPLED_PER_SALT / of_interest)
+    keys = rows.select(*on).sample(share, seed=0)
+    return keys.groupBy(*on).agg(F.expr(f"count(*) / {share}D AS n_rows"))
+
+
 def _salted_join(
     left: DataFrame, right: DataFrame, on: list[str], how: str, sizes: DataFrame, rows_per_salt: int
 ) -> DataFrame:

@@ -10,7 +10,6 @@ from samefirm.columns import ANCHOR, ID, PAIR
 from samefirm.filesystem import next_version, version_folder
 from samefirm.functions.scores import comparable
 from samefirm.operators.blocking import BLOCKING_FIELDS
-from samefirm.operators.corpus import Corpus
 from samefirm.operators.labels import parse_truth
 from samefirm.operators.neighbours import TOP_K
 from samefirm.operators.recall import found_and_missed, missed_examples, recall_summary
@@ -18,7 +17,7 @@ from samefirm.operators.resolver import Resolver
 from samefirm.operators.splits import HOLDOUT_SHARE, SEED, development_sample, holdout_split
 from samefirm.sources.inputs import Input, Sources, load_truth
 from samefirm.sources.tsv import write_tsv
-from samefirm.workspace import checkpointed
+from samefirm.workspace import checkpointed, stored
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +75,8 @@ def validate_blocking(
     held_out = holdout_split(sources.source1, holdout_share, seed).where("is_holdout")
     if sample_size is not None:
         held_out = development_sample(held_out, sample_size)
-    corpus = Corpus.prepare(held_out, sources.source2, sources.source3, BLOCKING_FIELDS)
+    sources = sources._replace(source1=stored(held_out, "held-out"))
+    corpus = resolver.prepare(sources, BLOCKING_FIELDS)
     anchors = corpus.anchors.selectExpr(f"{ID} AS {ANCHOR}")
     candidates = resolver.block(corpus).select(*PAIR)
     entities = checkpointed(found_and_missed(candidates, truth.join(anchors, ANCHOR, "left_semi")))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR_SOURCE, COUNTRY, ID, POOL_SOURCES
+from samefirm.columns import ANCHOR_SOURCE, COUNTRY, ID, POOL_SOURCES, TEXT
 from samefirm.functions.text import clean, nfkc
 from samefirm.operators import profiling, records, tfidf
 from samefirm.operators.neighbours import anchors_per_source
@@ -105,5 +105,5 @@ def tfidf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each anchor's unit vector under the model of each pool source."""
-    corpus = Dataset(spark, data_dir).corpus
+    corpus = Dataset(spark, data_dir, fields=[TEXT]).corpus
     return corpus.model.transform(anchors_per_source(corpus.anchors))
