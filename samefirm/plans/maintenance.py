@@ -4,20 +4,32 @@ Each update computes what should be stored, compares it with what is, and merges
 one commit. Running it again, whether or not it finished, therefore ends in the same contents.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, ID, MATCH_LIST, NORMALIZED_FIELDS, PAIR
-from samefirm.functions.id_lists import split_ids
-from samefirm.functions.text import or_empty
+from samefirm.columns import (
+    ADDED_LIST,
+    ANCHOR,
+    CANDIDATE,
+    COUNTRY,
+    ID,
+    MATCH_LIST,
+    NORMALIZED_FIELDS,
+    PAIR,
+    REMOVED_LIST,
+)
 from samefirm.operators import changes as pool_changes
 from samefirm.operators.blocking import anchors_sharing_keys, key_pairs
 from samefirm.operators.corpus import Corpus
+from samefirm.operators.pairs import listed_pairs, lists_per_anchor, one_id_per_row
 from samefirm.operators.records import normalize_records
-from samefirm.operators.resolver import Resolver
+from samefirm.operators.resolver import Resolution, Resolver
+from samefirm.operators.skew import join_one
 from samefirm.sources.inputs import Input, load, load_pool
 from samefirm.sources.keyed_table import KeyedTable
-from samefirm.workspace import checkpointed
+from samefirm.workspace import checkpointed, stored
 
 
 def pool_table(spark: SparkSession, pool_dir: str) -> KeyedTable:
@@ -93,52 +105,66 @@ def refresh_key_pairs(anchors: DataFrame, states: DataFrame, table: KeyedTable)
     return difference
 
 
-def update_matches(corpus: Corpus, results_dir: str, resolver: Resolver = Resolver()) -> DataFrame:
+def update_matches(
+    corpus: Corpus, results_dir: str, resolver: Resolver = Resolver(), as_pairs: bool = False
+) -> DataFrame:
     """Make the stored matches those of ``corpus``, the records as they are now.
 
     A changed record shifts the gram weights of its whole country, and with them any score there.
-    So a fingerprint of each country's records is stored with the matches, and just the countries
-    whose fingerprint differs are resolved again; at first that is all of them. Use one
-    ``results_dir`` with one ``resolver`` only.
+    So a fingerprint of each country's records and of the settings is stored with the matches, and
+    just the countries whose fingerprint differs are resolved again; at first that is all of them.
 
     Returns the anchors that are new or whose matches differ, with the added and removed ids.
+    With ``as_pairs``, those rows and the stored ones hold one id each instead of lists.
     """
     spark = corpus.anchors.sparkSession
     matches = match_table(spark, results_dir)
     fingerprints = KeyedTable(spark, f"{results_dir}/fingerprints", [COUNTRY])
     matches.create_if_missing(f"{ANCHOR} string, {MATCH_LIST} string")
 
-    current = stale = checkpointed(_fingerprints(corpus))
+    current = stale = checkpointed(_fingerprints(corpus, resolver.settings()))
     if fingerprints.exists():
         stale = current.subtract(fingerprints.read())
         # Until the merge is through, no fingerprint may vouch for a country that it touches.
         fingerprints.replace(current.intersect(fingerprints.read()))
     before = matches.read()
-    now = resolver.resolve(corpus.within(stale)).results()
-    difference = checkpointed(_differences(before, now))
-    if not difference.isEmpty():
+    anchors, pair_sets = _changed_anchors(before, resolver.resolve(corpus.within(stale)))
+    if as_pairs:
+        rows = one_id_per_row(anchors, pair_sets.pop(MATCH_LIST), MATCH_LIST)
+        deltas = (pairs.toDF(ANCHOR, column) for column, pairs in pair_sets.items())
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        difference = reduce(stack, deltas, rows).fillna("")
+    else:
+        difference = checkpointed(lists_per_anchor(anchors, pair_sets).select(ANCHOR, *pair_sets))
+        rows = difference.select(ANCHOR, MATCH_LIST)
+    if not anchors.isEmpty():
         last_changes_table(spark, results_dir).replace(difference)
     gone = before.join(corpus.anchors.select(F.col(ID).alias(ANCHOR)), ANCHOR, "left_anti")
-    matches.merge(difference.select(ANCHOR, MATCH_LIST), removed=gone)
+    matches.merge(rows, removed=gone)
     fingerprints.replace(current)
     return difference
 
 
-def _fingerprints(corpus: Corpus) -> DataFrame:
-    digest = F.xxhash64(F.to_json(F.struct(ID, *NORMALIZED_FIELDS))).alias("digest")
+def _fingerprints(corpus: Corpus, settings: str) -> DataFrame:
+    record = F.to_json(F.struct(ID, *NORMALIZED_FIELDS))
+    digest = F.xxhash64(F.xxhash64(F.lit(settings)), record).alias("digest")
     records = corpus.anchors.select(COUNTRY, digest).union(corpus.pool.select(COUNTRY, digest))
     return records.groupBy(COUNTRY).agg(F.bit_xor("digest").alias("fingerprint"))
 
 
-def _differences(before: DataFrame, now: DataFrame) -> DataFrame:
-    new_ids, old_ids = split_ids(MATCH_LIST), split_ids(or_empty("before"))
-    return (
-        now.join(before.withColumnRenamed(MATCH_LIST, "before"), ANCHOR, "left")
-        .where(f"{MATCH_LIST} IS DISTINCT FROM before")
-        .select(
-            ANCHOR,
-            MATCH_LIST,
-            F.array_join(F.array_except(new_ids, old_ids), ",").alias("added_entity_ids"),
-            F.array_join(F.array_except(old_ids, new_ids), ",").alias("removed_entity_ids"),
-        )
+def _changed_anchors(before: DataFrame, now: Resolution) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The resolved anchors that are new or differ, with their matched, added and removed pairs."""
+    resolved = now.anchors.select(F.col(ID).alias(ANCHOR), COUNTRY)
+    old_pairs = listed_pairs(before.join(resolved, ANCHOR, "left_semi"), MATCH_LIST)
+    pairs = checkpointed(
+        now.matches.select(*PAIR, F.lit(True).alias("is_now"))
+        .join(old_pairs.withColumn("was_before", F.lit(True)), PAIR, "full")
+        .fillna(False)
     )
+    new = resolved.join(before.select(ANCHOR).distinct(), ANCHOR, "left_anti").select(ANCHOR)
+    changed = pairs.where("is_now != was_before").select(ANCHOR).union(new).distinct()
+    anchors = stored(resolved.join(changed, ANCHOR, "left_semi"), "changed-anchors")
+    pairs = checkpointed(join_one(pairs, anchors.select(ANCHOR), [ANCHOR], "left_semi"))
+    kinds = {MATCH_LIST: "is_now", ADDED_LIST: "NOT was_before", REMOVED_LIST: "NOT is_now"}
+    pair_sets = {column: pairs.where(kind).select(*PAIR) for column, kind in kinds.items()}
+    return anchors.withColumnRenamed(ANCHOR, ID), pair_sets
