@@ -229,6 +229,10 @@ class Linkage:
         by_anchor = grouped(pairs, lambda pair: pair[0])
         return {anchor: {one for _, one in by_anchor[anchor]} for anchor in self.anchors}
 
+    def pair_rows(self, pairs):
+        """The pairs, and an empty id for each anchor that has none."""
+        return [(key, one) for key, ids in self.per_anchor(pairs).items() for one in ids or [""]]
+
     def result_rows(self, candidates, matches):
         blocked, matched = self.per_anchor(candidates), self.per_anchor(matches)
         return [(anchor, len(blocked[anchor]), joined(matched[anchor])) for anchor in self.anchors]

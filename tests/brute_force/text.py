@@ -4,6 +4,8 @@ import unicodedata
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
+
 from samefirm.functions import word_lists
 
 VOWELS = set("aeiou")
@@ -100,6 +102,16 @@ def metaphone(token):
     return code
 
 
+def soundex(token):
+    digits = dict(zip("abcdefghijklmnopqrstuvwxyz", "0123012 02245501262301 202"))
+    letters = [char for char in token if char in digits]
+    if not letters:
+        return ""
+    coded = digits[letters[0]] + "".join(digits[char] for char in letters[1:]).replace(" ", "")
+    rest = "".join(digit for digit, _ in groupby(coded))[1:].replace("0", "")
+    return f"{letters[0].upper()}{rest}000"[:4]
+
+
 def postal_code(address, country):
     lengths = {"india": [6], "united states": [5], "france": [5]}.get(country, [4, 5, 6])
     return next((w for w in words(nfkc(address)) if w.isdecimal() and len(w) in lengths), None)
@@ -159,6 +171,16 @@ def jaro_winkler(a, b):
     return jaro + 0.1 * prefix * (1 - jaro) if round(jaro, 9) > 0.7 else jaro
 
 
+def edit_similarity(a, b):
+    short, long = sorted((a, b), key=len)
+    codes = np.array([ord(char) for char in long])
+    costs = places = np.arange(len(long) + 1)
+    for n, char in enumerate(short, 1):
+        costs = np.append(n, np.minimum(costs[1:] + 1, costs[:-1] + (codes != ord(char))))
+        costs = np.minimum.accumulate(costs - places) + places
+    return 1 - int(costs[-1]) / len(long) if short else 0.0
+
+
 def jaccard(a, b):
     sides = Counter([*set(a.split()), *set(b.split())])
     return list(sides.values()).count(2) / max(1, len(sides))

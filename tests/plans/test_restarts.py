@@ -12,7 +12,7 @@ from samefirm.queries.dataset import Dataset
 from samefirm.workspace import checkpointed
 from tests.brute_force.linkage import is_valid, joined
 from tests.compare import assert_rows, rows_of
-from tests.faults import Stopped, stop_at_commit
+from tests.faults import Stopped, stop_at_commit, stop_in_part
 
 
 @pytest.fixture(scope="module")
@@ -25,8 +25,8 @@ def files_in(folder):
 
 
 def test_a_restart_keeps_complete_countries_and_redoes_the_rest(spark, data, unlabelled, tmp_path):
-    with stop_at_commit(2), pytest.raises(Stopped):
-        resumable.resolve_by_country(spark, data.sources, str(tmp_path), anchors_per_wave=1)
+    with stop_in_part(2), pytest.raises(Exception, match="Stopped"):
+        resumable.resolve_by_country(spark, data.sources, str(tmp_path))
     stored = resumable.read_country_results(spark, str(tmp_path))
     assert_rows(stored.select("country_norm").distinct(), [("united states",)])
     after_first = files_in(tmp_path)
@@ -40,11 +40,28 @@ def test_a_restart_keeps_complete_countries_and_redoes_the_rest(spark, data, unl
         for key, country in ((key, one.country_norm) for key, one in unlabelled.anchors.items())
     ]
     assert_rows(resumable.read_country_results(spark, str(tmp_path)), expected)
+    on_disk = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
+    assert_rows(on_disk, expected)
+    assert len(list(tmp_path.glob("parts/*"))) == len({row[1] for row in expected})
 
     assert resumable.resolve_by_country(spark, data.sources, str(tmp_path)) == 0
+    with pytest.raises(ValueError, match="other settings"):
+        resumable.resolve_by_country(spark, data.sources, str(tmp_path), Resolver(threshold=0.6))
     assert files_in(tmp_path) == after_second
 
 
+def test_countries_can_be_stored_as_pairs(spark, data, unlabelled, tmp_path):
+    options = {"resolver": Resolver(top_k=0), "max_countries": 1, "as_pairs": True}
+    resumable.resolve_by_country(spark, data.sources, str(tmp_path), **options)
+    expected = [
+        (key, "united states", one, one if (key, one) in unlabelled.resolved else "", 1)
+        for key, ids in unlabelled.per_anchor(unlabelled.key_pairs()).items()
+        for one in ids or [""]
+        if unlabelled.anchors[key].country_norm == "united states"
+    ]
+    assert_rows(resumable.read_country_results(spark, str(tmp_path)), expected)
+
+
 def test_pool_and_key_pairs_end_alike_in_any_lots_of_changes(spark, data, unlabelled, tmp_path):
     pool_dir, changes = f"{tmp_path}/pool", data.table("pool_changes")
     pairs = maintenance.key_pair_table(spark, f"{tmp_path}/pairs")
@@ -92,3 +109,14 @@ def test_only_the_countries_that_changed_are_resolved_again(data, tmp_path):
     maintenance.update_matches(changed, str(tmp_path), resolver)
     (resolved,) = resolver.resolve.call_args.args
     assert_rows(resolved.anchors.select("country_norm").distinct(), [("france",)])
+
+
+def test_other_settings_resolve_everything_again_also_as_pairs(spark, data, unlabelled, tmp_path):
+    for threshold in (0.2, 0.99):
+        resolver = Resolver(top_k=0, threshold=threshold)
+        changes = maintenance.update_matches(data.corpus, str(tmp_path), resolver, as_pairs=True)
+    before, now = (unlabelled.matches(unlabelled.key_pairs(), least) for least in (0.2, 0.99))
+    removed = changes.select("source1_entity_id", "removed_entity_ids")
+    assert len(before) > len(now)
+    assert_rows(removed.where("removed_entity_ids != ''"), before.keys() - now.keys())
+    assert_rows(maintenance.match_table(spark, str(tmp_path)).read(), unlabelled.pair_rows(now))
