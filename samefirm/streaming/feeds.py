@@ -64,8 +64,14 @@ def for_each_batch(
     stream: DataFrame, store: Callable[[DataFrame], None], path: str, interval: str | None
 ) -> StreamingQuery:
     """Hand the new or updated rows of each batch to ``store``, which must be repeatable."""
-    writer = _writer(stream, path, interval).outputMode("update")
-    return writer.foreachBatch(lambda batch, _: store(batch)).start()
+    return for_each_numbered_batch(stream, lambda batch, _: store(batch), path, interval)
+
+
+def for_each_numbered_batch(
+    stream: DataFrame, store: Callable[[DataFrame, int], None], path: str, interval: str | None
+) -> StreamingQuery:
+    """Like :func:`for_each_batch`, with the batch's number, which a replay has too."""
+    return _writer(stream, path, interval).outputMode("update").foreachBatch(store).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:

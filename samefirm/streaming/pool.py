@@ -70,4 +70,5 @@ def maintain_matches(
         matches = resolver.resolve(arrived, candidates).matches.join(changed, CANDIDATE)
         table.merge(matches.select(*PAIR, "change_id", SCORE), changed)
 
-    return for_each_batch(normalize_records(latest_states(changes)), store, path, interval)
+    normalized = normalize_records(latest_states(changes), sounds=resolver.sounds)
+    return for_each_batch(normalized, store, path, interval)

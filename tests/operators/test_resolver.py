@@ -1,15 +1,19 @@
 """The settings of resolution, and the shape of its plans."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from samefirm.columns import PAIR, SCORE
+from samefirm.columns import COUNTRY, ID, MATCH_LIST, PAIR, SCORE
 from samefirm.functions.similarity import token_jaccard
 from samefirm.operators.blocking import block_on, find_candidates
 from samefirm.operators.features import compare_pairs
+from samefirm.operators.pairs import list_pieces, lists_per_anchor
 from samefirm.operators.resolver import Resolver
 from samefirm.operators.scoring import select_matches
-from tests.brute_force.linkage import grouped
-from tests.compare import assert_rows
+from samefirm.operators.skew import frequent_keys
+from samefirm.operators.standing_pool import StandingPool
+from tests.brute_force.linkage import grouped, joined
+from tests.compare import assert_rows, rows_of
 
 
 def plan_of(frame, capsys):
@@ -44,6 +48,44 @@ def test_without_neighbours_only_the_keys_block(dataset, labelled):
     assert_rows(Resolver(top_k=0).block(dataset.corpus).select(*PAIR), labelled.key_pairs())
 
 
+def test_countries_without_anchors_are_left_out_before_normalizing(dataset, labelled):
+    anchors = dataset.sources.source1.where("country = 'India'")
+    corpus = Resolver().prepare(dataset.sources._replace(source1=anchors))
+    in_india = [(key,) for key, one in labelled.pool.items() if one.country_norm == "india"]
+    assert in_india
+    assert_rows(corpus.pool.select("entity_id"), in_india)
+
+
+@pytest.mark.parametrize("lot_bytes", [0, 10**7])
+def test_a_standing_pool_resolves_like_a_batch_run(dataset, labelled, lot_bytes):
+    pool = StandingPool(dataset.corpus.pool, lot_bytes)
+    results = pool.resolve(dataset.corpus.anchors, Resolver()).results(as_pairs=True)
+    as_lists = labelled.result_rows(labelled.candidates(), labelled.resolved)
+    assert_rows(results, [(key, n, one) for key, n, ids in as_lists for one in ids.split(",")])
+
+
+def test_a_standing_pool_is_pruned_by_country_and_not_shuffled(dataset, no_broadcast):
+    pool, in_lot = StandingPool(dataset.corpus.pool), F.col("country_norm") == "india"
+    found = pool.nearest_neighbours(dataset.corpus.anchors, 10, in_lot)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    pool_side = plan[plan.index("MapInArrow") : plan.index("BroadcastExchange")]
+    assert "Exchange" not in pool_side and "EqualTo(country_norm,india)" in pool_side
+
+
+def test_a_dominant_anchor_is_sorted_by_many_tasks_into_the_same_cell(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ids = {"chain": [f"S2-{n}{end}" for n in range(2_000) for end in ("", "+")], "shop": ["b", "a"]}
+    pairs = spark.createDataFrame([(key, one) for key in ids for one in ids[key]], PAIR)
+    pieces = list_pieces(pairs, frequent_keys(pairs, PAIR[:1], above=100))
+    tasks, sizes = zip(*rows_of(pieces.where("n_ids > 1").select(F.spark_partition_id(), "n_ids")))
+    assert len(set(tasks)) > 3 and max(sizes) < 1_000
+
+    anchors = spark.createDataFrame([(key, "peru") for key in (*ids, "alone")], [ID, COUNTRY])
+    lists = lists_per_anchor(anchors, {MATCH_LIST: pairs}, ids_per_task=100)
+    expected = [(key, "peru", joined(own), len(own)) for key, own in (ids | {"alone": []}).items()]
+    assert_rows(lists, expected)
+
+
 @pytest.mark.parametrize(
     "settings", [{"threshold": 55}, {"top_k": -1}, {"max_matches": -1}, {"weights": {"name": 1}}]
 )

@@ -10,7 +10,7 @@ from samefirm.streaming.feeds import RECORD_SCHEMA, await_all, read_feed
 from tests import made_up
 from tests.brute_force.linkage import is_valid
 from tests.compare import assert_rows, rows_of
-from tests.faults import stop_at_commit
+from tests.faults import stop_at_commit, stop_in_part
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +104,10 @@ def test_resolved_anchors(spark, data, unlabelled, tmp_path):
     lots, path = halves(unlabelled.table("test_source1")), f"{tmp_path}/out"
     arriving = feed_of(spark, tmp_path / "feed", "test_source1", RECORD_SCHEMA, lots)
     records = data.records("S2", "S3")
-    run_with_a_stop(lambda: anchors.resolve_anchors(arriving, records, path), committed=True)
+    with stop_in_part(2, committed=True), pytest.raises(StreamingQueryException, match="Stopped"):
+        await_all(anchors.resolve_anchors(arriving, records, path))
+    with pytest.raises(ValueError, match="other settings"):
+        anchors.resolve_anchors(arriving, records, path, as_pairs=True)
+    await_all(anchors.resolve_anchors(arriving, records, path))
     expected = unlabelled.result_rows(unlabelled.candidates(), unlabelled.resolved)
     assert_rows(anchors.anchor_result_table(spark, path).read(), expected)
