@@ -15,6 +15,7 @@ from samefirm.operators.neighbours import TOP_K
 from samefirm.operators.resolver import THRESHOLD
 from samefirm.operators.splits import HOLDOUT_SHARE, SEED
 from samefirm.plans import ingest, maintenance, prediction, resumable, training, validation
+from samefirm.plans.master_data import build_master_table
 from samefirm.session import build_session
 from samefirm.sources.inputs import MultiLineTsv, Sources, load_pool
 from samefirm.streaming.anchors import resolve_anchors
@@ -38,12 +39,13 @@ _OPTIONS = {
     "lines": {"required": True, "help": "a delivered file, or a folder of them"},
     "label-file": {"required": True, "help": "the true matches of the anchors"},
     "candidate-file": {"required": True, "help": "the candidates of the anchors"},
+    "match-file": {"required": True, "help": "the matches of the anchors"},
     "output-dir": {"required": True, "help": "the folder to write into"},
     "as-pairs": {"action": "store_true", "help": "write one row per pair, not per anchor"},
     "model-path": {"help": "the folder of the saved matcher"},
     "model-type": {"choices": MODEL_TYPES, "default": TREES, "help": "the learner"},
     "top-k": {"type": int, "default": TOP_K, "help": "neighbours per anchor and pool source"},
-    "approximate": {"action": "store_true", "help": "search large countries approximately"},
+    "approximate": {"action": "store_true", "help": "search for neighbours approximately"},
     "threshold": {"type": float, "default": THRESHOLD, "help": "the lowest score that matches"},
     "max-matches": {"type": int, "help": "the most matches that an anchor keeps"},
     "max-countries": {"type": int, "help": "stop after this many countries, largest first"},
@@ -78,12 +80,17 @@ def _resolve(spark: SparkSession, **options) -> dict:
 
 
 def _resume(
-    spark: SparkSession, sources: Sources, output_dir: str, max_countries: int | None, **settings
+    spark: SparkSession,
+    sources: Sources,
+    output_dir: str,
+    max_countries: int | None,
+    as_pairs: bool,
+    **settings,
 ) -> dict:
     """Resolve the countries that the output folder does not hold yet."""
     resolver = prediction.load_resolver(spark, **settings)
     n_countries = resumable.resolve_by_country(
-        spark, sources, output_dir, resolver, max_countries=max_countries
+        spark, sources, output_dir, resolver, max_countries=max_countries, as_pairs=as_pairs
     )
     return {"countries_completed": n_countries}
 
@@ -93,6 +100,11 @@ def _match(spark: SparkSession, **options) -> dict:
     return {"rows_written": prediction.match_candidate_file(spark, **options).count()}
 
 
+def _master(spark: SparkSession, **options) -> dict:
+    """Merge matched records into a master table, with a crosswalk to it."""
+    return {"businesses": build_master_table(spark, **options).count()}
+
+
 def _train(spark: SparkSession, **options) -> dict:
     """Train a matcher and save it."""
     report = training.train_matcher(spark, **options)
@@ -144,12 +156,13 @@ def _follow_anchors(
     feed: str,
     output_dir: str,
     interval: str | None,
+    as_pairs: bool,
     **settings,
 ) -> dict:
     """Resolve the anchors of a feed against a standing pool."""
     records, resolver = load_pool(spark, *pool), prediction.load_resolver(spark, **settings)
     anchors = read_feed(spark, feed, RECORD_SCHEMA)
-    await_all(resolve_anchors(anchors, records, output_dir, resolver, interval))
+    await_all(resolve_anchors(anchors, records, output_dir, resolver, interval, as_pairs))
     return {"results": output_dir}
 
 
@@ -157,15 +170,16 @@ _JOBS = {
     "load": (_load, "lines output-dir"),
     "candidates": (_candidates, f"{_SEARCH} output-dir as-pairs"),
     "resolve": (_resolve, f"{_SEARCH} output-dir as-pairs {_SCORING}"),
-    "resume": (_resume, f"{_SEARCH} output-dir max-countries {_SCORING}"),
+    "resume": (_resume, f"{_SEARCH} output-dir as-pairs max-countries {_SCORING}"),
     "match": (_match, f"sources multi-line candidate-file output-dir as-pairs {_SCORING}"),
+    "master": (_master, "sources multi-line match-file output-dir"),
     "train": (_train, f"{_SEARCH} label-file model-path model-type validation-share seed"),
     "validate": (_validate, f"{_SEARCH} label-file output-dir holdout-share seed sample-size"),
     "merge": (_merge, "pool changes output-dir"),
     "follow-changes": (_follow_changes, f"sources multi-line feed output-dir interval {_SCORING}"),
     "follow-anchors": (
         _follow_anchors,
-        f"pool feed output-dir interval top-k approximate {_SCORING}",
+        f"pool feed output-dir as-pairs interval top-k approximate {_SCORING}",
     ),
 }
 

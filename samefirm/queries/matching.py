@@ -18,9 +18,10 @@ from samefirm.columns import (
 from samefirm.operators import assignment, clusters, pairs
 from samefirm.operators.features import AGREEMENTS, COSINE, fields_behind
 from samefirm.operators.scoring import select_matches
+from samefirm.plans.master_data import build_master_table
 from samefirm.queries.dataset import Dataset
 from samefirm.sources import inputs, outputs
-from samefirm.workspace import new_folder
+from samefirm.workspace import checkpointed, new_folder
 
 MATCH_CAP = 3
 
@@ -97,6 +98,13 @@ def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.entity_clusters(select_matches(data.scored()), data.corpus)
 
 
+def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table: one record for each business that the matches put together."""
+    data, output_dir = Dataset(spark, data_dir), new_folder(spark, "master-data")
+    matches = checkpointed(select_matches(data.scored()).select(*PAIR)).toDF(ANCHOR, MATCH_LIST)
+    return build_master_table(spark, data.sources, matches, output_dir)
+
+
 def pool_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of pool records that describe one business, whether or not it has an anchor."""
     return clusters.duplicate_groups(Dataset(spark, data_dir).normalized(*POOL_SOURCES))
@@ -115,7 +123,7 @@ def candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor with the sorted list of its pairs that have at least even odds."""
     data = Dataset(spark, data_dir)
-    return _lists(data, select_matches(data.scored()), MATCH_LIST)
+    return _lists(data, checkpointed(select_matches(data.scored()).select(*PAIR)), MATCH_LIST)
 
 
 def write_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ import pytest
 from samefirm.cli import main
 from samefirm.operators.corpus import Corpus
 from samefirm.plans.maintenance import read_pool
+from samefirm.plans.master_data import crosswalk_table
 from samefirm.plans.resumable import read_country_results
 from samefirm.sources.inputs import load, load_candidate_lists, load_truth
 from samefirm.sources.tsv import write_tsv
 from samefirm.streaming.anchors import anchor_result_table
 from samefirm.streaming.pool import current_match_table, normalized_pool_table
-from tests.brute_force.linkage import joined, list_items, lowest_digests
+from tests.brute_force.linkage import components, joined, list_items, lowest_digests
 from tests.brute_force.measures import LogisticProblem, pair_quality
 from tests.compare import assert_rows, rows_of
 from tests.made_up import HEADER
@@ -73,15 +74,24 @@ def test_resolve_from_text_files_over_old_output(spark, command, dataset, labell
 def test_resolve_to_one_row_per_pair(spark, command, sources, labelled, tmp_path):
     report = command("resolve", *sources, "--as-pairs", "--output-dir", tmp_path)
     assert report["n_candidate_pairs"] == len(labelled.candidates())
-    assert_rows(load_candidate_lists(spark, report["candidates_path"]), labelled.candidates())
-    assert_rows(load_truth(spark, report["matches_path"]), labelled.resolved)
+    candidate_file = load_candidate_lists(spark, report["candidates_path"])
+    assert_rows(candidate_file, labelled.pair_rows(labelled.candidates()))
+    match_file = load_truth(spark, report["matches_path"])
+    assert_rows(match_file, labelled.pair_rows(labelled.resolved))
 
 
-def test_two_jobs_can_hand_over_one_row_per_pair(spark, command, sources, labelled, tmp_path):
+def test_jobs_can_hand_over_one_row_per_pair(spark, command, sources, labelled, tmp_path):
     output = ["--as-pairs", "--output-dir", tmp_path]
     command("candidates", *sources, *output)
     command("match", *sources, "--candidate-file", tmp_path / "candidate_pairs", *output)
-    assert_rows(load_truth(spark, tmp_path / "matching_results"), labelled.resolved)
+    match_file = tmp_path / "matching_results"
+    assert_rows(load_truth(spark, match_file), labelled.pair_rows(labelled.resolved))
+
+    report = command("master", *sources, "--match-file", match_file, "--output-dir", tmp_path)
+    clusters = components(labelled.records, labelled.resolved)
+    assert report == {"businesses": len({min(members) for members in clusters.values()})}
+    crosswalk = [(key, min(members)) for key, members in clusters.items()]
+    assert_rows(crosswalk_table(spark, str(tmp_path)).read(), crosswalk)
 
 
 def test_blocking_and_matching_as_two_jobs(spark, command, sources, labelled, tmp_path):
