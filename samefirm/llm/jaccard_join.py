@@ -4,14 +4,16 @@
    and documents with equal sets become one node.
 2. Nodes are filed under the signatures of their prefixes (:mod:`samefirm.llm.prefixes`).
 3. Each node is verified against one promising hub, which joins a group of near copies with as
-   many comparisons as it has members.
+   many comparisons as it has members. While that spares many pairs, it is repeated with new hubs.
 4. Nodes that share a signature but are not connected yet are verified too. A link that is never
    verified thus lies inside a component and cannot change it.
 """
 
 import hashlib
+import math
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ from samefirm.operators.clusters import connected_components
 from samefirm.operators.skew import join_many, join_one
 
 _BYTES_PER_WORD = 6
+# Up to this many undecided pairs for each posting, verifying them is cheaper than more hubs.
+_PAIRS_PER_POSTING = 16
 _PROFILE = (
     "doc_id long, text_hash long, size long, set_digest binary, shared array<long>, classes binary"
 )
@@ -111,21 +115,28 @@ class JaccardJoin:
         signed = sets.drop("set_digest").mapInArrow(
             self._postings, "signature long, node long, size long, reach long"
         )
-        postings = staged(signed, "postings")
-        roots = sets.selectExpr("set_digest", "node", "node AS root")
-        roots = _merged(roots, self._verified(_hub_pairs(postings), sets).select("node", "other"))
-        links = self._verified(_unconnected_pairs(postings, roots), sets)
-        return _merged(roots, links.select("root", "other_root").distinct()).drop("node")
+        postings = staged(signed, "postings").selectExpr("*", "node AS root", "false AS in_largest")
+        roots, pairs_before = sets.selectExpr("set_digest", "node", "node AS root"), math.inf
+        for attempt in count():
+            roots = _merged(roots, self._verified(_hub_pairs(postings, attempt), sets))
+            postings, n_pairs = _undecided(postings, roots)
+            if n_pairs <= _PAIRS_PER_POSTING * postings.count() or n_pairs > 0.9 * pairs_before:
+                break
+            pairs_before = n_pairs
+        if n_pairs:
+            roots = _merged(roots, self._verified(_unconnected_pairs(postings), sets))
+        return roots.drop("node")
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs of ``node`` and ``other`` that reach the threshold."""
+        """The two roots of those pairs of a ``node`` and an ``other`` that reach the threshold."""
         pairs = staged(pairs, "candidates")
         own = sets.select("node", "size", "shared")
         half = join_one(pairs, own.toDF("other", "other_size", "other_shared"), ["other"])
         both = join_one(half, own, ["node"], count_on=pairs)
         overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
         part, whole = self._ratio.as_integer_ratio()
-        return both.where(overlap * (whole + part) >= (F.col("size") + F.col("other_size")) * part)
+        is_linked = overlap * (whole + part) >= (F.col("size") + F.col("other_size")) * part
+        return both.where(is_linked).select("root", "other_root")
 
     def _shingle_sets(self, texts: pa.Array) -> Ragged:
         """The distinct shingle hashes of each text, in ascending order."""
@@ -187,46 +198,66 @@ class JaccardJoin:
                 )
 
 
-def _hub_pairs(postings: DataFrame) -> DataFrame:
+def _hub_pairs(postings: DataFrame, attempt: int) -> DataFrame:
     """At most one pair for each node: with the best hub among those of its signatures.
 
-    A signature's hub is the node with the most room for differences, such as the original of
-    many edited copies.
+    At first a signature's hub is the node with the most room for differences, such as the original
+    of many edited copies. Later it is drawn from the nodes outside the largest component.
     """
-    merit = F.expr("shiftleft(reach - size, 31) + shiftrightunsigned(xxhash64(node), 33)")
+    room = F.shiftleft(F.col("reach") - F.col("size"), 31) if attempt == 0 else 0
+    merit = room + F.shiftrightunsigned(F.xxhash64("node", F.lit(attempt)), 33)
+    merit = F.when(~F.col("in_largest"), merit)
     hubs = postings.groupBy("signature").agg(
         F.max_by("node", merit).alias("other"),
+        F.max_by("root", merit).alias("other_root"),
         F.max(merit).alias("merit"),
         F.count("*").alias("n_nodes"),
     )
-    filed = postings.select("signature", "node")
-    spokes = join_one(filed, hubs.where("n_nodes > 1"), ["signature"]).where("node != other")
-    return spokes.groupBy("node").agg(F.max_by("other", "merit").alias("other"))
+    filed = postings.select("signature", "node", "root")
+    return (
+        join_one(filed, hubs.where("n_nodes > 1"), ["signature"])
+        .where("root != other_root")
+        .groupBy("node", "root")
+        .agg(*(F.max_by(name, "merit").alias(name) for name in ("other", "other_root")))
+    )
 
 
-def _unconnected_pairs(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs from different components that share a signature and are within reach.
+def _undecided(postings: DataFrame, roots: DataFrame) -> tuple[DataFrame, float]:
+    """The postings that may still join two components, and a bound on the pairs that they make.
 
-    Only nodes outside a signature's largest component look for partners, so the pairs inside
-    a group of near copies are never formed.
+    Each gets its ``root``, and whether it is ``in_largest`` of its signature's components.
     """
-    rooted = join_one(postings, roots.drop("set_digest"), ["node"])
+    rooted = join_one(postings.drop("root", "in_largest"), roots.drop("set_digest"), ["node"])
+    extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
     mixed = (
         rooted.groupBy("signature", "root")
-        .count()
+        .agg(F.count("*").cast("double").alias("n"), *extremes)
         .groupBy("signature")
-        .agg(F.expr("max_by(root, count) AS largest"), F.count("*").alias("n_roots"))
-        .where("n_roots > 1")
+        .agg(F.max_by("root", "n"), F.expr("(sum(n) * sum(n) - sum(n * n)) / 2"), *extremes)
+        .toDF("signature", "largest", "n_pairs", "least_size", "most_reach")
+        .where("n_pairs > 0 AND least_size <= most_reach")
     )
-    open_postings = join_one(rooted, staged(mixed, "mixed"), ["signature"], count_on=postings)
-    open_postings = staged(open_postings, "open-postings")
-    fields = ["signature", "node", "root", "size", "reach"]
-    others = open_postings.select(*fields).toDF(
-        "signature", "other", "other_root", "other_size", "other_reach"
+    mixed = staged(mixed, "mixed-signatures")
+    within_reach = (
+        join_one(rooted, mixed, ["signature"], count_on=postings)
+        .where("least_size <= reach AND size <= most_reach")
+        .selectExpr(*rooted.columns, "root = largest AS in_largest")
     )
+    return staged(within_reach, "postings"), mixed.agg(F.sum("n_pairs")).first()[0] or 0
+
+
+def _unconnected_pairs(postings: DataFrame) -> DataFrame:
+    """The pairs from different components that share a signature and are within reach.
+
+    Only nodes outside a signature's largest component look for partners, so the pairs inside
+    a group of near copies are never formed.
+    """
+    fields = ("root", "size", "reach", "in_largest")
+    renamed = (f"{field} AS other_{field}" for field in fields)
+    others = postings.selectExpr("signature", "node AS other", *renamed)
     return (
-        join_many(open_postings.where("root != largest"), others, ["signature"])
-        .where("other_root = largest OR other_root < root")
+        join_many(postings.where("NOT in_largest"), others, ["signature"])
+        .where("other_in_largest OR other_root < root")
         .where("size <= other_reach AND other_size <= reach")
         .select("node", "root", "other", "other_root")
         .distinct()

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from samefirm.functions.ragged import Ragged
+from samefirm.llm.documents import staged
 from samefirm.llm.jaccard_join import JaccardJoin
 from samefirm.llm.prefixes import prefix_signatures
 from samefirm.llm.words import mix
@@ -101,6 +102,25 @@ def test_the_signatures_of_a_long_frequent_set_are_linear_in_number():
     assert sum(len(signatures.values) for signatures in found) < 3 * size
 
 
+def test_large_groups_are_joined_without_their_pairs(spark, monkeypatch):
+    n_rows = Counter()
+
+    def counted(frame, label):
+        table = staged(frame, label)
+        n_rows[label] += table.count()
+        return table
+
+    # Two templates that link with each other, though the copies of one do not link with the other.
+    templates = [words(218, "template")[start : start + 194] for start in (0, 24)]
+    texts = [own + [f"copy{n}-{k}" for k in range(9)] for n, own in enumerate(templates * 300)]
+    texts += templates
+    just_apart = [words(104, "passage") + [f"own{n}-{k}" for k in range(20)] for n in range(300)]
+    documents = documents_of(spark, enumerate(map(" ".join, texts + just_apart)))
+    monkeypatch.setattr("samefirm.llm.jaccard_join.staged", counted)
+    sizes = Counter(row.component_size for row in JaccardJoin().components(documents).collect())
+    assert sizes == {602: 602, 1: 300} and n_rows["candidates"] < 4 * 902
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(100, 0)
     rows = [(3, text), (2, text + " more"), (2, text + " more"), (None, text), (4, None), (5, "")]
