@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.batches import as_one_batch
 from samefirm.functions.ragged import Ragged
-from samefirm.llm.documents import part_count, text_bytes
+from samefirm.llm.documents import part_count, with_copy_numbers
 from samefirm.llm.words import as_binary, as_bytes, run_starts
 
 BLOCK_BYTES = 3_000_000
@@ -56,7 +56,7 @@ def map_with_counts(
     A block has ``doc_id``, ``text`` and ``text_hash``. Both passes read one shuffle of the texts.
     ``bytes_per_key`` is the usual length of text that yields a key, and sizes the buckets.
     """
-    size = text_bytes(texts)
+    texts, size = with_copy_numbers(texts, BLOCK_BYTES)
     bucket_bits = (part_count(texts, size / bytes_per_key, KEYS_PER_BUCKET) - 1).bit_length()
     dropped_bits = 32 - bucket_bits
 
@@ -72,7 +72,8 @@ def map_with_counts(
         whole_codes = buckets.view(np.uint64) << np.uint64(32) | codes
         return compute(as_one_batch(block), Counts(whole_codes, counts, dropped_bits))
 
-    block_no = F.pmod(F.xxhash64("doc_id", "text_hash"), part_count(texts, size, BLOCK_BYTES))
+    n_blocks = part_count(texts, size, BLOCK_BYTES)
+    block_no = F.pmod(F.xxhash64("doc_id", "text_hash", "copy"), n_blocks)
     blocks = texts.withColumn("text_hash", F.xxhash64("text")).withColumn("block", block_no)
     tallies = blocks.groupBy("block").applyInArrow(tally, _PACKED)
     totals = tallies.groupBy("bucket").applyInArrow(_repeated_keys, _PACKED)

@@ -17,6 +17,7 @@ SLICE_BYTES = 2_000_000
 # What a row counts for besides its text, so that very short texts come in bounded numbers too.
 ROW_BYTES = 64
 
+_COPIES_PER_TASK = 50_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,12 +42,34 @@ def kept_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents whose decision is ``kept``, each once and with all its columns."""
     chosen = decisions.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
     keyed = documents.select(row_key().alias("key"), F.struct("*").alias("document"))
-    return keyed.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+    return keyed.dropDuplicates(["key"]).join(chosen, "key", "left_semi").select("document.*")
 
 
-def text_bytes(texts: DataFrame) -> int:
-    """The real size of a table of texts, by which work on it is cut into parts."""
-    return texts.agg(F.sum(F.octet_length("text") + F.lit(ROW_BYTES))).first()[0] or 0
+def with_copy_numbers(texts: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
+    """Ids and texts made ready to be cut into parts of ``part_bytes``, and their size in bytes.
+
+    Nothing in a repeated row could send its copies to different parts. So if they would overfill
+    one, they are counted and made anew, each with its own number ``copy``. Other rows have 0.
+    """
+    keyed = texts.withColumn("key", row_key())
+    sizes = keyed.groupBy("key").agg(
+        F.count("*").alias("copies"), F.sum(F.octet_length("text") + ROW_BYTES).alias("bytes")
+    )
+    sizes, is_heavy = stored(sizes, "text-sizes"), F.expr(f"copies > 1 AND bytes > {part_bytes}")
+    n_bytes, n_heavy = sizes.agg(F.zeroifnull(F.sum("bytes")), F.count_if(is_heavy)).first()
+    if not n_heavy:
+        return texts.withColumn("copy", F.lit(0)), n_bytes
+
+    marked = join_one(keyed, stored(sizes.where(is_heavy), "repeated-rows"), ["key"], "left")
+    remade = (
+        marked.where("copies IS NOT NULL")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_TASK})) AS first")
+        .repartition("key", "first")
+        .withColumn("last", F.least("copies", F.col("first") + _COPIES_PER_TASK - 1))
+        .select(*texts.columns, F.explode(F.sequence("first", "last")).alias("copy"))
+    )
+    return remade.union(marked.where("copies IS NULL").select(*texts.columns, F.lit(0))), n_bytes
 
 
 def part_count(frame: DataFrame, amount: float, per_part: float) -> int:

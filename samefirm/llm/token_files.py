@@ -31,8 +31,8 @@ from samefirm.llm.documents import (
     id_and_text,
     part_count,
     staged,
-    text_bytes,
     text_udf,
+    with_copy_numbers,
     with_total_before,
 )
 from samefirm.llm.pieces import (
@@ -74,8 +74,9 @@ def write_tokens(
         ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
         return as_binary(Ragged(offsets + np.arange(len(offsets)), ended))
 
-    texts, order = id_and_text(documents), [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    n_files = part_count(texts, text_bytes(texts), text_bytes_per_file)
+    texts, size = with_copy_numbers(id_and_text(documents), text_bytes_per_file)
+    n_files = part_count(texts, size, text_bytes_per_file)
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "copy"]
     encoded = (
         texts.repartitionByRange(n_files, *order)
         .sortWithinPartitions(*order)

@@ -108,6 +108,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
 
     docs = given = documents_of(spark, [*rows, *toxic, exact_copy, near_copy])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     ids = [Counter(row[0] for row in rows_of(docs))]
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == given.columns
