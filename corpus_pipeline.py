@@ -19,8 +19,9 @@ from samefirm.llm.toxicity import ToxicityModel
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic. Without labels, all documents stay."""
-    return ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
+    """Drop what a model of the folder's labelled documents finds toxic; without any, nothing."""
+    model = ToxicityModel.fit(read_table(spark, sf_dir), read_table(spark, sf_dir, "labels"))
+    return model.drop_toxic(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
