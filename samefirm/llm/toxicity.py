@@ -37,6 +37,9 @@ THRESHOLD = 0.3
 STEM_BYTES = (4, 6)
 # How many times likelier than in clean documents a cue must be in toxic ones.
 CUE_LIFT = 5
+# In a document a word counts once, and a stem once for each of at most this many different words.
+WORDS_PER_STEM = 3
+CUE_SEARCHES = 2
 MOST_CUES = 100_000
 SNIPPET_TOKENS = 32
 
@@ -88,8 +91,9 @@ class ToxicityModel:
             .agg(F.min("text").alias("text")),
             "labelled-sample",
         )
-        cues = _find_cues(sample)
-        cues = np.union1d(cues, _find_cues(_unexplained(sample, cues)))
+        cues = np.empty(0, np.uint64)
+        for _ in range(CUE_SEARCHES):
+            cues = _more_cues(sample, cues)
         snippets = sample.mapInArrow(
             lambda batches: _tagged_snippets(batches, cues),
             "tokens array<string>, tags array<boolean>",
@@ -176,62 +180,61 @@ def _least_shingle(texts: pa.Array) -> pa.Array:
     return pa.array(least.view(np.int64))
 
 
-def _find_cues(sample: DataFrame) -> np.ndarray:
-    """The features that pass a likelihood-ratio test, corrected for the number of tests."""
-    counts = staged(
-        sample.mapInArrow(_document_counts, "feature long, toxic long, clean long")
-        .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where("toxic + clean > 2"),
-        "feature-counts",
+def _more_cues(sample: DataFrame, cues: np.ndarray) -> np.ndarray:
+    """``cues`` and the features that stand out in the toxic documents which have none of them.
+
+    That is a likelihood-ratio test against the clean documents, corrected for the number of tests.
+    The lift is taken over all toxic documents, or the language of the remaining ones would do.
+    """
+    sides = ("toxic", "unexplained", "clean")
+    partial = sample.mapInArrow(
+        lambda batches: _feature_counts(batches, cues),
+        "feature long, toxic long, unexplained long, clean long",
     )
-    n_toxic, n_clean, n_tests = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
-    if not n_toxic or not n_clean:
-        return np.empty(0, np.uint64)
+    counts = partial.groupBy("feature").sum(*sides).toDF("feature", *sides)
+    counts = staged(counts.where("toxic + clean > 2"), "feature-counts")
+    n_toxic, n_unexplained, n_clean, n_tests = counts.agg(*map(F.sum, sides), F.count("*")).first()
+    if not n_unexplained or not n_clean:
+        return cues
 
     def surprise(side: str, total: int) -> Column:
-        expected = (F.col("toxic") + F.col("clean")) * (total / (n_toxic + n_clean))
-        return F.col(side) * F.log(F.greatest(side, F.lit(1)) / expected)
+        expected = (F.col("unexplained") + F.col("clean")) * (total / (n_unexplained + n_clean))
+        return F.when(F.col(side) > 0, F.col(side) * F.log(F.col(side) / expected)).otherwise(0)
 
-    cues = (
+    found = (
         counts.where(F.col("toxic") / n_toxic >= CUE_LIFT * F.col("clean") / n_clean)
-        .withColumn("evidence", surprise("toxic", n_toxic) + surprise("clean", n_clean))
+        .where(F.col("toxic") > WORDS_PER_STEM)
+        .withColumn("evidence", surprise("unexplained", n_unexplained) + surprise("clean", n_clean))
         .where(F.col("evidence") >= math.log(n_tests / 3))
         .orderBy(F.desc("evidence"), "feature")
         .limit(MOST_CUES)
     )
-    return cues.toArrow()["feature"].to_numpy().view(np.uint64)
-
-
-def _unexplained(sample: DataFrame, cues: np.ndarray) -> DataFrame:
-    """The sample without the toxic documents that have a cue. Rarer cues stand out in the rest."""
-
-    def has_cue(texts: pa.Array) -> pa.Array:
-        features = _features(_tokens(texts))
-        return pa.array(sum_runs(_is_cue(features, cues), features.lengths) > 0)
-
-    return sample.where(~(F.col("toxic") & text_udf(has_cue, "boolean")))
+    return np.union1d(cues, found.toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _is_cue(features: Ragged, cues: np.ndarray) -> np.ndarray:
     return np.any([pd.Index(cues).get_indexer(kind) >= 0 for kind in features.items.T], axis=0)
 
 
-def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each feature of a batch, the toxic and the clean documents that have it."""
+def _feature_counts(
+    batches: Iterable[pa.RecordBatch], cues: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Each feature's count in a batch's toxic documents, those without a cue, and the clean."""
     for batch in evenly_sized(batches, SLICE_BYTES):
         features = _features(_tokens(batch["text"]))
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        has_cue = sum_runs(_is_cue(features, cues), features.lengths) > 0
+        sides = {"toxic": is_toxic, "unexplained": is_toxic & ~has_cue, "clean": ~is_toxic}
+
         numbers, distinct = pd.factorize(features.items.ravel())
-        rows = np.repeat(features.row_of_item(), features.items.shape[1])
-        numbers, rows = np.divmod(pd.unique(numbers * len(batch) + rows), len(batch))
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-        yield pa.record_batch(
-            {
-                "feature": distinct.view(np.int64),
-                "toxic": np.bincount(numbers[is_toxic], minlength=len(distinct)),
-                "clean": np.bincount(numbers[~is_toxic], minlength=len(distinct)),
-            }
-        )
+        uses = numbers.reshape(features.items.shape) * len(batch) + features.row_of_item()[:, None]
+        uses, n_words = np.unique(uses[~pd.Index(uses[:, 0]).duplicated()], return_counts=True)
+        numbers, rows = np.divmod(np.repeat(uses, n_words.clip(max=WORDS_PER_STEM)), len(batch))
+        counts = {
+            side: np.bincount(numbers[belongs[rows]], minlength=len(distinct))
+            for side, belongs in sides.items()
+        }
+        yield pa.record_batch({"feature": distinct.view(np.int64), **counts})
 
 
 def _tagged_snippets(
