@@ -4,8 +4,12 @@ Equal vectors become one node, which is filed under every filter that it passes.
 filters first carries only 16-byte sketches, so a vector is sent on only where a plausible partner
 waits. There the cosines are verified in double precision. A pair counts in the first filter that
 it shares, and tasks return link counts and spanning trees, never all the pairs of a group.
+
+Vectors within half the threshold's angle of one centre, a *ball*, are all linked with each other.
+A large group of near copies is found to be one, and its links are counted without comparing them.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -15,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.batches import as_one_batch, evenly_sized, split_by
-from samefirm.functions.ragged import Ragged
+from samefirm.functions.ragged import Ragged, sum_runs
 from samefirm.llm.cap_filters import CapFilters, sketch_radius, unit_rows
 from samefirm.llm.documents import part_count, staged
 from samefirm.llm.words import from_lists, mix, run_starts
@@ -68,17 +72,19 @@ class EmbeddingDedup:
         )
         nodes = staged(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-        verified = self._verify(self._plausible_postings(nodes), nodes)
-        grouped = join_one(usable.drop("embedding"), _groups(nodes, verified), ["digest"])
+        sparse, crowded = self._postings(nodes)
+        seats, balls = self._screened(sparse), nodes.selectExpr("node", "node AS ball").limit(0)
+        if crowded is not None:
+            balls = self._balls(crowded, nodes)
+            seats = seats.union(self._tiled(crowded, balls))
+        links = self._verify(seats, nodes, balls).union(_links_within(balls, nodes))
+        grouped = join_one(usable.drop("embedding"), _groups(nodes, links), ["digest"])
         alone = rows.where("digest IS NULL").selectExpr("vec_id", "0L", "vec_id")
         linked = grouped.select("vec_id", "n_links", "component_id")
         return linked.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
-    def _plausible_postings(self, nodes: DataFrame) -> DataFrame:
-        """Each ``node`` under each ``filter`` where it may have a partner, with its ``parts``.
-
-        A crowded filter is not screened, since that would compare all its sketches in one task.
-        """
+    def _postings(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Each ``node`` with its sketch under each ``filter``: in sparse ones, in crowded ones."""
         sized = nodes.select("node", "embedding", F.size("embedding").alias("dimension"))
         designs = {
             dimension: CapFilters.design(
@@ -87,45 +93,77 @@ class EmbeddingDedup:
             for dimension, count in sized.groupBy("dimension").count().collect()
         }
         decoded = sized.mapInArrow(
-            lambda batches: _postings(batches, designs),
-            "filter long, node long, high long, low long",
+            lambda batches: _decode(batches, designs), "filter long, node long, high long, low long"
         )
         postings = staged(decoded, "postings")
-        crowded = (
-            postings.groupBy("filter")
-            .agg(F.ceil(F.count("*") / self.tile_size).alias("parts"))
-            .where("parts > 1")
-        )
-        marked = join_one(postings, staged(crowded, "crowded-filters"), ["filter"], "left")
-        sparse = marked.where("parts IS NULL")
+        sizes = postings.groupBy("filter").count()
+        crowded = staged(sizes.where(F.col("count") > self.tile_size), "crowded-filters")
+        if crowded.isEmpty():
+            return postings, None
+        return tuple(join_one(postings, crowded, ["filter"], how) for how in ("anti", "semi"))
+
+    def _screened(self, sparse: DataFrame) -> DataFrame:
+        """A *seat* for each node whose sketch is close to another's in its filter.
+
+        A seat puts a ``node`` in a ``part`` of a ``filter``, to meet the first ``n_met`` parts.
+        """
         partners = sparse.toDF(*(f"other_{name}" for name in sparse.columns))
         is_close = F.expr(
             "filter = other_filter AND node != other_node AND bit_count(high ^ other_high)"
             f" + bit_count(low ^ other_low) <= {sketch_radius(self.threshold)}"
         )
-        plausible = sparse.join(partners, is_close, "left_semi").union(marked.where("parts > 1"))
-        return plausible.selectExpr("node", "filter", "coalesce(parts, 1) AS parts")
+        plausible = sparse.join(partners, is_close, "left_semi")
+        return plausible.selectExpr("node", "filter", "0L AS part", "1L AS n_met")
+
+    def _balls(self, crowded: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The ``ball`` of each ``node`` that lies near the first node of a crowded filter."""
+        firsts = crowded.groupBy("filter").agg(F.min("node").alias("ball"))
+        tried = join_one(crowded, staged(firsts, "centres"), ["filter"]).select("node", "ball")
+        tried, vectors = staged(tried.distinct(), "tried"), nodes.select("node", "embedding")
+        both = join_one(tried, vectors.toDF("ball", "centre"), ["ball"]).join(vectors, "node")
+        cosine = F.arrow_udf(_paired_cosines, "double")("embedding", "centre")
+        inside = both.where(cosine > math.cos(math.acos(self.threshold) / 2) + 1e-9)
+        return staged(inside.groupBy("node").agg(F.min("ball").alias("ball")), "balls")
+
+    def _tiled(self, crowded: DataFrame, balls: DataFrame) -> DataFrame:
+        """Seats in crowded filters. The parts of a filter's largest ball do not meet each other."""
+        members = crowded.select("node", "filter").join(balls, "node", "left")
+        layouts = (
+            members.groupBy("filter", "ball")
+            .agg(F.count("*").alias("n"), F.count("ball").alias("n_inner"))
+            .groupBy("filter")
+            .agg(
+                F.max_by("ball", "n_inner").alias("largest"),
+                F.ceil(F.max("n_inner") / self.tile_size).alias("inner"),
+                F.ceil((F.sum("n") - F.max("n_inner")) / self.tile_size).alias("outer"),
+            )
+        )
+        inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
+        is_inner = F.col("ball") == F.col("largest")
+        part = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+        n_met = F.when(is_inner, outer).otherwise(outer + inner)
+        laid_out = join_one(members, staged(layouts, "layouts"), ["filter"], count_on=crowded)
+        return laid_out.where(n_met > 0).select("node", "filter", part, n_met)
 
-    def _verify(self, postings: DataFrame, nodes: DataFrame) -> DataFrame:
+    def _verify(self, seats: DataFrame, nodes: DataFrame, balls: DataFrame) -> DataFrame:
         """Rows of a ``node``, ``n_links`` of its links, and a ``root`` that they lead to."""
-        lists = postings.groupBy("node").agg(
-            F.sort_array(F.collect_list(F.struct("filter", "parts"))).alias("filters"),
-            F.sum("parts").alias("n_cells"),
+        lists = seats.groupBy("node").agg(
+            F.sort_array(F.collect_list(F.struct("filter", "part", "n_met"))).alias("seats"),
+            F.sum("n_met").alias("n_cells"),
         )
-        filed = staged(lists.join(nodes.select("node", "embedding", "copies"), "node"), "filed")
+        vectors = nodes.select("node", "embedding", "copies")
+        filed = staged(lists.join(vectors, "node").join(balls, "node", "left"), "filed")
         n_components = filed.agg(F.sum(F.col("n_cells") * F.size("embedding"))).first()[0] or 0
         n_shards = part_count(filed, n_components, _COMPONENTS_PER_SHARD)
         cells = (
-            filed.selectExpr("*", "posexplode(filters) AS (n, own)")
-            .selectExpr("*", "pmod(xxhash64(node), own.parts) AS part")
-            .selectExpr("*", "explode(sequence(0, own.parts - 1)) AS other_part")
+            filed.selectExpr("*", "posexplode(seats) AS (n, own)")
+            .selectExpr("*", "explode(sequence(0, own.n_met - 1)) AS met")
             .selectExpr(
-                "xxhash64(own.filter, least(part, other_part), greatest(part, other_part)) AS cell",
-                "int(sign(part - other_part)) AS side",
-                "slice(filters.filter, 1, n) AS earlier",
-                "node",
-                "copies",
-                "embedding",
+                "xxhash64(own.filter, least(own.part, met), greatest(own.part, met)) AS cell",
+                "int(sign(own.part - met)) AS side",
+                "slice(seats.filter, 1, n) AS earlier",
+                "coalesce(ball, -1 - node) AS ball",
+                *vectors.columns,
             )
         )
         verified = (
@@ -139,7 +177,7 @@ class EmbeddingDedup:
         return staged(verified, "verified")
 
 
-def _postings(
+def _decode(
     batches: Iterable[pa.RecordBatch], designs: Mapping[int, CapFilters]
 ) -> Iterator[pa.RecordBatch]:
     for batch in evenly_sized(batches, 500_000):
@@ -154,9 +192,20 @@ def _postings(
             )
 
 
+def _paired_cosines(left: pa.Array, right: pa.Array) -> pa.Array:
+    def units(lists: pa.Array) -> np.ndarray:
+        vectors = from_lists(lists)
+        rows, values = vectors.row_of_item(), vectors.items.astype(float)
+        values /= np.maximum.reduceat(np.abs(values), vectors.offsets[:-1])[rows]
+        return values / np.sqrt(sum_runs(values**2, vectors.lengths))[rows]
+
+    return pa.array(sum_runs(units(left) * units(right), left.value_lengths().to_numpy()))
+
+
 def _verify_cells(members: pa.RecordBatch, threshold: float) -> pa.Table:
     """Compare the two sides of each cell, or all its members if it has only side 0."""
-    nodes, copies, sides = (members[name].to_numpy() for name in ("node", "copies", "side"))
+    columns = members.select(["node", "copies", "side", "ball"]).columns
+    nodes, copies, sides, balls = (column.to_numpy() for column in columns)
     vectors, earlier = from_lists(members["embedding"]), from_lists(members["earlier"])
     n_links, roots = np.zeros(len(nodes), np.int64), nodes.copy()
     firsts = np.flatnonzero(run_starts(members["cell"].to_numpy()))
@@ -164,10 +213,13 @@ def _verify_cells(members: pa.RecordBatch, threshold: float) -> pa.Table:
         rows = rows[np.argsort(nodes[rows])]
         components = vectors.items[vectors.locate(rows)[0]]
         units = unit_rows(components.astype(float).reshape(len(rows), -1))
-        linked = np.triu(units @ units.T >= threshold, 1) & (sides[rows, None] == -sides[rows])
-        if linked.any():
-            linked &= ~_have_met(earlier, rows)
-            linked |= linked.T
+        left, right = np.flatnonzero(sides[rows] <= 0), np.flatnonzero(sides[rows] >= 0)
+        close = units[left] @ units[right].T >= threshold
+        close &= balls[rows[left], None] != balls[rows[right]]
+        if close.any():
+            linked = np.zeros((len(rows), len(rows)), bool)
+            linked[np.ix_(left, right)] = close
+            linked = (linked | linked.T) & ~_have_met(earlier, rows)
             n_links[rows] = linked @ copies[rows]
             roots[rows] = nodes[rows[_first_reachable(linked)]]
     return pa.table({"node": nodes, "n_links": n_links, "root": roots}).filter(n_links > 0)
@@ -193,10 +245,18 @@ def _first_reachable(linked: np.ndarray) -> np.ndarray:
         firsts = lowered[lowered]
 
 
-def _groups(nodes: DataFrame, verified: DataFrame) -> DataFrame:
+def _links_within(balls: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each node of a ball, its links to all the others, and the first of them as its root."""
+    members = balls.join(nodes.select("node", "copies"), "node")
+    totals = members.groupBy("ball").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
+    joined = join_one(members, totals, ["ball"], count_on=balls)
+    return joined.selectExpr("node", "n - copies AS n_links", "root")
+
+
+def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``digest``: ``n_links``, its own copies included, and ``component_id``."""
-    degrees = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    trees = verified.where("node != root").select("node", "root").distinct()
+    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    trees = links.where("node != root").select("node", "root").distinct()
     placed = (
         nodes.join(degrees, "node", "left")
         .join(connected_components(trees), "node", "left")

@@ -66,7 +66,8 @@ def test_groups_and_chains_equal_brute_force(spark, no_broadcast, tile_size):
     chain = [centres[1:2]]
     for _ in range(20):
         chain.append(at_cosine(chain[-1], 0.93, random))
-    vectors = np.vstack([centres, group, *chain, np.repeat(group[:2], 40, axis=0)])
+    tight = at_cosine(np.repeat(np.vstack([centres[0], group[0], centres[2]]), 70, 0), 0.99, random)
+    vectors = np.vstack([centres, group, *chain, tight, tight[:9], np.repeat(group[:2], 40, 0)])
 
     reachable = linked = vectors @ vectors.T >= 0.9
     for _ in range(6):
@@ -77,6 +78,15 @@ def test_groups_and_chains_equal_brute_force(spark, no_broadcast, tile_size):
     assert_rows(dedup.components(embeddings_of(spark, enumerate(vectors))), expected)
 
 
+def test_a_large_group_of_near_copies_is_counted_without_its_pairs(spark):
+    random = np.random.default_rng(4)
+    others = unit_rows(random.normal(size=(300, 32)))
+    group = at_cosine(np.repeat(others[:1], 10_000, axis=0), 0.999, random)
+    result = EmbeddingDedup().components(embeddings_of(spark, enumerate([*others[1:], *group])))
+    counts = result.groupBy("n_links", "kept").count()
+    assert_rows(counts, [(0, True, 299), (9_999, True, 1), (9_999, False, 9_999)])
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(unusable * 2, 10))
