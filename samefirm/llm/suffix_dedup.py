@@ -168,7 +168,7 @@ class SuffixDedup:
             .agg(F.min("place").alias("first"), F.max("place").alias("last"))
             .where("first != last")
         )
-        return join_one(windows, repeated, ["window"]).selectExpr(
+        return join_one(windows, staged(repeated, "repeated-windows"), ["window"]).selectExpr(
             "place.doc_id",
             "place.text_hash",
             "place.start",
