@@ -6,6 +6,7 @@ epoch reads the blocks in a new order until the source's quota of the budget is
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,8 +50,10 @@ class TemperatureMix:
         """The drawn documents with all their columns, each as often as it is drawn."""
         return self.schedule(documents, tokens).select("document.*")
 
-    def schedule(self, documents: DataFrame, tokens: Column | None = None) -> DataFrame:
-        """A row for each draw: the whole ``document``, its ``n_tokens`` and ``epoch``, its
+    def schedule(
+        self, documents: DataFrame, tokens: Column | None = None, columns: Sequence[str] = ("*",)
+    ) -> DataFrame:
+        """A row for each draw: the ``columns`` of its ``document``, ``n_tokens``, ``epoch``, its
         ``start`` among the tokens drawn from its source, ``progress``, ``weight`` and ``exponent``.
 
         Sorting by ``progress``, from 0 to 1, interleaves the sources at their weights. A document
@@ -62,7 +65,7 @@ class TemperatureMix:
             F.xxhash64("source").alias("source_key"),
             (word_count() if tokens is None else tokens).cast("long").alias("n_tokens"),
             F.xxhash64(F.lit(self.seed), "doc_id", "text").alias("draw"),
-            F.struct("*").alias("document"),
+            F.struct(*columns).alias("document"),
         )
         sizes = stored(rows.drop("document"), "document-sizes").where("n_tokens > 0")
         sources = self._plan_sources(sizes)

@@ -39,8 +39,8 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws that fill a budget of 80% of all words, with the sources nearly evened out."""
-    draws = TemperatureMix().schedule(read_table(spark, data_dir))
-    return draws.select("document.doc_id", "document.source", *draws.columns[1:])
+    draws = TemperatureMix().schedule(read_table(spark, data_dir), columns=["doc_id", "source"])
+    return draws.select("document.*", *draws.columns[1:])
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
