@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from samefirm.functions.batches import as_one_batch
@@ -23,6 +23,8 @@ from samefirm.llm.words import as_binary, as_bytes, run_starts
 BLOCK_BYTES = 3_000_000
 KEYS_PER_BUCKET = 1_500_000
 
+_GROUPS_PER_TASK = 4
+_MOST_TASKS = 1_000_000
 _PACKED = "block long, bucket long, codes binary, counts binary"
 _MOST_COUNTED = np.iinfo(np.uint16).max
 
@@ -75,12 +77,23 @@ def map_with_counts(
     n_blocks = part_count(texts, size, BLOCK_BYTES)
     block_no = F.pmod(F.xxhash64("doc_id", "text_hash", "copy"), n_blocks)
     blocks = texts.withColumn("text_hash", F.xxhash64("text")).withColumn("block", block_no)
-    tallies = blocks.groupBy("block").applyInArrow(tally, _PACKED)
-    totals = tallies.groupBy("bucket").applyInArrow(_repeated_keys, _PACKED)
-    answered = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+    by_block = grouped_in_turn(blocks, "block", n_blocks)
+    by_bucket = grouped_in_turn(by_block.applyInArrow(tally, _PACKED), "bucket", 1 << bucket_bits)
+    totals = by_bucket.applyInArrow(_repeated_keys, _PACKED)
+    answered = by_block.cogroup(grouped_in_turn(totals, "block", n_blocks))
     return answered.applyInArrow(with_counts, schema)
 
 
+def grouped_in_turn(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Rows grouped by a ``number`` below ``n_groups``, with equally many groups in each task.
+
+    Hashing so few and so large groups would give some tasks several times their share.
+    """
+    n_tasks = min(part_count(rows, n_groups, _GROUPS_PER_TASK), _MOST_TASKS)
+    dealt = rows.withColumn("task", (F.col(number) % n_tasks).cast("int"))
+    return dealt.repartitionById(n_tasks, "task").groupBy(number, "task")
+
+
 def _repeated_keys(tallies: pa.Table) -> pa.Table:
     """Add up one bucket's tallies, and answer each block for its keys that are not unique."""
     blocks, codes, counts = _unpack(tallies, "block")

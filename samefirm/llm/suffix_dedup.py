@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.batches import as_one_batch, evenly_sized
 from samefirm.functions.ragged import Ragged, spans
-from samefirm.llm.corpus_counts import Counts, map_with_counts
+from samefirm.llm.corpus_counts import Counts, grouped_in_turn, map_with_counts
 from samefirm.llm.documents import SLICE_BYTES, id_and_text, part_count, row_key, staged
 from samefirm.llm.sparse_suffixes import extend_matches, minimisers
 from samefirm.llm.words import Words, as_binary, as_bytes, as_lists, hash_windows, run_starts
@@ -70,12 +70,13 @@ class SuffixDedup:
         suffixes = staged(retained, "suffixes")
 
         n_buckets = part_count(suffixes, suffixes.count(), SUFFIXES_PER_BUCKET)
-        sorted_matches = (
+        bucketed = (
             suffixes.where("size(windows) = 0")
             .drop("first_window", "windows")
             .withColumn("bucket", F.pmod(F.xxhash64("anchor"), n_buckets))
-            .groupBy("bucket")
-            .applyInArrow(lambda bucket: self._match_bucket(as_one_batch(bucket)), _MATCH)
+        )
+        sorted_matches = grouped_in_turn(bucketed, "bucket", n_buckets).applyInArrow(
+            lambda bucket: self._match_bucket(as_one_batch(bucket)), _MATCH
         )
         matches = (
             sorted_matches.union(self._match_crowded(suffixes))

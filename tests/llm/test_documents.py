@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from samefirm.llm import corpus_counts, documents
 from samefirm.llm.words import Words
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 from tests.llm.corpora import documents_of, prose
 
 
@@ -27,7 +27,10 @@ def test_blocks_stay_small_and_learn_the_counts_of_the_whole_corpus(spark, monke
 
     texts = documents.id_and_text(documents_of(spark, rows))
     schema = "text string, n long, n_rows long"
-    counted = rows_of(corpus_counts.map_with_counts(texts, keys_of, count_first_words, schema, 6))
+    result = corpus_counts.map_with_counts(texts, keys_of, count_first_words, schema, 6)
+    counted = result.collect()
+    final_plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange [doc_id" in final_plan and "hashpartitioning(block" not in final_plan
     truth = Counter(word for _, text in rows for word in text.split())
     expected = [(text, truth[text.split()[0]]) for _, text in rows]
     assert sorted(row[:2] for row in counted) == sorted(expected)
