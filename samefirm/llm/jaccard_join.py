@@ -117,10 +117,11 @@ class JaccardJoin:
         )
         postings = staged(signed, "postings").selectExpr("*", "node AS root", "false AS in_largest")
         roots, pairs_before = sets.selectExpr("set_digest", "node", "node AS root"), math.inf
+        affordable = _PAIRS_PER_POSTING * postings.count()
         for attempt in count():
             roots = _merged(roots, self._verified(_hub_pairs(postings, attempt), sets))
             postings, n_pairs = _undecided(postings, roots)
-            if n_pairs <= _PAIRS_PER_POSTING * postings.count() or n_pairs > 0.9 * pairs_before:
+            if n_pairs <= affordable or n_pairs > 0.9 * pairs_before:
                 break
             pairs_before = n_pairs
         if n_pairs:
@@ -213,9 +214,9 @@ def _hub_pairs(postings: DataFrame, attempt: int) -> DataFrame:
         F.max(merit).alias("merit"),
         F.count("*").alias("n_nodes"),
     )
-    filed = postings.select("signature", "node", "root")
+    hubs = staged(hubs.where("n_nodes > 1"), "hubs")
     return (
-        join_one(filed, hubs.where("n_nodes > 1"), ["signature"])
+        join_one(postings.select("signature", "node", "root"), hubs, ["signature"])
         .where("root != other_root")
         .groupBy("node", "root")
         .agg(*(F.max_by(name, "merit").alias(name) for name in ("other", "other_root")))
