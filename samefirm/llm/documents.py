@@ -39,9 +39,12 @@ def row_key() -> Column:
 
 
 def kept_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents whose decision is ``kept``, each once and with all its columns."""
-    chosen = decisions.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
-    keyed = documents.select(row_key().alias("key"), F.struct("*").alias("document"))
+    """The documents whose decision is ``kept``, each once and with all its columns.
+
+    The key is a text so that both steps share one shuffle; structs would be cast for the join.
+    """
+    chosen = decisions.where("kept").selectExpr("string(struct(doc_id, text_hash)) AS key")
+    keyed = documents.select(row_key().cast("string").alias("key"), F.struct("*").alias("document"))
     return keyed.dropDuplicates(["key"]).join(chosen, "key", "left_semi").select("document.*")
 
 
