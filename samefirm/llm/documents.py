@@ -59,20 +59,29 @@ def with_copy_numbers(texts: DataFrame, part_bytes: int) -> tuple[DataFrame, int
         F.count("*").alias("copies"), F.sum(F.octet_length("text") + ROW_BYTES).alias("bytes")
     )
     sizes, is_heavy = stored(sizes, "text-sizes"), F.expr(f"copies > 1 AND bytes > {part_bytes}")
-    n_bytes, n_heavy = sizes.agg(F.zeroifnull(F.sum("bytes")), F.count_if(is_heavy)).first()
-    if not n_heavy:
+    heavy_copies = F.sum(F.when(is_heavy, F.col("copies")))
+    n_bytes, n_copies = sizes.agg(F.zeroifnull(F.sum("bytes")), heavy_copies).first()
+    if not n_copies:
         return texts.withColumn("copy", F.lit(0)), n_bytes
 
     marked = join_one(keyed, stored(sizes.where(is_heavy), "repeated-rows"), ["key"], "left")
-    remade = (
-        marked.where("copies IS NOT NULL")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_TASK})) AS first")
-        .repartition("key", "first")
+    counted = marked.where("copies IS NOT NULL").distinct()
+    remade = numbered_copies(counted, "key", n_copies).select(*texts.columns, "copy")
+    return remade.union(marked.where("copies IS NULL").select(*texts.columns, F.lit(0))), n_bytes
+
+
+def numbered_copies(counted: DataFrame, key: str, n_copies: int) -> DataFrame:
+    """Each row as often as it has ``copies``, ``n_copies`` in all, with its number ``copy``.
+
+    The number of tasks is stated, or Spark would see how few rows go in and leave them to one.
+    """
+    return (
+        counted.selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_TASK})) AS first")
+        .repartition(part_count(counted, n_copies, _COPIES_PER_TASK), key, "first")
         .withColumn("last", F.least("copies", F.col("first") + _COPIES_PER_TASK - 1))
-        .select(*texts.columns, F.explode(F.sequence("first", "last")).alias("copy"))
+        .withColumn("copy", F.explode(F.sequence("first", "last")))
+        .drop("copies", "first", "last")
     )
-    return remade.union(marked.where("copies IS NULL").select(*texts.columns, F.lit(0))), n_bytes
 
 
 def part_count(frame: DataFrame, amount: float, per_part: float) -> int:

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from samefirm.llm.documents import whole_text, with_total_before
-from samefirm.operators.skew import BROADCAST_ROWS
+from samefirm.llm.documents import numbered_copies, whole_text, with_total_before
+from samefirm.operators.skew import BROADCAST_ROWS, join_one
 from samefirm.workspace import stored
 
 # One job evaluates every midpoint that the next five halvings of the exponent's interval can need.
@@ -67,7 +67,8 @@ class TemperatureMix:
             F.xxhash64(F.lit(self.seed), "doc_id", "text").alias("draw"),
             F.struct(*columns).alias("document"),
         )
-        sizes = stored(rows.drop("document"), "document-sizes").where("n_tokens > 0")
+        rows, sizes = self._with_copies_apart(rows)
+        sizes = sizes.where("n_tokens > 0")
         sources = self._plan_sources(sizes)
         in_blocks = self._with_blocks(rows, sources).select(*rows.columns, "block")
         drawn = in_blocks.join(self._plan_blocks(sizes, sources), ["source_key", "block"])
@@ -87,6 +88,33 @@ class TemperatureMix:
             .select("document", "n_tokens", "epoch", "start", "progress", "weight", "exponent")
         )
 
+    def _with_copies_apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows, and a stored table of all but their ``document``.
+
+        Rows that are equal in id and text have one ``draw`` and so share a block. Where they
+        would overfill it, they are counted and made anew, each with a draw of its own.
+        """
+        sizes = stored(rows.drop("document"), "document-sizes")
+        totals = sizes.groupBy("draw").agg(
+            F.count("*").alias("copies"), F.sum(F.greatest("n_tokens", F.lit(1))).alias("tokens")
+        )
+        heavy = totals.where(f"copies > 1 AND tokens > {self.block_tokens}")
+        heavy = stored(heavy, "repeated-rows")
+        n_copies = heavy.agg(F.sum("copies")).first()[0]
+        if not n_copies:
+            return rows, sizes
+
+        repeated, others = (
+            join_one(rows, heavy.select("draw"), ["draw"], how, count_on=sizes)
+            for how in ("left_semi", "left_anti")
+        )
+        counted = repeated.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        counted = counted.withColumn("draw", F.xxhash64("draw", F.col("document").cast("string")))
+        remade = numbered_copies(counted, "draw", n_copies)
+        remade = remade.withColumn("draw", F.xxhash64("draw", "copy")).drop("copy")
+        rows = others.unionByName(remade)
+        return rows, stored(rows.drop("document"), "document-sizes")
+
     def _plan_sources(self, sizes: DataFrame) -> DataFrame:
         """The ``weight``, the ``quota`` of tokens and the number of blocks of each source."""
         totals = sizes.groupBy("source_key").agg(

@@ -81,6 +81,20 @@ def test_mixing_keeps_all_columns_and_runs_no_python(spark):
     assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_the_copies_of_a_much_repeated_row_are_spread_over_blocks(spark, set_conf, threshold):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = [(n, prose(5, n), "aa", "only") for n in range(1_000)]
+    rows += [(None, "said again", lang, "only") for lang in ("aa", "aa", None)] * 200
+    documents = documents_of(spark, rows).withColumn("tags", F.expr("map('lang', lang)"))
+    draws = TemperatureMix(1.0, block_tokens=100).schedule(documents).orderBy("start").collect()
+
+    assert Counter(draw.document[:4] for draw in draws) == Counter(rows)
+    assert [draw.start for draw in draws[1:]] == [d.start + d.n_tokens for d in draws[:-1]]
+    for first in range(0, len(draws), 400):
+        assert 100 < sum(draw.document.doc_id is None for draw in draws[first : first + 400]) < 200
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_table_without_tokens_gives_no_draws(spark, rows):
     assert TemperatureMix().mix(documents_of(spark, rows)).count() == 0
