@@ -3,7 +3,8 @@
 The index is cut into shards by digest. A shard has a cuckoo filter of two to four bytes a text,
 and a bucket of entries with the whole SHA-256 of each text's content. A digest that misses the
 filter is new without a look at the bucket; a hit is verified there. A filter that overflows is
-rebuilt at twice the size from the digests in its bucket.
+rebuilt at twice the size from the digests in its bucket. Before any document is dropped, the
+contents of the hits are bucketed by digest and compared as well.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from samefirm.llm.cuckoo import CuckooFilter
-from samefirm.llm.documents import id_and_text, kept_documents, part_count
+from samefirm.llm.documents import id_and_text, kept_documents, part_count, staged
 from samefirm.llm.words import as_bytes, run_starts
 from samefirm.operators.skew import join_one
 from samefirm.workspace import stored, stored_apart
@@ -31,16 +32,23 @@ _FILTER = "shard long, slots binary"
 _BEST_FIRST = [("keep_chars", "descending"), ("keep_id", "ascending"), ("keep_row", "ascending")]
 
 
-def content_digest(text: Column) -> Column:
-    """The SHA-256, as bytes, of a text without its ASCII white space."""
-    return F.unhex(F.sha2(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""), 256))
+def content_of(text: Column) -> Column:
+    """A text without its ASCII white space. Plain replacements spare decoding it for a pattern."""
+    for space in " \t\n\v\f\r":
+        text = F.replace(text, F.lit(space))
+    return text
+
+
+def content_digest(content: Column) -> Column:
+    """The SHA-256 of a content, as bytes."""
+    return F.unhex(F.sha2(content, 256))
 
 
 def digest_documents(documents: DataFrame) -> DataFrame:
     """What the index needs to know of each document, stored so that its ``row_no`` is fixed."""
     digests = id_and_text(documents).select(
         "doc_id",
-        content_digest(F.col("text")).alias("digest"),
+        content_digest(content_of(F.col("text"))).alias("digest"),
         F.length("text").cast("long").alias("n_chars"),
         F.xxhash64("text").alias("text_hash"),
         F.monotonically_increasing_id().alias("row_no"),
@@ -126,16 +134,21 @@ class DigestIndex:
         )
 
 
-def find_copies(documents: DataFrame) -> DataFrame:
+def find_copies(documents: DataFrame, compare_contents: bool = True) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, ``text_hash``.
 
     Texts are copies if they are equal without their ASCII white space, so null, empty and blank
     texts form one group. The row with the most code points stays, then the smallest id, a null id
     last. Repeated rows all count towards ``group_size``, and exactly one row of a group is kept.
+
+    Different contents under one digest raise a ``ValueError``. Without ``compare_contents`` the
+    digest is trusted, which saves reading the texts a second time.
     """
     digests = digest_documents(documents)
     index = DigestIndex.empty(documents.sparkSession).insert(digests)
     groups = stored(index.lookup(digests).where("group_size > 1"), "copy-groups")
+    if compare_contents:
+        _verify_contents(documents, join_one(digests, groups, ["digest"], "left_semi"))
     return join_one(digests, groups, ["digest"], "left").selectExpr(
         "doc_id",
         "if(group_size IS NULL, doc_id, keep_id) AS keep_id",
@@ -146,9 +159,27 @@ def find_copies(documents: DataFrame) -> DataFrame:
     )
 
 
-def drop_copies(documents: DataFrame) -> DataFrame:
+def drop_copies(documents: DataFrame, compare_contents: bool = True) -> DataFrame:
     """The documents that :func:`find_copies` keeps, with all their columns."""
-    return kept_documents(documents, find_copies(documents))
+    return kept_documents(documents, find_copies(documents, compare_contents))
+
+
+def _verify_contents(documents: DataFrame, hits: DataFrame) -> None:
+    """Raise if the texts of the ``hits`` have more than one content for a digest.
+
+    Equal contents fall together before their shuffle, so no task receives a whole group of copies.
+    """
+    wanted = staged(hits.select("text_hash").distinct(), "hit-texts")
+    texts = id_and_text(documents).select("text", F.xxhash64("text").alias("text_hash"))
+    buckets = (
+        join_one(texts, wanted, ["text_hash"], "left_semi", count_on=hits)
+        .select(content_of(F.col("text")).alias("content"))
+        .distinct()
+        .groupBy(content_digest(F.col("content")).alias("digest"))
+        .count()
+    )
+    if clash := staged(buckets.where("count > 1"), "digest-clashes").first():
+        raise ValueError(f"different texts have the digest {clash.digest.hex()}")
 
 
 def _filter_keys(rows: pa.Table) -> np.ndarray:
