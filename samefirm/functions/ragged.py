@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # Table rows gathered in one step; few enough to stay in the processor's cache.
 _ROWS_AT_ONCE = 2048
@@ -23,6 +24,11 @@ def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def places_in_runs(groups: np.ndarray) -> np.ndarray:
+    """How many equal entries come before each entry of sorted ``groups``."""
+    return np.arange(len(groups)) - groups.searchsorted(groups)
+
+
 class Ragged(NamedTuple):
     """Rows of unequal length: row ``n`` is ``items[offsets[n]:offsets[n + 1]]``."""
 
@@ -56,6 +62,10 @@ class Ragged(NamedTuple):
         lengths = self.offsets[rows + 1] - starts
         return spans(starts, lengths), lengths
 
+    def to_arrow(self) -> pa.ListArray:
+        """One Arrow list for each row."""
+        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.items)
+
     def without(self, item: int) -> "Ragged":
         """The same rows with every occurrence of ``item`` left out."""
         kept = np.flatnonzero(self.items != item)

@@ -9,8 +9,7 @@ import pyarrow as pa
 
 from samefirm.columns import RANK_DECIMALS
 from samefirm.functions.grams import (
-    NO_GRAM,
-    CutTexts,
+    TextSums,
     Vectors,
     Vocabulary,
     cut_texts,
@@ -18,7 +17,7 @@ from samefirm.functions.grams import (
     unit_vectors,
     vectorize,
 )
-from samefirm.functions.ragged import Ragged, RowSums
+from samefirm.functions.ragged import places_in_runs
 
 # Estimates round an anchor's weights to multiples of 1 / _SCALE, so that they add up in 16 bits.
 _SCALE = 256
@@ -27,35 +26,6 @@ _ANCHORS_AT_ONCE = 128
 _GROUPS_PER_NEIGHBOUR = 12
 
 
-class _TextSums:
-    """For each text, the sum of the table rows of all its grams, at row ``place[text]``.
-
-    Texts share tokens and tokens share windows, so sums are built up level by level over the
-    distinct ones. That takes a fifth of the additions.
-    """
-
-    def __init__(self, cut: CutTexts):
-        # A window's longest listed gram determines its others, so it can stand for the window.
-        longest = np.full(len(cut.window_grams), NO_GRAM)
-        for numbers in cut.window_grams.T:
-            longest = np.where(numbers == NO_GRAM, longest, numbers)
-        with_prefixes = np.full((len(cut.grams) + 1, cut.window_grams.shape[1]), NO_GRAM)
-        with_prefixes[longest] = cut.window_grams
-        listed = with_prefixes != NO_GRAM
-        windows = Ragged.from_lengths(listed.sum(axis=1), with_prefixes[listed])
-        tokens = Ragged(cut.token_windows.offsets, longest[cut.token_windows.items])
-
-        self.place, self._levels = np.arange(len(cut.grams)), []
-        for index in (windows, tokens.without(NO_GRAM), cut.text_tokens):
-            self._levels.append(RowSums(index, self.place))
-            self.place = self._levels[-1].place
-
-    def __call__(self, table: np.ndarray) -> np.ndarray:
-        for level in self._levels:
-            table = level(table)
-        return table
-
-
 class _Pool:
     """The pool texts of a tile, ready to have their cosines with some anchors estimated."""
 
@@ -63,7 +33,7 @@ class _Pool:
         cut = cut_texts(texts, vocabulary.sizes, vocabulary.grams)
         self.vectors = unit_vectors(cut, vocabulary.idf)
         self._idf = vocabulary.idf
-        self._sums = _TextSums(cut)
+        self._sums = TextSums(cut)
         self.text_of_row = np.argsort(self._sums.place)
         norms = self.vectors.norms[self.text_of_row]
         self._to_cosine = (1 / (_SCALE * norms.clip(1))).astype(np.float32)[:, None]
@@ -75,7 +45,7 @@ class _Pool:
         self._long_rows = np.flatnonzero(largest_sum > np.iinfo(np.uint16).max)
         self._long_type = np.min_scalar_type(int(largest_sum.max()) + 1)
         long_texts = texts.take(self.text_of_row[self._long_rows])
-        self._long_sums = _TextSums(cut_texts(long_texts, vocabulary.sizes, vocabulary.grams))
+        self._long_sums = TextSums(cut_texts(long_texts, vocabulary.sizes, vocabulary.grams))
 
     def estimate(self, anchors: Vectors, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Estimated cosines, one column per anchor, and how far off each column can be.
@@ -118,11 +88,6 @@ def _contenders(
     return text_of_row[rows], columns
 
 
-def _first_of_each(groups: np.ndarray, k: int) -> np.ndarray:
-    """A mask of the first ``k`` entries of each run in sorted ``groups``."""
-    return np.arange(len(groups)) - groups.searchsorted(groups) < k
-
-
 def top_cosines(
     anchor_texts: pa.Array, pool_texts: pa.Array, vocabulary: Vocabulary, k: int
 ) -> tuple[np.ndarray, ...]:
@@ -135,7 +100,7 @@ def top_cosines(
     # Copies of a text tie, so only the first k of them can be among the nearest.
     copy_of = pool_texts.dictionary_encode().indices.to_numpy()
     by_text = np.argsort(copy_of, kind="stable")
-    eligible = np.sort(by_text[_first_of_each(copy_of[by_text], k)])
+    eligible = np.sort(by_text[places_in_runs(copy_of[by_text]) < k])
     pool = _Pool(pool_texts.take(eligible), vocabulary)
     anchors = vectorize(anchor_texts, vocabulary)
     k = min(k, len(eligible))
@@ -146,6 +111,6 @@ def top_cosines(
         record, column = _contenders(*pool.estimate(anchors, rows), pool.text_of_row, k)
         cosines = paired_dots(anchors, rows[column], pool.vectors, record, len(vocabulary.idf))
         ranked = np.lexsort((record, -cosines.round(RANK_DECIMALS), column))
-        best = ranked[_first_of_each(column[ranked], k)]
+        best = ranked[places_in_runs(column[ranked]) < k]
         found.append((rows[column[best]], eligible[record[best]], cosines[best]))
     return tuple(map(np.concatenate, zip(*found)))

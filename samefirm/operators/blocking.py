@@ -9,7 +9,7 @@ from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, ID, PAIR, SOURCE, TEXT
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.neighbours import TOP_K, nearest_neighbours
 from samefirm.operators.skew import broadcast_if_small, fits_broadcast, join_many
-from samefirm.operators.word_search import approximate_neighbours
+from samefirm.operators.word_search import WordSearch
 from samefirm.workspace import checkpointed
 
 # The kinds of name key, and the column that holds each.
@@ -18,8 +18,11 @@ BLOCKING_FIELDS = [*NAME_KEYS.values(), TEXT]
 # The key comes first because Spark sorts fastest when the first column varies.
 BLOCK = ["block_key", COUNTRY, "key_kind"]
 
+# Kinds of key, each with the column or the expression that gives it.
+Keys = Mapping[str, Column | str]
 
-def _memberships(corpus: Corpus, keys: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+
+def _memberships(corpus: Corpus, keys: Keys) -> tuple[DataFrame, DataFrame]:
     """Anchors and pool records with one row for each block that they are in."""
     by_kind = F.create_map(*(part for kind, key in keys.items() for part in (F.lit(kind), key)))
     blocks = F.explode(by_kind).alias("key_kind", "block_key")
@@ -35,7 +38,7 @@ def _found_by_keys() -> list[Column]:
     ]
 
 
-def key_pairs(corpus: Corpus, keys: Mapping[str, str] = NAME_KEYS) -> DataFrame:
+def key_pairs(corpus: Corpus, keys: Keys = NAME_KEYS) -> DataFrame:
     """Pairs that share a non-empty key, once for each kind of key. Blocks have no size limit."""
     return join_many(*_memberships(corpus, keys), BLOCK)
 
@@ -92,10 +95,24 @@ def block_with_size_limit(corpus: Corpus, max_pairs: int) -> tuple[DataFrame, Da
     return pairs.groupBy(*PAIR).agg(*_found_by_keys()), skipped
 
 
-def find_candidates(corpus: Corpus, top_k: int = TOP_K, approximate: bool = False) -> DataFrame:
+def word_search(approximate: WordSearch | bool) -> WordSearch | None:
+    """The approximate search that a setting asks for, if any."""
+    return WordSearch() if approximate is True else approximate or None
+
+
+def find_neighbours(
+    corpus: Corpus, top_k: int = TOP_K, approximate: WordSearch | bool = False
+) -> DataFrame:
+    """Each anchor's nearest records in each source, by the exact or an approximate search."""
+    search = word_search(approximate)
+    return search.neighbours(corpus, top_k) if search else nearest_neighbours(corpus, top_k)
+
+
+def find_candidates(
+    corpus: Corpus, top_k: int = TOP_K, approximate: WordSearch | bool = False
+) -> DataFrame:
     """The distinct pairs that either name key or the neighbour search finds."""
-    search = approximate_neighbours if approximate else nearest_neighbours
-    return union_candidates(corpus, search(corpus, top_k))
+    return union_candidates(corpus, find_neighbours(corpus, top_k, approximate))
 
 
 def union_candidates(corpus: Corpus, neighbours: DataFrame) -> DataFrame:

@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.columns import ANCHOR, CANDIDATE, GROUP, ID, PAIR, POOL_SOURCES, SOURCE, TEXT
-from samefirm.functions.batches import split_by
 from samefirm.functions.grams import Vocabulary
 from samefirm.functions.scores import comparable
 from samefirm.functions.top_cosines import top_cosines
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.shards import RECORD_BYTES, ShardPlan
 from samefirm.operators.skew import grid_column, grid_row, top_per_group
-from samefirm.operators.tfidf import TfidfModel
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +27,10 @@ TOP_K = 10
 
 # Least and most bytes of records along one side of a tile.
 TILE_SIDE_BYTES = (150_000, 4_000_000)
-CELLS_PER_GRID = 16
 
 FOUND_SCHEMA = ", ".join([*(f"{name} string" for name in (*PAIR, *GROUP)), "cosine double"])
 
 _TILES_PER_CORE = 2
-# A prime above the number of tiles in any grid, so that shard numbers differ and spread evenly.
-_SHARDS_PER_GRID = 2_147_483_647
 
 
 def nearest_neighbours(
@@ -45,11 +40,23 @@ def nearest_neighbours(
 
     Records rank by cosine, then by id. There is no floor: records with cosine 0 fill the list.
     """
+    if top_k < 0:
+        raise ValueError(f"top_k must not be negative, got {top_k}")
+
+    def search(tile: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Table:
+        is_anchor = tile["is_anchor"].to_numpy(zero_copy_only=False)
+        return search_tile(tile.filter(is_anchor), tile.filter(~is_anchor), vocabulary, top_k)
+
+    anchors, pool = search_sides(corpus)
+    plan = _plan_tiles(anchors.union(pool), tile_side_bytes)
+    log.info("searching for neighbours in %d tiles", plan.n_shards)
+    grid = F.xxhash64(ID), F.col("anchor_blocks"), F.col("pool_blocks")
     anchors, pool = (
-        side.select(ID, *GROUP, TEXT, F.lit(0).alias("cell"))
-        for side in (anchors_per_source(corpus.anchors), corpus.pool)
+        side.join(plan.table, GROUP).select(*side.columns, tiles(*grid).alias("shard"))
+        for side, tiles in ((anchors, grid_row), (pool, grid_column))
     )
-    return rank_neighbours(search_cells(anchors, pool, corpus.model, top_k, tile_side_bytes), top_k)
+    found = corpus.model.apply(anchors.union(pool), plan, search, FOUND_SCHEMA)
+    return rank_neighbours(found, top_k)
 
 
 def anchors_per_source(anchors: DataFrame) -> DataFrame:
@@ -57,49 +64,20 @@ def anchors_per_source(anchors: DataFrame) -> DataFrame:
     return anchors.withColumn(SOURCE, F.explode(F.lit(list(POOL_SOURCES))))
 
 
+def search_sides(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+    """The id, group and text of the anchors and of the pool, told apart by ``is_anchor``."""
+    return tuple(
+        side.select(ID, *GROUP, TEXT, F.lit(is_anchor).alias("is_anchor"))
+        for side, is_anchor in ((anchors_per_source(corpus.anchors), True), (corpus.pool, False))
+    )
+
+
 def rank_neighbours(found: DataFrame, top_k: int) -> DataFrame:
     """Keep the best ``top_k`` pairs per anchor and source, and give each its ``neighbour_rank``."""
     order = [comparable("cosine").desc(), CANDIDATE]
     return top_per_group(found, [ANCHOR, SOURCE], order, top_k, "neighbour_rank")
 
 
-def search_cells(
-    anchors: DataFrame,
-    pool: DataFrame,
-    model: TfidfModel,
-    top_k: int,
-    tile_side_bytes: tuple[int, int] = TILE_SIDE_BYTES,
-) -> DataFrame:
-    """Pairs that include each anchor's exact ``top_k`` among the pool rows of its ``cell``.
-
-    Several cells share one grid, so that the model is sent once for all of them.
-    """
-    if top_k < 0:
-        raise ValueError(f"top_k must not be negative, got {top_k}")
-
-    def search(tile: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Table:
-        found = []
-        for cell in split_by(tile, ["cell"]):
-            is_anchor = cell["is_anchor"].to_numpy(zero_copy_only=False)
-            sides = cell.filter(is_anchor), cell.filter(~is_anchor)
-            found.append(search_tile(*sides, vocabulary, top_k))
-        return pa.concat_tables(found)
-
-    in_grid = F.expr(f"cell DIV {CELLS_PER_GRID}")
-    anchors = anchors.withColumns({"is_anchor": F.lit(True), "grid": in_grid})
-    pool = pool.withColumns({"is_anchor": F.lit(False), "grid": in_grid})
-    plan = _plan_tiles(anchors.unionByName(pool), tile_side_bytes)
-    log.info("searching for neighbours in %d tiles", plan.n_shards)
-    grid = F.xxhash64(ID), F.col("anchor_blocks"), F.col("pool_blocks")
-    anchors, pool = (
-        side.join(plan.table, [*GROUP, "grid"])
-        .withColumn("tile", tiles(*grid))
-        .selectExpr(ID, *GROUP, TEXT, "is_anchor", "cell", "first_shard + tile AS shard")
-        for side, tiles in ((anchors, grid_row), (pool, grid_column))
-    )
-    return model.apply(anchors.union(pool), plan, search, FOUND_SCHEMA)
-
-
 def search_tile(
     anchors: pa.RecordBatch, pool: pa.RecordBatch, vocabulary: Vocabulary, top_k: int
 ) -> pa.Table:
@@ -121,7 +99,7 @@ def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPl
     size = f"sum(double({RECORD_BYTES}))"
     for_all_cores = f"least(anchor_bytes / {smallest}, {_TILES_PER_CORE * cores} / pool_blocks)"
     grids = (
-        members.groupBy(*GROUP, "grid")
+        members.groupBy(*GROUP)
         .agg(
             F.expr(f"{size} FILTER (WHERE is_anchor) AS anchor_bytes"),
             F.expr(f"{size} FILTER (WHERE NOT is_anchor) AS pool_bytes"),
@@ -129,11 +107,9 @@ def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPl
         .dropna()
         .selectExpr(
             *GROUP,
-            "grid",
             f"ceil(pool_bytes / {largest}) AS pool_blocks",
             f"ceil(greatest(anchor_bytes / {largest}, {for_all_cores})) AS anchor_blocks",
             "anchor_blocks * pool_blocks AS n_shards",
-            f"grid * {_SHARDS_PER_GRID}L AS first_shard",
         )
     )
     return ShardPlan.of(grids)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from samefirm.columns import COUNTRY, GROUP, SOURCE, TEXT
@@ -22,7 +22,7 @@ _COPIES_PER_TASK = 1_000
 
 @dataclass(frozen=True)
 class ShardPlan:
-    """How rows are cut into shards: a table with the group, ``first_shard`` and ``n_shards``."""
+    """How rows are cut into shards: a table with each group and its ``n_shards``."""
 
     table: DataFrame
     n_shards: int
@@ -50,9 +50,7 @@ class ShardPlan:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         size = f"sum({row_bytes})"
         n_shards = f"ceil(greatest({size} / {largest}, least({size} / {smallest}, {cores})))"
-        return cls.of(
-            rows.groupBy(*GROUP).agg(F.expr("0L AS first_shard"), F.expr(f"{n_shards} AS n_shards"))
-        )
+        return cls.of(rows.groupBy(*GROUP).agg(F.expr(f"{n_shards} AS n_shards")))
 
     def deal_out(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Give each row a ``shard`` of an :meth:`even` plan, by the hash of its unique ``key``."""
@@ -71,9 +69,7 @@ class ShardPlan:
             last = F.expr(f"least(last, next + {length} - 1)")
             return firsts.withColumns({"first": F.col("next"), "last": last}).drop("next")
 
-        lots = self.table.selectExpr(
-            *GROUP, "first_shard AS first", "first_shard + n_shards - 1 AS last"
-        )
+        lots = self.table.selectExpr(*GROUP, "0L AS first", "n_shards - 1 AS last")
         n_tasks = min(1 + self.n_shards // _COPIES_PER_TASK, _MOST_TASKS)
         if n_tasks == 1:
             lots = lots.join(per_group, GROUP)
@@ -84,13 +80,18 @@ class ShardPlan:
         return lots.selectExpr(*per_group.columns, "explode(sequence(first, last)) AS shard")
 
     def grouped(self, rows: DataFrame) -> GroupedData:
-        """Rows grouped by shard.
+        """Rows grouped by shard."""
+        number = F.hash(COUNTRY, SOURCE) + F.col("shard")
+        return dealt_in_turn(rows, number, self.n_shards).groupBy("shard", *GROUP, "task")
 
-        Shards are small in bytes but heavy in work, so they are dealt to the tasks in turn
-        instead of being hashed and then coalesced by size.
-        """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(cores * (1 + self.n_shards // (cores * _SHARDS_PER_TASK)), _MOST_TASKS)
-        task = F.expr(f"int(pmod(hash({COUNTRY}, {SOURCE}) + shard, {n_tasks}))")
-        dealt = rows.withColumn("task", task).repartitionById(n_tasks, "task")
-        return dealt.groupBy("shard", *GROUP, "task")
+
+def dealt_in_turn(rows: DataFrame, number: Column, n_shards: int) -> DataFrame:
+    """Rows partitioned by a new column ``task``, which follows from the ``number`` of their shard.
+
+    Shards are small in bytes but heavy in work, so they are dealt to the tasks in turn instead of
+    being hashed and then coalesced by size.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores * (1 + n_shards // (cores * _SHARDS_PER_TASK)), _MOST_TASKS)
+    dealt = rows.withColumn("task", F.pmod(number, n_tasks).cast("int"))
+    return dealt.repartitionById(n_tasks, "task")

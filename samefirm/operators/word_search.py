@@ -1,104 +1,272 @@
-"""Approximate nearest neighbours, for countries too large to compare in full.
+"""Approximate nearest neighbours, at a cost per anchor that does not grow with the pool.
 
-Close texts nearly always share a rare word, or else two of their most telling common words. So
-every record is filed under those keys, keys are hashed into cells of some 1,500 records, and
-the exact search runs within each cell. No key is skipped and no cell is cut short: a large one is
-tiled like a country. An anchor meets a small fraction of the pool, and every cosine is exact.
+Close texts share a rare word, or else several common ones. So each text is filed under a few
+*chains*: one of its words, followed by its next more common ones. In the order of these chains,
+texts lie the closer together the more of those words they share.
 
-Keys follow from shares alone, so they are the same in a small pool and in a large one like it:
+1. Every anchor and pool record is filed, with a sketch of its vector in place of its text.
+2. Under each of its chains, an anchor is compared by sketch with a fixed *window* of the pool
+   records around it. For a rare word these are all that hold it. For a common one they are those
+   that agree in the most further words, so a larger pool narrows a window and never widens it.
+3. The best of all its windows, and those that the error of a sketch could have put behind them,
+   get their exact cosine and are ranked by it.
 
-- A word is a key by itself if it is rare, that is in at most ``rare_share`` of the pool's records,
-  or if it carries a quarter of its text's weight.
-- The common words of a text are taken, heaviest first, until they cover ``coverage`` of their
-  weight. Each of these makes a key with each of the two words that follow it.
-
-Every text with a word has a key, and equal texts have equal keys.
+Nothing is sorted globally. Chains are hashed into *cells* by their first word, and a crowded cell
+is split by as much of the following words as it takes. All of this follows from the records
+alone, so the same input gives the same rows on any cluster.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, GROUP, ID, SOURCE, TEXT
-from samefirm.functions.text import tokens
+from samefirm.columns import ANCHOR, CANDIDATE, GROUP, ID, PAIR, RANK_DECIMALS, SOURCE, TEXT
+from samefirm.functions.batches import as_one_batch, evenly_sized
+from samefirm.functions.grams import Vocabulary, cut_texts, paired_cosines
+from samefirm.functions.ragged import Ragged, places_in_runs
+from samefirm.functions.sketches import SKETCH_BITS, sign_sketches, window_distances, word_chains
 from samefirm.operators.corpus import Corpus
-from samefirm.operators.neighbours import TOP_K, anchors_per_source, rank_neighbours, search_cells
-from samefirm.operators.skew import broadcast_if_small, join_one, top_per_group
-from samefirm.workspace import checkpointed, stored
+from samefirm.operators.neighbours import FOUND_SCHEMA, TOP_K, search_sides
+from samefirm.operators.shards import RECORD_BYTES, ShardPlan, dealt_in_turn
+from samefirm.operators.skew import BROADCAST_ROWS, join_one, top_per_group
+from samefirm.operators.tfidf import TfidfModel
+from samefirm.workspace import stored
 
-RARE_SHARE = 0.001
-COVERAGE = 0.5
-# Pool records per cell, before each is copied to the eight or so cells of its keys.
-RECORDS_PER_CELL = 200
+# A *hit* is one integer: the distance of two sketches, then the number of the pool record.
+_NUMBER_BITS = 63 - SKETCH_BITS.bit_length()
+_NUMBER_MASK = (1 << _NUMBER_BITS) - 1
+# About one and a half standard deviations of the distance of two sketches.
+_SLACK_BITS = 0.7 * SKETCH_BITS**0.5
+# How many bits of the following words can take part in the choice of a cell.
+_CELL_BITS = range(0, 65, 8)
+# Sampled entries that stand for a full cell when crowded ones are looked for.
+_SAMPLED_PER_CELL = 100
+# The entries of a shard take several times the bytes of its texts.
+_BUCKETS_PER_SHARD = 2
 
-# Past this rarity a word's grams drop out of the vocabulary, and it gains no further weight.
-_HIGHEST_RARITY = 6
+_SKETCH = pa.binary(SKETCH_BITS // 8)
+_FILED = "number long, is_anchor boolean, sketch binary, lead array<long>, rest array<long>"
+_COMPARED = "anchor long, n_compared long, hits array<long>"
 
 
-def approximate_neighbours(
-    corpus: Corpus,
-    top_k: int = TOP_K,
-    rare_share: float = RARE_SHARE,
-    coverage: float = COVERAGE,
-    records_per_cell: int = RECORDS_PER_CELL,
-) -> DataFrame:
-    """Like :func:`nearest_neighbours`, but weaker neighbours may be missed or replaced.
+@dataclass(frozen=True)
+class WordSearch:
+    """The settings of the approximate search. Raising any of the first three raises its recall.
 
-    Lower values of ``rare_share`` and ``coverage`` trade recall for fewer comparisons.
+    Attributes:
+        window: Pool records that an anchor is compared with under each of its chains.
+        coverage: The share of a text's weight, rarest words first, whose words lead a chain.
+        shortlist: The most exact cosines that are computed for each neighbour that is wanted.
+        close: Neighbours below this cosine are picked by their sketches alone.
+        cell_size: Entries of anchors, or of the pool, above which a cell is split.
     """
-    sizes = broadcast_if_small(corpus.pool.groupBy(*GROUP).agg(F.count("*").alias("n_pool")))
-    anchors, pool = (
-        side.select(ID, *GROUP, TEXT).join(sizes, GROUP)
-        for side in (anchors_per_source(corpus.anchors), corpus.pool)
-    )
-    common = stored(_common_words(pool, rare_share), "common-words")
-    # Copies of a text tie, so only the first few can be neighbours. The rest would clog a cell.
-    pool = top_per_group(pool, [TEXT, *GROUP], [ID], top_k, "copy").drop("copy")
-    records = anchors.withColumn("is_anchor", F.lit(True)).union(pool.select("*", F.lit(False)))
-
-    n_cells = F.ceil(F.col("n_pool") / records_per_cell)
-    cells = F.array_distinct(F.transform("keys", lambda key: F.pmod(F.xxhash64(key), n_cells)))
-    keyed = records.join(search_keys(records, common, coverage), [ID, SOURCE])
-    filed = checkpointed(keyed.select(ID, *GROUP, TEXT, "is_anchor", cells.alias("cell")))
-    filed = filed.withColumn("cell", F.explode("cell"))
-    found = search_cells(filed.where("is_anchor"), filed.where("!is_anchor"), corpus.model, top_k)
-    # A pair is found in every cell that its records share, always with the very same cosine.
-    return rank_neighbours(found.repartition(ANCHOR, SOURCE).distinct(), top_k)
-
-
-def search_keys(records: DataFrame, common: DataFrame, coverage: float) -> DataFrame:
-    """Each record's ``keys``, as arrays of one word or of two.
-
-    ``common`` has the ``share`` of the pool that holds each ``word`` that is not rare. A word's
-    weight is an estimate of its part in the squared length of a vector.
+
+    window: int = 256
+    coverage: float = 0.85
+    shortlist: int = 4
+    close: float = 0.5
+    cell_size: int = 100_000
+
+    def __post_init__(self):
+        if min(self.window, self.shortlist, self.cell_size) < 1:
+            raise ValueError(f"all sizes must be positive, got {self}")
+        if not (0 <= self.coverage <= 1 and 0 <= self.close <= 1):
+            raise ValueError(f"coverage and close must lie between 0 and 1, got {self}")
+
+    def neighbours(self, corpus: Corpus, top_k: int = TOP_K) -> DataFrame:
+        """Like :func:`nearest_neighbours`, but weaker neighbours may be missed or replaced.
+
+        Every cosine is exact. An anchor that shares no word with any record has no rows.
+        """
+        if top_k < 0:
+            raise ValueError(f"top_k must not be negative, got {top_k}")
+        anchors, pool = numbered_sides(corpus, top_k)
+        shortlists = self.shortlists(self.compare(anchors.union(pool), corpus.model, top_k), top_k)
+        hits = stored(shortlists, "shortlists").selectExpr("anchor", "explode(hits) AS hit")
+        wanted = hits.selectExpr("anchor", f"hit & {_NUMBER_MASK} AS number")
+        offered = join_one(wanted, pool, ["number"]).withColumn("number", F.col("anchor"))
+
+        plan = ShardPlan.even(anchors, f"{1 + self.shortlist * top_k}L * ({RECORD_BYTES})")
+        rows = plan.deal_out(anchors.union(offered.select(*anchors.columns)), ["number"])
+        schema = f"{FOUND_SCHEMA}, neighbour_rank int"
+        return corpus.model.apply(rows, plan, partial(_rank_exactly, top_k=top_k), schema)
+
+    def entries(self, records: DataFrame, model: TfidfModel, plan: ShardPlan) -> DataFrame:
+        """The index: each record's ``number`` and ``sketch`` in the ``cell`` of each of its chains.
+
+        Too many pool entries split a cell by further words. Too many anchors split it into parts
+        that each get some of the anchors and all of the pool entries.
+        """
+        crowded = self._crowded_cells(records, model, plan)
+
+        def marked(rows: DataFrame, cells: pa.Table, mark: str) -> DataFrame:
+            listed = records.sparkSession.createDataFrame(cells.select(["cell", mark]))
+            return rows.join(F.broadcast(listed), "cell", "left")
+
+        entries = self._file(records, model, plan).withColumn("cell", _cell(0))
+        for bits, more_bits in pairwise(_CELL_BITS):
+            if len(full := crowded.filter((pc.field("bits") == bits) & pc.field("is_full"))):
+                finer = F.when(F.col("is_full"), _cell(more_bits)).otherwise(F.col("cell"))
+                entries = marked(entries, full, "is_full").withColumn("cell", finer).drop("is_full")
+        if len(shared := crowded.filter(pc.field("n_parts") > 1)):
+            parts = "explode(if(is_anchor, array(number % n_parts), sequence(0, n_parts - 1)))"
+            entries = marked(entries, shared, "n_parts").fillna({"n_parts": 1})
+            entries = entries.withColumn("part", F.expr(parts))
+            entries = entries.withColumn("cell", F.xxhash64("cell", "part"))
+        return entries.select("cell", "rest", "number", "is_anchor", "sketch")
+
+    def compare(self, records: DataFrame, model: TfidfModel, top_k: int) -> DataFrame:
+        """For each window: the number of its ``anchor``, ``n_compared`` and the best ``hits``."""
+        plan = ShardPlan.even(records, RECORD_BYTES)
+        n_buckets = max(1, _BUCKETS_PER_SHARD * plan.n_shards)
+        entries = self.entries(records, model, plan).withColumn("bucket", F.pmod("cell", n_buckets))
+        n_best, reach = self.shortlist * top_k, self._close_distance()
+        window = max(self.window, n_best)
+
+        def compare_bucket(bucket: pa.Table) -> pa.Table:
+            return _best_in_windows(as_one_batch(bucket), window, top_k, n_best, reach)
+
+        buckets = dealt_in_turn(entries, F.col("bucket"), n_buckets).groupBy("bucket", "task")
+        return buckets.applyInArrow(compare_bucket, _COMPARED)
+
+    def shortlists(self, compared: DataFrame, top_k: int) -> DataFrame:
+        """Each anchor's best ``top_k`` hits, and the others that may yet be close and as good."""
+        merged = F.array_distinct(F.sort_array(F.flatten(F.collect_list("hits"))))
+        last_of_best = F.shiftright(F.get("hits", top_k - 1), _NUMBER_BITS)
+        reach = F.least(last_of_best + _SLACK_BITS * 2**0.5, F.lit(self._close_distance()))
+
+        def is_contender(hit: Column, place: Column) -> Column:
+            return (place < top_k) | (F.shiftright(hit, _NUMBER_BITS) <= reach)
+
+        # The windows of an anchor lie in different tasks, so there is nothing to merge beforehand.
+        return (
+            compared.select("anchor", "hits")
+            .repartition("anchor")
+            .groupBy("anchor")
+            .agg(F.slice(merged, 1, self.shortlist * top_k).alias("hits"))
+            .withColumn("hits", F.filter("hits", is_contender))
+        )
+
+    def _close_distance(self) -> float:
+        """The distance of sketches up to which two texts may well be close."""
+        return SKETCH_BITS * math.acos(self.close) / math.pi + _SLACK_BITS
+
+    def _crowded_cells(self, records: DataFrame, model: TfidfModel, plan: ShardPlan) -> pa.Table:
+        """The cells of any depth that have too many entries, judged by a sample of the records.
+
+        Only the ``BROADCAST_ROWS`` largest are listed. Any other holds a tiny share of the index.
+        """
+        one_in = max(1, self.cell_size // _SAMPLED_PER_CELL)
+        sample = self._file(records.where(F.pmod(F.hash("number"), one_in) == 0), model, plan)
+        cells = (F.struct(F.lit(n).alias("bits"), _cell(n).alias("cell")) for n in _CELL_BITS)
+        return (
+            sample.select("is_anchor", F.inline(F.array(*cells)))
+            .groupBy("cell", "bits")
+            .agg(
+                F.count("*").alias("n_sampled"),
+                F.expr(f"count_if(NOT is_anchor) * {one_in} > {self.cell_size} AS is_full"),
+                F.expr(f"ceil(count_if(is_anchor) * {one_in} / {self.cell_size}) AS n_parts"),
+            )
+            .where("is_full OR n_parts > 1")
+            .orderBy(F.desc("n_sampled"), "bits", "cell")
+            .limit(BROADCAST_ROWS)
+            .toArrow()
+        )
+
+    def _file(self, records: DataFrame, model: TfidfModel, plan: ShardPlan) -> DataFrame:
+        """One row per chain: its ``lead`` word within the group, and the ``rest`` to sort by."""
+        hashes = {"group_hash": F.xxhash64(*GROUP), "text_hash": F.xxhash64(TEXT)}
+        rows = plan.deal_out(records.withColumns(hashes).drop(ID), ["number"])
+        filed = model.apply(rows, plan, partial(_file_shard, coverage=self.coverage), _FILED)
+        return filed.selectExpr("number", "is_anchor", "sketch", "inline(arrays_zip(lead, rest))")
+
+
+def numbered_sides(corpus: Corpus, top_k: int) -> tuple[DataFrame, DataFrame]:
+    """The anchors and the pool, each record with a ``number`` that stands for it in the index.
+
+    Copies of a pool text tie, so only the first ``top_k`` of them can be neighbours and are kept.
+    Should two records have the same number, they merely share their places on shortlists.
     """
-    words = join_one(_words(records).select(ID, *GROUP, "word"), common, ["word", *GROUP], "left")
-    rarity = F.least(1 - F.ln("share"), F.lit(_HIGHEST_RARITY))
-    weight, word, is_rare = F.col("weight"), F.col("word"), F.col("share").isNull()
-    common_weight = F.when(is_rare, 0.0).otherwise(weight)
-
-    in_order = Window.partitionBy(ID, SOURCE).orderBy(is_rare.desc(), weight.desc(), "word")
-    whole_text = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stands_alone = is_rare | (4 * weight >= F.sum(weight).over(whole_text))
-    covered = F.sum(common_weight).over(in_order) - common_weight
-    is_paired = ~is_rare & (covered <= coverage * F.sum(common_weight).over(whole_text))
-    pairs = (
-        F.when(is_paired & partner.isNotNull(), F.array(word, partner))
-        for partner in (F.lead(word, step).over(in_order) for step in (1, 2))
-    )
-    keys = F.array_compact(F.array(F.when(stands_alone, F.array(word)), *pairs))
-    return (
-        words.withColumn("weight", F.length(word) * rarity**2)
-        .select(ID, SOURCE, keys.alias("keys"))
-        .groupBy(ID, SOURCE)
-        .agg(F.flatten(F.collect_list("keys")).alias("keys"))
-    )
-
-
-def _words(records: DataFrame) -> DataFrame:
-    return records.withColumn("word", F.explode(F.array_distinct(tokens(TEXT))))
-
-
-def _common_words(pool: DataFrame, rare_share: float) -> DataFrame:
-    counts = _words(pool).groupBy(*GROUP, "n_pool", "word").count()
-    shares = counts.selectExpr(*GROUP, "word", "count / n_pool AS share")
-    return shares.where(F.col("share") > rare_share)
+    number = F.xxhash64(ID, SOURCE).bitwiseAND(_NUMBER_MASK)
+    anchors, pool = (side.withColumn("number", number) for side in search_sides(corpus))
+    first_copies = top_per_group(pool, [TEXT, *GROUP], [ID], top_k, "copy").drop("copy")
+    return anchors, stored(first_copies, "searched-pool")
+
+
+def _cell(bits: int) -> Column:
+    """The cell of an entry if the first ``bits`` of the rest of its chain take part."""
+    prefix = F.shiftrightunsigned("rest", 64 - bits) if bits else F.lit(0)
+    return F.xxhash64("lead", prefix, F.lit(bits))
+
+
+def _file_shard(shard: pa.RecordBatch, vocabulary: Vocabulary, coverage: float) -> pa.Table:
+    cut = cut_texts(shard[TEXT], vocabulary.sizes, vocabulary.grams)
+    sketches = pa.py_buffer(sign_sketches(shard[TEXT], cut, vocabulary).tobytes())
+    chains = word_chains(cut, vocabulary, coverage)
+    owner, (lead, rest) = chains.row_of_item(), chains.items.T
+    lead = lead ^ shard["group_hash"].to_numpy()[owner]
+    # Among equal chains, equal texts come to lie side by side.
+    rest = rest | shard["text_hash"].to_numpy()[owner] & 0xFFFF
+    columns = {
+        "number": shard["number"],
+        "is_anchor": shard["is_anchor"],
+        "sketch": pa.Array.from_buffers(_SKETCH, len(shard), [None, sketches]).cast(pa.binary()),
+        "lead": Ragged(chains.offsets, lead).to_arrow(),
+        "rest": Ragged(chains.offsets, rest).to_arrow(),
+    }
+    return pa.table(columns)
+
+
+def _best_in_windows(
+    entries: pa.RecordBatch, window: int, top_k: int, n_best: int, reach: float
+) -> pa.Table:
+    """Sort some cells. In each window find ``top_k`` hits, or up to ``n_best`` within ``reach``."""
+    cells, rests, numbers = (entries[name].to_numpy() for name in ("cell", "rest", "number"))
+    order = np.lexsort((numbers, rests, cells))
+    is_anchor = entries["is_anchor"].to_numpy(zero_copy_only=False)[order]
+    anchors, pool = order[is_anchor], order[~is_anchor]
+    first, end = (cells[pool].searchsorted(cells[anchors], side) for side in ("left", "right"))
+    lengths = np.minimum(end - first, window)
+    starts = np.clip(np.cumsum(~is_anchor)[is_anchor] - window // 2, first, end - lengths)
+
+    packed = entries["sketch"].cast(_SKETCH).buffers()[1]
+    sketches = np.frombuffer(packed, (np.uint8, _SKETCH.byte_width), len(entries))
+    found, pool_numbers = [np.zeros((3, 0), np.int64)], numbers[pool]
+    for rows, distances in window_distances(sketches[anchors], sketches[pool], starts, lengths):
+        hits = sliding_window_view(pool_numbers, distances.shape[1])[starts[rows]]
+        hits |= distances.astype(np.int64) << _NUMBER_BITS
+        hits = np.sort(hits, axis=1)[:, :n_best]
+        kept = hits >> _NUMBER_BITS <= reach
+        kept[:, :top_k] = True
+        found.append((rows, kept.sum(axis=1), hits[kept]))
+    rows, n_hits, hits = map(np.concatenate, zip(*found))
+    columns = [numbers[anchors[rows]], lengths[rows], Ragged.from_lengths(n_hits, hits).to_arrow()]
+    return pa.table(columns, ["anchor", "n_compared", "hits"])
+
+
+def _rank_exactly(shard: pa.RecordBatch, vocabulary: Vocabulary, top_k: int) -> pa.Table:
+    """The best ``top_k`` of the pool records that carry the ``number`` of each anchor."""
+    records = pa.table(shard)
+    asking = records.filter(pc.field("is_anchor")).select([ID, TEXT, "number"])
+    asking = asking.rename_columns([ANCHOR, "asked", "number"])
+    offered = records.filter(~pc.field("is_anchor")).rename_columns({ID: CANDIDATE})
+    pairs = offered.join(asking, "number", join_type="inner", use_threads=False)
+    pairs = as_one_batch(pairs.sort_by([(name, "ascending") for name in PAIR]))
+
+    lots = (paired_cosines(lot["asked"], lot[TEXT], vocabulary) for lot in evenly_sized([pairs]))
+    cosines = np.concatenate([np.zeros(0), *lots])
+    anchor = pairs[ANCHOR].dictionary_encode().indices.to_numpy()
+    order = np.lexsort((-cosines.round(RANK_DECIMALS), anchor))
+    ranks = 1 + places_in_runs(anchor[order]).astype(np.int32)
+    best = order[ranks <= top_k]
+    named = pairs.select([*PAIR, *GROUP]).take(best)
+    columns = [*named.columns, cosines[best], ranks[ranks <= top_k]]
+    return pa.table(columns, [*named.column_names, "cosine", "neighbour_rank"])

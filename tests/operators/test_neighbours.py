@@ -1,23 +1,15 @@
 """Gram models and neighbour search, whatever way the work is cut up."""
 
-from unittest import mock
-
 from pyspark.sql import functions as F
 
-from samefirm.columns import GROUP, ID, PAIR, TEXT
+from samefirm.columns import PAIR
 from samefirm.operators import shards, tfidf
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.features import plan_pair_shards
-from samefirm.operators.neighbours import (
-    CELLS_PER_GRID,
-    anchors_per_source,
-    nearest_neighbours,
-    search_cells,
-)
+from samefirm.operators.neighbours import nearest_neighbours
 from samefirm.operators.pairs import attach_records
-from samefirm.operators.word_search import approximate_neighbours
 from tests.brute_force.linkage import fit_grams, grouped
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 
 COLUMNS = ["source1_entity_id", "candidate_entity_id", "neighbour_rank", "cosine"]
 
@@ -62,7 +54,7 @@ def test_a_grid_can_have_more_tiles_than_an_array_has_items(spark, monkeypatch):
     monkeypatch.setattr(shards, "_MOST_TASKS", 4)
     monkeypatch.setattr(shards, "_COPIES_PER_TASK", 50_000)
     group = spark.range(1).selectExpr("'peru' AS country_norm", "'S2' AS source")
-    plan = shards.ShardPlan.of(group.selectExpr("*", "0L AS first_shard", "3000000000 AS n_shards"))
+    plan = shards.ShardPlan.of(group.selectExpr("*", "3000000000 AS n_shards"))
     assert len(set(plan.copy_to_shards(group).take(60_000))) == 60_000
 
 
@@ -79,34 +71,3 @@ def test_pair_shards_follow_the_length_of_their_texts(spark, monkeypatch):
     per_shard = dealt.groupBy("shard").agg(F.expr("sum(length(s1_addr_norm || cand_addr_norm))"))
     sizes = [size for _, size in per_shard.collect()]
     assert sum(sizes) == 2_000 * 6_000 and 700_000 < max(sizes) < 1_200_000
-
-
-def test_the_model_is_sent_once_for_many_cells(dataset):
-    anchors, pool = (
-        side.select(ID, *GROUP, TEXT, F.pmod(F.hash(TEXT), CELLS_PER_GRID).alias("cell"))
-        for side in (anchors_per_source(dataset.corpus.anchors), dataset.corpus.pool)
-    )
-    model = mock.Mock()
-    search_cells(anchors, pool, model, 10)
-    plan = model.apply.call_args.args[1]
-    assert plan.table.count() == plan.table.select(*GROUP).distinct().count()
-
-
-def test_approximate_search_of_odd_rows_and_many_copies(dataset, labelled, no_broadcast):
-    found = approximate_neighbours(dataset.corpus, records_per_cell=9)
-    near_copies = [row for row in expected_rows(labelled, 10) if row[-1] >= 0.9]
-    assert_rows(found.where("cosine >= 0.9").select(*COLUMNS), near_copies)
-
-
-def test_equal_texts_meet_however_common_their_words_are(spark):
-    words = ["tom", "ann", "bob", "eve", "ida", "kim", "lee"]
-    texts = ["tom tom tom", "a a a a a", *(" ".join(words[:n]) for n in range(1, 8))]
-    fillers = [f"a {' '.join(words)} {n}" for n in range(300)]
-
-    def records(source, some_texts):
-        rows = [(f"{source}-{n}", "peru", source, text) for n, text in enumerate(some_texts)]
-        return spark.createDataFrame(rows, [ID, *GROUP, TEXT])
-
-    corpus = Corpus(records("S1", texts), records("S2", texts + fillers))
-    found = approximate_neighbours(corpus, top_k=20, records_per_cell=1).select(*PAIR)
-    assert {(f"S1-{n}", f"S2-{n}") for n in range(len(texts))} <= set(rows_of(found))
