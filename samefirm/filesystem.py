@@ -1,13 +1,18 @@
-"""The few file-system questions that Spark has no DataFrame call for. Nothing here deletes.
+"""The few file-system steps that Spark has no DataFrame call for.
 
-They go through Hadoop's client, so they work on any store that the cluster can read.
+They go through Hadoop's client, so they work on any store that the cluster can read. None of them
+deletes anything but a temporary folder of its own making.
 """
 
 import re
+import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -63,6 +68,45 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is still free."""
+    files, location = _locate(spark, path)
+    if not files.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder within ``parent``, which goes with all its contents when the context ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same to an executor as it does to Spark."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """For Python workers, which lack Hadoop: Arrow's client for a full URI, and the path in it."""
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
+def opens_in_tasks(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`open_in_task` has a client for the store that ``path`` lies in."""
+    try:
+        open_in_task(qualified(spark, path))
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def last_existing(spark: SparkSession, path_of: Callable[[int], str]) -> int:
     """The last number of paths that count up from 1 without a gap, or 0; found without listing."""
     beyond = 1

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from samefirm.columns import RECORD_COLUMNS
 from samefirm.operators.skew import planned_bytes
-from samefirm.workspace import new_folder
+from samefirm.workspace import new_folder, scratch_space
 
 RECORD_SCHEMA = ", ".join(f"{column} string" for column in RECORD_COLUMNS)
 BACKFILL_BATCHES = 3
@@ -70,8 +70,16 @@ def for_each_batch(
 def for_each_numbered_batch(
     stream: DataFrame, store: Callable[[DataFrame, int], None], path: str, interval: str | None
 ) -> StreamingQuery:
-    """Like :func:`for_each_batch`, with the batch's number, which a replay has too."""
-    return _writer(stream, path, interval).outputMode("update").foreachBatch(store).start()
+    """Like :func:`for_each_batch`, with the batch's number, which a replay has too.
+
+    The intermediate tables of a batch are removed once it is stored, since a stream has no end.
+    """
+
+    def run_batch(batch: DataFrame, batch_no: int) -> None:
+        with scratch_space(batch.sparkSession):
+            store(batch, batch_no)
+
+    return _writer(stream, path, interval).outputMode("update").foreachBatch(run_batch).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from samefirm.filesystem import matching_paths
+from samefirm.filesystem import matching_paths, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -26,7 +31,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """What this thread stores within the context is removed at its end. For endless jobs."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from samefirm.filesystem import matching_paths
 from samefirm.operators.changes import CHANGE_SCHEMA
 from samefirm.queries.dataset import Dataset
 from samefirm.streaming import anchors, change_feed, pool
 from samefirm.streaming.feeds import RECORD_SCHEMA, await_all, read_feed
+from samefirm.workspace import shared_folder
 from tests import made_up
 from tests.brute_force.linkage import is_valid
 from tests.compare import assert_rows, rows_of
@@ -111,3 +113,4 @@ def test_resolved_anchors(spark, data, unlabelled, tmp_path):
     await_all(anchors.resolve_anchors(arriving, records, path))
     expected = unlabelled.result_rows(unlabelled.candidates(), unlabelled.resolved)
     assert_rows(anchors.anchor_result_table(spark, path).read(), expected)
+    assert not matching_paths(spark, f"{shared_folder(spark)}/{{anchors,candidates,scratch}}-*")

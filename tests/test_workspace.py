@@ -4,7 +4,8 @@ from unittest import mock
 
 import pytest
 
-from samefirm.workspace import shared_folder, stored
+from samefirm.filesystem import exists
+from samefirm.workspace import scratch_space, shared_folder, stored
 
 
 def session_on(master, setting):
@@ -29,3 +30,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 def test_stored_tables_lie_in_the_shared_folder(spark):
     (path,) = stored(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert shared_folder(spark).partition(":")[2] in path
+
+
+def test_a_scratch_space_removes_only_what_was_stored_within_it(spark):
+    def store():
+        return stored(spark.range(3, numPartitions=1), "numbers").inputFiles()[0]
+
+    before = store()
+    with scratch_space(spark):
+        within = store()
+        assert exists(spark, within)
+    assert [exists(spark, path) for path in (before, within, store())] == [True, False, True]
