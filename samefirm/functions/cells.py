@@ -10,7 +10,8 @@ MISSING_MARKERS = (
 )
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
-_CELL = r'"(?:[^"]++|"")*+"|(?!")[^\t]*+'
+_OPENED = r'"(?:[^"]++|"")*+'
+_CELL = rf'{_OPENED}"|(?!")[^\t]*+'
 
 
 def _unquoted(cell: Column) -> Column:
@@ -26,8 +27,18 @@ def split_cells(line: Column) -> Column:
     """
     ended = F.concat(line, F.lit("\t"))
     cells = F.transform(F.regexp_extract_all(ended, F.lit(rf"({_CELL})\t")), _unquoted)
-    well_quoted = ended.rlike(rf"\A(?:(?:{_CELL})\t)*+\z")
-    return F.when(~line.contains('"'), F.split(line, "\t")).when(well_quoted, cells)
+    return F.when(~line.contains('"'), F.split(line, "\t")).when(is_well_quoted(line), cells)
+
+
+def is_well_quoted(line: Column) -> Column:
+    """Whether every quoted cell of a line is closed, and ends with its closing quote."""
+    return F.concat(line, F.lit("\t")).rlike(rf"\A(?:(?:{_CELL})\t)*+\z")
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line's last cell is still open. Text after a closing quote runs to the next tab."""
+    closed_cells = rf'(?:(?:{_OPENED}"|(?!"))[^\t]*+\t)*+'
+    return line.contains('"') & line.rlike(rf"\A{closed_cells}{_OPENED}\z")
 
 
 def blank_if_missing(cell: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The job that loads delivered source files, setting broken lines aside instead of failing."""
+"""The jobs that load delivered source files, setting broken lines aside instead of failing."""
 
 from typing import NamedTuple
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samefirm.columns import RECORD_COLUMNS
 from samefirm.filesystem import first_input_file
+from samefirm.operators.skew import join_one
 from samefirm.sources.inputs import load
 from samefirm.sources.keyed_table import KeyedTable
+from samefirm.sources.multiline import RECORD, mark_records, parse_records, read_marked_lines
 from samefirm.sources.tsv import LINE_COLUMNS, parse_lines, read_lines
-from samefirm.workspace import checkpointed
+from samefirm.workspace import checkpointed, stored
 
 
 class Delivery(NamedTuple):
@@ -32,15 +34,45 @@ def load_deliveries(spark: SparkSession, lines: DataFrame | str, output_dir: str
     parsed = checkpointed(parse_lines(lines))
     accepted = parsed.where("reason IS NULL").select("line_id", "file_name", *RECORD_COLUMNS)
     rejected = parsed.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")
-    for name, rows in zip(Delivery._fields, (accepted, rejected)):
-        _table(spark, output_dir, name).merge(rows, removed=lines.select("file_name").distinct())
+    _store(Delivery(accepted, rejected), lines, output_dir)
     return read_deliveries(spark, output_dir)
 
 
+def load_multiline_deliveries(
+    spark: SparkSession, lines: DataFrame | str, output_dir: str
+) -> DataFrame:
+    """Like :func:`load_deliveries`, for files whose quoted cells hold line breaks.
+
+    A record is known by its file and first line. The quarantine has every line of a faulty one,
+    each with that ``record_line_no``. These tables have other columns, so give them an
+    ``output_dir`` of their own. Returns all records of this load, as :func:`parse_records` does.
+    """
+    if isinstance(lines, str):
+        first_input_file(spark, lines)
+        marked = read_marked_lines(spark, lines)
+    else:
+        marked = mark_records(load(spark, lines, LINE_COLUMNS[1:]))
+    parsed = stored(parse_records(marked), "records")
+    faults = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason")
+    rejected = join_one(marked, stored(faults.toDF(*RECORD, "reason"), "faults"), RECORD)
+    accepted = parsed.where("reason IS NULL").drop("reason")
+    _store(Delivery(accepted, rejected.drop("ends_inside")), marked, output_dir)
+    return parsed
+
+
 def read_deliveries(spark: SparkSession, output_dir: str) -> Delivery:
     """All that has been loaded into ``output_dir``."""
     return Delivery(*(_table(spark, output_dir, name).read() for name in Delivery._fields))
 
 
+def _store(delivery: Delivery, lines: DataFrame, output_dir: str) -> None:
+    files = lines.select("file_name").distinct()
+    for name, rows in delivery._asdict().items():
+        table = _table(lines.sparkSession, output_dir, name)
+        if table.exists() and set(table.read().columns) != set(rows.columns):
+            raise ValueError(f"{output_dir} holds the tables of the other kind of load")
+        table.merge(rows, removed=files)
+
+
 def _table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/{name}", ["file_name"])

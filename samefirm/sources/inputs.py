@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from samefirm.columns import ANCHOR, CANDIDATE_LIST, MATCH_LIST, POOL_SOURCES, RECORD_COLUMNS
 from samefirm.filesystem import first_input_file
 from samefirm.operators.records import union_sources
-from samefirm.sources.tsv import read_tsv
+from samefirm.sources.multiline import read_multiline_tsv
+from samefirm.sources.tsv import leaves_quotes_open, read_tsv
 
 TABLE_PREFIX = "table:"
 
 
 @dataclass(frozen=True)
 class MultiLineTsv:
-    """Tab-separated files whose quoted cells may hold line breaks."""
+    """Tab-separated files known to hold quoted line breaks, which saves a scan to find out."""
 
     path: str
 
@@ -29,7 +30,7 @@ def load(spark: SparkSession, given: Input, columns: Sequence[str]) -> DataFrame
     """The required ``columns`` of an input, or an error if it or one of them is missing.
 
     An input is a DataFrame, ``table:<name>`` for a catalog table, a path to files named
-    ``*.parquet``, or a path to headed tab-separated files.
+    ``*.parquet``, or a path to headed tab-separated files, whose quoted cells may span lines.
     """
     if isinstance(given, DataFrame):
         table = given
@@ -48,7 +49,9 @@ def _read_files(spark: SparkSession, given: Input, columns: Sequence[str]) -> Da
     path = os.fspath(given.path if multi_line else given)
     if first_input_file(spark, path).endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_tsv(spark, path, columns, multi_line)
+    if multi_line or leaves_quotes_open(spark, path):
+        return read_multiline_tsv(spark, path, columns)
+    return read_tsv(spark, path, columns)
 
 
 def load_pool(spark: SparkSession, source2: Input, source3: Input) -> DataFrame:

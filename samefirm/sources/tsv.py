@@ -10,24 +10,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from samefirm.columns import RECORD_COLUMNS
-from samefirm.functions.cells import blank_if_missing, split_cells
+from samefirm.functions.cells import blank_if_missing, ends_in_quotes, split_cells
 from samefirm.operators.skew import join_one
 from samefirm.workspace import stored
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line_text"]
 
-_BROKEN_LINE = "%s in %s: %s (if cells hold line breaks, read the file as multi-line)"
 _BYTE_ORDER_MARK = "\ufeff"
 _DIALECT = {"sep": "\t", "header": True, "escape": '"'}
+_SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The numbered lines of a text file or of a folder of them, as ``LINE_COLUMNS``.
 
     A large file is read in parallel splits. Lines are numbered from the counts of the splits
-    before theirs, so no file has to pass through one task.
+    before theirs, so no file has to pass through one task. Unless a ``line_end`` is given, a line
+    feed, a carriage return or both end a line.
     """
-    lines = stored(_scan_lines(spark, path).withColumn("line_id", _scan_order()), "lines")
+    lines = stored(_scan_lines(spark, path, line_end).withColumn("line_id", _scan_order()), "lines")
     split = ["file_name", "split_start"]
     so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (
@@ -56,37 +57,50 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> Da
     return _parse(with_layout, columns).select(*lines.columns, *columns, "reason")
 
 
-def read_tsv(
-    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False
-) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read ``columns`` from files that must be sound; missing values become empty strings.
 
-    A bad header fails at once and any other fault when its line is read. With ``multi_line``,
-    quoted cells may hold line breaks, but a file is then read by one task and is not checked.
+    A bad header fails at once and any other fault when its line is read.
     """
-    if multi_line:
-        table = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
-        present = [name for name in columns if name in table.columns]
-        return table.select(*(blank_if_missing(F.col(name)).alias(name) for name in present))
-
     lines = _scan_lines(spark, path)
-    layouts = stored(_layouts(_headers(lines, columns[0]), columns), "headers")
-    worst = layouts.orderBy(F.col("places").isNotNull(), "file_name").first()
-    if worst is None or worst.places is None:
-        raise ValueError(f"{worst.file_name if worst else path} needs the columns {list(columns)}")
+    layouts = checked_layouts(_headers(lines, columns[0]), path, columns)
     # A scan cannot tell a header from its copies in the same split, so those are put back.
     others = join_one(lines, layouts, ["file_name"]).where("split_start > 0 OR line_text != header")
     copies = layouts.selectExpr("*", "explode(array_repeat(header, int(n_copies))) AS line_text")
     data = others.drop("split_start").unionByName(copies)
-    complaint = F.format_string(_BROKEN_LINE, "reason", "file_name", "line_text")
-    is_sound = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(complaint))
-    return _parse(data, columns).where(is_sound).select(*columns)
+    return only_sound(_parse(data, columns), F.col("line_text")).select(*columns)
 
 
-def write_tsv(frame: DataFrame, folder: str, name: str, mode: str = "errorifexists") -> str:
-    """Write headed part files to ``folder/name`` in a Spark save ``mode``, and return that path."""
+def leaves_quotes_open(spark: SparkSession, path: str) -> bool:
+    """Whether any line of the files ends inside a quoted cell. It takes at most one plain scan."""
+    open_lines = _scan_lines(spark, path).where(ends_in_quotes(F.col("line_text")))
+    return open_lines.limit(1).count() > 0
+
+
+def checked_layouts(headers: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """The layout of each file at ``path``, or an error if a ``header`` lacks one of ``columns``."""
+    layouts = stored(_layouts(headers, columns), "headers")
+    worst = layouts.orderBy(F.col("places").isNotNull(), "file_name").first()
+    if worst is None or worst.places is None:
+        raise ValueError(f"{worst.file_name if worst else path} needs the columns {list(columns)}")
+    return layouts
+
+
+def only_sound(parsed: DataFrame, place: Column) -> DataFrame:
+    """Parsed records that raise an error, which names the ``place``, if a faulty one is read."""
+    complaint = F.format_string("%s in %s: %s", "reason", "file_name", place)
+    return parsed.where(F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(complaint)))
+
+
+def write_tsv(
+    frame: DataFrame, folder: str, name: str, mode: str = "errorifexists", mark_success: bool = True
+) -> str:
+    """Write headed part files to ``folder/name`` in a Spark save ``mode``, and return that path.
+
+    A caller that has more files to add leaves out Spark's success marker and writes it itself.
+    """
     path = f"{folder}/{name}"
-    frame.write.csv(
+    frame.write.option(_SUCCESS_MARKER_OPTION, mark_success).csv(
         path,
         mode=mode,
         emptyValue="",
@@ -97,8 +111,8 @@ def write_tsv(frame: DataFrame, folder: str, name: str, mode: str = "errorifexis
     return path
 
 
-def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+def _scan_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
         "make_valid_utf8(value) AS line_text",
