@@ -51,10 +51,21 @@ def lists_per_anchor(
     single cell, so only final outputs take this shape. One of more than about ``ids_per_task``
     ids is sorted and joined in ranges by many tasks, and only their pieces are put together.
     """
+    return gather_lists(anchors, pair_sets, crowded_anchors(pair_sets, ids_per_task))
+
+
+def crowded_anchors(pair_sets: Mapping[str, DataFrame], above: int) -> DataFrame | None:
+    """The :func:`frequent_keys` among the anchors of all the sets together."""
+    all_pairs = reduce(DataFrame.union, (pairs.select(ANCHOR) for pairs in pair_sets.values()))
+    return frequent_keys(all_pairs, [ANCHOR], above)
+
+
+def gather_lists(
+    anchors: DataFrame, pair_sets: Mapping[str, DataFrame], crowded: DataFrame | None = None
+) -> DataFrame:
+    """:func:`lists_per_anchor` for a caller that knows the ``crowded`` anchors, if any."""
     rows = anchors.selectExpr(f"{ID} AS {ANCHOR}", COUNTRY)
     aggregates = [F.max(COUNTRY).alias(COUNTRY)]
-    all_pairs = reduce(DataFrame.union, (pairs.select(ANCHOR) for pairs in pair_sets.values()))
-    crowded = frequent_keys(all_pairs, [ANCHOR], ids_per_task)
     for column, pairs in pair_sets.items():
         pieces = list_pieces(pairs, crowded).toDF(ANCHOR, column, LIST_SIZES[column])
         rows = rows.unionByName(pieces, allowMissingColumns=True)

@@ -101,7 +101,7 @@ def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table: one record for each business that the matches put together."""
     data, output_dir = Dataset(spark, data_dir), new_folder(spark, "master-data")
-    matches = checkpointed(select_matches(data.scored()).select(*PAIR)).toDF(ANCHOR, MATCH_LIST)
+    matches = _matched_pairs(data).toDF(ANCHOR, MATCH_LIST)
     return build_master_table(spark, data.sources, matches, output_dir)
 
 
@@ -114,6 +114,16 @@ def _lists(data: Dataset, some_pairs: DataFrame, column: str) -> DataFrame:
     return pairs.lists_per_anchor(data.corpus.anchors, {column: some_pairs}).select(ANCHOR, column)
 
 
+def _exported(data: Dataset, some_pairs: DataFrame, column: str) -> DataFrame:
+    output_dir = new_folder(data.spark, "export")
+    outputs.write_results(data.corpus.anchors, {column: some_pairs}, output_dir)
+    return inputs.load(data.spark, outputs.result_path(output_dir, column), [ANCHOR, column])
+
+
+def _matched_pairs(data: Dataset) -> DataFrame:
+    return checkpointed(select_matches(data.scored()).select(*PAIR))
+
+
 def candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proposed file made valid: exactly one sorted list of usable candidates per anchor."""
     data = Dataset(spark, data_dir, fields=[])
@@ -123,16 +133,16 @@ def candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor with the sorted list of its pairs that have at least even odds."""
     data = Dataset(spark, data_dir)
-    return _lists(data, checkpointed(select_matches(data.scored()).select(*PAIR)), MATCH_LIST)
+    return _lists(data, _matched_pairs(data), MATCH_LIST)
 
 
 def write_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`candidate_lists` exported as a candidate file, as a later job would read it."""
-    path = outputs.write_candidates(candidate_lists(spark, data_dir), new_folder(spark, "export"))
-    return inputs.load_candidate_lists(spark, path)
+    data = Dataset(spark, data_dir, fields=[])
+    return _exported(data, data.pairs, CANDIDATE_LIST)
 
 
 def write_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`match_lists` exported as a match file, which reads back like a label file."""
-    path = outputs.write_matches(match_lists(spark, data_dir), new_folder(spark, "export"))
-    return inputs.load_truth(spark, path)
+    data = Dataset(spark, data_dir)
+    return _exported(data, _matched_pairs(data), MATCH_LIST)

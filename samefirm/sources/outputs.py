@@ -1,18 +1,32 @@
 """What jobs write: result files and saved matchers."""
 
+import json
+import logging
 import re
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from samefirm import filesystem
-from samefirm.columns import ANCHOR, CANDIDATE_LIST, MATCH_LIST
+from samefirm.columns import ANCHOR, CANDIDATE, CANDIDATE_LIST, ID, MATCH_LIST
+from samefirm.operators.long_lists import ordered_pieces, streamed_lists
+from samefirm.operators.pairs import crowded_anchors, gather_lists, one_id_per_row
+from samefirm.operators.skew import ROWS_PER_SALT
 from samefirm.sources.tsv import write_tsv
+from samefirm.workspace import checkpointed
+
+log = logging.getLogger(__name__)
 
 CANDIDATES_NAME = "candidate_pairs"
 MATCHES_NAME = "matching_results"
+RESULT_NAMES = {CANDIDATE_LIST: CANDIDATES_NAME, MATCH_LIST: MATCHES_NAME}
 
 _PART = r"part-[^/]*\.csv"
+_NEEDS_QUOTES = '["\t\r\n]'
 
 
 def check_replaceable(spark: SparkSession, output_dir: str, *names: str) -> None:
@@ -24,31 +38,126 @@ def check_replaceable(spark: SparkSession, output_dir: str, *names: str) -> None
             raise FileExistsError(f"{foreign} is in the way, and no earlier run wrote it")
 
 
-def write_candidates(lists: DataFrame, output_dir: str) -> str:
-    """Write lists of candidates, in place of those of an earlier run. Returns the path."""
-    return _write_result(lists.select(ANCHOR, CANDIDATE_LIST), output_dir, CANDIDATES_NAME)
+def result_path(output_dir: str, column: str) -> str:
+    """The folder of the candidate file or of the match file, by the name of its list column."""
+    return f"{output_dir}/{RESULT_NAMES[column]}"
 
 
-def write_matches(lists: DataFrame, output_dir: str) -> str:
-    """Write lists of matches, in place of those of an earlier run. Returns the path."""
-    return _write_result(lists.select(ANCHOR, MATCH_LIST), output_dir, MATCHES_NAME)
+def write_results(
+    anchors: DataFrame,
+    pair_sets: Mapping[str, DataFrame],
+    output_dir: str,
+    ids_per_task: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Write a file with one row per anchor for each set of pairs, in place of an earlier one.
+
+    ``pair_sets`` maps a list column to distinct, checkpointed pairs. The list of an anchor with
+    more than about ``ids_per_task`` ids never becomes a cell: many tasks sort it in pieces, which
+    are streamed to the file, so it may be of any length. The bytes are the same either way.
+
+    Returns the rows as :func:`lists_per_anchor` would. Long cells are built only if they are read.
+    """
+    spark = anchors.sparkSession
+    crowded = crowded_anchors(pair_sets, ids_per_task)
+    if crowded is None or not filesystem.opens_in_tasks(spark, output_dir):
+        lists = checkpointed(gather_lists(anchors, pair_sets, crowded))
+        for column in pair_sets:
+            _write_cells(lists, column, output_dir)
+        return lists
+
+    def only(how: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+        their_pairs = {name: pairs.join(crowded, ANCHOR, how) for name, pairs in pair_sets.items()}
+        return anchors.join(crowded.toDF(ID), ID, how), their_pairs
 
+    short, (long_anchors, long_sets) = checkpointed(gather_lists(*only("anti"))), only("semi")
+    for column, pairs in long_sets.items():
+        unpaired = one_id_per_row(long_anchors, pairs, column).where(F.col(column) == "")
+        cells = short.select(ANCHOR, column).union(unpaired)
+        path = _write_cells(cells, column, output_dir, mark_success=False)
+        _write_long_lists(pairs, column, path)
+        filesystem.write_text(spark, f"{path}/_SUCCESS", "")
+    return short.union(gather_lists(long_anchors, long_sets, crowded))
 
-def _write_result(rows: DataFrame, output_dir: str, name: str) -> str:
-    check_replaceable(rows.sparkSession, output_dir, name)
-    return write_tsv(rows, output_dir, name, mode="overwrite")
 
+def write_pairs(anchors: DataFrame, pairs: DataFrame, column: str, output_dir: str) -> DataFrame:
+    """Write a result file with one id per row, and return those rows."""
+    rows = one_id_per_row(anchors, pairs, column)
+    _write_cells(rows, column, output_dir)
+    return rows
 
-def save_matcher(spark: SparkSession, matcher: PipelineModel, path: str) -> None:
-    """Save a matcher with its feature order. It supersedes an earlier one once it is complete."""
+
+def write_candidates(lists: DataFrame, output_dir: str) -> str:
+    """Write ready lists of candidates, in place of those of an earlier run. Returns the path."""
+    return _write_cells(lists, CANDIDATE_LIST, output_dir)
+
+
+def write_matches(lists: DataFrame, output_dir: str) -> str:
+    """Write ready lists of matches, in place of those of an earlier run. Returns the path."""
+    return _write_cells(lists, MATCH_LIST, output_dir)
+
+
+def _write_cells(lists: DataFrame, column: str, output_dir: str, mark_success: bool = True) -> str:
+    name = RESULT_NAMES[column]
+    check_replaceable(lists.sparkSession, output_dir, name)
+    log.info("writing %s", result_path(output_dir, column))
+    return write_tsv(lists.select(ANCHOR, column), output_dir, name, "overwrite", mark_success)
+
+
+def _write_long_lists(pairs: DataFrame, column: str, path: str) -> None:
+    """Add part files with the rows of a bounded number of anchors to the folder ``path``.
+
+    Spark's writers end a line after every row, so tasks write these themselves. Each attempt uses
+    a hidden name of its own, and only those that succeeded are given a visible one.
+    """
+    spark = pairs.sparkSession
+    folder = filesystem.qualified(spark, path)
+    with_odd_ids = pairs.where(F.col(CANDIDATE).rlike(_NEEDS_QUOTES)).select(ANCHOR).distinct()
+    quoted = {anchor for (anchor,) in with_odd_ids.collect()}
+
+    def write_cell(stream: pa.NativeFile, parts: Iterable[bytes], is_quoted: bool) -> None:
+        stream.write(b'"' * is_quoted)
+        for part in parts:
+            stream.write(part.replace(b'"', b'""'))
+        stream.write(b'"' * is_quoted)
+
+    def write_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, location = filesystem.open_in_task(folder)
+        for anchor, parts in streamed_lists(batches):
+            name = f"part-{uuid.uuid4()}.csv"
+            with files.open_output_stream(f"{location}/_{name}") as stream:
+                stream.write(f"{ANCHOR}\t{column}\n".encode())
+                write_cell(stream, [anchor.encode()], bool(re.search(_NEEDS_QUOTES, anchor)))
+                stream.write(b"\t")
+                write_cell(stream, parts, anchor in quoted)
+                stream.write(b"\n")
+            yield pa.record_batch({"name": [name]})
+
+    written = ordered_pieces(pairs, ANCHOR, CANDIDATE).mapInArrow(write_parts, "name string")
+    for (name,) in written.collect():
+        filesystem.rename(spark, f"{path}/_{name}", f"{path}/{name}")
+
+
+def save_matcher(
+    spark: SparkSession, matcher: PipelineModel, path: str, measures: Mapping | None = None
+) -> None:
+    """Save a matcher with its feature order. It supersedes an earlier one once it is complete.
+
+    ``measures`` names the sound code and the similarity behind the features that it learned from.
+    """
     folder = filesystem.version_folder(path, filesystem.next_version(spark, path), "matcher")
     matcher.save(folder)
+    if measures:
+        filesystem.write_text(spark, f"{folder}/measures.json", json.dumps(measures))
     filesystem.mark_complete(spark, folder)
 
 
-def load_matcher(spark: SparkSession, path: str) -> PipelineModel:
-    """The matcher that was last saved to ``path``."""
+def load_matcher(spark: SparkSession, path: str, measures: Mapping | None = None) -> PipelineModel:
+    """The matcher that was last saved to ``path``, unless it learned from other ``measures``."""
     saved = filesystem.complete_versions(spark, path)
     if not saved:
         raise FileNotFoundError(f"no matcher has been saved at {path}")
+    if measures and filesystem.exists(spark, record := f"{saved[-1]}/measures.json"):
+        learned = json.loads(filesystem.read_text(spark, record))
+        if learned != measures:
+            raise ValueError(f"the matcher at {path} was trained with other measures: {learned}")
     return PipelineModel.load(saved[-1])
