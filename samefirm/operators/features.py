@@ -1,12 +1,13 @@
 """The nine similarity features on which pairs are scored and matchers are trained."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.columns import COUNTRY, FEATURES, ID, PAIR, TEXT
+from samefirm.functions.measures import Measure
 from samefirm.functions.similarity import agreement, jaro_winkler, token_jaccard
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.pairs import attach_records
@@ -14,8 +15,6 @@ from samefirm.operators.shards import ShardPlan
 
 COSINE = "tfidf_cosine"
 
-Measure = Callable[[str, str], Column]
-
 
 class Comparison(NamedTuple):
     """A measure of two columns, and the field of the two records that it is applied to."""
@@ -58,6 +57,17 @@ def compare_pairs(
     ``measures`` can name another measure for any feature but the cosine. Cosines that the pairs
     already have are kept. ``pairs`` is read more than once and should be checkpointed.
     """
+    kept = [column for column in pairs.columns if column not in features]
+    return compare_sides(pairs, corpus, features, measures).select(*kept, *features)
+
+
+def compare_sides(
+    pairs: DataFrame,
+    corpus: Corpus,
+    features: Sequence[str],
+    measures: Mapping[str, Measure] | None = None,
+) -> DataFrame:
+    """:func:`compare_pairs`, keeping the compared fields as ``s1_<field>`` and ``cand_<field>``."""
     attach = _attach_with_cosine if COSINE in features else attach_records
     sides = attach(pairs, corpus, fields_behind(features))
     values = {
@@ -65,8 +75,7 @@ def compare_pairs(
         for name, (measure, field) in COMPARISONS.items()
         if name in features
     }
-    kept = [column for column in pairs.columns if column not in features]
-    return sides.withColumns(values).select(*kept, *features)
+    return sides.withColumns(values)
 
 
 def plan_pair_shards(pairs: DataFrame, corpus: Corpus, fields: Sequence[str]) -> ShardPlan:

@@ -3,7 +3,6 @@
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -21,18 +20,25 @@ from samefirm.columns import (
     PAIR,
     SCORE,
 )
+from samefirm.functions.measures import SIMILARITIES, Measure, stable_name
 from samefirm.functions.phonetics import SoundCode, metaphone
 from samefirm.functions.scores import Weights, complete_weights
 from samefirm.functions.similarity import jaro_winkler
-from samefirm.operators.blocking import find_candidates
+from samefirm.operators.blocking import find_candidates, word_search
 from samefirm.operators.corpus import Corpus
-from samefirm.operators.features import SPELLING_FEATURES, Measure, compare_pairs
+from samefirm.operators.features import SPELLING_FEATURES, compare_pairs
 from samefirm.operators.neighbours import TOP_K
 from samefirm.operators.pairs import lists_per_anchor, one_id_per_row
 from samefirm.operators.records import with_country
-from samefirm.operators.scoring import score_with_matcher, score_with_rules, select_matches
+from samefirm.operators.scoring import (
+    score_hopeful_pairs,
+    score_with_matcher,
+    score_with_rules,
+    select_matches,
+)
 from samefirm.operators.skew import join_one
 from samefirm.operators.totals import totals_by_country
+from samefirm.operators.word_search import WordSearch
 from samefirm.workspace import checkpointed, stored
 
 # A little above even odds, because a false match costs more than a missed one.
@@ -43,16 +49,27 @@ RESULT_COLUMNS = [ANCHOR, "n_candidates", MATCH_LIST]
 
 @dataclass(frozen=True)
 class Resolution:
-    """The anchors of a run, their scored candidate pairs, and the pairs among those that match."""
+    """The anchors of a run, their candidate pairs, and the pairs among those that match.
+
+    The score of a candidate is null if a bound showed that it cannot match.
+    """
 
     anchors: DataFrame
     candidates: DataFrame
     matches: DataFrame
 
-    @cached_property
+    @property
+    def pair_sets(self) -> dict[str, DataFrame]:
+        """Both kinds of pair, by the column that lists them."""
+        return {CANDIDATE_LIST: self.candidates, MATCH_LIST: self.matches}
+
     def lists(self) -> DataFrame:
         """One row for every anchor: its country, and the list and number of each kind of pair."""
-        return checkpointed(self._per_anchor())
+        return lists_per_anchor(self.anchors, self.pair_sets)
+
+    def candidate_counts(self) -> DataFrame:
+        """``n_candidates`` for each anchor that has any."""
+        return self.candidates.groupBy(ANCHOR).agg(F.count("*").alias("n_candidates"))
 
     def results(self, as_pairs: bool = False) -> DataFrame:
         """One row for every anchor: the number of its candidates and the list of its matches.
@@ -60,10 +77,9 @@ class Resolution:
         With ``as_pairs``, an anchor with several matches has a row for each.
         """
         if not as_pairs:
-            return self._per_anchor().select(*RESULT_COLUMNS)
-        counts = self.candidates.groupBy(ANCHOR).agg(F.count("*").alias("n_candidates"))
+            return self.lists().select(*RESULT_COLUMNS)
         rows = one_id_per_row(self.anchors, self.matches, MATCH_LIST)
-        counted = join_one(rows, counts, [ANCHOR], "left", count_on=self.matches)
+        counted = join_one(rows, self.candidate_counts(), [ANCHOR], "left", count_on=self.matches)
         return counted.fillna(0).select(*RESULT_COLUMNS)
 
     def pair_rows(self) -> DataFrame:
@@ -78,10 +94,6 @@ class Resolution:
             .union(unpaired)
         )
 
-    def _per_anchor(self) -> DataFrame:
-        pair_sets = {CANDIDATE_LIST: self.candidates, MATCH_LIST: self.matches}
-        return lists_per_anchor(self.anchors, pair_sets)
-
     def summary(self) -> DataFrame:
         """Anchors, candidate pairs and anchors with a match, per country and overall."""
         matched = self.matches.select(COUNTRY, ANCHOR).distinct()
@@ -105,7 +117,7 @@ class Resolver:
         max_matches: If given, the most matches that an anchor keeps.
         weights: If given, these replace the weights of the rule score.
         matcher: If given, this trained model scores the pairs instead of the rules.
-        approximate: Whether neighbours are found approximately.
+        approximate: Whether neighbours are found approximately, or the settings of that search.
         sounds: The sound code of the phonetic key.
         similarity: The measure of how closely names and addresses are spelled.
     """
@@ -115,7 +127,7 @@ class Resolver:
     max_matches: int | None = None
     weights: Weights | None = None
     matcher: PipelineModel | None = None
-    approximate: bool = False
+    approximate: WordSearch | bool = False
     sounds: SoundCode = metaphone
     similarity: Measure = jaro_winkler
 
@@ -126,20 +138,25 @@ class Resolver:
         if min(self.top_k, self.max_matches or 0) < 0:
             raise ValueError("top_k and max_matches must not be negative")
 
+    def measure_names(self) -> dict[str, str | None]:
+        """The :func:`stable_name` of the sound code and of the similarity."""
+        return {"sounds": stable_name(self.sounds), "similarity": stable_name(self.similarity)}
+
     def settings(self, **others) -> str:
         """A text that differs between resolvers whose results can differ, to store with those.
 
-        A trained matcher is known by its unique id, and a measure by the name of its function.
+        A trained matcher is known by its unique id. A measure without a stable name is refused.
         """
-        described = {
+        described = self.measure_names()
+        if None in described.values():
+            raise ValueError("results are stored with their measures, so wrap yours in Named")
+        search = word_search(self.approximate)
+        described |= {
             "weights": complete_weights(self.weights),
             "matcher": self.matcher and self.matcher.uid,
+            "approximate": bool(search) and vars(search),
         }
-        return json.dumps(
-            vars(self) | described | others,
-            default=lambda measure: getattr(measure, "__qualname__", None) or repr(measure),
-            sort_keys=True,
-        )
+        return json.dumps(vars(self) | described | others, sort_keys=True)
 
     def prepare(
         self, sources: Sequence[DataFrame], fields: Collection[str] = NORMALIZED_FIELDS
@@ -163,11 +180,22 @@ class Resolver:
             return score_with_matcher(features, self.matcher)
         return score_with_rules(features, self.weights)
 
-    def resolve(self, corpus: Corpus, candidates: DataFrame | None = None) -> Resolution:
-        """Find the matches among ``candidates``, or among the pairs that blocking finds."""
+    def resolve(
+        self, corpus: Corpus, candidates: DataFrame | None = None, score_all: bool = False
+    ) -> Resolution:
+        """Find the matches among ``candidates``, or among the pairs that blocking finds.
+
+        Unless asked to ``score_all``, the rules skip the pairs that cannot match. That takes a
+        similarity whose range is known, so a caller's own measure is applied to every pair.
+        """
         if candidates is None:
             candidates = self.block(corpus)
-        scored = checkpointed(self.score(candidates, corpus).drop(*FEATURES))
+        if score_all or self.matcher or self.similarity not in SIMILARITIES.values():
+            scored = self.score(candidates, corpus).drop(*FEATURES)
+        else:
+            bounds = self.weights, self.threshold, self.similarity
+            scored = score_hopeful_pairs(candidates, corpus, *bounds)
+        scored = checkpointed(scored)
         matches = select_matches(scored, self.threshold, self.max_matches)
         if self.max_matches is not None:
             matches = checkpointed(matches)

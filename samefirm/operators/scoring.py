@@ -2,10 +2,11 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, CANDIDATE, SCORE
+from samefirm.columns import ANCHOR, CANDIDATE, FEATURES, SCORE
+from samefirm.functions.measures import Measure
 from samefirm.functions.scores import (
     Weights,
     comparable,
@@ -13,6 +14,8 @@ from samefirm.functions.scores import (
     logistic_score,
     matcher_inputs,
 )
+from samefirm.operators.corpus import Corpus
+from samefirm.operators.features import COMPARISONS, SPELLING_FEATURES, compare_sides
 from samefirm.operators.skew import top_per_group
 
 EVEN_ODDS = 0.5
@@ -25,6 +28,32 @@ def score_with_rules(
     return features.withColumn(output, logistic_score(complete_weights(weights)))
 
 
+def score_hopeful_pairs(
+    pairs: DataFrame, corpus: Corpus, weights: Weights | None, threshold: float, similarity: Measure
+) -> DataFrame:
+    """Add the rule score to the pairs that may reach ``threshold``, and null to all others.
+
+    Comparing spellings costs more than all other features together. So a pair is first scored as
+    if both spellings were the best they can be, which bounds its score from above. One that fails
+    even then is never compared. ``similarity`` must lie between 0 and 1.
+    """
+    weights = complete_weights(weights)
+    score = logistic_score(weights)
+    spellings = {name: F.lit(float(weights[name] > 0)) for name in SPELLING_FEATURES}
+    sides = compare_sides(pairs, corpus, [name for name in FEATURES if name not in spellings])
+    bounded = sides.withColumns(spellings).withColumn("is_hopeful", comparable(score) >= threshold)
+
+    def if_hopeful(value: Column) -> Column:
+        return F.when(F.col("is_hopeful"), value)
+
+    for name in SPELLING_FEATURES:
+        texts = [f"{side}_{COMPARISONS[name].field}" for side in ("s1", "cand")]
+        bounded = bounded.withColumns({text: if_hopeful(F.col(text)) for text in texts})
+        spellings[name] = similarity(*texts)
+    kept = [column for column in pairs.columns if column not in FEATURES]
+    return bounded.withColumns(spellings).select(*kept, if_hopeful(score).alias(SCORE))
+
+
 def score_with_matcher(
     features: DataFrame, matcher: PipelineModel, output: str = SCORE
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from samefirm.columns import ANCHOR, ID, PAIR
 from samefirm.filesystem import next_version, version_folder
+from samefirm.functions.phonetics import SoundCode, metaphone
 from samefirm.functions.scores import comparable
 from samefirm.operators.blocking import BLOCKING_FIELDS
 from samefirm.operators.labels import parse_truth
@@ -15,6 +16,7 @@ from samefirm.operators.neighbours import TOP_K
 from samefirm.operators.recall import found_and_missed, missed_examples, recall_summary
 from samefirm.operators.resolver import Resolver
 from samefirm.operators.splits import HOLDOUT_SHARE, SEED, development_sample, holdout_split
+from samefirm.operators.word_search import WordSearch
 from samefirm.sources.inputs import Input, Sources, load_truth
 from samefirm.sources.tsv import write_tsv
 from samefirm.workspace import checkpointed, stored
@@ -60,7 +62,8 @@ def validate_blocking(
     seed: int = SEED,
     top_k: int = TOP_K,
     sample_size: int | None = None,
-    approximate: bool = False,
+    approximate: WordSearch | bool = False,
+    sounds: SoundCode = metaphone,
 ) -> BlockingReport:
     """Block held-out anchors against the whole pool, and measure their recall.
 
@@ -69,7 +72,7 @@ def validate_blocking(
     The pool is never split, so an anchor gets the same candidates as in a full run. With
     ``sample_size``, only that many of the held-out anchors are tried, for a quick look.
     """
-    resolver = Resolver(top_k, approximate=approximate)
+    resolver = Resolver(top_k, approximate=approximate, sounds=sounds)
     sources, truth = sources.load(spark), parse_truth(load_truth(spark, label_file))
 
     held_out = holdout_split(sources.source1, holdout_share, seed).where("is_holdout")

@@ -4,6 +4,8 @@ import hashlib
 import math
 from collections import Counter, defaultdict
 from functools import cache, cached_property
+from itertools import combinations
+from operator import attrgetter
 from types import SimpleNamespace
 
 import numpy as np
@@ -25,11 +27,11 @@ def grouped(items, key):
     return groups
 
 
-def record(row):
+def record(row, sounds=text.metaphone):
     """A raw row with its normalized fields, as an object."""
     raw = tuple(row[field] or "" for field in ("business_name", "business_address", "country"))
     identity = {"entity_id": row["entity_id"], "source": row["entity_id"][:2]}
-    fields = text.normalized_fields(*raw)
+    fields = text.normalized_fields(*raw, sounds)
     return SimpleNamespace(**identity, raw=raw, change_id=row.get("change_id"), **fields)
 
 
@@ -102,6 +104,23 @@ def components(nodes, links):
     return members
 
 
+def duplicate_groups(pool):
+    """``{record id: all ids of its group}``."""
+
+    def agree(a, b, *fields):
+        return any(getattr(a, field) and getattr(a, field) == getattr(b, field) for field in fields)
+
+    links = [
+        (a.entity_id, b.entity_id)
+        for place in ("addr_norm", "postal_code")
+        for value, neighbours in grouped(pool.values(), attrgetter(place)).items()
+        if value
+        for a, b in combinations(neighbours, 2)
+        if agree(a, b, "country_norm") and agree(a, b, "sorted_key", "phonetic_key")
+    ]
+    return components(pool, links)
+
+
 def greedy_crosswalk(scores):
     kept, taken = [], set()
     for anchor, candidate in sorted(scores, key=lambda pair: (-round(scores[pair], 9), pair)):
@@ -115,10 +134,10 @@ def greedy_crosswalk(scores):
 class Linkage:
     """One family of sources. Pairs are tuples of an anchor id and a pool id."""
 
-    def __init__(self, data_dir, family):
-        self.data_dir, self.family = data_dir, family
+    def __init__(self, data_dir, family, sounds=text.metaphone, similarity=text.jaro_winkler):
+        self.data_dir, self.family, self.similarity = data_dir, family, similarity
         self.rows = [row for n in (1, 2, 3) for row in self.table(f"{family}_source{n}")]
-        self.records = {row["entity_id"]: record(row) for row in self.rows}
+        self.records = {row["entity_id"]: record(row, sounds) for row in self.rows}
         self.anchors = {key: one for key, one in self.records.items() if one.source == "S1"}
         self.pool = {key: one for key, one in self.records.items() if one.source != "S1"}
         self.features = cache(lambda pair: self.compare(self.anchors[pair[0]], self.pool[pair[1]]))
@@ -201,9 +220,9 @@ class Linkage:
         model = self.models.get((b.country_norm, b.source), {})
         u, v = unit_vector(a.match_text, model), unit_vector(b.match_text, model)
         return {
-            "name_jw": text.jaro_winkler(a.name_core, b.name_core),
+            "name_jw": self.similarity(a.name_core, b.name_core),
             "name_token_jaccard": text.jaccard(a.name_core, b.name_core),
-            "addr_jw": text.jaro_winkler(a.addr_norm, b.addr_norm),
+            "addr_jw": self.similarity(a.addr_norm, b.addr_norm),
             "addr_token_jaccard": text.jaccard(a.addr_norm, b.addr_norm),
             "phonetic_match": agree("phonetic_key"),
             "sorted_key_match": agree("sorted_key"),

@@ -128,13 +128,13 @@ def state(address, country):
     return found[0] if found else None
 
 
-def normalized_fields(name, address, country):
+def normalized_fields(name, address, country, sound_code=metaphone):
     label = word_lists.COUNTRY_ALIASES.get(clean(country), clean(country)) or "__unknown__"
     core = core_name(clean(name))
     canon = rewrite(clean(name), word_lists.LEGAL_ABBREVIATIONS.items())
     addr = rewrite(clean(address), word_lists.ADDRESS_ABBREVIATIONS.items())
     long_tokens = [token for token in core.split() if token[1:]]
-    sounds = " ".join(map(metaphone, long_tokens[:3]))
+    sounds = " ".join(map(sound_code, long_tokens[:3]))
     return {
         "country_norm": label,
         "name_core": core,

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samefirm.columns import COUNTRY, ID, MATCH_LIST, PAIR, SCORE
+from samefirm.functions.scores import RULE_WEIGHTS
 from samefirm.functions.similarity import token_jaccard
 from samefirm.operators.blocking import block_on, find_candidates
 from samefirm.operators.features import compare_pairs
@@ -12,7 +13,7 @@ from samefirm.operators.resolver import Resolver
 from samefirm.operators.scoring import select_matches
 from samefirm.operators.skew import frequent_keys
 from samefirm.operators.standing_pool import StandingPool
-from tests.brute_force.linkage import grouped, joined
+from tests.brute_force.linkage import grouped, joined, rule_score
 from tests.compare import assert_rows, rows_of
 
 
@@ -33,6 +34,26 @@ def test_custom_weights_threshold_cap_and_top_k(dataset, labelled):
     assert_rows(resolver.resolve(dataset.corpus).matches.select(*PAIR, SCORE), expected)
 
 
+@pytest.mark.parametrize("changed", [{}, {"name_jw": -3.0, "bias": -2.0}])
+def test_only_pairs_that_cannot_match_go_unscored(dataset, labelled, changed):
+    weights = RULE_WEIGHTS | changed
+    expected = []
+    for pair in labelled.usable:
+        extremes = (dict(name_jw=a, addr_jw=b) for a in (0, 1) for b in (0, 1))
+        bound = max(rule_score(labelled.features(pair) | one, weights) for one in extremes)
+        expected.append((*pair, labelled.score(pair, weights) if bound >= 0.55 else None))
+    assert {score is None for *_, score in expected} == {False, True}
+    resolution = Resolver(weights=weights).resolve(dataset.corpus, dataset.pairs)
+    assert_rows(resolution.candidates.select(*PAIR, SCORE), expected)
+    assert_rows(resolution.matches.select(*PAIR), labelled.matches(labelled.usable, 0.55, weights))
+
+
+def test_a_measure_of_unknown_range_is_applied_to_every_pair(dataset, labelled):
+    resolver = Resolver(similarity=lambda left, right: F.lit(100.0))
+    matches = resolver.resolve(dataset.corpus, dataset.pairs).matches
+    assert_rows(matches.select(*PAIR), labelled.usable)
+
+
 def test_the_same_matches_when_no_table_may_be_broadcast(dataset, labelled, no_broadcast):
     matches = Resolver().resolve(dataset.corpus).matches
     assert_rows(matches.select(*PAIR, SCORE), [(*p, s) for p, s in labelled.resolved.items()])

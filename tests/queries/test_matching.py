@@ -1,13 +1,16 @@
 """The feature, score and match queries, against their brute-force versions."""
 
-from itertools import combinations
-from operator import attrgetter
-
 import pytest
 
 from samefirm.columns import FEATURES
 from samefirm.queries import matching
-from tests.brute_force.linkage import components, greedy_crosswalk, grouped, joined
+from tests.brute_force.linkage import (
+    components,
+    duplicate_groups,
+    greedy_crosswalk,
+    grouped,
+    joined,
+)
 from tests.compare import assert_rows
 
 
@@ -93,18 +96,7 @@ def test_entity_clusters(run, labelled, matches):
 
 
 def test_pool_duplicate_groups(run, labelled):
-    def agree(a, b, *fields):
-        return any(getattr(a, field) and getattr(a, field) == getattr(b, field) for field in fields)
-
-    links = [
-        (a.entity_id, b.entity_id)
-        for place in ("addr_norm", "postal_code")
-        for value, neighbours in grouped(labelled.pool.values(), attrgetter(place)).items()
-        if value
-        for a, b in combinations(neighbours, 2)
-        if agree(a, b, "country_norm") and agree(a, b, "sorted_key", "phonetic_key")
-    ]
-    expected = [(key, min(ids), len(ids)) for key, ids in components(labelled.pool, links).items()]
+    expected = [(key, min(ids), len(ids)) for key, ids in duplicate_groups(labelled.pool).items()]
     assert_rows(run(matching.pool_duplicate_groups), expected)
 
 
