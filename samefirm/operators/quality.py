@@ -1,4 +1,4 @@
-"""Precision, recall and F0.5 of scored pairs. F0.5 weighs precision above recall."""
+"""Precision, recall and F0.5 of pairs and of clusters. F0.5 weighs precision above recall."""
 
 from collections.abc import Mapping, Sequence
 from itertools import batched
@@ -6,12 +6,17 @@ from itertools import batched
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from samefirm.columns import ANCHOR, COUNTRY, ID, LABEL, PAIR, SOURCE
+from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, ID, LABEL, PAIR, SOURCE
 from samefirm.functions.literals import literal
 from samefirm.functions.scores import WEIGHT_NAMES, comparable, complete_weights, logistic_score
 from samefirm.functions.sweeps import sweep
-from samefirm.operators.labels import per_truth_entity
+from samefirm.operators.clusters import group_records
+from samefirm.operators.corpus import Corpus
+from samefirm.operators.labels import per_truth_entity, true_pairs
+from samefirm.operators.pairs import attach_records
 from samefirm.operators.scoring import EVEN_ODDS
+from samefirm.operators.totals import totals_by_country
+from samefirm.workspace import checkpointed
 
 SWEEP_PERCENTS = (30, 40, 50, 60, 70, 80)
 TUNING_PERCENTS = tuple(range(5, 100, 5))
@@ -105,6 +110,67 @@ def evaluate_matches(matches: DataFrame, anchors: DataFrame, truth: DataFrame) -
     )
 
 
+def evaluate_stages(
+    candidates: DataFrame, matches: DataFrame, anchors: DataFrame, truth: DataFrame
+) -> DataFrame:
+    """One row for all labelled anchors: what blocking found, and what matching made of that."""
+    matched = matches.select(*PAIR, F.lit(True).alias("is_match"))
+    entities = per_truth_entity(
+        candidates.select(*PAIR).join(matched, PAIR, "left"),
+        truth,
+        F.expr("count_if(is_given) AS n_candidates"),
+        F.expr("count_if(is_given AND is_true) AS n_found"),
+        F.expr("count_if(is_match AND is_true) AS tp"),
+        F.expr("count_if(is_match AND NOT is_true) AS fp"),
+        F.expr("count_if(is_match IS NULL AND is_true) AS fn"),
+        F.expr(_entity_score("is_match")).alias("f05"),
+    )
+    counts = ("n_candidates", "n_found", "tp", "fp", "fn")
+    return entities.join(anchors.select(F.col(ID).alias(ANCHOR)), ANCHOR, "left_semi").selectExpr(
+        *(f"zeroifnull(sum({name})) AS {name}" for name in counts), "avg(f05) AS entity_f05"
+    )
+
+
+def cluster_quality(clusters: DataFrame, corpus: Corpus, truth: DataFrame) -> DataFrame:
+    """How well ``clusters`` of all records agree with those of the truth, per country and overall.
+
+    These are the B-cubed measures (Bagga and Baldwin, 1998). A record's precision is the share of
+    its cluster that is in its true cluster, and its recall the share of its true cluster that is
+    in its cluster. It is *overmerged* if the first is below 1 and *split* if the second is. Only
+    labelled records are assessed: anchors with a truth row, and pool records in a true pair.
+
+    Records are counted by their two clusters, so even a huge cluster never becomes pairs.
+    """
+    records = corpus.anchors.unionByName(corpus.pool)
+    links = checkpointed(attach_records(checkpointed(true_pairs(truth)), corpus, []).select(*PAIR))
+    with_row = corpus.anchors.select(ID).join(truth.select(F.col(ANCHOR).alias(ID)).distinct(), ID)
+    labelled = with_row.union(links.select(CANDIDATE).distinct()).withColumn("labelled", F.lit(1))
+    true = group_records(records, links)
+    overlaps = (
+        records.join(clusters.selectExpr(ID, "cluster_id", "cluster_size AS p"), ID)
+        .join(true.selectExpr(ID, "cluster_id AS true_id", "cluster_size AS t"), ID)
+        .join(labelled, ID, "left")
+        .groupBy("cluster_id", "true_id", "p", "t", COUNTRY)
+        .agg(F.count("*").alias("n_shared"), F.count("labelled").alias("n"))
+        .withColumn("s", F.sum("n_shared").over(Window.partitionBy("cluster_id", "true_id")))
+        .where("n > 0")
+    )
+    counts = {
+        "n_records": "n",
+        "n_exact": "if(s = p AND s = t, n, 0)",
+        "n_overmerged": "if(s < p, n, 0)",
+        "n_split": "if(s < t, n, 0)",
+    }
+    sums = totals_by_country(checkpointed(overlaps), **counts, p="s / p * n", r="s / t * n")
+    return sums.selectExpr(
+        COUNTRY,
+        *counts,
+        "try_divide(p, n_records) AS cluster_precision",
+        "try_divide(r, n_records) AS cluster_recall",
+        "try_divide(1.25 * p * r, (0.25 * p + r) * n_records) AS cluster_f05",
+    )
+
+
 def precision_recall_curve(scored: DataFrame, steps: int = CURVE_STEPS) -> DataFrame:
     """Precision and recall per pool source at every one of ``steps`` thresholds that has a pair.
 
