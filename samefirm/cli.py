@@ -8,13 +8,26 @@ from collections.abc import Sequence
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
+from samefirm.functions.measures import SIMILARITIES, SOUND_CODES
 from samefirm.operators.changes import CHANGE_SCHEMA
 from samefirm.operators.corpus import Corpus
+from samefirm.operators.key_learning import PAIR_BUDGET
 from samefirm.operators.learning import MODEL_TYPES, TREES
 from samefirm.operators.neighbours import TOP_K
 from samefirm.operators.resolver import THRESHOLD
 from samefirm.operators.splits import HOLDOUT_SHARE, SEED
-from samefirm.plans import ingest, maintenance, prediction, resumable, training, validation
+from samefirm.operators.word_search import WordSearch
+from samefirm.plans import (
+    business_ids,
+    comparison,
+    ingest,
+    learned_blocking,
+    maintenance,
+    prediction,
+    resumable,
+    training,
+    validation,
+)
 from samefirm.plans.master_data import build_master_table
 from samefirm.session import build_session
 from samefirm.sources.inputs import MultiLineTsv, Sources, load_pool
@@ -31,7 +44,7 @@ _OPTIONS = {
         "metavar": ("ANCHORS", "SOURCE2", "SOURCE3"),
         "help": "each a path to tab-separated or Parquet files, or table:<name>",
     },
-    "multi-line": {"action": "store_true", "help": "quoted cells of the sources hold line breaks"},
+    "multi-line": {"action": "store_true", "help": "quoted cells are known to hold line breaks"},
     "pool": {"nargs": 2, "required": True, "metavar": ("SOURCE2", "SOURCE3"), "help": "the pool"},
     "changes": {"required": True, "help": "upserts and deletes of pool records"},
     "feed": {"required": True, "help": "the folder in which Parquet files arrive"},
@@ -46,6 +59,13 @@ _OPTIONS = {
     "model-type": {"choices": MODEL_TYPES, "default": TREES, "help": "the learner"},
     "top-k": {"type": int, "default": TOP_K, "help": "neighbours per anchor and pool source"},
     "approximate": {"action": "store_true", "help": "search for neighbours approximately"},
+    "window": {"type": int, "default": WordSearch.window, "help": "breadth of that search"},
+    "sounds": {"choices": SOUND_CODES, "default": "metaphone", "help": "the sound code of names"},
+    "similarity": {"choices": SIMILARITIES, "default": "jaro_winkler", "help": "of two spellings"},
+    "recall-target": {"type": float, "default": validation.RECALL_TARGET, "help": "to aim for"},
+    "pair-budget": {"type": float, "default": PAIR_BUDGET, "help": "a key's pairs per anchor"},
+    "keys-path": {"required": True, "help": "the folder of the learned blocking keys"},
+    "run-label": {"required": True, "help": "the prefix of the business ids that this run makes"},
     "threshold": {"type": float, "default": THRESHOLD, "help": "the lowest score that matches"},
     "max-matches": {"type": int, "help": "the most matches that an anchor keeps"},
     "max-countries": {"type": int, "help": "stop after this many countries, largest first"},
@@ -55,17 +75,22 @@ _OPTIONS = {
     "sample-size": {"type": int, "help": "try only this many of the held-out anchors"},
     "seed": {"type": int, "default": SEED, "help": "the seed of the split and of the learner"},
 }
-_SEARCH = "sources multi-line top-k approximate"
-_SCORING = "threshold max-matches weights model-path"
+_SOURCES = "sources multi-line"
+_SEARCH = "top-k approximate window"
+_BLOCKING = f"{_SOURCES} {_SEARCH} sounds"
+_SCORING = "similarity threshold max-matches weights model-path"
+_HOLDOUT = "holdout-share seed"
 
 
 def _small_table(frame: DataFrame) -> list[dict]:
     return [row.asDict() for row in frame.collect()]
 
 
-def _load(spark: SparkSession, **options) -> dict:
+def _load(spark: SparkSession, lines: str, output_dir: str, multi_line: bool) -> dict:
     """Load delivered files into a record table and a quarantine table."""
-    delivery = ingest.load_deliveries(spark, **options)
+    load = ingest.load_multiline_deliveries if multi_line else ingest.load_deliveries
+    load(spark, lines, output_dir)
+    delivery = ingest.read_deliveries(spark, output_dir)
     return {"records": delivery.records.count(), "quarantined": delivery.quarantine.count()}
 
 
@@ -120,6 +145,23 @@ def _validate(spark: SparkSession, **options) -> dict:
     return _small_table(report.summary())[0] | {"report_path": report.path}
 
 
+def _compare(spark: SparkSession, **options) -> list[dict]:
+    """Block and match under every sound code and similarity, and assess each choice."""
+    return _small_table(comparison.compare_measures(spark, **options))
+
+
+def _learn_keys(spark: SparkSession, **options) -> dict:
+    """Learn exact blocking keys from labels, save them and write their candidates."""
+    report = learned_blocking.learn_blocking_keys(spark, **options)
+    steps = _small_table(report.table())
+    return {"steps": steps, "meets_target": report.meets_target, "keys_path": report.keys_path}
+
+
+def _block(spark: SparkSession, **options) -> dict:
+    """Write the candidate file under learned keys."""
+    return {"rows_written": learned_blocking.block_with_saved_keys(spark, **options).count()}
+
+
 def _merge(spark: SparkSession, pool: Sequence[str], changes: str, output_dir: str) -> dict:
     """Merge changes into the stored pool, which the first run starts from the given sources."""
     if not maintenance.pool_table(spark, output_dir).exists():
@@ -127,6 +169,18 @@ def _merge(spark: SparkSession, pool: Sequence[str], changes: str, output_dir: s
     return {"records_named": maintenance.merge_pool_changes(spark, changes, output_dir).count()}
 
 
+def _identify(
+    spark: SparkSession, pool: Sequence[str], changes: str, output_dir: str, run_label: str
+) -> dict:
+    """Merge changes into the stored pool, and keep the ids of its businesses stable."""
+    if not maintenance.pool_table(spark, output_dir).exists():
+        maintenance.store_pool(spark, *pool, output_dir)
+    if not business_ids.crosswalk_table(spark, output_dir).exists():
+        business_ids.assign_business_ids(spark, output_dir, output_dir)
+    records = business_ids.update_business_ids(spark, output_dir, output_dir, changes, run_label)
+    return dict(records.groupBy("status").count().collect())
+
+
 def _follow_changes(
     spark: SparkSession,
     sources: Sources,
@@ -139,7 +193,7 @@ def _follow_changes(
     sources, resolver = sources.load(spark), prediction.load_resolver(spark, **settings)
     changes = read_feed(spark, feed, CHANGE_SCHEMA)
     first_pool = load_pool(spark, sources.source2, sources.source3)
-    corpus = Corpus.prepare(*sources)
+    corpus = Corpus.prepare(*sources, sounds=resolver.sounds)
     paths = {name: f"{output_dir}/{name}" for name in ("changes", "counts", "pool", "matches")}
     await_all(
         *normalize_changes(changes, paths["changes"], interval),
@@ -167,19 +221,29 @@ def _follow_anchors(
 
 
 _JOBS = {
-    "load": (_load, "lines output-dir"),
-    "candidates": (_candidates, f"{_SEARCH} output-dir as-pairs"),
-    "resolve": (_resolve, f"{_SEARCH} output-dir as-pairs {_SCORING}"),
-    "resume": (_resume, f"{_SEARCH} output-dir as-pairs max-countries {_SCORING}"),
-    "match": (_match, f"sources multi-line candidate-file output-dir as-pairs {_SCORING}"),
-    "master": (_master, "sources multi-line match-file output-dir"),
-    "train": (_train, f"{_SEARCH} label-file model-path model-type validation-share seed"),
-    "validate": (_validate, f"{_SEARCH} label-file output-dir holdout-share seed sample-size"),
+    "load": (_load, "lines multi-line output-dir"),
+    "candidates": (_candidates, f"{_BLOCKING} output-dir as-pairs"),
+    "resolve": (_resolve, f"{_BLOCKING} output-dir as-pairs {_SCORING}"),
+    "resume": (_resume, f"{_BLOCKING} output-dir as-pairs max-countries {_SCORING}"),
+    "match": (_match, f"{_SOURCES} candidate-file output-dir as-pairs sounds {_SCORING}"),
+    "master": (_master, f"{_SOURCES} match-file output-dir"),
+    "train": (
+        _train,
+        f"{_BLOCKING} similarity label-file model-path model-type validation-share seed",
+    ),
+    "validate": (_validate, f"{_BLOCKING} label-file output-dir {_HOLDOUT} sample-size"),
+    "compare": (_compare, f"{_SOURCES} {_SEARCH} label-file output-dir threshold"),
+    "learn-keys": (
+        _learn_keys,
+        f"{_SOURCES} label-file output-dir recall-target pair-budget {_HOLDOUT}",
+    ),
+    "block": (_block, f"{_SOURCES} keys-path output-dir"),
     "merge": (_merge, "pool changes output-dir"),
-    "follow-changes": (_follow_changes, f"sources multi-line feed output-dir interval {_SCORING}"),
+    "identify": (_identify, "pool changes output-dir run-label"),
+    "follow-changes": (_follow_changes, f"{_SOURCES} feed output-dir interval sounds {_SCORING}"),
     "follow-anchors": (
         _follow_anchors,
-        f"pool feed output-dir as-pairs interval top-k approximate {_SCORING}",
+        f"pool feed output-dir as-pairs interval {_SEARCH} sounds {_SCORING}",
     ),
 }
 
@@ -209,6 +273,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if "sources" in options:
         as_input = MultiLineTsv if options.pop("multi_line") else str
         options["sources"] = Sources(*map(as_input, options["sources"]))
+    if "window" in options:
+        window = options.pop("window")
+        if window < 1:
+            parser.error("the window must be positive")
+        options["approximate"] = options["approximate"] and WordSearch(window)
+    for name, measures in {"sounds": SOUND_CODES, "similarity": SIMILARITIES}.items():
+        if name in options:
+            options[name] = measures[options[name]]
     try:
         report = job(spark or build_session(), **options)
     except (OSError, ValueError, SparkRuntimeException) as error:

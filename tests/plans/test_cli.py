@@ -2,11 +2,16 @@
 
 import json
 import shutil
+from unittest import mock
 
 import pytest
 
 from samefirm.cli import main
+from samefirm.functions.phonetics import soundex
+from samefirm.functions.similarity import edit_similarity
 from samefirm.operators.corpus import Corpus
+from samefirm.operators.word_search import WordSearch
+from samefirm.plans import prediction
 from samefirm.plans.maintenance import read_pool
 from samefirm.plans.master_data import crosswalk_table
 from samefirm.plans.resumable import read_country_results
@@ -175,6 +180,37 @@ def test_load(command, tmp_path):
     assert report == {"records": 2, "quarantined": 1}
 
 
+def test_load_with_line_breaks(command, tmp_path):
+    (tmp_path / "delivery.tsv").write_text(f'{HEADER}\nS1-1\t"Ulm\nDairy"\n\t"No\nId"\n')
+    paths = ["--lines", tmp_path / "delivery.tsv", "--output-dir", tmp_path / "out"]
+    assert command("load", *paths, "--multi-line") == {"records": 1, "quarantined": 2}
+
+
+def test_learned_keys_are_handed_to_a_later_job(spark, command, sources, labels, tmp_path):
+    report = command("learn-keys", *sources, *labels, "--output-dir", tmp_path / "learned")
+    assert report["steps"][0]["n_gained"] > 0
+    command("block", *sources, "--keys-path", report["keys_path"], "--output-dir", tmp_path)
+    first = rows_of(load_candidate_lists(spark, tmp_path / "learned/candidate_pairs"))
+    assert_rows(load_candidate_lists(spark, tmp_path / "candidate_pairs"), first)
+
+
+def test_identify_counts_the_records_by_status(command, data_dir, unlabelled, tmp_path):
+    pool = ["--pool", *unlabelled_sources(data_dir)[1:], "--output-dir", tmp_path]
+    changes = ["--changes", f"{data_dir}/pool_changes.parquet", "--run-label", "March-"]
+    report, merged = command("identify", *pool, *changes), unlabelled.after_changes.pool
+    assert sum(report.values()) == len(unlabelled.pool | merged)
+    assert report["removed"] == len(unlabelled.pool.keys() - merged)
+
+
+def test_measures_and_the_search_are_chosen_by_name(command, sources, tmp_path, monkeypatch):
+    monkeypatch.setattr(prediction, "resolve_entities", job := mock.Mock())
+    job.return_value.totals._asdict.return_value = {}
+    choices = "--sounds soundex --similarity levenshtein --approximate --window 9".split()
+    command("resolve", *sources, *choices, "--output-dir", tmp_path)
+    chosen = [job.call_args.kwargs[name] for name in ("sounds", "similarity", "approximate")]
+    assert chosen == [soundex, edit_similarity, WordSearch(window=9)]
+
+
 def test_training_without_true_pairs_fails_clearly(command, sources, tmp_path, capsys):
     (tmp_path / "labels.tsv").write_text("source1_entity_id\tmatched_entity_ids\n")
     with pytest.raises(SystemExit):
