@@ -128,6 +128,9 @@ def _salted_join(
 
     Only the ``BROADCAST_ROWS`` hottest keys are listed, which bounds the broadcast. Any other key
     holds a tiny share of the work and is joined unsalted.
+
+    A row is dealt by its contents and by the partition that it comes from, so even identical rows
+    are spread. A retried task has the same rows, in whatever order, and deals them alike.
     """
     n_joined = "double(greatest(n_left, 1)) * greatest(n_right, 1)"
     salts = f"least(ceil({n_joined} / {rows_per_salt}), {MOST_SALTS})"
@@ -149,9 +152,9 @@ def _salted_join(
     hot = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
     parts = F.expr("coalesce(left_parts, 1)"), F.expr("coalesce(right_parts, 1)")
     left, right = (
-        side.join(hot, on, "left").select(
-            *side.columns, cells(F.xxhash64(*side.columns), *parts).alias("salt")
-        )
+        side.withColumn("_draw", F.xxhash64(F.spark_partition_id(), *side.columns))
+        .join(hot, on, "left")
+        .select(*side.columns, cells(F.col("_draw"), *parts).alias("salt"))
         for side, cells in ((left, grid_row), (right, grid_column))
     )
     return left.join(right, [*on, "salt"], how).drop("salt")

@@ -47,3 +47,12 @@ def test_top_per_group(spark, n):
     frame = spark.range(5000).selectExpr("id", "id % 2 AS key")
     expected = [(value, value % 2, value // 2 + 1) for value in range(2 * n)]
     assert_rows(top_per_group(frame, ["key"], ["id"], n, "rank"), expected)
+
+
+def test_identical_rows_are_spread_too(spark, no_broadcast, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", 32)
+    rows = spark.range(100_000, numPartitions=50).selectExpr("if(id % 10 = 0, id, 1) AS key")
+    joined = join_one(rows, spark.range(100_000).toDF("key"), ["key"], rows_per_salt=1_000)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 20_000
