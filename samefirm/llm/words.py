@@ -67,6 +67,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def roll(hashes: np.ndarray, next_items: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of some sequences, after one more item has been appended to each."""
+    return hashes * _GOLDEN + next_items
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A hash of each span of bytes, which is read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
