@@ -4,10 +4,16 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.pa
 toxic) and ``embeddings.parquet`` (vec_id, embedding). Bulky outputs are reported as digests.
 """
 
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefirm.llm.bpe import BpeCodec
+from samefirm.llm.collocations import CollocationMiner
 from samefirm.llm.embedding_dedup import EmbeddingDedup
 from samefirm.llm.exact_dedup import find_copies
 from samefirm.llm.jaccard_join import JaccardJoin
@@ -17,15 +23,20 @@ from samefirm.llm.pieces import tokenizer_path
 from samefirm.llm.pii import PiiDetector
 from samefirm.llm.pii_candidates import KINDS
 from samefirm.llm.pii_examples import made_up_examples
+from samefirm.llm.prefix_trie import PrefixTrie
+from samefirm.llm.repetition import RepetitionRules
 from samefirm.llm.suffix_dedup import SuffixDedup
 from samefirm.llm.token_files import read_tokens, write_tokens
 from samefirm.llm.toxicity import THRESHOLD, ToxicityModel
+from samefirm.operators.long_lists import ordered_pieces, streamed_lists
 from samefirm.workspace import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+_DIGESTS_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the folder, as it is."""
@@ -117,6 +128,42 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return EmbeddingDedup().components(read_table(spark, data_dir, "embeddings"))
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words that occur 30 times."""
+    return CollocationMiner().mine(read_table(spark, data_dir))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is repeated lines and n-grams, and whether it is kept."""
+    return RepetitionRules().assess(read_table(spark, data_dir))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node of a trie with its totals, and a digest of the conversations that end there.
+
+    That is the SHA-256 of their ids in ascending order, joined by commas. A token is a code point.
+    """
+    schema = pa.schema({"node": pa.decimal128(38), "ends_sha256": pa.string()})
+
+    def digest(node: object, parts: Iterable[bytes]) -> tuple[object, str]:
+        state = hashlib.sha256()
+        for part in parts:
+            state.update(part)
+        return node, state.hexdigest()
+
+    def digest_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched((digest(*one) for one in streamed_lists(batches)), _DIGESTS_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), schema)
+
+    pieces = ordered_pieces(trie.ends, "node", "conv_id")
+    digests = pieces.mapInArrow(digest_lists, pieces.toDF(*schema.names).schema)
+    return trie.nodes.join(digests, "node", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_chars AS saved_tokens",
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; never for a null."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

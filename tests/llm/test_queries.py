@@ -15,9 +15,10 @@ import corpus_pipeline
 from samefirm.llm import queries, sql
 from samefirm.llm.pieces import tokenizer_path
 from samefirm.llm.pii_candidates import KINDS
+from samefirm.llm.repetition import RepetitionRules
 from samefirm.workspace import stored
 from tests.compare import assert_rows, rows_of
-from tests.llm import test_jaccard_join, test_pii, test_suffix_dedup
+from tests.llm import test_jaccard_join, test_pii, test_repetition, test_suffix_dedup
 from tests.llm.corpora import documents_of, prose, with_odd_rows
 from tests.llm.test_toxicity import toxic_text
 
@@ -41,11 +42,22 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_exact_dedup_equals_its_sql(spark, folder):
+@pytest.mark.parametrize(
+    "query, statement",
+    [(queries.exact_dedup, sql.COPY_GROUPS), (queries.collocations, sql.PHRASE_RANKING)],
+    ids=["copies", "phrases"],
+)
+def test_query_equals_its_sql(spark, folder, query, statement):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
-        stated = database.execute(sql.COPY_GROUPS).fetchall()
-    assert_rows(queries.exact_dedup(spark, folder), stated)
+        stated = database.execute(statement).fetchall()
+    assert stated
+    assert_rows(query(spark, folder), stated)
+
+
+def test_quality_rules_equal_brute_force(spark, folder, texts):
+    expected = [test_repetition.brute_force(*row, RepetitionRules()) for row in texts]
+    assert_rows(queries.quality_rules(spark, folder), expected)
 
 
 def test_suffix_dedup_equals_brute_force(spark, folder, texts):
