@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -12,7 +11,7 @@ from samefirm.filesystem import matching_paths, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_SCRATCH_PROPERTY = "samefirm.scratch.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,18 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_scratch_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or shared_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """What this thread stores within the context is removed at its end. For endless jobs."""
+    context = spark.sparkContext
+    before = context.getLocalProperty(_SCRATCH_PROPERTY)
     with temporary_folder(spark, shared_folder(spark)) as folder:
-        token = _scratch_folder.set(folder)
+        context.setLocalProperty(_SCRATCH_PROPERTY, folder)
         try:
             yield
         finally:
-            _scratch_folder.reset(token)
+            context.setLocalProperty(_SCRATCH_PROPERTY, before)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
