@@ -26,7 +26,7 @@ _ANCHORS_AT_ONCE = 128
 _GROUPS_PER_NEIGHBOUR = 12
 
 
-class _Pool:
+class PoolTexts:
     """The pool texts of a tile, ready to have their cosines with some anchors estimated."""
 
     def __init__(self, texts: pa.Array, vocabulary: Vocabulary):
@@ -47,6 +47,18 @@ class _Pool:
         long_texts = texts.take(self.text_of_row[self._long_rows])
         self._long_sums = TextSums(cut_texts(long_texts, vocabulary.sizes, vocabulary.grams))
 
+    def nearest(self, anchors: Vectors, k: int) -> tuple[np.ndarray, ...]:
+        """Like :func:`top_cosines`, for at least one anchor and one neighbour."""
+        found, n_anchors, k = [], anchors.grams.n_rows, min(k, len(self.text_of_row))
+        for start in range(0, n_anchors, _ANCHORS_AT_ONCE):
+            rows = np.arange(start, min(start + _ANCHORS_AT_ONCE, n_anchors))
+            record, column = _contenders(*self.estimate(anchors, rows), self.text_of_row, k)
+            cosines = paired_dots(anchors, rows[column], self.vectors, record, len(self._idf))
+            ranked = np.lexsort((record, -cosines.round(RANK_DECIMALS), column))
+            best = ranked[places_in_runs(column[ranked]) < k]
+            found.append((rows[column[best]], record[best], cosines[best]))
+        return tuple(map(np.concatenate, zip(*found)))
+
     def estimate(self, anchors: Vectors, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Estimated cosines, one column per anchor, and how far off each column can be.
 
@@ -101,16 +113,6 @@ def top_cosines(
     copy_of = pool_texts.dictionary_encode().indices.to_numpy()
     by_text = np.argsort(copy_of, kind="stable")
     eligible = np.sort(by_text[places_in_runs(copy_of[by_text]) < k])
-    pool = _Pool(pool_texts.take(eligible), vocabulary)
-    anchors = vectorize(anchor_texts, vocabulary)
-    k = min(k, len(eligible))
-
-    found = []
-    for start in range(0, len(anchor_texts), _ANCHORS_AT_ONCE):
-        rows = np.arange(start, min(start + _ANCHORS_AT_ONCE, len(anchor_texts)))
-        record, column = _contenders(*pool.estimate(anchors, rows), pool.text_of_row, k)
-        cosines = paired_dots(anchors, rows[column], pool.vectors, record, len(vocabulary.idf))
-        ranked = np.lexsort((record, -cosines.round(RANK_DECIMALS), column))
-        best = ranked[places_in_runs(column[ranked]) < k]
-        found.append((rows[column[best]], eligible[record[best]], cosines[best]))
-    return tuple(map(np.concatenate, zip(*found)))
+    pool = PoolTexts(pool_texts.take(eligible), vocabulary)
+    anchor, record, cosine = pool.nearest(vectorize(anchor_texts, vocabulary), k)
+    return anchor, eligible[record], cosine
