@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network (Cho and others, 2014) that labels each byte.
 
 Many windows run side by side, and both directions run together. Array shapes are written with
-``steps`` and ``lanes`` for a window's length and the number of windows.
+``steps`` and ``lanes`` for a window's length and the number of windows. Where a ``carry`` is
+given, windows start from those states and leave their own last ones in it.
 """
 
 from typing import NamedTuple
@@ -37,14 +38,25 @@ class ByteGru(NamedTuple):
         weights = inputs, recurrent, outputs, np.zeros((n_labels, 1))
         return cls(*(array.astype(np.float32) for array in weights))
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+    def blank_states(self, n_lanes: int) -> np.ndarray:
+        """The states (2, lanes, hidden) before anything has been read."""
+        return np.zeros((2, n_lanes, self.inputs.shape[2]), self.inputs.dtype)
+
+    def guess_last_states(self, windows: np.ndarray, n_steps: int) -> np.ndarray:
+        """The states after reading only the last ``n_steps`` of each direction."""
+        ends = np.stack([windows[-n_steps:], windows[n_steps - 1 :: -1] + _SYMBOLS], axis=1)
+        return self._run(ends.astype(np.intp, order="C"))[-1]
+
+    def probabilities(self, windows: np.ndarray, carry: np.ndarray | None = None) -> np.ndarray:
         """From symbols (steps, lanes) to probabilities (steps, labels, lanes); 0 for padding."""
-        return self._read_out(self._run(_both_ways(windows))[1:], windows)
+        return self._read_out(self._run(_both_ways(windows), carry)[1:], windows)
 
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> "ByteGru":
+    def gradients(
+        self, windows: np.ndarray, labels: np.ndarray, carry: np.ndarray | None = None
+    ) -> "ByteGru":
         """The gradient of the mean cross-entropy of all bytes, by backpropagation through time."""
         symbols, trace = _both_ways(windows), []
-        states = self._run(symbols, trace)
+        states = self._run(symbols, carry, trace)
         real = windows != PADDING
         errors = self._read_out(states[1:], windows)
         errors[:, labels, np.arange(len(labels))] -= real
@@ -73,11 +85,13 @@ class ByteGru(NamedTuple):
         at_outputs = (by_direction @ states[1:]).sum(axis=0)
         return ByteGru(at_table, at_recurrent, at_outputs, errors.sum(axis=(0, 2))[:, None])
 
-    def _run(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
+    def _run(
+        self, symbols: np.ndarray, carry: np.ndarray | None = None, trace: list | None = None
+    ) -> np.ndarray:
         """The states (1 + steps, 2, lanes, hidden). ``trace`` receives the gates of each step."""
         shape = (len(symbols) + 1, *symbols.shape[1:], self.inputs.shape[2])
         states = np.empty(shape, self.inputs.dtype)
-        states[0] = 0
+        states[0] = 0 if carry is None else carry
         for read, before, after in zip(symbols, states, states[1:]):
             gates, products = self.inputs.take(read, axis=1, mode="clip"), before @ self.recurrent
             switches, candidate = gates[:_CANDIDATE], gates[_CANDIDATE]
@@ -92,6 +106,8 @@ class ByteGru(NamedTuple):
             after += candidate
             if trace is not None:
                 trace.append((gates, products[_CANDIDATE]))
+        if carry is not None:
+            carry[:] = states[-1]
         return states
 
     def _read_out(self, states: np.ndarray, windows: np.ndarray) -> np.ndarray:

@@ -1,28 +1,35 @@
-"""Language identification by a recurrent network that labels every byte of a text."""
+"""Language identification by a recurrent network that labels every byte of a text.
+
+The network reads a whole text in both directions. So that a long text need not be read one byte
+after another, it is cut into windows that run side by side. Each starts from a guess of the state
+that its neighbours hand it, and is read again until that guess is what they really hand it.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.ragged import Ragged, sum_runs
-from samefirm.llm.documents import balanced_sample, text_udf, whole_text
+from samefirm.llm.documents import balanced_sample, staged, text_udf, whole_text
 from samefirm.llm.fitting import adam
 from samefirm.llm.gru import PADDING, ByteGru
-from samefirm.llm.words import as_bytes, as_lists
+from samefirm.llm.words import as_bytes
 
 UNDETERMINED = "und"
-# A text is read in consecutive windows of this many bytes, so that long ones run in parallel too.
-WINDOW_BYTES = 64
 
 _LETTER = r"\p{L}"
-_EXCERPT_CHARS = 512
 _TRAINING_LANES = 128
-# Windows run side by side; few enough for their gates to stay in the processor's cache.
+# These affect the work alone: the bytes of a window, the last of them from which the state that it
+# hands on is guessed, and the windows that run side by side.
+_WINDOW_BYTES = 384
+_GUESS_BYTES = 96
 _LANES = 1024
+# States that differ by no more than this count as equal.
+_STATE_TOLERANCE = 1e-3
+_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.int16)
 
 
 @dataclass(frozen=True)
@@ -37,35 +44,35 @@ class LanguageModel:
         cls,
         documents: DataFrame,
         max_documents: int = 8_000,
+        max_sequences: int = 40_000,
+        sequence_bytes: int = 64,
         hidden: int = 8,
         steps: int = 300,
         seed: int = 0,
     ) -> "LanguageModel":
-        """Learn from the ``text`` and ``lang`` of at most ``max_documents`` rows.
+        """Learn from the ``text`` and ``lang`` of at most ``max_documents`` distinct texts.
 
-        Languages get equal quotas, and a row gives one excerpt from a hashed position. Rows
-        without a language or a letter are left out; if all are, every prediction will be ``und``.
-        Eight ``hidden`` units per direction suit a handful of languages; time grows with them.
+        These are cut, whole, into sequences of ``sequence_bytes``, the reach of backpropagation,
+        of which at most ``max_sequences`` are drawn. Languages get equal quotas of both, and a
+        text counts once however often it is repeated. Rows without a language or a letter are
+        left out; if all are, every prediction will be ``und``. Eight ``hidden`` units per
+        direction suit a handful of languages; time grows with them.
         """
-        labelled = documents.select(whole_text().alias("text"), F.col("lang").cast("string"))
-        labelled = labelled.where("lang IS NOT NULL")
-        slack = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
-        start = 1 + F.pmod(F.hash("text"), slack + 1)
-        excerpts = labelled.withColumn("text", F.substring("text", start, _EXCERPT_CHARS))
-        sample = balanced_sample(excerpts, "lang", "text", max_documents).toArrow()
-        sample = sample.filter(pc.match_substring_regex(sample["text"], _LETTER))
+        sequences = _sequences(_distinct_texts(documents, max_documents), sequence_bytes)
+        sample = balanced_sample(sequences, "lang", "sequence", max_sequences).toArrow()
 
         random = np.random.default_rng(seed)
         if not len(sample):
             return cls((UNDETERMINED,), ByteGru.untrained(1, hidden, random))
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-        windows = _windows(sample["text"].combine_chunks())
-        labels = labels[windows.row_of_item()]
+        symbols = _windows(sample["sequence"].combine_chunks(), sequence_bytes).items
         network = ByteGru.untrained(len(languages), hidden, random)
+        # A lane goes on from the state of its last sequence, which teaches changes of language.
+        carry = network.blank_states(_TRAINING_LANES)
 
         def next_gradients() -> ByteGru:
             chosen = random.integers(len(labels), size=_TRAINING_LANES)
-            return network.gradients(windows.items[chosen].T, labels[chosen])
+            return network.gradients(symbols[chosen].T, labels[chosen], carry)
 
         adam(network, next_gradients, steps, rate=0.04)
         return cls(tuple(languages), network)
@@ -73,12 +80,12 @@ class LanguageModel:
     def identify(self, documents: DataFrame, with_byte_labels: bool = False) -> DataFrame:
         """For every row: ``doc_id``, ``lang_pred``, its ``score`` and all ``probabilities``.
 
-        A document's probabilities are the mean over all its bytes; ties go to the language that
-        sorts first. A text that is null or has no letter is ``und`` with score 0. On request,
-        ``byte_labels`` gives the likeliest of ``languages`` for each UTF-8 byte, by its index.
+        A document's probabilities are the mean over all its bytes, however many; ties go to the
+        language that sorts first. A text that is null or has no letter is ``und`` with score 0. On
+        request, ``byte_labels`` gives the likeliest of ``languages`` for each UTF-8 byte, by index.
         """
         result = text_udf(
-            lambda texts: self._read(texts, with_byte_labels),
+            lambda texts: self._label(texts, with_byte_labels),
             "pooled array<double>, byte_labels array<smallint>",
         )
         read = documents.select(
@@ -95,30 +102,70 @@ class LanguageModel:
             *(["result.byte_labels"] if with_byte_labels else []),
         )
 
-    def _read(self, texts: pa.Array, with_byte_labels: bool) -> pa.Array:
-        windows = _windows(texts)
-        sums, labels = np.empty((len(self.languages), len(windows.items))), [np.empty(0, np.intp)]
-        for first in range(0, len(windows.items), _LANES):
-            lanes = windows.items[first : first + _LANES]
-            probabilities = self.network.probabilities(np.ascontiguousarray(lanes.T))
-            sums[:, first : first + _LANES] = probabilities.sum(axis=0)
-            if with_byte_labels:
-                labels.append(probabilities.argmax(axis=1).T[lanes != PADDING])
+    def _label(self, texts: pa.Array, with_byte_labels: bool) -> pa.Array:
+        windows, network = _windows(texts, _WINDOW_BYTES), self.network
+        symbols, pending = windows.items, np.arange(len(windows.items))
+        sums, labels = np.empty((len(self.languages), len(symbols))), np.zeros_like(symbols)
+        leaving = network.blank_states(len(symbols))
+        for lanes in _in_lanes(pending):
+            leaving[:, lanes] = network.guess_last_states(symbols[lanes].T, _GUESS_BYTES)
+
+        entering = _handed_on(leaving, windows)
+        while len(pending):
+            for lanes in _in_lanes(pending):
+                carry = entering[:, lanes]
+                probabilities = network.probabilities(symbols[lanes].T.copy(), carry)
+                leaving[:, lanes], sums[:, lanes] = carry, probabilities.sum(axis=0)
+                if with_byte_labels:
+                    labels[lanes] = probabilities.argmax(axis=1).T
+            handed = _handed_on(leaving, windows)
+            pending = np.flatnonzero((abs(handed - entering) > _STATE_TOLERANCE).any(axis=(0, 2)))
+            entering[:, pending] = handed[:, pending]
 
         pooled = np.column_stack([sum_runs(language, windows.lengths) for language in sums])
         pooled /= np.maximum(pooled.sum(axis=1, keepdims=True), 1e-9)
-        n_labelled = pc.binary_length(texts).to_numpy() * with_byte_labels
+        n_labelled = as_bytes(texts).lengths * with_byte_labels
         columns = [
-            as_lists(Ragged(len(self.languages) * np.arange(len(texts) + 1), pooled.ravel())),
-            as_lists(Ragged.from_lengths(n_labelled, np.concatenate(labels).astype(np.int16))),
+            Ragged(len(self.languages) * np.arange(len(texts) + 1), pooled.ravel()),
+            Ragged.from_lengths(n_labelled, labels[(symbols != PADDING) & with_byte_labels]),
         ]
-        return pa.StructArray.from_arrays(columns, ["pooled", "byte_labels"])
+        return pa.StructArray.from_arrays(map(Ragged.to_arrow, columns), ["pooled", "byte_labels"])
+
+
+def _distinct_texts(documents: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct labelled texts. Only hashes of the others are shuffled."""
+    labelled = (
+        documents.select(whole_text().alias("text"), F.col("lang").cast("string"))
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+        .withColumn("text_hash", F.xxhash64("text"))
+    )
+    hashes = staged(labelled.select("text_hash", "lang").distinct(), "text-hashes")
+    chosen = F.broadcast(balanced_sample(hashes, "lang", "text_hash", size))
+    return labelled.join(chosen, chosen.columns, "left_semi").distinct()
+
+
+def _sequences(texts: DataFrame, n_bytes: int) -> DataFrame:
+    """The distinct consecutive pieces of the texts' bytes, each with its language."""
+    pieces = f"transform(sequence(1, length(bytes), {n_bytes}), n -> substr(bytes, n, {n_bytes}))"
+    encoded = texts.selectExpr("lang", "binary(text) AS bytes")
+    cut = encoded.selectExpr(f"explode({pieces}) AS sequence", "lang")
+    return staged(cut.distinct(), "sequences")
+
+
+def _windows(texts: pa.Array, n_bytes: int) -> Ragged:
+    """All bytes of each text, A to Z in lower case, as rows of ``n_bytes`` symbols."""
+    text = as_bytes(texts)
+    padding = -text.lengths % n_bytes
+    symbols = np.insert(_LOWER_CASE.take(text.items), np.repeat(text.offsets[1:], padding), PADDING)
+    return Ragged.from_lengths((text.lengths + padding) // n_bytes, symbols.reshape(-1, n_bytes))
+
+
+def _in_lanes(windows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(windows, 1 + len(windows) // _LANES)
 
 
-def _windows(texts: pa.Array) -> Ragged:
-    """All bytes of each text, A to Z in lower case, as rows of ``WINDOW_BYTES`` symbols."""
-    text = as_bytes(pc.ascii_lower(texts))
-    padding = -text.lengths % WINDOW_BYTES
-    symbols = np.insert(text.items.astype(np.int16), np.repeat(text.offsets[1:], padding), PADDING)
-    n_windows = (text.lengths + padding) // WINDOW_BYTES
-    return Ragged.from_lengths(n_windows, symbols.reshape(-1, WINDOW_BYTES))
+def _handed_on(leaving: np.ndarray, windows: Ragged) -> np.ndarray:
+    """The states that enter each window from the one before and the one after it in its text."""
+    entering, same_text = np.zeros_like(leaving), (np.diff(windows.row_of_item()) == 0)[:, None]
+    entering[0, 1:], entering[1, :-1] = leaving[0, :-1] * same_text, leaving[1, 1:] * same_text
+    return entering

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from samefirm.llm.gru import PADDING, ByteGru
 from samefirm.llm.language import LanguageModel
@@ -39,6 +40,52 @@ def test_padding_changes_nothing():
     assert np.allclose(padded[:3], network.probabilities(windows[:3])) and not padded[3:].any()
 
 
+def pooled_by_a_plain_pass(network, text):
+    """The mean probabilities of a text that is read one byte after another, in one piece."""
+
+    def states(direction, symbols):
+        state, recurrent = np.zeros(network.inputs.shape[2]), network.recurrent[:, direction]
+        for symbol in symbols:
+            given, recalled = network.inputs[:, symbol + 257 * direction], state @ recurrent
+            reset, update = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield network.outputs[direction] @ state
+
+    symbols = text.encode().lower()
+    both_ways = np.add([*states(0, symbols)], [*states(1, symbols[::-1])][::-1])
+    odds = np.exp(both_ways + network.bias.T)
+    return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("guess_bytes", [1, 96])
+def test_windows_side_by_side_equal_a_plain_pass(spark, model, monkeypatch, guess_bytes):
+    monkeypatch.setattr("samefirm.llm.language._GUESS_BYTES", guess_bytes)
+    mixed = " ".join(prose(1 + n % 7, n, "aa bb cc".split()[n % 3]) for n in range(200))
+    texts = [mixed, mixed.upper()[:900], "x", "1 " * 192, "thing" + " " * 3_000, "ß" * 2_000]
+    results = model.identify(documents_of(spark, enumerate(texts))).collect()
+    for text, result in zip(texts, results, strict=True):
+        pooled = [result.probabilities[lang] for lang in model.languages]
+        assert pooled == pytest.approx(pooled_by_a_plain_pass(model.network, text), abs=2e-4)
+
+
+def test_training_reaches_the_end_of_a_long_text(spark):
+    rows = [(0, "1 " * 50_000 + prose(2_000, 0, lang), lang) for lang in SYLLABLES]
+    fitted = LanguageModel.fit(documents_of(spark, rows), steps=60)
+    unseen = [(n, prose(30, n, lang)) for n, lang in enumerate(SYLLABLES)]
+    identified = fitted.identify(documents_of(spark, unseen))
+    assert_rows(identified.select("doc_id", "lang_pred"), enumerate(SYLLABLES))
+
+
+def test_a_million_copies_of_one_text_cost_no_language(spark, shared_tables):
+    documents = spark.read.parquet(f"{shared_tables}/sf0.01/documents.parquet")
+    training, unseen = (documents.where(f"doc_id % 3 {side} 1") for side in ("!=", "="))
+    copies = spark.range(10**6, 2 * 10**6).selectExpr("id", "'Accept all cookies.'", "'en'")
+    fitted = LanguageModel.fit(training.select("doc_id", "text", "lang").union(copies))
+    judged = fitted.identify(unseen).join(unseen, "doc_id").where("lang_pred != 'und'")
+    accuracies = judged.groupBy("lang").agg(F.expr("avg(int(lang_pred = lang))")).collect()
+    assert len(accuracies) == 4 and min(share for _, share in accuracies) > 0.98
+
+
 def test_unseen_texts_get_their_language(spark, model):
     truth = list(SYLLABLES) * 50
     rows = [(n, prose(3 + n % 40, 1_000 + n, lang), "misleading") for n, lang in enumerate(truth)]
