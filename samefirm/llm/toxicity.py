@@ -29,7 +29,6 @@ from samefirm.llm.words import (
     hash_spans,
     hash_windows,
     is_ascii_letter,
-    run_starts,
 )
 
 THRESHOLD = 0.3
@@ -40,7 +39,6 @@ CUE_LIFT = 5
 # In a document a word counts once, and a stem once for each of at most this many different words.
 WORDS_PER_STEM = 3
 CUE_SEARCHES = 2
-MOST_CUES = 100_000
 SNIPPET_TOKENS = 32
 
 _ASSESSMENT = (
@@ -73,10 +71,19 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, max_documents: int = 10_000
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        max_documents: int = 10_000,
+        max_snippets: int = 12_000,
+        calibration_share: float = 0.25,
     ) -> "ToxicityModel":
         """Learn from at most ``max_documents`` of the ``labels`` (``doc_id``, ``toxic``).
 
+        A ``calibration_share`` of them is set aside to fit the score, which would be too sure of
+        itself on texts that the tagger knows. The others are cut, whole, into snippets, and the
+        tagger learns from at most ``max_snippets``: half with a cue and half without.
+
         Null labels are ignored, and a document with several is toxic if any says so. Copies and
         most near copies count once, or all rare words of a much copied text would become cues.
         """
@@ -91,14 +98,18 @@ class ToxicityModel:
             .agg(F.min("text").alias("text")),
             "labelled-sample",
         )
-        cues = np.empty(0, np.uint64)
+        set_aside = F.pmod(F.xxhash64("family"), 1_000) < 1_000 * calibration_share
+        learned_from, cues = sample.where(~set_aside), np.empty(0, np.uint64)
         for _ in range(CUE_SEARCHES):
-            cues = _more_cues(sample, cues)
-        snippets = sample.mapInArrow(
+            cues = _more_cues(learned_from, cues)
+        snippets = learned_from.mapInArrow(
             lambda batches: _tagged_snippets(batches, cues),
-            "tokens array<string>, tags array<boolean>",
+            "tokens array<string>, tags array<boolean>, has_cue boolean",
         )
-        return cls.from_tagged_tokens(snippets).calibrated(sample, max_documents)
+        snippets = staged(snippets.withColumn("draw", F.xxhash64("tokens", "tags")), "snippets")
+        drawn = balanced_sample(snippets, "has_cue", "draw", max_snippets)
+        tagged = cls.from_tagged_tokens(drawn, max_snippets)
+        return tagged.calibrated(sample.where(set_aside), max_documents)
 
     def calibrated(self, labelled: DataFrame, max_documents: int = 10_000) -> "ToxicityModel":
         """The model with its score fitted to at most ``max_documents`` of ``text`` and ``toxic``.
@@ -124,7 +135,8 @@ class ToxicityModel:
 
         ``toxic_share`` and ``peak`` are the mean and the greatest marginal of all tokens, and
         together give the score. ``spans`` are the runs of tokens that are likelier toxic than not,
-        in code points with the end exclusive. A null text scores like one without toxic tokens.
+        in code points with the end exclusive. A null text scores like one without toxic tokens,
+        and a text of any length is one chain of tokens. Repeated rows get equal results.
         """
         assessed = documents.select("doc_id", self.assessment().alias("found"))
         return assessed.select("doc_id", "found.*")
@@ -206,8 +218,7 @@ def _more_cues(sample: DataFrame, cues: np.ndarray) -> np.ndarray:
         .where(F.col("toxic") > WORDS_PER_STEM)
         .withColumn("evidence", surprise("unexplained", n_unexplained) + surprise("clean", n_clean))
         .where(F.col("evidence") >= math.log(n_tests / 3))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(MOST_CUES)
+        .select("feature")
     )
     return np.union1d(cues, found.toArrow()["feature"].to_numpy().view(np.uint64))
 
@@ -240,23 +251,20 @@ def _feature_counts(
 def _tagged_snippets(
     batches: Iterable[pa.RecordBatch], cues: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Every snippet with a cue and one in sixteen of the others, as tokens and tags."""
+    """The texts in consecutive snippets, as tokens and tags."""
     for batch in evenly_sized(batches, SLICE_BYTES):
         tokens = _tokens(batch["text"])
         features = _features(tokens)
         rows, is_cue = features.row_of_item(), _is_cue(features, cues)
         tags = is_cue & batch["toxic"].to_numpy(zero_copy_only=False)[rows]
 
-        snippets = np.cumsum((np.arange(len(rows)) - tokens.offsets[rows]) % SNIPPET_TOKENS == 0)
-        is_drawn = run_starts(snippets) & (features.items[:, 0] % np.uint64(16) == 0)
-        chosen = np.flatnonzero(np.isin(snippets, snippets[is_cue | is_drawn]))
-        offsets = np.append(np.flatnonzero(run_starts(snippets[chosen])), len(chosen))
-        lengths = (tokens.ends - tokens.starts)[chosen]
-        letters = tokens.text.items[spans(tokens.starts[chosen], lengths)]
-        spelled = Ragged.from_lengths(lengths, letters)
+        opens = (np.arange(len(rows)) - tokens.offsets[rows]) % SNIPPET_TOKENS == 0
+        offsets, lengths = np.append(np.flatnonzero(opens), len(rows)), tokens.ends - tokens.starts
+        spelled = Ragged.from_lengths(lengths, tokens.text.items[spans(tokens.starts, lengths)])
         yield pa.record_batch(
             {
                 "tokens": as_lists(Ragged(offsets, as_binary(spelled).cast(pa.string()))),
-                "tags": as_lists(Ragged(offsets, tags[chosen])),
+                "tags": as_lists(Ragged(offsets, tags)),
+                "has_cue": sum_runs(is_cue, np.diff(offsets)) > 0,
             }
         )

@@ -1,7 +1,9 @@
 """The random field against a sum over all tag sequences, and toxicity on unseen documents."""
 
 import random
+import re
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -9,7 +11,8 @@ import pytest
 from samefirm.functions.ragged import Ragged
 from samefirm.llm.crf import ChainCrf
 from samefirm.llm.toxicity import THRESHOLD, ToxicityModel
-from tests.compare import rows_of
+from samefirm.llm.words import hash_spans
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents_of, prose, with_odd_rows, words
 
 # Made up for the tests.
@@ -69,6 +72,42 @@ def test_marginals_and_gradients_equal_a_sum_over_all_sequences():
         assert (loss(up) - loss(down)) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def score_by_a_sum_over_all_sequences(model, text):
+    """From a short text to its score. Only the hash of a piece of text is the library's."""
+
+    def feature(piece, kind):
+        data = np.frombuffer(piece, np.uint8)
+        return (hash_spans(data, np.array([0]), np.array([len(data)])) + np.uint64(kind))[0]
+
+    tokens = [token.encode() for token in re.findall(r"[^\W_]+", text.lower())]
+    features = [[feature(one[:n], kind) for kind, n in enumerate((None, 4, 6))] for one in tokens]
+    paths = tag_probabilities(model.tagger, features).items()
+    marginals = sum(chance * np.array(path) for path, chance in paths)
+    share, peak = (marginals.mean(), marginals.max()) if tokens else (0, 0)
+    return 1 / (1 + np.exp(-np.dot(model.calibration, [np.log1p(100 * share), peak, 1])))
+
+
+def test_scores_equal_a_sum_over_all_sequences(spark, model):
+    texts = [toxic_text(n, n) for n in range(1, 8)] + [prose(n, n, "cc") for n in range(5)]
+    texts += ["GROBNIK, grobniks; grob-nik!", "vurz_el “vurzel” 42"]
+    expected = [(n, score_by_a_sum_over_all_sequences(model, text)) for n, text in enumerate(texts)]
+    scores = model.score(documents_of(spark, enumerate(texts)))
+    assert_rows(scores.select("doc_id", "score"), expected)
+
+
+def test_the_score_is_fitted_on_texts_that_the_tagger_has_not_seen(spark, monkeypatch):
+    monkeypatch.setattr(ToxicityModel, "from_tagged_tokens", tagger := mock.Mock())
+    rows = [(n, f"{prose(99, n)} text{n}") for n in range(200)]
+    labels = spark.range(200).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    ToxicityModel.fit(documents_of(spark, rows), labels, max_snippets=50_000)
+    snippets, bound = tagger.call_args.args
+    learned = [tokens[-1] for (tokens,) in rows_of(snippets.select("tokens")) if len(tokens) < 32]
+    set_aside = tagger.return_value.calibrated.call_args.args[0].select("text")
+    calibrating = [text.split()[-1] for (text,) in rows_of(set_aside)]
+    assert sorted(learned + calibrating) == sorted(f"text{n}" for n in range(200))
+    assert 30 < len(calibrating) < 70 and bound == 50_000 and snippets.count() == 4 * len(learned)
+
+
 def test_unseen_documents_are_told_apart(spark, model):
     lengths = [10, 50, 300, 2_000] * 10 + [100_000]
     toxic = [(1, toxic_text(length, 1_000 + n)) for n, length in enumerate(lengths)]
