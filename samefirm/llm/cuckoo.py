@@ -39,6 +39,12 @@ class CuckooFilter:
         both = np.hstack([self.slots[buckets], self.slots[self._other(buckets, prints)]])
         return (both == prints[:, None]).any(axis=1)
 
+    def share_buckets(self, keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether each key has the same first bucket as one of ``others``."""
+        is_taken = np.zeros(len(self.slots), bool)
+        is_taken[self._locate(others)[0]] = True
+        return is_taken[self._locate(keys)[0]]
+
     def insert(self, keys: np.ndarray) -> bool:
         """Add keys. False means overflow: fingerprints are lost and the filter must be rebuilt.
 

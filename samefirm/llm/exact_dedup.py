@@ -1,9 +1,9 @@
 """Exact deduplication through an index of live digests that takes insertions and deletions.
 
 The index is cut into shards by digest. A shard has a cuckoo filter of two to four bytes a text,
-and a bucket of entries with the whole SHA-256 of each text's content. A digest that misses the
-filter is new without a look at the bucket; a hit is verified there. A filter that overflows is
-rebuilt at twice the size from the digests in its bucket. Before any document is dropped, the
+and entries with the whole SHA-256 of each text's content. A digest that misses the filter is new
+without a look at any entry; a hit is verified against the entries of its bucket. A filter that
+overflows is rebuilt at twice the size from the entries. Before any document is dropped, the
 contents of the hits are bucketed by digest and compared as well.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from samefirm.llm.cuckoo import CuckooFilter
 from samefirm.llm.documents import id_and_text, kept_documents, part_count, staged
 from samefirm.llm.words import as_bytes, run_starts
-from samefirm.operators.skew import join_one
+from samefirm.operators.skew import fits_broadcast, join_one
 from samefirm.workspace import stored, stored_apart
 
 DIGESTS_PER_SHARD = 250_000
@@ -140,6 +140,7 @@ def find_copies(documents: DataFrame, compare_contents: bool = True) -> DataFram
     Texts are copies if they are equal without their ASCII white space, so null, empty and blank
     texts form one group. The row with the most code points stays, then the smallest id, a null id
     last. Repeated rows all count towards ``group_size``, and exactly one row of a group is kept.
+    A text of any length is digested and compared whole.
 
     Different contents under one digest raise a ``ValueError``. Without ``compare_contents`` the
     digest is trusted, which saves reading the texts a second time.
@@ -167,12 +168,17 @@ def drop_copies(documents: DataFrame, compare_contents: bool = True) -> DataFram
 def _verify_contents(documents: DataFrame, hits: DataFrame) -> None:
     """Raise if the texts of the ``hits`` have more than one content for a digest.
 
-    Equal contents fall together before their shuffle, so no task receives a whole group of copies.
+    Equal texts fall together before any shuffle, so no task receives a whole group of copies.
     """
     wanted = staged(hits.select("text_hash").distinct(), "hit-texts")
     texts = id_and_text(documents).select("text", F.xxhash64("text").alias("text_hash"))
+    if fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    else:
+        texts = texts.groupBy("text_hash").agg(F.collect_set("text").alias("texts"))
+        texts = texts.select("text_hash", F.explode("texts").alias("text"))
     buckets = (
-        join_one(texts, wanted, ["text_hash"], "left_semi", count_on=hits)
+        texts.join(wanted, "text_hash", "left_semi")
         .select(content_of(F.col("text")).alias("content"))
         .distinct()
         .groupBy(content_digest(F.col("content")).alias("digest"))
@@ -203,17 +209,24 @@ def _insert_into_shard(rows: pa.Table, filters: pa.Table) -> tuple[CuckooFilter,
     else:
         cuckoo = CuckooFilter.holding(keys[live])
 
-    entry_of = np.arange(len(rows))
-    for wave in range(WAVES):
-        arrivals = np.flatnonzero(waves == wave)
-        hits = arrivals[cuckoo.contains(keys[arrivals])]
-        found = pc.index_in(digests.take(hits), digests.take(live)).fill_null(-1).to_numpy()
-        entry_of[hits[found >= 0]] = live[found[found >= 0]]
-        new = arrivals[entry_of[arrivals] == arrivals]
+    def admit(new: np.ndarray) -> None:
+        nonlocal cuckoo, live
         live = np.append(live, new)
         if not cuckoo.insert(keys[new]):
             cuckoo = CuckooFilter.holding(keys[live], 2 * len(cuckoo.slots))
 
+    is_hit = np.zeros(len(rows), bool)
+    for wave in range(WAVES):
+        arrivals = np.flatnonzero(waves == wave)
+        is_hit[arrivals] = cuckoo.contains(keys[arrivals])
+        admit(arrivals[~is_hit[arrivals]])
+
+    hits, entry_of = np.flatnonzero(is_hit), np.arange(len(rows))
+    in_hit_buckets = live[cuckoo.share_buckets(keys[live], keys[hits])]
+    compared = np.append(in_hit_buckets, hits)
+    entry_of[hits] = compared[pc.index_in(digests.take(hits), digests.take(compared)).to_numpy()]
+    admit(hits[entry_of[hits] == hits])
+
     ranked = rows.append_column("entry", [entry_of]).sort_by([("entry", "ascending"), *_BEST_FIRST])
     best = np.flatnonzero(run_starts(ranked["entry"].to_numpy()))
     sizes = np.add.reduceat(ranked["group_size"].to_numpy(), best)
