@@ -16,15 +16,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from samefirm.filesystem import open_in_task, qualified
 from samefirm.functions.batches import evenly_sized
 from samefirm.functions.ragged import Ragged
 from samefirm.llm.documents import (
@@ -61,9 +60,10 @@ def write_tokens(
 
     The tokenizer is a byte-level one of the ``tokenizers`` library. A null or empty text is just
     the end id. Every row is written: equal ids in order of a hash of the text, null ids last.
-    ``path`` is absolute or a URI, and must be shared by all executors.
+    ``path`` must be shared by all executors; without a scheme it is on Spark's default file system.
     """
     spark, definition = documents.sparkSession, read_definition(tokenizer_file)
+    path = qualified(spark, path)
     added_ids = (token["id"] for token in definition["added_tokens"])
     n_ids = 1 + max(end_id, *definition["model"]["vocab"].values(), *added_ids)
     id_type = np.min_scalar_type(n_ids)
@@ -100,11 +100,12 @@ def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFra
 
     The ids are the tokenizer's own: a list, or if ``packed`` little-endian 32-bit numbers.
     """
+    path = qualified(spark, path)
     ranking = spark.read.parquet(f"{path}/ranking").toArrow().sort_by("rank")
     id_of_rank = ranking["token_id"].to_numpy().astype("<i4")
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = _open_folder(path)
+        files, folder = open_in_task(path)
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
             start = listed["start"]
             with files.open_input_stream(f"{folder}/{listed['file']}") as stream:
@@ -189,7 +190,7 @@ def _write_files(
     batches: Iterable[pa.RecordBatch], path: str, id_type: np.dtype, rank_of: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Write each unbroken run of documents to a file, and report it."""
-    files, folder = _open_folder(path)
+    files, folder = open_in_task(path)
     for place, pages in groupby(_consecutive_pages(batches), itemgetter(0)):
         name, draft = f"part-{place:016x}.tokens", f"{folder}/.draft-{uuid.uuid4().hex}"
         report = {"file": name, "place": place, "n_documents": 0, "n_tokens": 0}
@@ -202,10 +203,3 @@ def _write_files(
                 report["n_tokens"] += len(ranks.items)
         files.move(draft, f"{folder}/{name}")
         yield pa.RecordBatch.from_pylist([report])
-
-
-def _open_folder(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path as Spark spells it, and the path within it."""
-    if path.startswith("/"):
-        return FileSystem.from_uri(path)
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
