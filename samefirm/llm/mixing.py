@@ -59,7 +59,8 @@ class TemperatureMix:
         Sorting by ``progress``, from 0 to 1, interleaves the sources at their weights. A document
         is drawn if its middle lies within the quota, so each quota is met to half a document.
         ``tokens`` counts a document's tokens, by default its words. A document without any is
-        never drawn. A null ``source`` is one more source, and repeated rows are separate documents.
+        never drawn, and one of any length is drawn whole or not at all. A null ``source`` is one
+        more source, and repeated rows are separate documents.
         """
         rows = documents.select(
             F.xxhash64("source").alias("source_key"),
@@ -91,21 +92,17 @@ class TemperatureMix:
     def _with_copies_apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows, and a stored table of all but their ``document``.
 
-        Rows that are equal in id and text have one ``draw`` and so share a block. Where they
-        would overfill it, they are counted and made anew, each with a draw of its own.
+        Rows that are equal in id and text have one ``draw`` and would all share a block. So they
+        are counted and made anew, each with a draw of its own.
         """
         sizes = stored(rows.drop("document"), "document-sizes")
-        totals = sizes.groupBy("draw").agg(
-            F.count("*").alias("copies"), F.sum(F.greatest("n_tokens", F.lit(1))).alias("tokens")
-        )
-        heavy = totals.where(f"copies > 1 AND tokens > {self.block_tokens}")
-        heavy = stored(heavy, "repeated-rows")
-        n_copies = heavy.agg(F.sum("copies")).first()[0]
+        shared = stored(sizes.groupBy("draw").count().where("count > 1"), "repeated-rows")
+        n_copies = shared.agg(F.sum("count")).first()[0]
         if not n_copies:
             return rows, sizes
 
         repeated, others = (
-            join_one(rows, heavy.select("draw"), ["draw"], how, count_on=sizes)
+            join_one(rows, shared.select("draw"), ["draw"], how, count_on=sizes)
             for how in ("left_semi", "left_anti")
         )
         counted = repeated.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

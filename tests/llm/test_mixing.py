@@ -1,14 +1,17 @@
 """Temperature mixing: the exponent, the quotas and the order of the draws."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from samefirm.llm.mixing import TemperatureMix
-from tests.compare import rows_of
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents_of, prose
 
 SOURCES = ["hot"] * 1_500 + ["middling"] * 300 + [None] * 120 + ["tiny"] * 40
@@ -28,6 +31,53 @@ def entropy_at(exponent):
     return -sum(w * math.log(w, len(TOKENS)) for w in weights_at(exponent).values())
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of texts and of NumPy integers, whose width matters."""
+    state = 42
+    for value in filter(lambda value: value is not None, values):
+        data = value.encode() if isinstance(value, str) else value.tobytes()
+        state = xxh64_intdigest(data, state)
+    return np.uint64(state).view(np.int64)
+
+
+def brute_force(rows, mixer):
+    """The draws of distinct rows, read off source by source and epoch by epoch."""
+    seed, sources = np.int32(mixer.seed), defaultdict(list)
+    for doc_id, text, _, source in rows:
+        if n_words := len(re.findall("[^ \t-\r]+", text or "")):
+            draw = spark_hash(seed, doc_id if doc_id is None else np.int64(doc_id), text)
+            sources[source].append((draw, n_words, doc_id))
+    sizes = np.array([sum(n_words for _, n_words, _ in own) for own in sources.values()])
+    budget, low, high = mixer.budget_share * sizes.sum(), 0.0, 1.0
+
+    def tempered(exponent):
+        weights = sizes**exponent / (sizes**exponent).sum()
+        is_even = -weights @ np.log(weights) >= mixer.target_entropy * math.log(len(sizes))
+        return weights, is_even, (weights * budget / sizes).max() > mixer.max_epochs
+
+    for _ in range(20):
+        middle = (low + high) / 2
+        low, high = (middle, high) if any(tempered(middle)[1:]) else (low, middle)
+    exponent = high if tempered(high)[1] or tempered(low)[2] else low
+
+    for (source, own), size, weight in zip(sources.items(), sizes, tempered(exponent)[0].tolist()):
+        quota, n_blocks, start = round(weight * budget), -(-size // mixer.block_tokens), 0
+        for epoch in np.arange(1 + (quota - 1) // size, dtype=np.int32):
+            turns = (spark_hash(seed, spark_hash(source), epoch, row[0] % n_blocks) for row in own)
+            places = (spark_hash(row[0], epoch) for row in own)
+            for *_, (_, n_words, doc_id) in sorted(zip(turns, places, own)):
+                if (progress := (start + n_words / 2) / quota) <= 1:
+                    yield doc_id, source, n_words, int(epoch), start, progress, weight, exponent
+                start += n_words
+
+
+@pytest.mark.parametrize("settings", [{"target_entropy": 0.9}, {"max_epochs": 1.5, "seed": 3}])
+def test_draws_equal_brute_force(spark, settings):
+    mixer, rows = TemperatureMix(block_tokens=150, **settings), ROWS[1:]
+    draws = mixer.schedule(documents_of(spark, rows), columns=["doc_id", "source"])
+    assert_rows(draws.select("document.*", *draws.columns[1:]), brute_force(rows, mixer))
+
+
 def draws_of(spark, mixer):
     draws = mixer.schedule(documents_of(spark, ROWS))
     return draws.select("document.doc_id", "document.source", *draws.columns[1:]).collect()
