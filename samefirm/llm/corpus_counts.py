@@ -4,8 +4,13 @@ Most keys occur once, and a row for each would make the shuffle many times large
 So a block adds up its own keys first and sends them to their buckets in packed arrays, at four
 bytes a key. A bucket answers only for keys that occur twice or more. However common a key is,
 it reaches its bucket once per block.
+
+In a large corpus every block cannot write to every bucket, or the arrays would shrink to single
+keys. There a *relay* adds up some blocks' keys for some buckets and stands in for those blocks.
+Blocks, relays and buckets then each deal with about the square root of the number of blocks.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -22,6 +27,8 @@ from samefirm.llm.words import as_binary, as_bytes, run_starts
 
 BLOCK_BYTES = 3_000_000
 KEYS_PER_BUCKET = 1_500_000
+# The most blocks that write to the buckets themselves. This affects the work but not the counts.
+DIRECT_BLOCKS = 2_048
 
 _GROUPS_PER_TASK = 4
 _MOST_TASKS = 1_000_000
@@ -60,26 +67,21 @@ def map_with_counts(
     """
     texts, size = with_copy_numbers(texts, BLOCK_BYTES)
     bucket_bits = (part_count(texts, size / bytes_per_key, KEYS_PER_BUCKET) - 1).bit_length()
-    dropped_bits = 32 - bucket_bits
+    n_blocks, dropped_bits = part_count(texts, size, BLOCK_BYTES), 32 - bucket_bits
+    packing = _Packing(32 + (bucket_bits // 2 if n_blocks > DIRECT_BLOCKS else 0))
 
     def tally(block: pa.Table) -> pa.Table:
         keys = keys_of(block["text"].combine_chunks())
         codes, counts = np.unique(keys >> np.uint64(dropped_bits), return_counts=True)
-        buckets, packed = _pack((codes >> np.uint64(32)).view(np.int64), codes, counts)
-        origin = np.full(len(buckets), block["block"][0].as_py())
-        return pa.table({"block": origin, "bucket": buckets, **packed})
+        return packing.tallies(block["block"][0].as_py(), codes, counts)
 
     def with_counts(block: pa.Table, answers: pa.Table) -> pa.Table:
-        buckets, codes, counts = _unpack(answers, "bucket")
-        whole_codes = buckets.view(np.uint64) << np.uint64(32) | codes
-        return compute(as_one_batch(block), Counts(whole_codes, counts, dropped_bits))
+        return compute(as_one_batch(block), Counts(*packing.unpack(answers)[1:], dropped_bits))
 
-    n_blocks = part_count(texts, size, BLOCK_BYTES)
     block_no = F.pmod(F.xxhash64("doc_id", "text_hash", "copy"), n_blocks)
     blocks = texts.withColumn("text_hash", F.xxhash64("text")).withColumn("block", block_no)
     by_block = grouped_in_turn(blocks, "block", n_blocks)
-    by_bucket = grouped_in_turn(by_block.applyInArrow(tally, _PACKED), "bucket", 1 << bucket_bits)
-    totals = by_bucket.applyInArrow(_repeated_keys, _PACKED)
+    totals = _answers(by_block.applyInArrow(tally, _PACKED), packing, n_blocks, bucket_bits)
     answered = by_block.cogroup(grouped_in_turn(totals, "block", n_blocks))
     return answered.applyInArrow(with_counts, schema)
 
@@ -94,32 +96,71 @@ def grouped_in_turn(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
     return dealt.repartitionById(n_tasks, "task").groupBy(number, "task")
 
 
+class _Packing(NamedTuple):
+    """Rows between a ``block`` and a ``bucket``, which has the codes that agree above ``bits``."""
+
+    bits: int = 32
+
+    def tallies(self, block: int, codes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A row from one block to each bucket of its sorted codes."""
+        return self.rows(np.full(len(codes), block), codes, counts)
+
+    def rows(self, blocks: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A row for each run of codes with the same block and bucket."""
+        buckets = (codes >> np.uint64(self.bits)).view(np.int64)
+        firsts = np.flatnonzero(run_starts(blocks) | run_starts(buckets))
+        offsets, counts = np.append(firsts, len(codes)), np.minimum(counts, _MOST_COUNTED)
+        columns = {
+            "block": blocks[firsts],
+            "bucket": buckets[firsts],
+            "codes": as_binary(Ragged(offsets, codes.astype(self._code_type))),
+            "counts": as_binary(Ragged(offsets, counts.astype(np.uint16))),
+        }
+        return pa.table(columns)
+
+    def unpack(self, packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The block, whole code and count of every key in packed rows."""
+        rows = as_one_batch(packed)
+        codes, counts = as_bytes(rows["codes"]), as_bytes(rows["counts"])
+        high_bits = rows["bucket"].to_numpy().view(np.uint64) << np.uint64(self.bits)
+        whole_codes = np.repeat(high_bits, counts.lengths // 2) | codes.items.view(self._code_type)
+        blocks = np.repeat(rows["block"].to_numpy(), counts.lengths // 2)
+        return blocks, whole_codes, counts.items.view(np.uint16)
+
+    @property
+    def _code_type(self) -> type:
+        return np.uint32 if self.bits == 32 else np.uint64
+
+
+def _answers(tallies: DataFrame, packing: _Packing, n_blocks: int, bucket_bits: int) -> DataFrame:
+    """For each row of tallies, the totals of its keys that are not unique."""
+    direct = _Packing()
+    if packing == direct:
+        by_bucket = grouped_in_turn(tallies, "bucket", 1 << bucket_bits)
+        return by_bucket.applyInArrow(_repeated_keys, _PACKED)
+
+    def add_up(own: pa.Table) -> pa.Table:
+        _, codes, counts = packing.unpack(own)
+        distinct, key_no = np.unique(codes, return_inverse=True)
+        return direct.tallies(own["relay"][0].as_py(), distinct, np.bincount(key_no, counts))
+
+    def hand_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+        blocks, codes, _ = packing.unpack(own)
+        totals = Counts(*direct.unpack(answers)[1:], 0).of(codes)
+        return packing.rows(*(column[totals > 1] for column in (blocks, codes, totals)))
+
+    n_ranges = 1 << (bucket_bits + direct.bits - packing.bits)
+    n_relays = n_ranges * math.ceil(n_blocks / n_ranges)
+    relay = F.col("block") - F.col("block") % n_ranges + F.col("bucket")
+    by_relay = grouped_in_turn(tallies.withColumn("relay", relay), "relay", n_relays)
+    totals = _answers(by_relay.applyInArrow(add_up, _PACKED), direct, n_relays, bucket_bits)
+    answered = by_relay.cogroup(grouped_in_turn(totals, "block", n_relays))
+    return answered.applyInArrow(hand_back, _PACKED)
+
+
 def _repeated_keys(tallies: pa.Table) -> pa.Table:
     """Add up one bucket's tallies, and answer each block for its keys that are not unique."""
-    blocks, codes, counts = _unpack(tallies, "block")
-    key_no, _ = pd.factorize(codes)
+    blocks, codes, counts = _Packing().unpack(tallies)
+    key_no, _ = pd.factorize(codes.astype(np.uint32))
     totals = np.bincount(key_no, counts)[key_no]
-    repeated = totals > 1
-    blocks, packed = _pack(blocks[repeated], codes[repeated], totals[repeated])
-    origin = np.full(len(blocks), tallies["bucket"][0].as_py())
-    return pa.table({"block": blocks, "bucket": origin, **packed})
-
-
-def _pack(
-    addresses: np.ndarray, codes: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """One row for each run of equal addresses, with the low halves of its codes and its counts."""
-    firsts = np.flatnonzero(run_starts(addresses))
-    offsets = np.append(firsts, len(addresses))
-    return addresses[firsts], {
-        "codes": as_binary(Ragged(offsets, codes.astype(np.uint32))),
-        "counts": as_binary(Ragged(offsets, np.minimum(counts, _MOST_COUNTED).astype(np.uint16))),
-    }
-
-
-def _unpack(packed: pa.Table, address: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The address, code and count of every key in packed rows."""
-    rows = as_one_batch(packed)
-    codes, counts = as_bytes(rows["codes"]), as_bytes(rows["counts"])
-    addresses = np.repeat(rows[address].to_numpy(), codes.lengths // 4)
-    return addresses, codes.items.view(np.uint32), counts.items.view(np.uint16)
+    return _Packing().rows(*(column[totals > 1] for column in (blocks, codes, totals)))

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from samefirm.llm import corpus_counts, documents
@@ -12,7 +13,18 @@ from tests.compare import assert_rows
 from tests.llm.corpora import documents_of, prose
 
 
-def test_blocks_stay_small_and_learn_the_counts_of_the_whole_corpus(spark, monkeypatch):
+@pytest.mark.parametrize("direct_blocks, most_senders", [(100, 100), (10, 5)])
+def test_blocks_stay_small_and_learn_the_counts_of_the_whole_corpus(
+    spark, monkeypatch, direct_blocks, most_senders
+):
+    def from_few_senders(tallies, repeated_keys=corpus_counts._repeated_keys):
+        if len(tallies) > most_senders:
+            raise AssertionError(f"a bucket has {len(tallies)} rows")
+        return repeated_keys(tallies)
+
+    monkeypatch.setattr(corpus_counts, "_repeated_keys", lambda tallies: from_few_senders(tallies))
+    monkeypatch.setattr(corpus_counts, "DIRECT_BLOCKS", direct_blocks)
+    monkeypatch.setattr(corpus_counts, "KEYS_PER_BUCKET", 1_000)
     monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 5_000)
     monkeypatch.setattr(documents, "_COPIES_PER_TASK", 300)
     rows = [(n, prose(5, n)) for n in range(1_000)] + [(None, "one row many times")] * 1_000
