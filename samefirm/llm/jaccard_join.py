@@ -6,7 +6,8 @@
 3. Each node is verified against one promising hub, which joins a group of near copies with as
    many comparisons as it has members. While that spares many pairs, it is repeated with new hubs.
 4. Nodes that share a signature but are not connected yet are verified too. A link that is never
-   verified thus lies inside a component and cannot change it.
+   verified thus lies inside a component and cannot change it. Most such pairs are ruled out on the
+   spot by an exact bound from two small bitmaps (:mod:`samefirm.llm.overlaps`).
 """
 
 import hashlib
@@ -18,13 +19,14 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.functions.batches import evenly_sized
 from samefirm.functions.ragged import Ragged, spans
 from samefirm.llm.corpus_counts import Counts, map_with_counts
 from samefirm.llm.documents import id_and_text, kept_documents, staged
+from samefirm.llm.overlaps import BITMAP, SetTiles, most_shared, with_bitmaps
 from samefirm.llm.prefixes import prefix_signatures
 from samefirm.llm.words import (
     Words,
@@ -41,6 +43,7 @@ from samefirm.operators.skew import join_many, join_one
 _BYTES_PER_WORD = 6
 # Up to this many undecided pairs for each posting, verifying them is cheaper than more hubs.
 _PAIRS_PER_POSTING = 16
+_PAIR = ("node", "root", "other", "other_root")
 _PROFILE = (
     "doc_id long, text_hash long, size long, set_digest binary, shared array<long>, classes binary"
 )
@@ -71,6 +74,7 @@ class JaccardJoin:
         ``component_id`` is the smallest id that links lead to, and that document is ``kept``.
         A null or blank text has no shingles and links with nothing. Repeated rows link like any
         copies and get equal results. A component without any id has a null ``component_id``.
+        A text of any length takes part with all its shingles.
         """
         profiled = map_with_counts(
             id_and_text(documents),
@@ -117,27 +121,27 @@ class JaccardJoin:
         )
         postings = staged(signed, "postings").selectExpr("*", "node AS root", "false AS in_largest")
         roots, pairs_before = sets.selectExpr("set_digest", "node", "node AS root"), math.inf
-        affordable = _PAIRS_PER_POSTING * postings.count()
+        affordable, tiles = _PAIRS_PER_POSTING * postings.count(), SetTiles.of(sets)
         for attempt in count():
-            roots = _merged(roots, self._verified(_hub_pairs(postings, attempt), sets))
+            roots = _merged(roots, self._verified(_hub_pairs(postings, attempt), tiles))
             postings, n_pairs = _undecided(postings, roots)
             if n_pairs <= affordable or n_pairs > 0.9 * pairs_before:
                 break
             pairs_before = n_pairs
         if n_pairs:
-            roots = _merged(roots, self._verified(_unconnected_pairs(postings), sets))
+            pairs = _unconnected_pairs(postings, sets).where(self._is_enough(most_shared()))
+            roots = _merged(roots, self._verified(pairs.select(*_PAIR).distinct(), tiles))
         return roots.drop("node")
 
-    def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, tiles: SetTiles) -> DataFrame:
         """The two roots of those pairs of a ``node`` and an ``other`` that reach the threshold."""
-        pairs = staged(pairs, "candidates")
-        own = sets.select("node", "size", "shared")
-        half = join_one(pairs, own.toDF("other", "other_size", "other_shared"), ["other"])
-        both = join_one(half, own, ["node"], count_on=pairs)
-        overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
+        compared = tiles.overlaps(staged(pairs, "candidates"))
+        return compared.where(self._is_enough(F.col("overlap"))).select("root", "other_root")
+
+    def _is_enough(self, overlap: Column) -> Column:
+        """Whether sets of ``size`` and ``other_size`` with this overlap reach the threshold."""
         part, whole = self._ratio.as_integer_ratio()
-        is_linked = overlap * (whole + part) >= (F.col("size") + F.col("other_size")) * part
-        return both.where(is_linked).select("root", "other_root")
+        return overlap * (whole + part) >= (F.col("size") + F.col("other_size")) * part
 
     def _shingle_sets(self, texts: pa.Array) -> Ragged:
         """The distinct shingle hashes of each text, in ascending order."""
@@ -247,21 +251,20 @@ def _undecided(postings: DataFrame, roots: DataFrame) -> tuple[DataFrame, float]
     return staged(within_reach, "postings"), mixed.agg(F.sum("n_pairs")).first()[0] or 0
 
 
-def _unconnected_pairs(postings: DataFrame) -> DataFrame:
-    """The pairs from different components that share a signature and are within reach.
+def _unconnected_pairs(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs from different components within reach, with their bitmaps, for each signature.
 
     Only nodes outside a signature's largest component look for partners, so the pairs inside
     a group of near copies are never formed.
     """
-    fields = ("root", "size", "reach", "in_largest")
+    postings = join_one(postings, staged(with_bitmaps(sets), "bitmaps"), ["node"])
+    fields = ("root", "size", "reach", "in_largest", *BITMAP)
     renamed = (f"{field} AS other_{field}" for field in fields)
     others = postings.selectExpr("signature", "node AS other", *renamed)
     return (
         join_many(postings.where("NOT in_largest"), others, ["signature"])
         .where("other_in_largest OR other_root < root")
         .where("size <= other_reach AND other_size <= reach")
-        .select("node", "root", "other", "other_root")
-        .distinct()
     )
 
 

@@ -102,21 +102,42 @@ def test_the_signatures_of_a_long_frequent_set_are_linear_in_number():
     assert sum(len(signatures.values) for signatures in found) < 3 * size
 
 
-def test_large_groups_are_joined_without_their_pairs(spark, monkeypatch):
-    n_rows = Counter()
+@pytest.fixture
+def n_rows(monkeypatch):
+    """The rows of the join's intermediate tables, by their label."""
+    sizes = Counter()
 
     def counted(frame, label):
         table = staged(frame, label)
-        n_rows[label] += table.count()
+        sizes[label] += table.count()
         return table
 
+    for module in ("jaccard_join", "overlaps"):
+        monkeypatch.setattr(f"samefirm.llm.{module}.staged", counted)
+    return sizes
+
+
+def boilerplate_pages(n_pages):
+    """Pages of 8 out of 40 paragraphs."""
+    draw, paragraphs = random.Random(0), [prose(50, n) for n in range(40)]
+    return ["\n".join(sorted(draw.sample(paragraphs, 8))) for _ in range(n_pages)]
+
+
+def test_pages_of_shared_boilerplate_are_told_apart_by_their_bitmaps(spark, n_rows):
+    pages = boilerplate_pages(600)
+    rows = list(enumerate(pages + [page.rpartition("\n")[0] for page in pages[:50]]))
+    found = JaccardJoin().components(documents_of(spark, rows))
+    assert_rows(found.drop("kept", "text_hash"), brute_force(rows, 0.75, 5))
+    assert n_rows["candidates"] < 3 * len(rows) and n_rows["needed-sets"] < 5 * len(rows)
+
+
+def test_large_groups_are_joined_without_their_pairs(spark, n_rows):
     # Two templates that link with each other, though the copies of one do not link with the other.
     templates = [words(218, "template")[start : start + 194] for start in (0, 24)]
     texts = [own + [f"copy{n}-{k}" for k in range(9)] for n, own in enumerate(templates * 300)]
     texts += templates
     just_apart = [words(104, "passage") + [f"own{n}-{k}" for k in range(20)] for n in range(300)]
     documents = documents_of(spark, enumerate(map(" ".join, texts + just_apart)))
-    monkeypatch.setattr("samefirm.llm.jaccard_join.staged", counted)
     sizes = Counter(row.component_size for row in JaccardJoin().components(documents).collect())
     assert sizes == {602: 602, 1: 300} and n_rows["candidates"] < 4 * 902
 
