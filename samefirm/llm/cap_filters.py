@@ -4,6 +4,10 @@ A filter is a direction, and a unit vector passes it if their dot product exceed
 A code rotates the space and cuts it into blocks with a small book of codewords each. Its filters
 are all the ways to take one codeword per block, so there can be billions, and those that a vector
 passes are found block by block without trying the others.
+
+Filters suit vectors that are spread over the whole sphere. Learned embeddings mostly lean one way,
+and a few filters would take them all. Seen from a *centre* near their mean they are spread again,
+and their distances are the same, though close pairs then make wider angles and need more codes.
 """
 
 import math
@@ -12,11 +16,14 @@ from typing import NamedTuple
 import numpy as np
 
 SKETCH_BITS = 128
+LEAST_DIMENSION = 64
 
-_LEAST_DIMENSION = 64
 _BOOK_SIZES = (16, 256)
 _TRIAL_PAIRS = 2_000
 _MOST_CODES = 1_000
+# The centres that are tried, as shares of the mean, and how many comparisons a posting is worth.
+_CENTRE_SHARES = (0.5, 0.75, 0.9, 0.98)
+_POSTING_COST = 100
 
 
 class ProductCode(NamedTuple):
@@ -57,28 +64,30 @@ class CapFilters(NamedTuple):
 
     @classmethod
     def design(
-        cls, dimension: int, n_filters: float, cosine: float, recall: float, seed: int
+        cls, dimension: int, n_filters: float, cosine: float | np.ndarray, recall: float, seed: int
     ) -> "CapFilters":
         """Codes of about ``n_filters`` each, as many as find ``recall`` of the pairs at ``cosine``.
 
         The rotations are random, so a pair's chance depends on its cosine alone and can be
-        measured on drawn pairs. A code's height lets half of all vectors pass some filter.
+        measured on drawn pairs; several cosines stand for equal shares of the pairs. A code's
+        height lets half of all vectors pass some filter.
         """
         random = np.random.default_rng([seed, dimension])
         n_blocks = max(2, math.ceil(math.log(max(n_filters, 1), _BOOK_SIZES[1])))
         book_size = max(_BOOK_SIZES[0], math.ceil(n_filters ** (1 / n_blocks)))
-        block_dimension = math.ceil(max(dimension, _LEAST_DIMENSION) / n_blocks)
+        block_dimension = math.ceil(max(dimension, LEAST_DIMENSION) / n_blocks)
         padded = n_blocks * block_dimension
 
         first, aside = unit_rows(random.normal(size=(2, _TRIAL_PAIRS, padded)))
         aside = unit_rows(aside - first * np.vecdot(first, aside)[:, None])
-        second = cosine * first + math.sqrt(1 - cosine**2) * aside
+        cosines = np.resize(cosine, (_TRIAL_PAIRS, 1))
+        second = cosines * first + np.sqrt(1 - cosines**2) * aside
         rotation = np.linalg.qr(random.normal(size=(padded, padded)))[0].astype(np.float32)
 
         codes, found = [], np.zeros(_TRIAL_PAIRS, bool)
         while found.mean() < recall:
             if len(codes) == _MOST_CODES:
-                raise ValueError(f"a cosine of {cosine} is too low for so many vectors")
+                raise ValueError(f"a cosine of {cosines.min():.2f} is too low for so many vectors")
             books = unit_rows(random.normal(size=(n_blocks, book_size, block_dimension)))
             code = ProductCode(rotation, (books.mT / n_blocks**0.5).astype(np.float32), 0.0)
             height = np.median(code.block_scores(first).max(axis=2).sum(axis=0))
@@ -99,11 +108,33 @@ class CapFilters(NamedTuple):
         return np.packbits(units @ self.planes > 0, axis=1).view(np.int64)
 
 
-def sketch_radius(cosine: float) -> int:
-    """The differing bits that fewer than one in 2,000 pairs at ``cosine`` exceed."""
-    chance = math.acos(cosine) / math.pi
-    mean = SKETCH_BITS * chance
-    return math.ceil(mean + 3.5 * math.sqrt(mean * (1 - chance)))
+def sketch_radius(cosines: np.ndarray, loss: float) -> int:
+    """The differing bits that at most the share ``loss`` of the pairs at ``cosines`` exceed."""
+    chances, bits = np.arccos(cosines)[:, None] / math.pi, np.arange(SKETCH_BITS + 1)
+    ways = np.array([math.comb(SKETCH_BITS, n) for n in bits], float)
+    shares = (ways * chances**bits * (1 - chances) ** bits[::-1]).mean(axis=0)
+    return SKETCH_BITS - np.count_nonzero(shares[::-1].cumsum() <= loss)
+
+
+def cosines_from(centre: np.ndarray, units: np.ndarray, cosine: float) -> np.ndarray:
+    """Each vector's cosine, seen from ``centre``, with an equally distant partner at ``cosine``."""
+    return (1 - (1 - cosine) / np.square(units - centre).sum(axis=1)).clip(-0.5)
+
+
+def fit_centre(sample: np.ndarray, n_vectors: int, n_filters: float, cosine: float) -> np.ndarray:
+    """The centre that makes the least work on unit vectors; the origin unless it halves that."""
+
+    def meeting_chance(cosines: np.ndarray) -> np.ndarray:
+        return max(n_filters, _BOOK_SIZES[0] ** 2) ** (1 - 2 / (1 + cosines.clip(-0.5)))
+
+    def work(centre: np.ndarray) -> float:
+        n_codes = 10 / meeting_chance(np.quantile(cosines_from(centre, sample, cosine), 0.005))
+        seen = unit_rows(sample - centre)
+        n_met = n_vectors * meeting_chance(np.vecdot(seen, np.roll(seen, 1, axis=0))).mean()
+        return n_codes * (_POSTING_COST + n_met) if n_codes < _MOST_CODES / 2 else math.inf
+
+    best = min((share * sample.mean(axis=0) for share in _CENTRE_SHARES), key=work)
+    return best * (work(best) < work(0 * best) / 2)
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ A large group of near copies is found to be one, and its links are counted witho
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,37 +21,60 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.batches import as_one_batch, evenly_sized, split_by
 from samefirm.functions.ragged import Ragged, sum_runs
-from samefirm.llm.cap_filters import CapFilters, sketch_radius, unit_rows
+from samefirm.llm.cap_filters import (
+    LEAST_DIMENSION,
+    CapFilters,
+    cosines_from,
+    fit_centre,
+    sketch_radius,
+    unit_rows,
+)
 from samefirm.llm.documents import part_count, staged
 from samefirm.llm.words import from_lists, mix, run_starts
 from samefirm.operators.clusters import connected_components
 from samefirm.operators.skew import join_one
 
 VECTORS_PER_FILTER = 16
+# The part of the pairs that may be lost which is left to the sketches; the rest is the filters'.
+_SKETCH_LOSS = 0.05
 # Vector components that are verified in one group of cells.
 _COMPONENTS_PER_SHARD = 2_000_000
 
+_POSTING = ("filter", "node", "high", "low", "radius")
 _IS_USABLE = (
     "forall(embedding, x -> abs(double(x)) < double('inf')) AND exists(embedding, x -> x != 0)"
 )
 
 
+class _Design(NamedTuple):
+    """``filters`` for vectors as seen from a ``centre``, and the ``radius`` of their sketches."""
+
+    filters: CapFilters
+    centre: np.ndarray
+    radius: int
+
+
 @dataclass(frozen=True)
 class EmbeddingDedup:
     """Links vectors whose cosine is ``threshold`` or more, and no others.
 
     A pair right at the threshold is found with probability ``recall`` at every size of table,
-    and closer pairs more surely. A filter with more than ``tile_size`` vectors is cut into tiles.
+    and closer pairs more surely. A recall of 1 is the exact way: it uses no filters and compares
+    everything, in tiles. A filter with more than ``tile_size`` vectors is cut into tiles too.
+
+    Up to ``sample_size`` vectors tell whether the table leans one way. If so, it is filtered from
+    a centre near its mean, and the recall holds on average over its vectors.
     """
 
     threshold: float = 0.9
     recall: float = 0.99
     tile_size: int = 512
+    sample_size: int = 2_000
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.threshold < 1 or not 0 < self.recall < 1:
-            raise ValueError("threshold and recall must lie between 0 and 1")
+        if not 0 < self.threshold < 1 or not 0 < self.recall <= 1:
+            raise ValueError("threshold must be in (0, 1) and recall in (0, 1]")
 
     def components(self, embeddings: DataFrame) -> DataFrame:
         """For every row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id``, ``kept``.
@@ -85,16 +109,18 @@ class EmbeddingDedup:
 
     def _postings(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """Each ``node`` with its sketch under each ``filter``: in sparse ones, in crowded ones."""
-        sized = nodes.select("node", "embedding", F.size("embedding").alias("dimension"))
-        designs = {
-            dimension: CapFilters.design(
-                dimension, count / VECTORS_PER_FILTER, self.threshold, self.recall, self.seed
-            )
-            for dimension, count in sized.groupBy("dimension").count().collect()
-        }
-        decoded = sized.mapInArrow(
-            lambda batches: _decode(batches, designs), "filter long, node long, high long, low long"
-        )
+        dimension = F.size("embedding").cast("long")
+        if self.recall == 1:
+            postings = nodes.select(dimension, "node", *[F.lit(0)] * 3).toDF(*_POSTING)
+            return postings.limit(0), staged(postings, "postings")
+
+        # Lengths up to the same power of two share a design, so there are fewer than 32 of those.
+        power = F.ceil(F.log2(F.greatest(dimension, F.lit(LEAST_DIMENSION))))
+        shapes = nodes.groupBy(power).agg(F.max(dimension), F.count("*")).collect()
+        designs = {n: self._design(nodes.where(power == n), *shape) for n, *shape in shapes}
+        sized = nodes.withColumns({"dimension": dimension, "power": power})
+        schema = ", ".join(f"{name} long" for name in _POSTING)
+        decoded = sized.mapInArrow(lambda batches: _decode(batches, designs), schema)
         postings = staged(decoded, "postings")
         sizes = postings.groupBy("filter").count()
         crowded = staged(sizes.where(F.col("count") > self.tile_size), "crowded-filters")
@@ -102,6 +128,17 @@ class EmbeddingDedup:
             return postings, None
         return tuple(join_one(postings, crowded, ["filter"], how) for how in ("anti", "semi"))
 
+    def _design(self, nodes: DataFrame, dimension: int, n_vectors: int) -> _Design:
+        """Filters for ``n_vectors`` nodes of at most this ``dimension``."""
+        drawn = nodes.orderBy("digest").limit(self.sample_size).select("embedding").toArrow()
+        sample = _padded_units(drawn["embedding"].combine_chunks(), dimension)
+        n_filters, loss = n_vectors / VECTORS_PER_FILTER, 1 - self.recall
+        centre = fit_centre(sample, n_vectors, n_filters, self.threshold)
+        cosines = cosines_from(centre, sample, self.threshold)
+        recall = self.recall + _SKETCH_LOSS * loss
+        filters = CapFilters.design(dimension, n_filters, cosines, recall, self.seed)
+        return _Design(filters, centre, sketch_radius(cosines, _SKETCH_LOSS * loss))
+
     def _screened(self, sparse: DataFrame) -> DataFrame:
         """A *seat* for each node whose sketch is close to another's in its filter.
 
@@ -110,7 +147,7 @@ class EmbeddingDedup:
         partners = sparse.toDF(*(f"other_{name}" for name in sparse.columns))
         is_close = F.expr(
             "filter = other_filter AND node != other_node AND bit_count(high ^ other_high)"
-            f" + bit_count(low ^ other_low) <= {sketch_radius(self.threshold)}"
+            " + bit_count(low ^ other_low) <= radius"
         )
         plausible = sparse.join(partners, is_close, "left_semi")
         return plausible.selectExpr("node", "filter", "0L AS part", "1L AS n_met")
@@ -177,19 +214,23 @@ class EmbeddingDedup:
         return staged(verified, "verified")
 
 
+def _padded_units(embeddings: pa.Array, dimension: int) -> np.ndarray:
+    vectors, padded = from_lists(embeddings), np.zeros((len(embeddings), dimension))
+    padded[np.arange(dimension) < vectors.lengths[:, None]] = vectors.items
+    return unit_rows(padded)
+
+
 def _decode(
-    batches: Iterable[pa.RecordBatch], designs: Mapping[int, CapFilters]
+    batches: Iterable[pa.RecordBatch], designs: Mapping[int, _Design]
 ) -> Iterator[pa.RecordBatch]:
     for batch in evenly_sized(batches, 500_000):
         for alike in split_by(batch, ["dimension"]):
-            vectors = from_lists(alike["embedding"]).items.astype(float).reshape(len(alike), -1)
-            units, dimension = unit_rows(vectors).astype(np.float32), vectors.shape[1]
-            rows, filters = designs[dimension].decode(units)
-            high, low = designs[dimension].sketches(units)[rows].T
-            names = (mix(filters.view(np.uint64)) + np.uint64(dimension)).view(np.int64)
-            yield pa.record_batch(
-                {"filter": names, "node": alike["node"].take(rows), "high": high, "low": low}
-            )
+            filters, centre, radius = designs[alike["power"][0].as_py()]
+            seen = unit_rows(_padded_units(alike["embedding"], len(centre)) - centre)
+            rows, passed = filters.decode(seen.astype(np.float32))
+            names = mix(passed.view(np.uint64)).view(np.int64) ^ alike["dimension"][0].as_py()
+            columns = [names, alike["node"].take(rows), *filters.sketches(seen)[rows].T]
+            yield pa.record_batch([*columns, np.full(len(rows), radius)], list(_POSTING))
 
 
 def _paired_cosines(left: pa.Array, right: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from samefirm.llm.cap_filters import CapFilters, unit_rows
+from samefirm.llm.documents import staged
 from samefirm.llm.embedding_dedup import EmbeddingDedup
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import CLASHING_NAMES
@@ -58,8 +59,38 @@ def test_links_near_the_threshold_are_recalled_and_none_below_it(spark):
     assert ((components[1_000:1_500] == np.arange(500)) == n_links[:500]).all()
 
 
-@pytest.mark.parametrize("tile_size", [512, 20])
-def test_groups_and_chains_equal_brute_force(spark, no_broadcast, tile_size):
+def leaning_vectors(n_vectors, mean_cosine, random):
+    """Vectors around one direction, of which the first 500 have a partner at a cosine of 0.9001."""
+    own = unit_rows(random.normal(size=(n_vectors - 500, 63)))
+    spread = (1 - mean_cosine) * random.uniform(0.8, 1.2, (len(own), 1))
+    cosines = 1 - 0.0999 / spread[:500]
+    partners = cosines * own[:500] + np.sqrt(1 - cosines**2) * at_cosine(own[:500], 0, random)
+    spread = np.vstack([spread, spread[:500]])
+    return np.hstack([np.sqrt(1 - spread), np.sqrt(spread) * np.vstack([own, partners])])
+
+
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.7])
+def test_vectors_that_lean_one_way_meet_a_small_and_falling_share(spark, monkeypatch, mean_cosine):
+    def measured(frame, label):
+        table = staged(frame, label)
+        if label == "postings":
+            sizes = table.groupBy("filter").count()
+            shares.append(sizes.selectExpr(f"sum(count * (count - 1)) / {n_vectors**2}").first()[0])
+        return table
+
+    shares = []
+    monkeypatch.setattr("samefirm.llm.embedding_dedup.staged", measured)
+    for n_vectors in (5_000, 20_000):
+        vectors = leaning_vectors(n_vectors, mean_cosine, np.random.default_rng(5))
+        result = EmbeddingDedup().components(embeddings_of(spark, enumerate(vectors)))
+        found = np.array(sorted(rows_of(result)))[:500, 1]
+        true = (vectors[:500] @ vectors.T >= 0.9).sum(axis=1) - 1
+        assert (found <= true).all() and found.sum() >= 0.97 * true.sum() >= 485
+    assert shares[1] < 0.6 * shares[0] and shares[1] < 0.25
+
+
+@pytest.mark.parametrize("tile_size, recall", [(512, 0.9999), (20, 0.9999), (50, 1)])
+def test_groups_and_chains_equal_brute_force(spark, no_broadcast, tile_size, recall):
     random = np.random.default_rng(3)
     centres = unit_rows(random.normal(size=(60, 32)))
     group = at_cosine(np.repeat(centres[:1], 150, axis=0), 0.95, random)
@@ -74,7 +105,7 @@ def test_groups_and_chains_equal_brute_force(spark, no_broadcast, tile_size):
         reachable = reachable @ reachable
     firsts = reachable.argmax(axis=1).tolist()
     expected = [(n, int(linked[n].sum()) - 1, first, n == first) for n, first in enumerate(firsts)]
-    dedup = EmbeddingDedup(recall=0.9999, tile_size=tile_size)
+    dedup = EmbeddingDedup(recall=recall, tile_size=tile_size)
     assert_rows(dedup.components(embeddings_of(spark, enumerate(vectors))), expected)
 
 
