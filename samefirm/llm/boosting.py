@@ -6,6 +6,8 @@ import numpy as np
 
 from samefirm.llm.fitting import sigmoid
 
+N_TREES, DEPTH, RATE = 40, 4, 0.4
+
 _RIDGE = 1.0
 
 
@@ -13,14 +15,38 @@ def fit_boosted_trees(
     features: np.ndarray,
     labels: np.ndarray,
     names: Sequence[str],
-    n_trees: int = 40,
-    depth: int = 4,
-    rate: float = 0.4,
+    n_trees: int = N_TREES,
+    depth: int = DEPTH,
+    rate: float = RATE,
 ) -> str:
     """A SQL expression over the columns ``names`` for the log odds of a true label.
 
     Each tree is one Newton step on the logistic loss of the trees before it.
     """
+    return _boost(features, labels, np.ones(len(labels), bool), names, n_trees, depth, rate)[0]
+
+
+def out_of_fold_margins(features: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    """Each row's log odds by trees that are fitted on the rows of all other ``folds``."""
+    margins, names = np.zeros(len(labels)), [""] * features.shape[1]
+    for fold in np.unique(folds):
+        _, of_all = _boost(features, labels, folds != fold, names, N_TREES, DEPTH, RATE)
+        margins[folds == fold] = of_all[folds == fold]
+    return margins
+
+
+def _boost(
+    features: np.ndarray,
+    labels: np.ndarray,
+    is_training: np.ndarray,
+    names: Sequence[str],
+    n_trees: int,
+    depth: int,
+    rate: float,
+) -> tuple[str, np.ndarray]:
+    """The trees as SQL, and their log odds for every row. Equal rows are fitted as one."""
+    distinct, row_no = np.unique(np.column_stack([labels, features]), axis=0, return_inverse=True)
+    labels, features, copies = distinct[:, 0], distinct[:, 1:], np.bincount(row_no, is_training)
     levels = [np.unique(column, return_inverse=True) for column in features.T]
     margins = np.zeros(len(labels))
 
@@ -38,9 +64,9 @@ def fit_boosted_trees(
     trees = []
     for _ in range(n_trees):
         predicted = sigmoid(margins)
-        pulls, weights = labels - predicted, predicted * (1 - predicted)
+        pulls, weights = copies * (labels - predicted), copies * predicted * (1 - predicted)
         trees.append(grow(np.arange(len(labels)), pulls, weights, depth))
-    return " + ".join(trees)
+    return " + ".join(trees), margins[row_no]
 
 
 def _best_split(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from samefirm.functions.literals import literal
-from samefirm.llm.boosting import fit_boosted_trees
+from samefirm.llm.boosting import fit_boosted_trees, out_of_fold_margins
 from samefirm.llm.documents import id_and_text, row_key, whole_text
 from samefirm.llm.fitting import fit_logistic, sigmoid
 from samefirm.llm.pii_candidates import FEATURES, KINDS, propose
@@ -21,6 +21,7 @@ from samefirm.workspace import stored
 
 # The threshold of a kind for which no probability is high enough.
 NEVER = 2.0
+FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -36,34 +37,33 @@ class PiiDetector:
     ) -> "PiiDetector":
         """Learn from a ``text`` and its true ``spans`` (``kind``, ``start``, ``end``) per row.
 
-        Of at most ``max_candidates`` candidates, those of three texts in four grow the trees.
-        The others calibrate them and set each kind's threshold, from 0.5 up, as low as keeps the
-        wanted ``precision``. A kind without such a threshold is left to the fixed rules.
+        The trees grow on at most ``max_candidates`` uncertain candidates. They are calibrated by
+        other trees, each of which has seen neither the texts that it scores nor any of the same
+        ``family``, if there is such a column. Each kind's threshold is then set, from 0.5 up, as
+        low as keeps the wanted ``precision``. A kind without one is left to the fixed rules.
         """
-        texts = labelled.select(whole_text().alias("text"), "spans")
-        keyed = texts.select(F.struct(F.xxhash64("text").alias("id"), "spans").alias("key"), "text")
+        family = F.hash("family" if "family" in labelled.columns else whole_text())
+        key = F.struct(F.xxhash64(whole_text()).alias("id"), family.alias("family"), "spans")
         is_true = "s -> s.kind = kind AND s.start = start AND s.end = end"
-        candidates = propose(keyed).select(
+        proposed = propose(labelled.select(key.alias("key"), whole_text().alias("text")))
+        candidates = proposed.where("NOT is_certain").select(
             F.xxhash64("key.id", "generator", "start").alias("draw"),
-            (F.pmod("key.id", 4) == 0).alias("held_out"),
-            F.expr(f"exists(key.spans, {is_true}) IS TRUE AS label"),
-            "kind",
+            F.pmod("key.family", FOLDS),
+            F.expr(f"exists(key.spans, {is_true}) IS TRUE"),
+            F.array_position(F.lit(list(KINDS)), F.col("kind")),
             *FEATURES,
         )
-        sample = stored(candidates.orderBy("draw").limit(max_candidates), "pii-sample")
+        rows = candidates.orderBy("draw").limit(max_candidates).collect()
+        table = np.array(rows, np.int64).reshape(-1, 4 + len(FEATURES))
+        (_, folds, labels, kinds), features = table.T[:4], table[:, 4:]
 
-        rows = sample.where("NOT held_out").select("label", *FEATURES).collect()
-        table = np.array(rows, np.int64).reshape(-1, 1 + len(FEATURES))
-        margin = fit_boosted_trees(table[:, 1:], table[:, 0], list(FEATURES))
-
-        kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind")) - 1
-        rows = sample.where("held_out").select("label", kind_no, F.expr(margin)).collect()
-        labels, kinds, margins = np.array(rows, float).reshape(-1, 3).T
+        margin = fit_boosted_trees(features, labels, list(FEATURES))
+        margins = out_of_fold_margins(features, labels, folds)
         slope, offset = fit_logistic(margins, labels)
         probabilities = sigmoid(slope * margins + offset)
         thresholds = {
             kind: _threshold(probabilities[kinds == n], labels[kinds == n], precision)
-            for n, kind in enumerate(KINDS)
+            for n, kind in enumerate(KINDS, 1)
         }
         return cls(f"1 / (1 + exp(-({slope}D * ({margin}) + {offset}D)))", thresholds)
 

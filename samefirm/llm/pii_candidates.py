@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-CONTEXT_CHARS = 32
+# The characters before and after a span in which telling words are looked for.
+CHARS_BEFORE = 32
+CHARS_AFTER = 12
+
+_SPELLED_HINTS = ("[at]", "(at)", " dot ", "[dot]", "(dot)")
+_CASES = (str.lower, str.upper, str.title)
 
 
 class Generator(NamedTuple):
@@ -44,9 +49,9 @@ GENERATORS = (
     # Addresses that are spelled out to hide them, such as "ann [at] example [dot] org".
     Generator(
         "email",
-        r"(?<![\w.%+-])[\w.%+-]++(?: ?(?:[\[(]at[\])]|@) ?| at )[\w-]++"
+        r"(?i)(?<![\w.%+-])[\w.%+-]++(?: ?(?:[\[(]at[\])]|@) ?| at )[\w-]++"
         r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
-        hints=(" @", "@ ", "[at]", "(at)", " dot ", "[dot]", "(dot)"),
+        hints=(" @", "@ ", *(case(hint) for hint in _SPELLED_HINTS for case in _CASES)),
     ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])", hints=(":",)),
     # Cards in their printed groups, also where other digits follow at once.
@@ -57,40 +62,49 @@ GENERATORS = (
     Generator("phone", r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+"),
 )
 
-# Words before a span that speak for each kind, and words that announce some other number.
+# Whole words before a span that speak for each kind, and words that announce some other number.
 CUES = {
-    "email": "mail|write|contact|reach|courriel|correo",
-    "ip": "ip|host|address|client|login|server",
-    "card": "card|visa|mastercard|amex|pay|paid|karte|carte|tarjeta",
-    "phone": "phone|call|tel|mobile|cell|fax|contact|dial|handy|appel|llam",
+    "email": "e?mail|write|contact|reach|courriel|correo",
+    "ip": "ip|ipv6|host|address|client|login|server",
+    "card": "cards?|visa|mastercard|amex|paid with|pay with|(kredit)?karte|carte|tarjeta",
+    "phone": "(tele|télé)?phone|telefon|teléfono|call|tel|tél|mobile|cell|fax|contact|dial|handy"
+    "|appelez|llame",
 }
 COUNTER_CUES = "order|invoice|isbn|serial|version|build|ref|ticket|tracking|total|price|item|id"
+# Words after a number that make it an amount.
+UNITS = "usd|eur|gbp|jpy|inr|dollars|euros?|pounds|yen|rupees|bytes|bits|ms|seconds|km|kg|times"
 
+_DOMAINS = "com|org|net|edu|gov|info|io|de|fr|es|uk"
 _DATE = r"^((19|20)\d\d([./-])\d\d?\3\d\d?|\d\d?([./-])\d\d?\4(19|20)\d\d)\b"
 _LUHN_SUM = """aggregate(sequence(1, length(digits)), 0, (total, n) -> total + int(
     substr(if(n % 2 = 1, '0123456789', '0246813579'), 1 + int(substr(digits, -n, 1)), 1)))"""
 _CUE_OF_KIND = " ".join(
-    f"WHEN '{kind}' THEN lower(before) RLIKE r'\\b({words})'" for kind, words in CUES.items()
+    f"WHEN '{kind}' THEN lower(before) RLIKE r'\\b({words})\\b'" for kind, words in CUES.items()
 )
-
-FEATURES = {
-    "generator": "generator",
+# How well a span fits the general shape of its kind: 2 by itself, 1 given a telling word, else 0.
+_SHAPE = rf"""CASE kind
+    WHEN 'email' THEN 2 * int(lower(matched) RLIKE r'\W({_DOMAINS})$')
+    WHEN 'ip' THEN 2 * int(matched RLIKE r'^[23fF]\w{{3}}(.*::|(:\w+){{7}})')
+    WHEN 'card' THEN int(digits RLIKE '^[2-9][0-9]{{13,18}}$') * (1 + passes_luhn)
+    ELSE int(digits RLIKE '^[02-9]([0-9]{{6}}|[0-9]{{8,10}})$' AND n_chars > 7 AND is_date = 0
+             AND matched NOT RLIKE r'\b[0-9]\b')
+         * (1 + int(n_digits > 9 AND (n_groups = 3 OR n_groups = 5))) END"""
+
+_MEASURES = {
     "n_chars": "length(matched)",
     "n_digits": "length(digits)",
     "n_groups": "regexp_count(matched, '[0-9A-Za-z]+')",
-    "first_digit": "ascii(digits)",
-    "first_group": "length(regexp_extract(matched, '[0-9]+', 0))",
-    "last_group": "length(regexp_extract(reverse(matched), '[0-9]+', 0))",
     "passes_luhn": f"if(length(digits) BETWEEN 13 AND 19, {_LUHN_SUM} % 10 = 0, false)",
-    "n_dots": "regexp_count(matched, '[.]')",
-    "n_dashes": "regexp_count(matched, '-')",
-    "n_spaces": "regexp_count(matched, ' ')",
-    "has_brackets": r"matched RLIKE r'[\[(]'",
-    "has_double_colon": "contains(matched, '::')",
     "is_date": f"matched RLIKE r'{_DATE}'",
-    "ends_in_domain": r"matched RLIKE r'\W(com|org|net|edu|gov|info|io|de|fr|es|uk)$'",
+}
+# The trees see those measures only through the shape, or they would learn single formats by heart.
+FEATURES = {
+    "generator": "generator",
+    "shape": _SHAPE,
+    "is_round": "endswith(digits, '00000')",
     "glued_left": r"before RLIKE r'[\w$#]\z'",
     "glued_right": r"after RLIKE r'^\w'",
+    "has_unit": rf"lower(after) RLIKE r'^ ?({UNITS})\b'",
     "has_cue": f"CASE kind {_CUE_OF_KIND} END",
     "has_counter_cue": rf"lower(before) RLIKE r'\b({COUNTER_CUES})\b'",
 }
@@ -122,10 +136,11 @@ def propose(texts: DataFrame) -> DataFrame:
         "end - length(matched) AS start",
         "end",
         "matched",
-        *(f"int({expression}) AS {name}" for name, expression in FEATURES.items()),
+        *(f"int({expression}) AS {name}" for name, expression in (_MEASURES | FEATURES).items()),
     )
     rules = " ".join(f"WHEN {n} THEN {generator.certain}" for n, generator in enumerate(GENERATORS))
-    return described.withColumn("is_certain", F.expr(f"CASE generator {rules} END")).drop("matched")
+    is_certain = F.expr(f"CASE generator {rules} END")
+    return described.withColumn("is_certain", is_certain).drop("matched", *_MEASURES)
 
 
 def _gaps_and_matches(number: int, generator: Generator) -> Column:
@@ -142,8 +157,8 @@ def _gaps_and_matches(number: int, generator: Generator) -> Column:
             n.alias("n"),
             pair["matched"].alias("matched"),
             F.length(pair["gap"]).alias("gap"),
-            F.left(pair["gap"], F.lit(1)).alias("gap_opening"),
-            F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(pair["gap"], F.lit(CHARS_AFTER)).alias("gap_opening"),
+            F.right(pair["gap"], F.lit(CHARS_BEFORE)).alias("before"),
         )
 
     hinted = reduce(or_, [text.contains(hint) for hint in generator.hints] or [F.col("has_digit")])

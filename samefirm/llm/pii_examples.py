@@ -1,17 +1,20 @@
-"""Made-up labelled sentences, on which the detector of personal data is trained by default.
+"""Made-up personal data in sentences, on which the detector is trained by default.
 
 They show each format with and without a telling word before it, next to numbers that only look
-alike. Labelled text from the corpus itself is better wherever there is some.
+alike. Planted in a corpus's own words, they also show how often its text only seems to announce
+them. Labelled text from the corpus itself is better wherever there is some.
 """
 
 import random
 import re
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samefirm.functions.literals import literal
+from samefirm.llm.documents import whole_text
 from samefirm.workspace import stored
 
 # In a format, # is a digit, N a digit from 2 to 9, X a hexadecimal digit and W a word. A last !
@@ -21,10 +24,19 @@ _CARDS += ("N##############", "4### #### #### ###", "5###-####-####-###", "4###.
 
 # Formats that are personal data unless announced as something else.
 TELLING_FORMATS = {
-    "email": ("W [at] W [dot] com", "W.W(at)W.org", "W at W dot net", "W @ W.com", "W[at]W(dot)de"),
-    "ip": ("2XXX:XXX:XXXX:XX:XXXX:XXXX:XXX:XXXX", "2001:db8::XXXX:XXX", "fe80::XXXX:XXXX:XXX:XXXX"),
+    "email": (
+        *("W [at] W [dot] com", "W.W(at)W.org", "W at W dot net", "W @ W.com", "W[at]W(dot)de"),
+        *("W [AT] W [DOT] COM", "W (At) W.fr", "W.W at W dot org", "W @ W.W.edu", "W@W dot io"),
+    ),
+    "ip": (
+        *("2XXX:XXX:XXXX:XX:XXXX:XXXX:XXX:XXXX", "2001:db8::XXXX:XXX", "fe80::XXXX:XXXX:XXX:XXXX"),
+        *("2XXX:XXXX:XXXX:XXXX:XXXX:XXXX:XXXX:XXXX", "2XXX:XXXX::X", "fdXX:XXXX:X:X:X:X:XXX:X"),
+    ),
     "card": tuple(f"{card}!" for card in _CARDS),
-    "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N ## ## ## ##", "0N# #### ####"),
+    "phone": (
+        *("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N-##-##-##-##", "0N# #### ####"),
+        *("(N##)N##-####", "(0N#) #### ####", "N## N##-####", "0N-##-##-##-##", "0N##-###-####"),
+    ),
 }
 # Formats that are personal data only after a telling word.
 DOUBTFUL_FORMATS = {
@@ -37,6 +49,10 @@ HARMLESS_FORMATS = (
     *("978-#-###-#####-#", "N.N##.N###.##", "9##.#.##.###", "N.#########", "$N######", "N ### ###"),
     *("# ## # ### ## #", "XXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXX", "a#########b", "add::face"),
     *("W at W dot W", "W @ N.##", "######################", "N######", "N#######"),
+    *("XX:XX:XX:XX:XX:XX", "XX:XX:XX:XX:XX:XX:XX:XX", "0#:2#:5#:1#", "N:1#:3#", "W at W dot W W"),
+    *("1############", "1###############", "N#00000000000", "N#00000000", "N######### bytes"),
+    *("N## ### ### euros", "N############## yen", "N### #### #### ms", "N######### km"),
+    *("N######## times", "N######### USD", "N### ### ### EUR", "N###000000", "N#0000000"),
     *("N############### N###############", "1##.##.1##.## N###############"),
     *(f"{number} " * count + number for number in ("#", "##", "#.##") for count in (7, 11, 24)),
 )
@@ -54,11 +70,26 @@ LEADS = {
 }
 OTHER_LEADS = ("Order", "invoice no.", "serial", "tracking number", "ref:", "ticket", "ID")
 
-_SCHEMA = "array<struct<text: string, spans: array<struct<kind: string, start: long, end: long>>>>"
+_SPANS = "array<struct<kind: string, start: long, end: long>>"
+_SCHEMA = f"array<struct<text: string, spans: {_SPANS}, family: string>>"
+_FOUR_WORDS = r"(?<!\p{L})\p{L}{1,20}+(?: \p{L}{1,20}+){3}"
 
 
-def made_up_examples(spark: SparkSession, per_format: int = 40, seed: int = 0) -> DataFrame:
-    """Rows of ``text`` and its ``spans``, ``per_format`` for each format in each setting."""
+def planted_examples(documents: DataFrame, max_phrases: int = 2_000) -> DataFrame:
+    """:func:`made_up_examples` among phrases from at most ``max_phrases`` of the documents."""
+    drawn = documents.select(whole_text().alias("text"), F.xxhash64("doc_id").alias("draw"))
+    phrases = drawn.select("draw", F.regexp_extract("text", _FOUR_WORDS, 0).alias("phrase"))
+    sample = phrases.orderBy("draw", "phrase").limit(max_phrases).collect()
+    return made_up_examples(documents.sparkSession, phrases=[row[1] for row in sample if row[1]])
+
+
+def made_up_examples(
+    spark: SparkSession, per_format: int = 30, seed: int = 0, phrases: Sequence[str] = ()
+) -> DataFrame:
+    """Rows of ``text``, its ``spans`` and its format as ``family``, ``per_format`` in each setting.
+
+    The words around a value are drawn from ``phrases``, or made up if there are none.
+    """
     cases = [(None, shape, ("W", "W", *OTHER_LEADS, *LEADS["phone"])) for shape in HARMLESS_FORMATS]
     for kind, leads in LEADS.items():
         for shape in TELLING_FORMATS[kind] + CERTAIN_FORMATS.get(kind, ()):
@@ -69,11 +100,12 @@ def made_up_examples(spark: SparkSession, per_format: int = 40, seed: int = 0) -
 
     draw, rows = random.Random(seed), []
     for kind, shape, leads in cases * per_format:
-        lead = draw.choice(leads)
-        before, value = f"{_fill('W W', draw) if lead == 'W' else lead} ", _fill(shape, draw)
+        lead, value = draw.choice(leads), _fill(shape, draw)
+        opening, ending = (draw.choice(phrases or [_fill("W W", draw)]) for _ in range(2))
+        before = f"{opening} " if lead == "W" else f"{opening}. {lead} "
         span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}
-        after = _fill(draw.choice((" W", ". W", ", W", "")), draw)
-        rows.append({"text": before + value + after, "spans": [span] if kind else []})
+        text = before + value + draw.choice((f" {ending}", f". {ending}", f", {ending}", ""))
+        rows.append({"text": text, "spans": [span] if kind else [], "family": shape})
     return stored(spark.range(0, 1, 1, 1).select(F.inline(literal(rows, _SCHEMA))), "pii-examples")
 
 

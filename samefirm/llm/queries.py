@@ -22,7 +22,7 @@ from samefirm.llm.mixing import TemperatureMix
 from samefirm.llm.pieces import tokenizer_path
 from samefirm.llm.pii import PiiDetector
 from samefirm.llm.pii_candidates import KINDS
-from samefirm.llm.pii_examples import made_up_examples
+from samefirm.llm.pii_examples import planted_examples
 from samefirm.llm.prefix_trie import PrefixTrie
 from samefirm.llm.repetition import RepetitionRules
 from samefirm.llm.suffix_dedup import SuffixDedup
@@ -63,7 +63,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's certain spans of personal data, counted and digested, and all its spans."""
-    found = PiiDetector.fit(made_up_examples(spark)).detect(read_table(spark, data_dir))
+    documents = read_table(spark, data_dir)
+    found = PiiDetector.fit(planted_examples(documents)).detect(documents)
     certain = F.filter("spans", lambda span: span["is_certain"])
 
     def of_kind(spans: Column, kind: str) -> Column:

@@ -6,11 +6,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from samefirm.llm.boosting import fit_boosted_trees
 from samefirm.llm.pii import PiiDetector
-from samefirm.llm.pii_examples import made_up_examples
+from samefirm.llm.pii_candidates import GENERATORS, propose
+from samefirm.llm.pii_examples import made_up_examples, planted_examples
+from tests.compare import assert_rows
 from tests.llm.corpora import documents_of, prose, with_odd_rows
 
 
@@ -68,8 +71,10 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
         "both 4111111111111111 5500005555555559 work": "both <CARD> <CARD> work",
         "my Amex 3782 822463 10005": "my Amex <CARD>",
         "4111111111111111@example.com, a@b.c": "<EMAIL>, <EMAIL>",
+        "JANE [AT] EXAMPLE [DOT] COM": "<EMAIL>",
     }
     harmless = ["Order 5550109999 was sent on 2024-05-17 at 12:30:45", "and 4111111111111112 more"]
+    harmless += ["Tell me why 4294967296 overflows", "pay 1700000000000 yen", "3c:22:fb:9a:10:e4"]
     cases = [*redactions.items(), *zip(harmless, harmless), (None, "")]
     result = detector.detect(documents_of(spark, enumerate(text for text, _ in cases)))
     assert [row.redacted for row in sorted(result.collect())] == [wanted for _, wanted in cases]
@@ -77,6 +82,41 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_added_spans_equal_a_plain_choice_among_the_scored_candidates(spark, detector):
+    parts = ["call", "Visa", "order", "5550109999", "(555) 010-9999", "+1 555 010 9999", "é", "7"]
+    parts += ["4111 1111 1111 1111", "3782 822463 10005", "a@b.org", "b at c dot de", "fe80::1"]
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices(parts, k=6)) for _ in range(400)]
+    documents = documents_of(spark, enumerate(texts))
+    probability = f"if(is_certain, 1, {detector.probability}) AS probability"
+    scored = propose(documents.selectExpr("doc_id AS key", "text")).selectExpr("*", probability)
+    candidates = scored.collect()
+    assert sorted((c.key, c.generator, c.start, c.end) for c in candidates) == [
+        (key, number, *match.span())
+        for key, text in enumerate(texts)
+        for number, generator in enumerate(GENERATORS)
+        if not generator.hints or any(hint in text for hint in generator.hints)
+        for match in regex.finditer(generator.pattern, text, regex.ASCII)
+    ]
+
+    def gives_way(one, other):
+        is_inside = other.key == one.key and other.start <= one.start and one.end <= other.end
+        ranks = [(c.start - c.end, -c.is_certain, -c.probability, c.kind, c) for c in (other, one)]
+        return is_inside and not one.is_certain and ranks[0] < ranks[1]
+
+    chosen = [c for c in candidates if c.probability >= min(1, detector.thresholds[c.kind])]
+    staying = [c[:4] for c in chosen if not any(gives_way(c, other) for other in chosen)]
+    assert sum(c.is_certain for c in chosen) < len(staying) < len(chosen)
+    spans = detector.detect(documents).selectExpr("doc_id", "inline(spans)")
+    assert_rows(spans.select("doc_id", "kind", "start", "end"), staying)
+
+
+def test_examples_are_planted_in_the_words_of_a_corpus(spark):
+    documents = documents_of(spark, [(1, "7 über die alte Brücke gehen"), (None, None)])
+    examples = planted_examples(documents)
+    assert examples.where("NOT startswith(text, 'über die alte Brücke')").isEmpty()
+
+
 def test_precision_and_recall_on_unseen_examples(spark, detector):
     examples = made_up_examples(spark, per_format=8, seed=1)
     examples = examples.withColumn("doc_id", F.xxhash64("text"))
