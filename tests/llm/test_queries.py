@@ -13,13 +13,17 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from samefirm.llm import queries, sql
+from samefirm.llm.cap_filters import unit_rows
+from samefirm.llm.mixing import TemperatureMix
 from samefirm.llm.pieces import tokenizer_path
 from samefirm.llm.pii_candidates import KINDS
 from samefirm.llm.repetition import RepetitionRules
 from samefirm.workspace import stored
+from tests.brute_force.linkage import components
 from tests.compare import assert_rows, rows_of
-from tests.llm import test_jaccard_join, test_pii, test_repetition, test_suffix_dedup
+from tests.llm import test_jaccard_join, test_mixing, test_pii, test_repetition, test_suffix_dedup
 from tests.llm.corpora import documents_of, prose, with_odd_rows
+from tests.llm.test_embedding_dedup import at_cosine, embeddings_of
 from tests.llm.test_toxicity import toxic_text
 
 
@@ -69,6 +73,23 @@ def test_jaccard_join_equals_brute_force(spark, folder, texts):
     assert_rows(queries.jaccard_join(spark, folder), [(*row, row[0] == row[2]) for row in expected])
 
 
+def test_mix_sources_equals_brute_force(spark, folder):
+    rows = rows_of(queries.read_table(spark, folder).select("doc_id", "text", "lang", "source"))
+    assert_rows(queries.mix_sources(spark, folder), test_mixing.brute_force(rows, TemperatureMix()))
+
+
+def test_embedding_dedup_finds_planted_links(spark, folder, tmp_path):
+    given = pq.read_table(f"{folder}/embeddings.parquet")["embedding"].to_pylist()
+    units, random = unit_rows(np.array(given, float)), np.random.default_rng(0)
+    planted = [at_cosine(units[:n], cosine, random) for n, cosine in ((90, 0.97), (40, 0.85))]
+    vectors = np.vstack([units, *planted])
+    embeddings_of(spark, enumerate(vectors)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    linked = vectors @ vectors.T >= 0.9
+    groups = components(range(len(vectors)), np.argwhere(linked).tolist())
+    expected = [(n, int(linked[n].sum()) - 1, min(own), n == min(own)) for n, own in groups.items()]
+    assert_rows(queries.embedding_dedup(spark, str(tmp_path)), expected)
+
+
 def test_personal_data(spark, folder, texts):
     results = sorted(rows_of(queries.personal_data(spark, folder)))
     for (doc_id, text), (*found, all_spans) in zip(texts, results, strict=True):
@@ -139,6 +160,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert encoded == mixed
 
 
+def test_the_pipeline_takes_odd_rows_and_very_long_texts_whole(spark, tmp_path):
+    texts = [prose(100_000, n) for n in range(5)]
+    rows = [*with_odd_rows(texts), (99, texts[4] + " more")]
+    documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(0, 0), (None, 1), (5, None)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    library = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER))
+    whole = [(key, library.encode(text or "", add_special_tokens=False).ids) for key, text in rows]
+    encoded = rows_of(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids"))
+    assert all(row in whole[:-1] for row in encoded)
+    assert sum(len(ids) > 100_000 for _, ids in encoded) == 4
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     documents_of(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     labels = spark.createDataFrame([], "doc_id long, toxic int")
