@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the
 ``documents`` and ``labels`` tables. All but the last return rows of ``docs``, unchanged. Rows with
-null or repeated ids and with further columns pass through, and an empty table stays empty.
+null or repeated ids and with further columns pass through, and an empty table stays empty. A
+text of any length is judged, kept or dropped, and encoded whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
