@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from samefirm.functions.batches import as_one_batch, evenly_sized
 from samefirm.functions.ragged import Ragged, spans
 from samefirm.llm.corpus_counts import Counts, grouped_in_turn, map_with_counts
-from samefirm.llm.documents import SLICE_BYTES, id_and_text, part_count, row_key, staged
+from samefirm.llm.documents import ROW_BYTES, SLICE_BYTES, id_and_text, part_count, row_key, staged
 from samefirm.llm.sparse_suffixes import extend_matches, minimisers
 from samefirm.llm.words import Words, as_binary, as_bytes, as_lists, hash_windows, run_starts
 from samefirm.operators.skew import join_one
 
-SUFFIXES_PER_BUCKET = 50_000
+BUCKET_BYTES = 4_000_000
 
 _SUFFIX = (
     "doc_id long, text_hash long, position long, anchor long, context binary,"
@@ -48,7 +48,7 @@ class SuffixDedup:
     """
 
     min_words: int = 50
-    crowded_above: int = SUFFIXES_PER_BUCKET
+    crowded_above: int = 50_000
 
     def __post_init__(self):
         if self.min_words < 2:
@@ -62,14 +62,15 @@ class SuffixDedup:
         removed if it occurs earlier: by id, a null id last, then by a hash of the text and by
         position. Passages are given in code points, the end exclusive, and are cut together with
         the white space after them. A null text comes back empty. Rows that are equal in id and
-        text count as one document and get equal results.
+        text count as one document and get equal results. A text of any length is searched whole.
         """
         texts = id_and_text(documents)
         bytes_per_suffix = 3 * (self._margin + 2)
         retained = map_with_counts(texts, self._anchors, self._suffixes, _SUFFIX, bytes_per_suffix)
         suffixes = staged(retained, "suffixes")
 
-        n_buckets = part_count(suffixes, suffixes.count(), SUFFIXES_PER_BUCKET)
+        n_bytes = suffixes.count() * (8 * self._margin + ROW_BYTES)
+        n_buckets = part_count(suffixes, n_bytes, BUCKET_BYTES)
         bucketed = (
             suffixes.where("size(windows) = 0")
             .drop("first_window", "windows")
