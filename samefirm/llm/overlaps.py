@@ -22,7 +22,7 @@ from samefirm.operators.skew import join_one
 _WORDS = [f"bits_{n}" for n in range(16)]
 BITMAP = ("n_shared", *_WORDS)
 
-MEMBERS_PER_BLOCK = 500_000
+MEMBERS_PER_BLOCK = 150_000
 # A small set counts for this many members, which bounds the pairs of a tile.
 _LEAST_MEMBERS = 500
 _COUNTS = ["size", "other_size", "overlap"]
