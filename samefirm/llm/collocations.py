@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from samefirm.llm.documents import staged, whole_text
 from samefirm.llm.phrase_counts import Sieve, count_extensions, count_words
-from samefirm.operators.skew import fits_broadcast, join_one, top_per_group
+from samefirm.operators.numbering import numbered_in_order
+from samefirm.operators.skew import fits_broadcast, join_one
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,7 @@ class CollocationMiner:
         ranking = self._settled_ranking(texts, counted.union(pairs), Sieve.of(pairs))
         totals = staged(counted.where("phrase = ''").selectExpr("lang", "a AS n"), "word-totals")
         ranked = join_one(ranking, totals, ["lang"])
-        return ranked.selectExpr("lang", "bigint(rank)", "phrase", "a", "l", "r", "n", "score")
+        return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
     def _settled_ranking(self, texts: DataFrame, known: DataFrame, pairs: Sieve) -> DataFrame:
         grown, sizes = known.select(*_KEY).limit(0), range(3, self.max_words + 1)
@@ -75,7 +76,8 @@ class CollocationMiner:
             candidates, lookahead = self._candidates(known), self.top << scan
             order = [F.desc("score"), F.desc("a"), "phrase"]
             surviving = candidates.where("NOT is_swallowed")
-            ranking = staged(top_per_group(surviving, ["lang"], order, lookahead, "rank"), "ranks")
+            ranking = numbered_in_order(surviving, ["lang"], order, "rank")
+            ranking = staged(ranking.where(F.col("rank") <= lookahead), "ranking")
 
             frontier = candidates.where(_size() < self.max_words).join(grown, _KEY, "left_anti")
             best = self._within_reach(frontier, ranking, lookahead)
