@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.llm.documents import staged, whole_text
-from samefirm.llm.phrase_counts import Sieve, count_extensions, count_words
+from samefirm.llm.phrase_counts import Sieve, count_extensions, count_pairs, count_words
 from samefirm.operators.numbering import numbered_in_order
 from samefirm.operators.skew import fits_broadcast, join_one
 
@@ -61,17 +61,14 @@ class CollocationMiner:
         """
         lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
         texts = documents.select(lang.alias("lang"), whole_text().alias("text"))
-        counted = count_words(texts, self.min_count)
-        words = Sieve.of(counted.where("phrase != ''"))
-        pairs = count_extensions(texts, words, words, range(2, 3), self.min_count)
-
-        ranking = self._settled_ranking(texts, counted.union(pairs), Sieve.of(pairs))
-        totals = staged(counted.where("phrase = ''").selectExpr("lang", "a AS n"), "word-totals")
+        words, pairs = count_words(texts, self.min_count), count_pairs(texts, self.min_count)
+        ranking = self._settled_ranking(texts, words.union(pairs), Sieve.of(pairs))
+        totals = staged(words.where("phrase = ''").selectExpr("lang", "a AS n"), "word-totals")
         ranked = join_one(ranking, totals, ["lang"])
         return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
     def _settled_ranking(self, texts: DataFrame, known: DataFrame, pairs: Sieve) -> DataFrame:
-        grown, sizes = known.select(*_KEY).limit(0), range(3, self.max_words + 1)
+        grown, limits = known.select(*_KEY).limit(0), (self.max_words, self.min_count)
         for scan in count(1):
             candidates, lookahead = self._candidates(known), self.top << scan
             order = [F.desc("score"), F.desc("a"), "phrase"]
@@ -95,7 +92,7 @@ class CollocationMiner:
             log.info("scan %d grows %d phrases", scan, growing.count())
             if fits_broadcast(unsettled):
                 texts = texts.join(F.broadcast(unsettled), "lang", "left_semi")
-            found = count_extensions(texts, Sieve.of(growing), pairs, sizes, self.min_count)
+            found = count_extensions(texts, Sieve.of(growing), pairs, *limits)
             known, grown = staged(known.union(found).distinct(), "known"), grown.union(growing)
 
     def _candidates(self, known: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Exact counts of the words of a corpus, and of the one-word extensions of chosen phrases.
+"""Exact counts of the words and word pairs of a corpus, and of the extensions of some phrases.
 
 Texts are lower-cased from A to Z and cut into *pieces* at punctuation and line ends. A phrase is a
-run of words within a piece, written with single spaces. Each count is one scan, whose tasks add up
-their own phrases before the shuffle, so a phrase reaches its reducer once per task at most.
+run of words within a piece, written with single spaces. Tasks add up their own phrases before the
+shuffle, so a phrase reaches its reducer once per task at most.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from samefirm.functions.batches import evenly_sized, split_by
 from samefirm.functions.ragged import Ragged
+from samefirm.llm.corpus_counts import Counts, map_with_counts
 from samefirm.llm.documents import SLICE_BYTES, staged
 from samefirm.llm.words import Words, as_binary, as_bytes, mix, roll
 
@@ -25,6 +26,9 @@ WORD_ENDS = b" \t"
 # The least and the most 64-bit slots of a sieve, which thus never takes more than 16 MB.
 SIEVE_SLOTS = (1 << 10, 1 << 21)
 
+_TALLY = "lang string, phrase string, a long"
+_BYTES_PER_PAIR = 8
+
 
 class Sieve(NamedTuple):
     """A Bloom filter of phrases, by which tasks know a set that may be too large to send them.
@@ -106,22 +110,49 @@ def count_words(texts: DataFrame, min_count: int) -> DataFrame:
     return _count(texts, every_word, min_count)
 
 
+def count_pairs(texts: DataFrame, min_count: int) -> DataFrame:
+    """Like :func:`count_words`, for all phrases of two words.
+
+    Most of those are rare. So their hashes are counted first, in packed arrays and in all languages
+    together. That count is never too low, and only the pairs that it lets through are spelled out.
+    """
+
+    def hashed_pairs(some_texts: pa.Array) -> tuple[_Pieces, np.ndarray, np.ndarray]:
+        pieces = _Pieces.of(some_texts, np.zeros(1, np.uint64))
+        at = np.flatnonzero(pieces.room >= 2)
+        return pieces, at, mix(pieces.phrase_hashes(2)[-1][at])
+
+    def tally(block: pa.RecordBatch, counts: Counts) -> pa.Table:
+        tallies = []
+        for alike in split_by(block, ["lang"]):
+            pieces, at, hashes = hashed_pairs(alike["text"])
+            at_most = counts.of(hashes)
+            may_be_frequent = at_most >= min(min_count, np.iinfo(at_most.dtype).max)
+            tallies.append(_tally(alike["lang"][0], pieces.spellings(), 2, at[may_be_frequent]))
+        return pa.Table.from_batches(tallies)
+
+    documents = _with_seed(texts).withColumnRenamed("seed", "doc_id")
+    tallies = map_with_counts(
+        documents, lambda some_texts: hashed_pairs(some_texts)[-1], tally, _TALLY, _BYTES_PER_PAIR
+    )
+    return _frequent(tallies, min_count)
+
+
 def count_extensions(
-    texts: DataFrame, grown: Sieve, frequent: Sieve, sizes: range, min_count: int
+    texts: DataFrame, grown: Sieve, pairs: Sieve, max_words: int, min_count: int
 ) -> DataFrame:
-    """Like :func:`count_words`, for the phrases of ``sizes`` that add a word to a ``grown`` one.
+    """Like :func:`count_words`, for the longer phrases that add a word to a ``grown`` one.
 
-    The word may come before or after. It cannot make a frequent phrase unless it is ``frequent``
-    itself or, beyond two words, together with its neighbour.
+    The word may come before or after. It cannot make a frequent phrase unless it makes one of the
+    frequent ``pairs`` with its neighbour.
     """
 
     def extensions(pieces: _Pieces) -> Iterator[tuple[int, np.ndarray]]:
-        hashes = pieces.phrase_hashes(sizes[-1] - 1)
-        for size in sizes:
-            edge, is_grown = min(size - 1, 2), grown.passes(hashes[size - 2])
+        hashes = pieces.phrase_hashes(max_words - 1)
+        for size in range(3, max_words + 1):
+            is_grown = grown.passes(hashes[size - 2])
             at = np.flatnonzero((pieces.room >= size) & (is_grown | np.roll(is_grown, -1)))
-            first, last = (frequent.passes(hashes[edge - 1][at + n]) for n in (0, size - edge))
-            yield size, at[first & last]
+            yield size, at[pairs.passes(hashes[1][at]) & pairs.passes(hashes[1][at + size - 2])]
 
     return _count(texts, extensions, min_count)
 
@@ -129,21 +160,25 @@ def count_extensions(
 def _count(
     texts: DataFrame, select: Callable[[_Pieces], Iterator[tuple[int, np.ndarray]]], min_count: int
 ) -> DataFrame:
-    """Count the phrases whose size and first words ``select`` yields, and store the frequent."""
+    """Count the phrases whose size and first words ``select`` yields."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, pieces in _by_language(batches):
             words = pieces.spellings()
-            for size, at in select(pieces):
-                phrases, counts = [""], [len(at)]
-                if size:
-                    parts = (words.take(at + step) for step in range(size))
-                    spelled = pc.binary_join_element_wise(*parts, " ")
-                    phrases, counts = spelled.value_counts().flatten()
-                langs = pa.repeat(lang, len(phrases))
-                yield pa.record_batch({"lang": langs, "phrase": phrases, "a": counts})
-
-    tallies = _with_seed(texts).mapInArrow(tally, "lang string, phrase string, a long")
+            yield from (_tally(lang, words, size, at) for size, at in select(pieces))
+
+    return _frequent(_with_seed(texts).mapInArrow(tally, _TALLY), min_count)
+
+
+def _tally(lang: pa.Scalar, words: pa.Array, size: int, at: np.ndarray) -> pa.RecordBatch:
+    phrases, counts = [""], [len(at)]
+    if size:
+        parts = (words.take(at + step) for step in range(size))
+        phrases, counts = pc.binary_join_element_wise(*parts, " ").value_counts().flatten()
+    return pa.record_batch({"lang": pa.repeat(lang, len(phrases)), "phrase": phrases, "a": counts})
+
+
+def _frequent(tallies: DataFrame, min_count: int) -> DataFrame:
     counts = tallies.groupBy("phrase", "lang").agg(F.sum("a").alias("a"))
     return staged(counts.where(F.col("a") >= min_count), "phrase-counts")
 
