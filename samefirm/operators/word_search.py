@@ -71,7 +71,7 @@ class WordSearch:
 
     window: int = 256
     coverage: float = 0.85
-    shortlist: int = 4
+    shortlist: int = 10
     close: float = 0.5
     cell_size: int = 100_000
 
