@@ -90,11 +90,13 @@ class WordSearch:
             raise ValueError(f"top_k must not be negative, got {top_k}")
         anchors, pool = numbered_sides(corpus, top_k)
         shortlists = self.shortlists(self.compare(anchors.union(pool), corpus.model, top_k), top_k)
-        hits = stored(shortlists, "shortlists").selectExpr("anchor", "explode(hits) AS hit")
+        shortlists = stored(shortlists, "shortlists")
+        hits = shortlists.selectExpr("anchor", "explode(hits) AS hit")
         wanted = hits.selectExpr("anchor", f"hit & {_NUMBER_MASK} AS number")
         offered = join_one(wanted, pool, ["number"]).withColumn("number", F.col("anchor"))
 
-        plan = ShardPlan.even(anchors, f"{1 + self.shortlist * top_k}L * ({RECORD_BYTES})")
+        sized = anchors.join(shortlists.selectExpr("anchor AS number", "size(hits) AS n"), "number")
+        plan = ShardPlan.even(sized, f"(1L + n) * ({RECORD_BYTES})")
         rows = plan.deal_out(anchors.union(offered.select(*anchors.columns)), ["number"])
         schema = f"{FOUND_SCHEMA}, neighbour_rank int"
         return corpus.model.apply(rows, plan, partial(_rank_exactly, top_k=top_k), schema)
