@@ -1,5 +1,7 @@
 """Similarity of two text columns, row by row. Every measure lies between 0 and 1."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from samefirm.functions.ragged import Ragged
 from samefirm.functions.text import null_if_empty, or_empty, tokens
 
 # Winkler's bonus for a common opening: its size per character, the most characters that count,
@@ -17,8 +20,12 @@ BONUS_ABOVE = 0.7
 
 # Pairs compared in one go; few enough for the working arrays to stay in the processor's cache.
 _PAIRS_AT_ONCE = 1024
+# Up to this length, trying all positions of a window is faster than sorting the characters.
+_SWEPT_LENGTH = 128
 _POSITION_BITS = 40
 
+_Matcher = Callable[[Ragged, Ragged, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 def token_jaccard(left: Column | str, right: Column | str) -> Column:
     """Tokens in both texts divided by tokens in either; 0 if there are none."""
@@ -45,10 +52,15 @@ def jaro_winkler(left: Column | str, right: Column | str) -> Column:
 
 def jaro_winkler_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     """:func:`jaro_winkler` for two Arrow arrays without nulls."""
-    jaro = np.zeros(len(left))
-    for start in range(0, len(left), _PAIRS_AT_ONCE):
-        part = slice(start, start + _PAIRS_AT_ONCE)
-        jaro[part] = _jaro(left[part], right[part])
+    longer = np.maximum(*(pc.utf8_length(texts).to_numpy() for texts in (left, right)))
+    jaro = (longer > 0).astype(float)
+    unequal = np.flatnonzero(pc.not_equal(left, right).to_numpy(zero_copy_only=False))
+    unequal = unequal[np.argsort(longer[unequal])]
+    short, long = np.split(unequal, [np.count_nonzero(longer[unequal] <= _SWEPT_LENGTH)])
+    for pairs, match in ((short, _match_by_sweeping), (long, _match_by_sorting)):
+        for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+            lot = pairs[start : start + _PAIRS_AT_ONCE]
+            jaro[lot] = _jaro(_code_points(left.take(lot)), _code_points(right.take(lot)), match)
     # This overcounts for short equal texts, where there is nothing left to add a bonus to.
     prefix = np.zeros(len(left))
     for n in range(1, PREFIX_LENGTH + 1):
@@ -57,46 +69,72 @@ def jaro_winkler_batch(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(jaro + (jaro.round(9) > BONUS_ABOVE) * PREFIX_BONUS * prefix * (1 - jaro))
 
 
-def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts end to end, and the length of each text."""
+def _code_points(texts: pa.Array) -> Ragged:
     joined = "".join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le")
-    lengths = pc.utf8_length(texts).to_numpy()
-    return np.frombuffer(joined, "<u4").astype(np.int64), lengths.astype(np.int64)
-
+    return Ragged.from_lengths(pc.utf8_length(texts).to_numpy(), np.frombuffer(joined, "<u4"))
 
-def _jaro(left: pa.Array, right: pa.Array) -> np.ndarray:
-    a, a_lengths = _code_points(left)
-    b, b_lengths = _code_points(right)
-    pair = np.repeat(np.arange(len(left)), a_lengths)
-    place = np.arange(len(a)) - (a_lengths.cumsum() - a_lengths)[pair]
-    reach = np.maximum(np.maximum(a_lengths, b_lengths) // 2 - 1, 0)[pair]
-    b_start, b_length = (b_lengths.cumsum() - b_lengths)[pair], b_lengths[pair]
-    window_start = b_start + np.minimum(np.maximum(place - reach, 0), b_length)
-    window_end = b_start + np.minimum(place + reach + 1, b_length)
 
-    a_matched, b_matched = _match_characters(a, b, window_start, window_end)
-    pair = pair[a_matched]
-    matches = np.bincount(pair, minlength=len(left))
-    swaps = np.bincount(pair[a[a_matched] != b[b_matched]], minlength=len(left)) // 2
+def _jaro(a: Ragged, b: Ragged, match: _Matcher) -> np.ndarray:
+    """``match`` lets each character of ``a`` in turn take the first free equal one of ``b`` that
+    lies within the pair's reach, and returns a mask of the matched characters for each side.
+    """
+    a_matched, b_matched = match(a, b, np.maximum(np.maximum(a.lengths, b.lengths) // 2 - 1, 0))
+    at = np.flatnonzero(a_matched)
+    bounds = at.searchsorted(a.offsets)
+    matches = np.diff(bounds)
+    swaps = np.diff(np.flatnonzero(a.items[at] != b.items[b_matched]).searchsorted(bounds)) // 2
     return (
-        matches / np.maximum(a_lengths, 1)
-        + matches / np.maximum(b_lengths, 1)
+        matches / np.maximum(a.lengths, 1)
+        + matches / np.maximum(b.lengths, 1)
         + (matches - swaps) / np.maximum(matches, 1)
     ) / 3
 
 
-def _match_characters(
-    a: np.ndarray, b: np.ndarray, window_start: np.ndarray, window_end: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Let each character of ``a`` take the first free equal one in its window of ``b``.
+def _match_by_sweeping(a: Ragged, b: Ragged, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For short texts of similar length, laid out with a row per position and a column per pair.
+
+    Whether positions i and j match depends only on pairs of positions with a smaller sum. So all
+    those with one sum are settled in a single step, for all the texts together.
+    """
+    width, most = int(max(a.lengths.max(), b.lengths.max())), int(reach.max())
+    narrow = np.min_scalar_type(max(a.items.max(initial=0), b.items.max(initial=0)))
+
+    def laid_out(texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        filled = np.arange(width, dtype=np.int16) < texts.lengths.astype(np.int16)[:, None]
+        characters = np.zeros(filled.shape, narrow)
+        characters[filled] = texts.items
+        return characters.T.copy(), filled.T.copy(), filled
+
+    (a_rows, a_free, a_filled), (b_rows, b_free, b_filled) = laid_out(a), laid_out(b)
+    in_reach = np.abs(np.arange(-most, most + 1))[:, None] <= reach
+    for total in range(2 * width - 1):
+        first = max(0, total - width + 1, (total - most + 1) // 2)
+        span = slice(first, total - first + 1)
+        a_open, b_open = a_free[span], b_free[span][::-1]
+        met = a_rows[span] == b_rows[span][::-1]
+        met &= in_reach[most + 2 * first - total :: 2][: len(met)]
+        met &= a_open
+        met &= b_open
+        a_open ^= met
+        b_open ^= met
+    return ~a_free.T[a_filled], ~b_free.T[b_filled]
+
+
+def _match_by_sorting(a: Ragged, b: Ragged, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For long texts: the work is nearly linear in their length, not quadratic.
 
     With both sides sorted by character and position, the options of a character are one range of
-    ``b``, and it can only be crowded out by its predecessor. The work is therefore nearly linear
-    in the length of the texts, not quadratic. Returns a mask of the matched characters per side.
+    ``b``, and it can only be crowded out by its predecessor.
     """
+    pair = a.row_of_item()
+    place, reach = np.arange(len(pair)) - a.offsets[pair], reach[pair]
+    b_start, b_length = b.offsets[pair], b.lengths[pair]
+    window_start = b_start + np.minimum(np.maximum(place - reach, 0), b_length)
+    window_end = b_start + np.minimum(place + reach + 1, b_length)
+
     position_mask = (1 << _POSITION_BITS) - 1
-    a_sorted = np.sort(a << _POSITION_BITS | np.arange(len(a)))
-    b_sorted = np.sort(b << _POSITION_BITS | np.arange(len(b)))
+    a_sorted = np.sort(a.items.astype(np.int64) << _POSITION_BITS | np.arange(len(a.items)))
+    b_sorted = np.sort(b.items.astype(np.int64) << _POSITION_BITS | np.arange(len(b.items)))
     character, position = a_sorted & ~position_mask, a_sorted & position_mask
     choice = b_sorted.searchsorted(character | window_start[position])
     limit = b_sorted.searchsorted(character | window_end[position])
@@ -108,7 +146,7 @@ def _match_characters(
         at = at[crowded[at + 1]] + 1
 
     found = choice < limit
-    a_matched, b_matched = np.zeros(len(a), bool), np.zeros(len(b), bool)
+    a_matched, b_matched = np.zeros(len(a.items), bool), np.zeros(len(b.items), bool)
     a_matched[position[found]] = True
     b_matched[b_sorted[choice[found]] & position_mask] = True
     return a_matched, b_matched

@@ -1,5 +1,7 @@
 """String similarity and the rule score."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -30,6 +32,17 @@ def test_jaro_winkler_reads_long_texts_and_large_batches_whole():
     assert batch_of(pairs) == pytest.approx([text.jaro_winkler(*pair) for pair in pairs])
 
 
+def test_jaro_winkler_of_a_pair_is_the_same_among_texts_of_any_length():
+    draw = random.Random(0)
+
+    def some_text():
+        return "".join(draw.choices("abc déक🌿", k=draw.choice([0, 1, 2, 9, 64, 127, 128, 129, 200])))
+
+    pairs = [(some_text(), some_text()) for _ in range(400)]
+    assert batch_of(pairs) == pytest.approx([text.jaro_winkler(*pair) for pair in pairs])
+    assert batch_of(pairs) == [batch_of([pair])[0] for pair in pairs]
+
+
 def test_worked_examples(spark):
     examples = [
         ("martha", "marhta", 0.961111, 0.0, 0.0),
