@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
+from samefirm.columns import COUNTRY
 from samefirm.functions.measures import SIMILARITIES, SOUND_CODES
 from samefirm.operators.changes import CHANGE_SCHEMA
 from samefirm.operators.corpus import Corpus
@@ -15,7 +16,9 @@ from samefirm.operators.key_learning import PAIR_BUDGET
 from samefirm.operators.learning import MODEL_TYPES, TREES
 from samefirm.operators.neighbours import TOP_K
 from samefirm.operators.resolver import THRESHOLD
+from samefirm.operators.search_audit import AUDIT_SIZE
 from samefirm.operators.splits import HOLDOUT_SHARE, SEED
+from samefirm.operators.totals import ALL_COUNTRIES
 from samefirm.operators.word_search import WordSearch
 from samefirm.plans import (
     business_ids,
@@ -28,6 +31,7 @@ from samefirm.plans import (
     training,
     validation,
 )
+from samefirm.plans.audited_blocking import MAX_STEPS, SEARCH_RECALL, block_to_recall_target
 from samefirm.plans.master_data import build_master_table
 from samefirm.session import build_session
 from samefirm.sources.inputs import MultiLineTsv, Sources, load_pool
@@ -60,6 +64,10 @@ _OPTIONS = {
     "top-k": {"type": int, "default": TOP_K, "help": "neighbours per anchor and pool source"},
     "approximate": {"action": "store_true", "help": "search for neighbours approximately"},
     "window": {"type": int, "default": WordSearch.window, "help": "breadth of that search"},
+    "refinements": {"type": int, "default": 0, "help": "its passes over neighbours' neighbours"},
+    "search-recall": {"type": float, "default": SEARCH_RECALL, "help": "of the close neighbours"},
+    "max-steps": {"type": int, "default": MAX_STEPS, "help": "searches and refinements to try"},
+    "audit-size": {"type": int, "default": AUDIT_SIZE, "help": "anchors to search exactly"},
     "sounds": {"choices": SOUND_CODES, "default": "metaphone", "help": "the sound code of names"},
     "similarity": {"choices": SIMILARITIES, "default": "jaro_winkler", "help": "of two spellings"},
     "recall-target": {"type": float, "default": validation.RECALL_TARGET, "help": "to aim for"},
@@ -76,7 +84,7 @@ _OPTIONS = {
     "seed": {"type": int, "default": SEED, "help": "the seed of the split and of the learner"},
 }
 _SOURCES = "sources multi-line"
-_SEARCH = "top-k approximate window"
+_SEARCH = "top-k approximate window refinements"
 _BLOCKING = f"{_SOURCES} {_SEARCH} sounds"
 _SCORING = "similarity threshold max-matches weights model-path"
 _HOLDOUT = "holdout-share seed"
@@ -99,6 +107,13 @@ def _candidates(spark: SparkSession, **options) -> dict:
     return {"rows_written": prediction.generate_candidates(spark, **options).count()}
 
 
+def _audited_candidates(spark: SparkSession, **options) -> dict:
+    """Write the candidate file by an approximate search that goes on until its audit passes."""
+    report = block_to_recall_target(spark, **options)
+    steps = _small_table(report.steps.where(report.steps[COUNTRY] == ALL_COUNTRIES).orderBy("step"))
+    return {"steps": steps, "meets_target": report.meets_target, "audit_path": report.audit_path}
+
+
 def _resolve(spark: SparkSession, **options) -> dict:
     """Write the candidate file and the match file."""
     return prediction.resolve_entities(spark, **options).totals._asdict()
@@ -223,6 +238,10 @@ def _follow_anchors(
 _JOBS = {
     "load": (_load, "lines multi-line output-dir"),
     "candidates": (_candidates, f"{_BLOCKING} output-dir as-pairs"),
+    "audited-candidates": (
+        _audited_candidates,
+        f"{_SOURCES} top-k sounds output-dir search-recall max-steps audit-size seed",
+    ),
     "resolve": (_resolve, f"{_BLOCKING} output-dir as-pairs {_SCORING}"),
     "resume": (_resume, f"{_BLOCKING} output-dir as-pairs max-countries {_SCORING}"),
     "match": (_match, f"{_SOURCES} candidate-file output-dir as-pairs sounds {_SCORING}"),
@@ -274,10 +293,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         as_input = MultiLineTsv if options.pop("multi_line") else str
         options["sources"] = Sources(*map(as_input, options["sources"]))
     if "window" in options:
-        window = options.pop("window")
-        if window < 1:
-            parser.error("the window must be positive")
-        options["approximate"] = options["approximate"] and WordSearch(window)
+        window, passes = options.pop("window"), options.pop("refinements")
+        if window < 1 or passes < 0:
+            parser.error("the window must be positive and the refinements not negative")
+        options["approximate"] = options["approximate"] and WordSearch(window, refinements=passes)
     for name, measures in {"sounds": SOUND_CODES, "similarity": SIMILARITIES}.items():
         if name in options:
             options[name] = measures[options[name]]

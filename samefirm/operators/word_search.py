@@ -10,6 +10,7 @@ texts lie the closer together the more of those words they share.
    that agree in the most further words, so a larger pool narrows a window and never widens it.
 3. The best of all its windows, and those that the error of a sketch could have put behind them,
    get their exact cosine and are ranked by it.
+4. If asked for, anchors with common neighbours then try each other's further ones.
 
 Nothing is sorted globally. Chains are hashed into *cells* by their first word, and a crowded cell
 is split by as much of the following words as it takes. All of this follows from the records
@@ -35,6 +36,7 @@ from samefirm.functions.ragged import Ragged, places_in_runs
 from samefirm.functions.sketches import SKETCH_BITS, sign_sketches, window_distances, word_chains
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.neighbours import FOUND_SCHEMA, TOP_K, search_sides
+from samefirm.operators.refinement import CLOSE, refine_neighbours
 from samefirm.operators.shards import RECORD_BYTES, ShardPlan, dealt_in_turn
 from samefirm.operators.skew import BROADCAST_ROWS, join_one, top_per_group
 from samefirm.operators.tfidf import TfidfModel
@@ -67,19 +69,23 @@ class WordSearch:
         shortlist: The most exact cosines that are computed for each neighbour that is wanted.
         close: Neighbours below this cosine are picked by their sketches alone.
         cell_size: Entries of anchors, or of the pool, above which a cell is split.
+        refinements: Passes of :func:`refine_neighbours`, which recover missed neighbours.
     """
 
     window: int = 256
     coverage: float = 0.85
     shortlist: int = 10
-    close: float = 0.5
+    close: float = CLOSE
     cell_size: int = 100_000
+    refinements: int = 0
 
     def __post_init__(self):
         if min(self.window, self.shortlist, self.cell_size) < 1:
             raise ValueError(f"all sizes must be positive, got {self}")
         if not (0 <= self.coverage <= 1 and 0 <= self.close <= 1):
             raise ValueError(f"coverage and close must lie between 0 and 1, got {self}")
+        if self.refinements < 0:
+            raise ValueError(f"refinements must not be negative, got {self}")
 
     def neighbours(self, corpus: Corpus, top_k: int = TOP_K) -> DataFrame:
         """Like :func:`nearest_neighbours`, but weaker neighbours may be missed or replaced.
@@ -99,7 +105,10 @@ class WordSearch:
         plan = ShardPlan.even(sized, f"(1L + n) * ({RECORD_BYTES})")
         rows = plan.deal_out(anchors.union(offered.select(*anchors.columns)), ["number"])
         schema = f"{FOUND_SCHEMA}, neighbour_rank int"
-        return corpus.model.apply(rows, plan, partial(_rank_exactly, top_k=top_k), schema)
+        found = corpus.model.apply(rows, plan, partial(_rank_exactly, top_k=top_k), schema)
+        for _ in range(self.refinements):
+            found = refine_neighbours(stored(found, "neighbours"), corpus, top_k, self.close)
+        return found
 
     def entries(self, records: DataFrame, model: TfidfModel, plan: ShardPlan) -> DataFrame:
         """The index: each record's ``number`` and ``sketch`` in the ``cell`` of each of its chains.

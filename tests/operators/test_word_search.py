@@ -79,7 +79,9 @@ def test_no_neighbours_are_found_if_none_are_wanted(dataset):
     assert WordSearch().neighbours(dataset.corpus, 0).isEmpty()
 
 
-@pytest.mark.parametrize("settings", [{"window": 0}, {"coverage": 2}, {"close": -1}])
+@pytest.mark.parametrize(
+    "settings", [{"window": 0}, {"coverage": 2}, {"close": -1}, {"refinements": -1}]
+)
 def test_bad_settings_are_refused(settings):
     with pytest.raises(ValueError):
         WordSearch(**settings)

@@ -206,9 +206,16 @@ def test_measures_and_the_search_are_chosen_by_name(command, sources, tmp_path,
     monkeypatch.setattr(prediction, "resolve_entities", job := mock.Mock())
     job.return_value.totals._asdict.return_value = {}
     choices = "--sounds soundex --similarity levenshtein --approximate --window 9".split()
-    command("resolve", *sources, *choices, "--output-dir", tmp_path)
+    command("resolve", *sources, *choices, "--refinements", 2, "--output-dir", tmp_path)
     chosen = [job.call_args.kwargs[name] for name in ("sounds", "similarity", "approximate")]
-    assert chosen == [soundex, edit_similarity, WordSearch(window=9)]
+    assert chosen == [soundex, edit_similarity, WordSearch(window=9, refinements=2)]
+
+
+def test_audited_candidates_stop_at_the_first_step_that_suffices(command, sources, tmp_path):
+    options = "--search-recall 0.5 --audit-size 30".split()
+    report = command("audited-candidates", *sources, *options, "--output-dir", tmp_path)
+    (step,) = report["steps"]
+    assert report["meets_target"] and step["action"] == "search" and 0 < step["n_anchors"] <= 30
 
 
 def test_training_without_true_pairs_fails_clearly(command, sources, tmp_path, capsys):

@@ -100,6 +100,7 @@ def test_stored_settings_tell_measures_and_searches_apart():
         Resolver(similarity=Named("edit-2", OWN["similarity"])),
         Resolver(approximate=True),
         Resolver(approximate=WordSearch(window=9)),
+        Resolver(approximate=WordSearch(refinements=1)),
     ]
     assert len({resolver.settings() for resolver in resolvers}) == len(resolvers)
     restarted = Resolver(similarity=Named("edit-1", partial(edit_similarity)))
