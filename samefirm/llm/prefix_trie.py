@@ -108,6 +108,29 @@ class PrefixTrie:
         texts = turns.select(*_role_and_text()).distinct().select(_content(), "role", "text")
         return join_one(staged(self.nodes, "nodes"), texts, ["content"], "left").drop("content")
 
+    def conversations(self) -> DataFrame:
+        """Each ``conv_id`` with its ``n_turns``, and two ways not to train on anything twice.
+
+        Its first ``n_seen_turns`` also open a conversation with a smaller id, so masking those
+        leaves every node in exactly one conversation. Or only those that are ``kept`` are used:
+        one for each leaf, the smallest of its copies. Every other is an opening of one of these.
+        """
+        first_seen = self.nodes.where("depth > 0").groupBy("conv_id").count()
+        last_nodes = self.nodes.selectExpr("node", "depth", "n_children", "conv_id AS smallest")
+        ended = join_one(self.ends, staged(last_nodes, "last-nodes"), ["node"])
+        return ended.join(first_seen, "conv_id", "left").selectExpr(
+            "conv_id",
+            "depth AS n_turns",
+            "depth - zeroifnull(count) AS n_seen_turns",
+            "n_children = 0 AND conv_id = smallest AS kept",
+        )
+
+    def drop_covered(self, turns: DataFrame) -> DataFrame:
+        """The rows of the conversations that :meth:`conversations` keeps, with all columns."""
+        kept = staged(self.conversations().where("kept").select("conv_id"), "kept-conversations")
+        keyed = turns.select(F.col("conv_id").cast("long"), F.struct("*").alias("row"))
+        return join_one(keyed, kept, ["conv_id"], "left_semi").select("row.*")
+
 
 def _role_and_text() -> tuple[Column, Column]:
     return or_empty(F.col("role").cast("string")).alias("role"), whole_text().alias("text")

@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter, defaultdict
+from os.path import commonprefix
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from samefirm.llm import prefix_trie
 from samefirm.llm.prefix_trie import PrefixTrie
 from samefirm.llm.queries import trie_report
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import CLASHING_NAMES
 
 TURN = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": "string", "text": "string"})
@@ -101,5 +102,20 @@ def test_nodes_can_be_given_their_texts(spark):
     assert_rows(nodes, [(0, None, None, 2), (1, "user", "hi", 2), (2, "", "yes", 1)])
 
 
+def test_seen_turns_and_covered_conversations_equal_brute_force(spark, no_broadcast):
+    rows = hard_rows()
+    made, expected = conversations_in(rows), []
+    for key, own in made.items():
+        seen = max((len(commonprefix([own, made[k]])) for k in made if k < key), default=0)
+        covering = (k for k in made if made[k][: len(own)] == own and (made[k] != own or k < key))
+        expected.append((key, len(own), seen, next(covering, None) is None))
+    trie = PrefixTrie.of(turns_of(spark, rows))
+    assert_rows(trie.conversations(), expected)
+    kept = {key for key, *_, is_kept in expected if is_kept}
+    remaining = rows_of(turns_of(spark, [row for row in rows if row[0] in kept]))
+    assert_rows(trie.drop_covered(turns_of(spark, rows)), remaining)
+
+
 def test_an_empty_table_has_no_nodes(spark):
-    assert trie_report(PrefixTrie.of(turns_of(spark, []))).collect() == []
+    trie = PrefixTrie.of(turns_of(spark, []))
+    assert trie_report(trie).collect() == trie.drop_covered(turns_of(spark, [])).collect() == []
