@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.functions.ragged import Ragged
+from samefirm.functions.ragged import Ragged, spans
 from samefirm.llm.documents import text_udf
 from samefirm.llm.words import Words, roll
 
@@ -25,6 +25,7 @@ WINDOW_WORDS = 3
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars")
 _MEASURES = ", ".join([*(f"{name} long" for name in _COUNTS), "dup_ngram_chars array<long>"])
+_SPANS = "array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,25 @@ class RepetitionRules:
         """The documents that :meth:`assess` keeps, with all their columns."""
         return documents.where(~F.greatest(*self._failures(self._measures()).values()))
 
+    def locate(self, documents: DataFrame) -> DataFrame:
+        """For every row: ``doc_id`` and its ``repeats``, the passages that the coverages count.
+
+        Each is a longest run of words inside repeated lines or n-grams, as ``start`` and exclusive
+        ``end`` in code points of the whole text. A null or blank text has none.
+        """
+        return documents.select("doc_id", text_udf(self._locate, _SPANS).alias("repeats"))
+
+    def _locate(self, texts: pa.Array) -> pa.Array:
+        words, shortest = Words.between_spaces(texts), min(self.ngram_limits)
+        # A longer repeat is made up of shorter ones, so it covers no further word.
+        *_, (_, _, repeats) = _duplicates(words.hashes(), shortest)
+        marked = _covered(repeats, shortest, len(words.starts))
+        lines = Words.from_mask(words.text, words.text.items != ord("\n"))
+        _, _, repeated = next(_duplicates(lines.hashes(), 1))
+        firsts, ends = words.starts.searchsorted([lines.starts[repeated], lines.ends[repeated]])
+        marked[spans(firsts, ends - firsts)] = True
+        return words.passages(marked)
+
     def _failures(self, measures: Column) -> dict[str, Column]:
         n_words = measures["n_words"]
         return {

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import groupby
 
 import pytest
 
@@ -77,5 +78,29 @@ def test_dropping_keeps_all_columns_and_measures_once_without_a_shuffle(spark):
         assert "Exchange" not in plan and plan.count("over_slices(") == 1
 
 
+def repeats_in(text, sizes):
+    places, marked, seen = [], set(), set()
+    for line in re.finditer("[^\n]+", text):
+        own = [word.span() for word in re.compile("[^ \t-\r]+").finditer(text, *line.span())]
+        marked.update(own if line[0] in seen else ())
+        seen.add(line[0])
+        places += own
+    words = [text[start:end] for start, end in places]
+    for size in sizes:
+        for at, ngram in enumerate(zip(*(words[step:] for step in range(size)))):
+            marked.update(places[at : at + size] if ngram in seen else ())
+            seen.add(ngram)
+    runs = (list(run) for is_marked, run in groupby(places, marked.__contains__) if is_marked)
+    return [{"start": run[0][0], "end": run[-1][1]} for run in runs]
+
+
+def test_located_repeats_equal_brute_force(spark):
+    rules, rows = RepetitionRules(), with_odd_rows(hard_texts())
+    expected = [(doc_id, repeats_in(text or "", rules.ngram_limits)) for doc_id, text in rows]
+    assert_rows(rules.locate(documents_of(spark, rows)), expected)
+    assert_rows(rules.locate(documents_of(spark, [(1, None)])), [(1, [])])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert RepetitionRules().assess(documents_of(spark, [])).collect() == []
+    assert RepetitionRules().locate(documents_of(spark, [])).collect() == []
