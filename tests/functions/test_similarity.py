@@ -36,7 +36,8 @@ def test_jaro_winkler_of_a_pair_is_the_same_among_texts_of_any_length():
     draw = random.Random(0)
 
     def some_text():
-        return "".join(draw.choices("abc déक🌿", k=draw.choice([0, 1, 2, 9, 64, 127, 128, 129, 200])))
+        length = draw.choice([0, 1, 2, 9, 64, 127, 128, 129, 200])
+        return "".join(draw.choices("abc déक🌿", k=length))
 
     pairs = [(some_text(), some_text()) for _ in range(400)]
     assert batch_of(pairs) == pytest.approx([text.jaro_winkler(*pair) for pair in pairs])
