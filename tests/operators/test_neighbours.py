@@ -71,3 +71,10 @@ def test_pair_shards_follow_the_length_of_their_texts(spark, monkeypatch):
     per_shard = dealt.groupBy("shard").agg(F.expr("sum(length(s1_addr_norm || cand_addr_norm))"))
     sizes = [size for _, size in per_shard.collect()]
     assert sum(sizes) == 2_000 * 6_000 and 700_000 < max(sizes) < 1_200_000
+
+
+def test_the_longest_shards_start_first_and_in_different_tasks(spark):
+    groups = spark.range(4).selectExpr("string(id) AS country_norm", "'S2' AS source", "id AS work")
+    plan = shards.ShardPlan.of(groups.selectExpr("*", "2L AS n_shards"), work="work")
+    dealt = plan.grouped(plan.copy_to_shards(groups)).agg(F.max("work").alias("work"))
+    assert_rows(dealt.where("work > 1").select("work", "task"), [(3, 0), (3, 1), (2, 2), (2, 3)])
