@@ -61,3 +61,12 @@ def test_a_country_with_all_the_true_pairs_has_no_model(examples):
     lopsided = examples.where("label = 0 OR country_norm = 'india'")
     india = unseen_country_quality(lopsided, 0.55).where("country_norm = 'india'").first()
     assert india.rule_f05 > 0 and india.model_f05 is None
+
+
+def test_large_fits_use_every_core_in_every_wave(spark, monkeypatch):
+    monkeypatch.setattr(learning, "PAIRS_PER_TASK", (10, 100))
+    cores = spark.sparkContext.defaultParallelism
+    columns = "source1_entity_id", "candidate_entity_id", "label", *FEATURES
+    pairs = spark.range(100 * cores + 1).selectExpr(*(f"id AS {name}" for name in columns))
+    ordered = learning._in_fixed_order(pairs, pairs.count())
+    assert (ordered.rdd.getNumPartitions(), ordered.count()) == (2 * cores, pairs.count())
