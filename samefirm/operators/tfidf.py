@@ -7,6 +7,7 @@ needs, and its task builds the vectors on the spot. Nothing depends on how many
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ MAX_GRAMS = 10_000
 _GRAM_SALTS = 64
 # Rows of weights are so much larger than their text that shards are planned this much smaller.
 _WEIGHT_ROWS_FACTOR = 8
+# Bytes of records whose grams are listed at once. That takes hundreds of times as much memory.
+_LISTED_BYTES = 100_000
 
 ShardTask = Callable[[pa.RecordBatch, Vocabulary], pa.Table]
 
@@ -121,16 +124,16 @@ class TfidfModel:
 
 def char_ngrams(records: DataFrame, gram_sizes: Sequence[int] = GRAM_SIZES) -> DataFrame:
     """One row per record and distinct gram of its space-padded tokens, with its count."""
+    schema = f"{ID} string, gram string, n_occurrences bigint"
+    return records.select(ID, TEXT).mapInArrow(partial(_gram_rows, gram_sizes), schema)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in evenly_sized(batches):
-            cut = cut_texts(batch[TEXT], gram_sizes)
-            held, counts = count_grams(cut)
-            columns = [batch[ID].take(held.row_of_item()), cut.grams.take(held.items), counts]
-            yield pa.record_batch(columns, [ID, "gram", "n_occurrences"])
 
-    schema = f"{ID} string, gram string, n_occurrences bigint"
-    return records.select(ID, TEXT).mapInArrow(count, schema)
+def _gram_rows(sizes: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in evenly_sized(batches, _LISTED_BYTES):
+        cut = cut_texts(batch[TEXT], sizes)
+        held, counts = count_grams(cut)
+        columns = [batch[ID].take(held.row_of_item()), cut.grams.take(held.items), counts]
+        yield pa.record_batch(columns, [ID, "gram", "n_occurrences"])
 
 
 def _partial_counts(pool: DataFrame, gram_sizes: Sequence[int]) -> DataFrame:
