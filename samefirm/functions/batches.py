@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 # Counting grams takes about fifty times the bytes of the texts, so this bounds a task's memory.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 
 
 def as_one_batch(table: pa.Table) -> pa.RecordBatch:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from samefirm.functions.ragged import Ragged, RowSums, spans, sum_runs
+from samefirm.functions.ragged import Ragged, RowSums, lots_of, spans, sum_runs
 
 NO_GRAM = -1
 
@@ -21,6 +21,8 @@ _FILLER = "\n"
 # Bounds on one step of paired_dots: vectors laid out densely, and products held at once.
 _DENSE_VECTORS = 64
 _PRODUCTS_AT_ONCE = 1 << 16
+# Bytes of paired texts that are vectorized at once, which takes a hundred times as much memory.
+_PAIRED_BYTES = 400_000
 
 
 class Vocabulary(NamedTuple):
@@ -186,7 +188,16 @@ def paired_dots(
 
 
 def paired_cosines(left: pa.Array, right: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
-    """The cosine of the two texts at each position. A text that recurs is vectorized once."""
+    """The cosine of the two texts at each position, computed in lots of bounded size."""
+    sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in (left, right))
+    cosines = np.zeros(len(left))
+    for lot in lots_of(sizes, _PAIRED_BYTES):
+        cosines[lot] = _cosines_of_lot(left[lot], right[lot], vocabulary)
+    return cosines
+
+
+def _cosines_of_lot(left: pa.Array, right: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
+    """A text that recurs is vectorized once."""
     texts = pa.concat_arrays([left, right]).dictionary_encode()
     vectors = vectorize(texts.dictionary, vocabulary)
     left_rows, right_rows = np.split(texts.indices.to_numpy(), 2)
