@@ -1,5 +1,7 @@
 """The settings of resolution, and the shape of its plans."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from samefirm.operators.resolver import Resolver
 from samefirm.operators.scoring import select_matches
 from samefirm.operators.skew import frequent_keys
 from samefirm.operators.standing_pool import StandingPool
+from samefirm.workspace import scratch_space
 from tests.brute_force.linkage import grouped, joined, rule_score
 from tests.compare import assert_rows, rows_of
 
@@ -80,9 +83,20 @@ def test_countries_without_anchors_are_left_out_before_normalizing(dataset, labe
 @pytest.mark.parametrize("lot_bytes", [0, 10**7])
 def test_a_standing_pool_resolves_like_a_batch_run(dataset, labelled, lot_bytes):
     pool = StandingPool(dataset.corpus.pool, lot_bytes)
-    results = pool.resolve(dataset.corpus.anchors, Resolver()).results(as_pairs=True)
     as_lists = labelled.result_rows(labelled.candidates(), labelled.resolved)
-    assert_rows(results, [(key, n, one) for key, n, ids in as_lists for one in ids.split(",")])
+    with scratch_space(dataset.spark):
+        results = pool.resolve(dataset.corpus.anchors, Resolver()).results(as_pairs=True)
+        assert_rows(results, [(key, n, one) for key, n, ids in as_lists for one in ids.split(",")])
+
+
+def test_a_lot_of_many_thousand_anchors_is_searched_in_large_tiles(dataset):
+    one = dataset.corpus.anchors.limit(1).withColumn("match_text", F.lit("made up bakery"))
+    lot = one.withColumn("entity_id", F.expr("explode(cast(sequence(1, 20000) AS array<string>))"))
+    pool, resolver = StandingPool(dataset.corpus.pool), Mock(approximate=False)
+    pool.nearest_neighbours = Mock(side_effect=AssertionError("searched shard by shard"))
+    pool.resolve(lot, resolver)
+    (corpus,) = resolver.resolve.call_args.args
+    assert corpus.anchors.count() == 20_000
 
 
 def test_a_standing_pool_is_pruned_by_country_and_not_shuffled(dataset, no_broadcast):
