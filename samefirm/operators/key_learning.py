@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samefirm.columns import ANCHOR, COUNTRY, ID, PAIR, SOURCE
-from samefirm.functions.text import null_if_empty, tokens
+from samefirm.functions.text import null_if_empty, or_empty, tokens
 from samefirm.operators.blocking import key_pairs
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.labels import true_pairs
 from samefirm.operators.pairs import attach_records
+from samefirm.operators.skew import frequent_keys
 from samefirm.workspace import checkpointed, stored
 
 PART_FIELDS = ["name_core", "addr_norm", "sorted_key", "phonetic_key", "postal_code", "state"]
@@ -33,6 +34,14 @@ KEYS = ["+".join(parts) for size in (1, 2) for parts in combinations(PARTS, size
 # The most pairs per training anchor that a key may make on average.
 PAIR_BUDGET = 20
 
+# A key is led by its earlier part in this order. Long, varied parts come first and travel least.
+_LEADS = [
+    *("addr_norm", "sorted_key", "phonetic_key", "addr_start", "name_word", "addr_word"),
+    *("postal_code", "addr_number", "name_start", "state"),
+]
+_LEAD = ["lead", "lead_no", COUNTRY]
+_LEADS_PER_TASK = 100_000
+
 
 class Step(NamedTuple):
     """A chosen key: its pairs and new true pairs in training, and each side's recall so far."""
@@ -82,22 +91,48 @@ def learn_keys(
     return list(_greedy_cover(affordable, *_agreements(parted, truth), Fraction(str(target))))
 
 
-def key_costs(parted: Corpus) -> list[tuple[str, int]]:
-    """The number of pairs that each of ``KEYS`` would make, if any."""
-    values = F.posexplode(F.array(*map(_key_value, KEYS))).alias("key_no", "value")
+def key_costs(parted: Corpus, rows_per_task: int = _LEADS_PER_TASK) -> list[tuple[str, int]]:
+    """The number of pairs that each of ``KEYS`` would make, if any.
+
+    A record is shuffled once per part, not once per key: all blocks of the keys that one part
+    *leads* are counted in the task that has its value. Only the values that are too frequent for
+    one task are shuffled key by key.
+    """
     anchors, pool = (
-        side.select(values, COUNTRY, F.lit(is_anchor).alias("is_anchor"))
+        side.select(*PARTS, COUNTRY, F.lit(is_anchor).alias("is_anchor"))
         for side, is_anchor in ((parted.anchors, True), (parted.pool, False))
     )
-    costs = (
-        anchors.union(pool)
-        .where("value IS NOT NULL")
-        .groupBy("value", "key_no", COUNTRY)
+    records = anchors.union(pool)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * (1 + len(PARTS) * records.count() // (cores * rows_per_task))
+    leads = F.inline(F.array(*map(_lead_and_partners, range(len(_LEADS)))))
+    led = records.select(leads, COUNTRY, "is_anchor").where("lead IS NOT NULL")
+
+    frequent = frequent_keys(led, _LEAD, rows_per_task)
+    others = led if frequent is None else led.join(frequent, _LEAD, "left_anti")
+    blocks = _block_pairs(others.repartition(n_tasks, *_LEAD))
+    if frequent is not None:
+        blocks = blocks.union(_block_pairs(led.join(frequent, _LEAD, "left_semi")))
+    costs = blocks.groupBy("lead_no", "distance").agg(F.sum("n_pairs")).collect()
+    return [("+".join(sorted({_LEADS[n], _LEADS[n + by]})), n_pairs) for n, by, n_pairs in costs]
+
+
+def _lead_and_partners(lead_no: int) -> Column:
+    """A part, and the later ones between tabs. The first partner stands for the part by itself."""
+    partners = F.concat_ws("\t", F.lit("+"), *map(or_empty, _LEADS[lead_no + 1 :]))
+    lead = F.col(_LEADS[lead_no]).alias("lead")
+    return F.struct(lead, F.lit(lead_no).alias("lead_no"), partners.alias("partners"))
+
+
+def _block_pairs(led: DataFrame) -> DataFrame:
+    """The pairs of each block. Its key is a lead and the part at some ``distance`` after that."""
+    partner = F.posexplode(F.split("partners", "\t")).alias("distance", "partner")
+    return (
+        led.select(*_LEAD, "is_anchor", partner)
+        .where("partner != ''")
+        .groupBy(*_LEAD, "distance", "partner")
         .agg(F.expr("count_if(is_anchor) * count_if(NOT is_anchor) AS n_pairs"))
-        .groupBy("key_no")
-        .agg(F.sum("n_pairs"))
     )
-    return [(KEYS[key_no], n_pairs) for key_no, n_pairs in costs.collect()]
 
 
 def block_on_keys(parted: Corpus, keys: Sequence[str]) -> DataFrame:
