@@ -42,3 +42,11 @@ def split_by(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[pa.Recor
     order = np.argsort(group, kind="stable")
     for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
         yield batch.take(rows)
+
+
+def release_memory() -> None:
+    """Give back to the system what Arrow has freed.
+
+    Its allocator would keep that, even while the worker is idle or does lighter work.
+    """
+    pa.default_memory_pool().release_unused()

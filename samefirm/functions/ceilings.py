@@ -1,14 +1,15 @@
 """Upper bounds on the products of a few anchors with many texts, at one byte per pair.
 
-A text's *sum* adds up the rows of its windows in a table that has a column for each anchor. Its
-*ceiling* does the same in coarse *units*, rounding up. So it is never below the sum, and it is 0
-only if the sum is. Common tokens and common runs of windows are *pieces*, which are added up
-exactly and rounded once. Pieces and tokens are counted in units, and texts in double units.
+A text's *sum* adds up the rows of its windows in a table that has a column for each anchor.
+Windows that often come together form a *piece*, which is added up once for all texts. A text's
+*ceiling* adds up its pieces in coarse *units*, rounding each one up. So it is never below the sum,
+and it is 0 only if the sum is.
 """
 
 import numpy as np
+import pyarrow as pa
 
-from samefirm.functions.ragged import Ragged, RowSums, lots_of, sum_runs
+from samefirm.functions.ragged import Ragged, RowSums, lots_of, narrowed, spans
 
 # NumPy gathers rows fastest when they are 32 bytes long.
 COLUMNS = 32
@@ -17,97 +18,127 @@ _ROWS_AT_ONCE = 8192
 _BYTE = 255
 # The unit lets this share of the texts be added up in bytes, unless that makes it too coarse.
 _SHORT_SHARE = 0.995
-_COARSEST_UNIT = 128
-# Units per token that are left for rounding when the unit is chosen.
-_USUAL_EXCESS = 4
+_COARSEST_UNIT = 256
+# The sum of a piece fits in 16 bits, also when it is rounded up.
+_LARGEST_PIECE = 2**16 - 1 - _COARSEST_UNIT
+# The pieces of a long text are added up in chunks of this many.
+_CHUNK = 16
 # A *stripe* is passed over whole if its top ceiling is too low. It has this many texts, and as
 # many stripes interleave in a block of texts of similar length.
 _STRIPE = 16
 # The maxima of a few groups of stripes show cheaply how high the highest ceilings are.
 _GROUPS_PER_PICK = 8
-# Tokens, and pairs of adjacent items, are added up once for all texts if they occur this often.
-_SHARED_FROM = 24
-_SHARING_PASSES = 4
+# Two adjacent pieces are joined into a new one if they occur together this often.
+_SHARED_FROM = 20
+_PASSES_IN_TOKENS = 7
+_PASSES_IN_TEXTS = 2
+# Odd multipliers that hash a pair of pieces.
+_MIXERS = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
+
+
+class Pieces:
+    """``texts`` as short lists of pieces, each a window or the sum of two earlier pieces.
+
+    ``largest`` holds a bound on the row of each window.
+    """
+
+    def __init__(self, text_tokens: Ragged, token_windows: Ragged, largest: np.ndarray):
+        self._largest, self._joins = largest, []
+        uses = np.bincount(text_tokens.items, minlength=token_windows.n_rows)
+        texts = text_tokens.spelled_out(self._joined(token_windows, uses, _PASSES_IN_TOKENS))
+        # Words that follow each other are joined first, then common ones wherever they stand.
+        once = np.ones(texts.n_rows)
+        texts = self._joined(texts, once, 1)
+        texts = self._joined(_common_first(texts), once, _PASSES_IN_TEXTS)
+        self.texts = Ragged(texts.offsets, narrowed(texts.items))
+        self._sums = np.empty((len(self._largest), COLUMNS), np.uint16)
+
+    def add_up(self, window_sums: np.ndarray) -> np.ndarray:
+        """The table of all pieces from that of the windows. The next call overwrites it."""
+        sums = self._sums
+        sums[: len(window_sums)] = window_sums
+        for first, halves in self._joins:
+            np.add(*sums.take(halves, axis=0), out=sums[first : first + halves.shape[1]])
+        return sums
+
+    def _joined(self, index: Ragged, uses: np.ndarray, n_passes: int) -> Ragged:
+        """Shorter rows. A pass joins each pair that is common, and more so than those beside it."""
+        for _ in range(n_passes):
+            items, n_pieces = index.items.astype(np.int32), len(self._largest)
+            at, weights = _likely_common(Ragged(index.offsets, items), uses)
+            pairs = pa.array(items[at] * np.int64(n_pieces) + items[at + 1]).dictionary_encode()
+            which = pairs.indices.to_numpy().astype(np.intp)
+            halves = np.stack(np.divmod(pairs.dictionary.to_numpy(), n_pieces))
+            fits = self._largest[halves].sum(axis=0) <= _LARGEST_PIECE
+            # Ties go by lot, or a run of equally common pairs would lose only one in each pass.
+            lots = np.random.default_rng(0).random(len(fits))
+            merit = np.zeros(len(items) + 1, np.float32)
+            merit[at + 1] = ((np.bincount(which, weights) + lots) * fits).astype(np.float32)[which]
+            leads = np.flatnonzero(((merit[1:-1] > merit[:-2]) & (merit[1:-1] >= merit[2:]))[at])
+
+            at, which = at[leads], which[leads]
+            is_shared = np.bincount(which, weights[leads], len(fits)) >= _SHARED_FROM
+            joined = np.flatnonzero(is_shared[which])
+            items[at[joined]] = n_pieces + is_shared.cumsum()[which[joined]] - 1
+            items[at[joined] + 1] = -1
+            index, halves = Ragged(index.offsets, items).without(-1), halves[:, is_shared]
+            self._largest = np.append(self._largest, self._largest[halves].sum(axis=0))
+            for start in range(0, halves.shape[1], step := _ROWS_AT_ONCE // 4):
+                self._joins.append((n_pieces + start, halves[:, start : start + step].copy()))
+        return index
 
 
 class Ceilings:
     """The ceilings of fixed texts under one table after another, as sums times their ``worth``.
 
-    ``largest`` holds bounds on the sums: one for all windows, one per token and one per text.
+    ``texts`` lists the pieces of each text, and ``largest`` holds a bound on its sum. The row of
+    the piece ``blank`` is 0 in every table.
     """
 
-    def __init__(
-        self,
-        text_tokens: Ragged,
-        token_windows: Ragged,
-        n_windows: int,
-        largest: tuple[float, np.ndarray, np.ndarray],
-        worth: np.ndarray,
-    ):
-        of_window, of_token, of_text = largest
-        room = (2 * _BYTE - _USUAL_EXCESS * text_tokens.lengths).clip(1)
-        wanted = min(np.quantile(of_text / room, _SHORT_SHARE), _COARSEST_UNIT)
-        self._unit = 1 + int(max(wanted, of_window / (_BYTE - 1)))
-        is_heavy = of_token / self._unit + token_windows.lengths >= _BYTE
-        text_tokens, token_windows = _split_tokens(text_tokens, token_windows, is_heavy)
-
-        uses = np.bincount(text_tokens.items, minlength=token_windows.n_rows)
-        tokens, window_pairs = _share_pairs(token_windows, n_windows)
-        common = np.flatnonzero((uses >= _SHARED_FROM) & (tokens.lengths > 1))
-        self._pieces = _Level(tokens.take(common), window_pairs, np.arange(n_windows), np.uint16)
-        whole = len(self._pieces.table) + self._pieces.place
-        tokens = _with_single_items(tokens, common, whole)
-        self._piece_sums = np.empty((len(self._pieces.table) + len(common), COLUMNS), np.uint16)
-
-        # Rounding up adds less than a unit per piece, and at most another per token.
-        excess = sum_runs(1 + tokens.lengths[text_tokens.items], text_tokens.lengths)
-        most_units = of_text / self._unit + excess
-        is_long = most_units > 2 * _BYTE
-        short = text_tokens.take(np.flatnonzero(~is_long))
-        common_last = short.items[np.lexsort((uses[short.items], short.row_of_item()))]
-        short = Ragged.from_lengths(text_tokens.lengths * ~is_long, common_last)
-        texts, token_pairs = _share_pairs(short, len(uses))
-        # Common tokens lie together, and the others in the order in which the texts need them.
-        in_order, first_use = np.lexsort((worth, texts.lengths)), np.zeros(len(uses), int)
-        first_use[short.items] = in_order.argsort()[short.row_of_item()]
-        token_order = np.where(uses > 1, -uses, first_use)
-        self._tokens = _Level(tokens, [], np.arange(len(self._piece_sums)), np.uint8, token_order)
-        self._texts = _Level(texts, token_pairs, self._tokens.place, np.uint8, worth)
+    def __init__(self, texts: Ragged, largest: np.ndarray, worth: np.ndarray, blank: int):
+        # Rounding up adds less than a unit per piece.
+        wanted = np.quantile(largest / (_BYTE - texts.lengths).clip(1), _SHORT_SHARE)
+        self._unit = min(1 + int(wanted), _COARSEST_UNIT)
+        most_units = largest / self._unit + texts.lengths
+        is_long = most_units > _BYTE
+
+        # The pieces in most use lie together, where they stay in the processor's cache.
+        short = texts.take(np.flatnonzero(~is_long)).items
+        uses = np.bincount(short)
+        by_use = np.argsort(-uses, kind="stable")
+        self._used = by_use[: np.count_nonzero(uses)]
+        self._units = np.empty((len(self._used), COLUMNS), np.uint8)
+        short = Ragged.from_lengths(texts.lengths * ~is_long, short)
+        self._short = RowSums(short, by_use.argsort(), worth, _ROWS_AT_ONCE)
+        self._room = np.empty((_ROWS_AT_ONCE, COLUMNS), np.uint8)
 
         # Long texts are added up in more bits, and then stored in units that suit each of them.
         long = np.flatnonzero(is_long)
-        offsets, long_tokens = text_tokens.take(long)
-        self._long_tokens = Ragged(offsets, self._tokens.place[long_tokens])
-        self._long_rows = self._texts.place[long]
-        coarseness = np.where(is_long, 1 + most_units // (2 * _BYTE), 1).astype(np.int64)
-        self._long_coarseness = coarseness[long, None]
+        units = np.where(is_long, 1 + largest // _BYTE, self._unit).astype(np.int64)
+        self._long = [
+            (*_in_chunks(texts.take(some), blank), self._short.place[some], units[some, None])
+            for some in (long[lot] for lot in lots_of(texts.lengths[long] + _CHUNK, _ROWS_AT_ONCE))
+        ]
 
         # The last block is filled up with rows whose ceilings stay 0.
-        in_order = np.pad(in_order, (0, -len(worth) % _STRIPE**2), "edge")
+        in_order = np.pad(self._short.place.argsort(), (0, -len(worth) % _STRIPE**2), "edge")
         self._bytes = np.zeros((len(in_order), COLUMNS), np.uint8)
         self._striped = in_order.reshape(-1, _STRIPE, _STRIPE).swapaxes(1, 2).reshape(-1, _STRIPE)
-        self._worth = (2 * self._unit * coarseness * worth).astype(np.float32)[self._striped]
+        self._worth = (units * worth).astype(np.float32)[self._striped]
         self._least_worth = self._worth.reshape(-1, _STRIPE**2).min(axis=1, keepdims=True)
         self._most_worth = self._worth.reshape(-1, _STRIPE**2).max(axis=1, keepdims=True)
 
-    def add_up(self, window_sums: np.ndarray) -> None:
-        """Compute the ceilings under a new table, of ``COLUMNS`` columns."""
-        pieces, runs = self._piece_sums, self._pieces.table
-        runs[: len(window_sums)] = window_sums
-        self._pieces.into(pieces[len(runs) :])
-        pieces[: len(runs)] = runs
-        pieces += self._unit - 1
-        pieces //= self._unit
-        self._tokens.table[:] = pieces
-        tokens = self._texts.table[: len(self._tokens.place)]
-        self._tokens.into(tokens)
-        tokens += 1
-        tokens >>= 1
-        self._texts.into(self._bytes)
-        for lot in lots_of(self._long_tokens.lengths, _ROWS_AT_ONCE):
-            offsets, named = self._long_tokens.part(lot)
-            sums = np.add.reduceat(tokens.take(named, axis=0), offsets[:-1], dtype=np.int64)
-            self._bytes[self._long_rows[lot]] = -(-sums // self._long_coarseness[lot])
+    def add_up(self, piece_sums: np.ndarray) -> None:
+        """Compute the ceilings under a new table of the pieces, of ``COLUMNS`` columns."""
+        for start in range(0, len(self._used), step := _ROWS_AT_ONCE // 2):
+            sums = piece_sums.take(self._used[start : start + step], axis=0)
+            sums += self._unit - 1
+            sums //= self._unit
+            self._units[start : start + step] = sums
+        self._short.into(self._bytes, self._units, self._room)
+        for chunks, first_chunks, rows, units in self._long:
+            sums = np.add.reduce(piece_sums.take(chunks, axis=0), dtype=np.uint32)
+            self._bytes[rows] = -(-np.add.reduceat(sums, first_chunks, dtype=np.int64) // units)
         self._tops = self._bytes.reshape(-1, _STRIPE, _STRIPE * COLUMNS).max(axis=1)
 
     def promising(self, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,78 +153,47 @@ class Ceilings:
 
     def above(self, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Column and text of every ceiling above the non-negative ``floor`` of its column."""
-        too_low = (floor / self._most_worth).clip(0, _BYTE).astype(np.uint8)
-        stripe, column = np.divmod(np.flatnonzero(self._tops > np.tile(too_low, _STRIPE)), COLUMNS)
+        stripe, column = np.divmod(np.flatnonzero(self.open_stripes(floor)), COLUMNS)
         is_high = self._in_stripes(stripe, column) > floor[column, None]
         at, place = np.divmod(np.flatnonzero(is_high), _STRIPE)
         return column[at], self._striped[stripe[at], place]
 
+    def open_stripes(self, floor: np.ndarray) -> np.ndarray:
+        """For each stripe and column, whether a ceiling in it may be above that ``floor``."""
+        too_low = (floor / self._most_worth).clip(0, _BYTE).astype(np.uint8)
+        return self._tops > np.tile(too_low, _STRIPE)
+
     def _in_stripes(self, stripe: np.ndarray, column: np.ndarray) -> np.ndarray:
         blocks = self._bytes.reshape(-1, _STRIPE, _STRIPE, COLUMNS)
         return blocks[stripe // _STRIPE, :, stripe % _STRIPE, column] * self._worth[stripe]
 
 
-class _Level:
-    """Row sums over a ``table`` whose last rows are the shared pairs of earlier ones."""
-
-    def __init__(
-        self,
-        index: Ragged,
-        pairs: list[np.ndarray],
-        table_place: np.ndarray,
-        dtype: type,
-        then_by: np.ndarray | None = None,
-    ):
-        ends = np.cumsum([len(table_place), *(some.shape[1] for some in pairs)])
-        table_place = np.append(table_place, np.arange(ends[0], ends[-1]))
-        self._pairs = [(slice(*ends[n : n + 2]), table_place[some]) for n, some in enumerate(pairs)]
-        self._sums = RowSums(index, table_place, then_by, _ROWS_AT_ONCE)
-        self._room = np.empty((index.lengths.max(initial=_ROWS_AT_ONCE), COLUMNS), dtype)
-        self.table = np.zeros((len(table_place), COLUMNS), dtype)
-        self.place = self._sums.place
-
-    def into(self, sums: np.ndarray) -> None:
-        for part, named in self._pairs:
-            np.add(*self.table.take(named, axis=0), out=self.table[part])
-        self._sums.into(sums, self.table, self._room)
-
-
-def _split_tokens(
-    text_tokens: Ragged, token_windows: Ragged, is_heavy: np.ndarray
-) -> tuple[Ragged, Ragged]:
-    """The same texts, with each window of a heavy token as a token of its own."""
-    owner, n_tokens = token_windows.row_of_item(), token_windows.n_rows
-    n_parts = np.where(is_heavy, token_windows.lengths, 1)
-    parts = np.repeat(np.arange(n_tokens), n_parts)
-    alone, numbers = np.unique(token_windows.items[is_heavy[owner]], return_inverse=True)
-    parts[is_heavy[parts]] = n_tokens + numbers
-    lengths = np.append(token_windows.lengths * ~is_heavy, np.ones(len(alone), int))
-    windows = np.append(token_windows.items[~is_heavy[owner]], alone)
-    texts = text_tokens.spelled_out(Ragged.from_lengths(n_parts, parts))
-    return texts, Ragged.from_lengths(lengths, windows)
-
-
-def _with_single_items(index: Ragged, rows: np.ndarray, items: np.ndarray) -> Ragged:
-    """The same index, with each of some non-empty ``rows`` replaced by one item."""
-    replaced = index.items.copy()
-    replaced[index.locate(rows)[0]] = -1
-    replaced[index.offsets[rows]] = items
-    return Ragged(index.offsets, replaced).without(-1)
-
-
-def _share_pairs(index: Ragged, n_items: int) -> tuple[Ragged, list[np.ndarray]]:
-    """Shorter rows, in which new items stand for common pairs, and those pairs pass by pass."""
-    passes = []
-    for number in range(_SHARING_PASSES):
-        n_after = np.repeat(index.offsets[1:] - 1, index.lengths) - np.arange(len(index.items))
-        first = np.flatnonzero((n_after > 0) & (n_after % 2 != number % 2))
-        keys = index.items[first].astype(np.int64) * n_items + index.items[first + 1]
-        pairs, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        is_shared = counts >= _SHARED_FROM
-        merged, items = is_shared[which], index.items.astype(np.intp)
-        items[first[merged]] = n_items + is_shared.cumsum()[which[merged]] - 1
-        items[first[merged] + 1] = -1
-        index = Ragged(index.offsets, items).without(-1)
-        passes.append(np.stack(np.divmod(pairs[is_shared], n_items)))
-        n_items += np.count_nonzero(is_shared)
-    return index, passes
+def _likely_common(index: Ragged, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the adjacent pairs start that may be common, and the ``uses`` of their rows.
+
+    Most pairs are rare. Counting them by their hash rules those out in little time and room.
+    """
+    weights = np.repeat(uses.astype(float), index.lengths)
+    weights[index.offsets[1:][index.lengths > 0] - 1] = 0
+    items, weights = index.items.view(np.uint32), weights[:-1]
+    hashes = items[:-1] * _MIXERS[0] + items[1:] * _MIXERS[1]
+    buckets = (hashes >> 32 - (1 + len(items) // 8).bit_length()).astype(np.intp)
+    at = np.flatnonzero((np.bincount(buckets, weights) >= _SHARED_FROM)[buckets] & (weights > 0))
+    return at, weights[at]
+
+
+def _in_chunks(index: Ragged, blank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in chunks filled up with ``blank``, one per column, and the first of each row."""
+    n_chunks = 1 + index.lengths // _CHUNK
+    first_chunks = n_chunks.cumsum() - n_chunks
+    chunks = np.full((n_chunks.sum(), _CHUNK), blank)
+    chunks.put(spans(_CHUNK * first_chunks, index.lengths), index.items)
+    return chunks.T.copy(), first_chunks
+
+
+def _common_first(index: Ragged) -> Ragged:
+    """The same rows, each in the order of how often its items occur in all of them."""
+    by_use = np.argsort(-np.bincount(index.items), kind="stable")
+    row_start = index.row_of_item() * len(by_use)
+    ranks = np.sort(row_start + by_use.argsort()[index.items]) - row_start
+    return Ragged(index.offsets, by_use[ranks])

@@ -2,7 +2,8 @@
 
 Every pair gets only a *ceiling*: one byte that bounds its cosine from above. The few pairs whose
 ceiling is high enough get an *estimate* with a known error bound. Only those that could still be
-among an anchor's best get their exact cosine.
+among an anchor's best get their exact cosine. The pool is searched block by block, and what an
+anchor has found so far is the *bar* that the texts of the next block have to clear.
 """
 
 import numpy as np
@@ -10,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from samefirm.columns import RANK_DECIMALS
-from samefirm.functions.ceilings import COLUMNS, Ceilings
+from samefirm.functions.batches import release_memory
+from samefirm.functions.ceilings import COLUMNS, Ceilings, Pieces
 from samefirm.functions.grams import (
     CutTexts,
     Vectors,
@@ -20,22 +22,18 @@ from samefirm.functions.grams import (
     listed_windows,
     vectorize,
 )
-from samefirm.functions.ragged import (
-    Ragged,
-    RowSums,
-    lots_of,
-    narrowed,
-    places_in_runs,
-    spans,
-    sum_runs,
-)
+from samefirm.functions.ragged import Ragged, RowSums, lots_of, narrowed, places_in_runs, sum_runs
 
 # Estimates round an anchor's weights to multiples of 1 / _SCALE, so that a window fits in 16 bits.
 _SCALE = 256
 # Promising texts that are estimated for each wanted neighbour, to learn how high the bar is.
 _TRIED_PER_NEIGHBOUR = 2
-# The windows of a text are stored in chunks of this many, which are fetched whole.
-_CHUNK = 16
+# Open stripes per wanted neighbour above which it pays to raise the bar in that way.
+_OPEN_PER_NEIGHBOUR = 50
+
+# The most bytes in a block of the pool, and what a text counts besides its characters.
+_BLOCK_BYTES = 14_000_000
+_BYTES_PER_TEXT = 32
 
 # Bounds on the working arrays: characters whose grams are counted, and terms that are added.
 _CHARACTERS_AT_ONCE = 250_000
@@ -87,44 +85,38 @@ class PoolTexts:
         norms = self._vectors.norms
         self._to_cosine = 1 / (_SCALE * norms.clip(1))
 
+        # An anchor's vector has length 1, and rounding adds less than 1 per gram.
         windows, tokens = listed_windows(cut)
-        self._by_window = RowSums(windows, np.arange(len(self._idf)))
-        tokens = Ragged(tokens.offsets, narrowed(self._by_window.place)[tokens.items])
+        window_norms = np.sqrt(sum_runs(self._idf[windows.items] ** 2, windows.lengths))
+        of_window = _SCALE * window_norms + windows.lengths
         n_windows = sum_runs(tokens.lengths[cut.text_tokens.items], cut.text_tokens.lengths)
-        self._n_chunks = 1 + n_windows.astype(int) // _CHUNK
-        self._first_chunk = self._n_chunks.cumsum() - self._n_chunks
-        blank = self._by_window.place[-1]
-        self._chunks = np.full((self._n_chunks.sum(), _CHUNK), blank, tokens.items.dtype)
-        for lot in _text_lots(cut):
-            held = cut.text_tokens.part(lot).spelled_out(tokens)
-            self._chunks.put(spans(_CHUNK * self._first_chunk[lot], held.lengths), held.items)
+        of_text = _SCALE * norms + len(vocabulary.sizes) * n_windows
 
-        # An anchor's vector has length 1, and rounding adds less than 1 per gram.
-        singly = Ragged(np.arange(tokens.n_rows + 1), np.arange(tokens.n_rows))
-        token_norms = PoolVectors(cut._replace(text_tokens=singly), self._idf).norms
-        n_sizes = len(vocabulary.sizes)
-        largest = (
-            _SCALE * n_sizes**0.5 * self._idf.max(initial=0) + n_sizes,
-            _SCALE * token_norms + n_sizes * tokens.lengths,
-            _SCALE * norms + n_sizes * n_windows,
-        )
-        self._ceilings = Ceilings(cut.text_tokens, tokens, windows.n_rows, largest, self._to_cosine)
-
-    def nearest(self, anchors: Vectors, k: int) -> tuple[np.ndarray, ...]:
-        """Like :func:`top_cosines`, for at least one anchor and one neighbour."""
+        self._by_window = RowSums(windows, np.arange(len(self._idf)))
+        place = self._by_window.place
+        tokens = Ragged(tokens.offsets, narrowed(place)[tokens.items])
+        self._pieces = Pieces(cut.text_tokens, tokens, of_window[place.argsort()])
+        self._n_pieces = self._pieces.texts.lengths
+        self._ceilings = Ceilings(self._pieces.texts, of_text, self._to_cosine, place[-1])
+
+    def nearest(
+        self, anchors: Vectors, k: int, bars: np.ndarray | float = 0.0
+    ) -> tuple[np.ndarray, ...]:
+        """Like :func:`top_cosines`, for at least one anchor and one neighbour.
+
+        Texts whose cosine is below an anchor's entry of ``bars`` may be left out of its list.
+        """
+        bars = np.broadcast_to(bars, anchors.grams.n_rows)
         found, k = [], min(k, len(self._to_cosine))
         weights = Ragged(anchors.grams.offsets, anchors.weights)
         for start in range(0, anchors.grams.n_rows, COLUMNS):
             rows = slice(start, start + COLUMNS)
             some = Vectors(anchors.grams.part(rows), weights.part(rows).items, anchors.norms[rows])
-            anchor, text = self._contenders(some, k)
-            cosines = self._vectors.cosines(some, anchor, text)
-            ranked = np.lexsort((text, -cosines.round(RANK_DECIMALS), anchor))
-            best = ranked[places_in_runs(anchor[ranked]) < k]
-            found.append((start + anchor[best], text[best], cosines[best]))
+            anchor, text = self._contenders(some, k, bars[rows])
+            found.append(_best(start + anchor, text, self._vectors.cosines(some, anchor, text), k))
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _contenders(self, anchors: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _contenders(self, anchors: Vectors, k: int, bars: np.ndarray) -> tuple[np.ndarray, ...]:
         """Anchor and text of each pair whose exact cosine could be among its anchor's best ``k``.
 
         An estimate is the exact product with a rounded copy of the anchor's vector, so it is off
@@ -137,15 +129,20 @@ class PoolTexts:
         error[: grams.n_rows] += np.sqrt(squares)
         table = np.zeros((len(self._idf), COLUMNS), np.uint16)
         table[grams.items, grams.row_of_item()] = rounded
-        window_sums = self._by_window(table)
-        self._ceilings.add_up(window_sums)
-
-        anchor, text = self._ceilings.promising(_TRIED_PER_NEIGHBOUR * k)
-        floor = _kth_largest(self._estimate(window_sums, anchor, text), anchor, k) - 2 * error
+        piece_sums = self._pieces.add_up(self._by_window(table))
+        self._ceilings.add_up(piece_sums)
+
+        floor = -error
+        floor[: grams.n_rows] += bars
+        n_open = np.count_nonzero(self._ceilings.open_stripes(floor))
+        if not bars.any() or n_open > _OPEN_PER_NEIGHBOUR * k * grams.n_rows:
+            anchor, text = self._ceilings.promising(_TRIED_PER_NEIGHBOUR * k)
+            tried = self._estimate(piece_sums, anchor, text)
+            floor = np.maximum(floor, _kth_largest(tried, anchor, k) - 2 * error)
         anchor, text = self._ceilings.above(floor.clip(0))
-        estimates = self._estimate(window_sums, anchor, text)
+        estimates = self._estimate(piece_sums, anchor, text)
         kept = estimates >= floor[anchor]
-        floor = _kth_largest(estimates[kept], anchor[kept], k) - 2 * error
+        floor = np.maximum(floor, _kth_largest(estimates[kept], anchor[kept], k) - 2 * error)
 
         # Of the texts with cosine 0, only the first k can be needed to fill a list.
         unfilled = np.flatnonzero(floor[: grams.n_rows] <= 0)
@@ -156,23 +153,42 @@ class PoolTexts:
         )
 
     def _estimate(self, table: np.ndarray, anchor: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """The estimated cosines of some pairs, from a ``table`` of windows by anchors."""
-        sums, n_chunks = np.zeros(len(text)), self._n_chunks[text]
-        for lot in lots_of(n_chunks, _TERMS_AT_ONCE // _CHUNK):
-            lengths = n_chunks[lot]
-            chunks = self._chunks.take(spans(self._first_chunk[text[lot]], lengths), axis=0)
-            cells = chunks.ravel() * np.uint32(COLUMNS)
-            cells += np.repeat(anchor[lot].astype(np.uint32), _CHUNK * lengths)
-            starts = _CHUNK * (lengths.cumsum() - lengths)
-            sums[lot] = np.add.reduceat(table.take(cells), starts, dtype=np.int64)
+        """The estimated cosines of some pairs, from a ``table`` of pieces by anchors."""
+        sums = np.zeros(len(text))
+        for lot in lots_of(self._n_pieces[text], _TERMS_AT_ONCE):
+            pieces = self._pieces.texts.take(text[lot])
+            cells = pieces.items * np.intp(COLUMNS) + np.repeat(anchor[lot], pieces.lengths)
+            sums[lot] = sum_runs(table.take(cells).astype(np.int64), pieces.lengths)
         return sums * self._to_cosine[text]
 
 
-def _kth_largest(values: np.ndarray, column: np.ndarray, k: int) -> np.ndarray:
-    """The ``k``-th largest of the values of each column, or 0 where there are fewer."""
+def _best(
+    anchor: np.ndarray, text: np.ndarray, cosine: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """The ``k`` best pairs of each anchor, in order."""
+    ranked = np.lexsort((text, -cosine.round(RANK_DECIMALS), anchor))
+    best = ranked[places_in_runs(anchor[ranked]) < k]
+    return anchor[best], text[best], cosine[best]
+
+
+def _kth_largest(values: np.ndarray, column: np.ndarray, k: int, n: int = COLUMNS) -> np.ndarray:
+    """The ``k``-th largest of the values of each of ``n`` columns, or 0 where there are fewer."""
     ranked = np.lexsort((-values, column))
     kth = ranked[places_in_runs(column[ranked]) == k - 1]
-    return np.bincount(column[kth], values[kth], COLUMNS)
+    return np.bincount(column[kth], values[kth], n)
+
+
+def _blocks(texts: pa.Array, k: int) -> list[np.ndarray]:
+    """The positions of the texts, in consecutive blocks of even size.
+
+    Copies of a text tie, so only the first ``k`` of them can be among the nearest and are listed.
+    """
+    copy_of = texts.dictionary_encode().indices.to_numpy()
+    by_text = np.argsort(copy_of, kind="stable")
+    eligible = np.sort(by_text[places_in_runs(copy_of[by_text]) < k])
+    sizes = pc.binary_length(texts).to_numpy()[eligible] + _BYTES_PER_TEXT
+    n_blocks = 1 + sizes.sum() // _BLOCK_BYTES
+    return [eligible[lot] for lot in lots_of(sizes, 1 + sizes.sum() // n_blocks)]
 
 
 def _text_lots(cut: CutTexts) -> list[slice]:
@@ -187,14 +203,21 @@ def top_cosines(
 
     Ties go to the earlier pool position, and texts with cosine 0 fill a list that is too short.
     """
+    nothing = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     if len(anchor_texts) == 0 or len(pool_texts) == 0 or k == 0:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    # Copies of a text tie, so only the first k of them can be among the nearest.
-    copy_of = pool_texts.dictionary_encode().indices.to_numpy()
-    by_text = np.argsort(copy_of, kind="stable")
-    eligible = np.sort(by_text[places_in_runs(copy_of[by_text]) < k])
-    pool, found = PoolTexts(pool_texts.take(eligible), vocabulary), []
-    for lot in lots_of(pc.binary_length(anchor_texts).to_numpy(), _CHARACTERS_AT_ONCE):
-        anchor, record, cosine = pool.nearest(vectorize(anchor_texts[lot], vocabulary), k)
-        found.append((lot.start + anchor, eligible[record], cosine))
+        return nothing
+    lots = lots_of(pc.binary_length(anchor_texts).to_numpy(), _CHARACTERS_AT_ONCE)
+    found, bars = [nothing] * len(lots), np.zeros(len(anchor_texts))
+    for block in _blocks(pool_texts, k):
+        release_memory()
+        pool = PoolTexts(pool_texts.take(block), vocabulary)
+        release_memory()
+        for n, lot in enumerate(lots):
+            anchors = vectorize(anchor_texts[lot], vocabulary)
+            anchor, record, cosine = pool.nearest(anchors, k, bars[lot])
+            both = zip(found[n], (lot.start + anchor, block[record], cosine))
+            found[n] = anchor, _, cosine = _best(*map(np.concatenate, both), k)
+            bars[lot] = _kth_largest(cosine, anchor - lot.start, k, lot.stop - lot.start)
+        # Only one block is laid out at a time.
+        del pool
     return tuple(map(np.concatenate, zip(*found)))

@@ -10,6 +10,7 @@ unless it leads in its tile.
 import logging
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +26,14 @@ log = logging.getLogger(__name__)
 
 TOP_K = 10
 
-# Least and most bytes of records along one side of a tile.
+# Least and most bytes of records along one side of a tile, unless the tile is lengthened.
 TILE_SIDE_BYTES = (150_000, 14_000_000)
 
 FOUND_SCHEMA = ", ".join([*(f"{name} string" for name in (*PAIR, *GROUP)), "cosine double"])
 
 _TILES_PER_CORE = 2
+# Where tiles are plenty, their pool side is up to this many times as long.
+_LENGTHENING = 3
 
 
 def nearest_neighbours(
@@ -82,18 +85,19 @@ def search_tile(
     anchors: pa.RecordBatch, pool: pa.RecordBatch, vocabulary: Vocabulary, top_k: int
 ) -> pa.Table:
     """Within a task: each anchor's ``top_k`` of a block of pool records, as ``FOUND_SCHEMA``."""
-    pool = pool.sort_by(ID)
-    anchor, record, cosine = top_cosines(anchors[TEXT], pool[TEXT], vocabulary, top_k)
-    pairs = [anchors[ID].take(anchor), *pool.select([ID, *GROUP]).take(record).columns]
+    by_id = pc.sort_indices(pool[ID])
+    anchor, record, cosine = top_cosines(anchors[TEXT], pool[TEXT].take(by_id), vocabulary, top_k)
+    pairs = [anchors[ID].take(anchor), *pool.select([ID, *GROUP]).take(by_id.take(record)).columns]
     return pa.table([*pairs, cosine], [ANCHOR, CANDIDATE, *GROUP, "cosine"])
 
 
 def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPlan:
     """The shape of every grid that has both anchors and pool records.
 
-    Pool blocks are as large as allowed, since each one adds ``top_k`` exact cosines and rows per
-    anchor. Anchor blocks are at most half as large. Each one has to lay out the pool anew, so they
-    shrink only as far as is needed for all grids together to keep all cores busy.
+    Pool blocks are as large as allowed, and lengthened if that leaves enough tiles, since each one
+    adds ``top_k`` exact cosines and rows per anchor. Anchor blocks are at most half the allowed
+    size. Each one has to lay out the pool anew, so they shrink only as far as is needed for all
+    grids together to keep all cores busy.
     """
     smallest, largest = tile_side_bytes
     cores = members.sparkSession.sparkContext.defaultParallelism
@@ -108,11 +112,13 @@ def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPl
     )
     one_row = sides.selectExpr("sum(anchor_bytes * pool_bytes) AS all_work")
     fair_tiles = f"{_TILES_PER_CORE * cores} * anchor_bytes * pool_bytes / all_work"
+    fewest_rows = f"ceil(2 * anchor_bytes / {largest})"
+    enough_columns = f"least(pool_bytes / {largest}, {fair_tiles} / {fewest_rows})"
     for_all_cores = f"least(anchor_bytes / {smallest}, {fair_tiles} / pool_blocks)"
     grids = sides.crossJoin(F.broadcast(one_row)).selectExpr(
         *GROUP,
-        f"ceil(pool_bytes / {largest}) AS pool_blocks",
-        f"ceil(greatest(2 * anchor_bytes / {largest}, {for_all_cores})) AS anchor_blocks",
+        f"ceil(greatest(pool_bytes / {_LENGTHENING * largest}, {enough_columns})) AS pool_blocks",
+        f"ceil(greatest({fewest_rows}, {for_all_cores})) AS anchor_blocks",
         "anchor_blocks * pool_blocks AS n_shards",
         "anchor_bytes * pool_bytes / n_shards AS tile_work",
     )

@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from samefirm.functions import top_cosines as search
+from samefirm.functions.ceilings import COLUMNS, Pieces
 from samefirm.functions.grams import Vocabulary, count_grams, cut_texts, paired_dots, vectorize
-from samefirm.functions.top_cosines import PoolTexts, top_cosines
+from samefirm.functions.top_cosines import PoolTexts, PoolVectors, top_cosines
 
 
 def made_up_texts(n_texts, n_words, longest_word):
@@ -53,3 +55,40 @@ def test_few_pairs_are_estimated(monkeypatch):
     monkeypatch.setattr(PoolTexts, "_estimate", counted)
     top_cosines(texts[:100], texts[100:], fitted(texts[100:]), 10)
     assert 0 < sum(counts) < 0.02 * 100 * len(texts)
+
+
+@pytest.mark.parametrize("largest", [100, 20_000])
+def test_pieces_add_up_to_the_sums_of_the_windows_in_fewer_terms(largest):
+    cut = cut_texts(made_up_texts(3000, (1, 12), 9), (2, 3, 4))
+    windows, n_windows = cut.text_tokens.spelled_out(cut.token_windows), len(cut.window_grams)
+    table = np.random.default_rng(0).integers(largest // 2, largest, (n_windows, COLUMNS))
+    pieces = Pieces(cut.text_tokens, cut.token_windows, np.full(n_windows, largest))
+
+    def sums(table, texts):
+        return np.add.reduceat(table[texts.items], texts.offsets[:-1], dtype=int)
+
+    assert np.array_equal(sums(pieces.add_up(table), pieces.texts), sums(table, windows))
+    assert len(pieces.texts.items) < 0.6 * len(windows.items)
+
+
+@pytest.mark.parametrize("k", [1, 10, 150])
+def test_blocks_of_the_pool_do_not_change_the_neighbours(monkeypatch, k):
+    texts = made_up_texts(1500, (0, 3), 5)
+    anchors, pool = pa.concat_arrays([texts[:70], pa.array(["", "zzz"])]), texts[20:]
+    whole = top_cosines(anchors, pool, fitted(pool), k)
+    monkeypatch.setattr(search, "_BLOCK_BYTES", 4000)
+    monkeypatch.setattr(search, "_CHARACTERS_AT_ONCE", 300)
+    assert all(map(np.array_equal, top_cosines(anchors, pool, fitted(pool), k), whole))
+
+
+def test_later_blocks_need_few_exact_cosines(monkeypatch):
+    texts, cosines, counts = made_up_texts(10_000, (6, 14), 9), PoolVectors.cosines, []
+
+    def counted(self, anchors, anchor, text):
+        counts.append(len(text))
+        return cosines(self, anchors, anchor, text)
+
+    monkeypatch.setattr(PoolVectors, "cosines", counted)
+    monkeypatch.setattr(search, "_BLOCK_BYTES", 150_000)
+    top_cosines(texts[:COLUMNS], texts[COLUMNS:], fitted(texts[COLUMNS:]), 10)
+    assert len(counts) > 5 and counts[-1] < counts[0] / 3

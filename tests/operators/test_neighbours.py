@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from samefirm.columns import PAIR
-from samefirm.operators import shards, tfidf
+from samefirm.operators import neighbours, shards, tfidf
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.features import plan_pair_shards
 from samefirm.operators.neighbours import nearest_neighbours
@@ -78,3 +78,13 @@ def test_the_longest_shards_start_first_and_in_different_tasks(spark):
     plan = shards.ShardPlan.of(groups.selectExpr("*", "2L AS n_shards"), work="work")
     dealt = plan.grouped(plan.copy_to_shards(groups)).agg(F.max("work").alias("work"))
     assert_rows(dealt.where("work > 1").select("work", "task"), [(3, 0), (3, 1), (2, 2), (2, 3)])
+
+
+def test_tiles_are_lengthened_only_where_they_are_plenty(spark):
+    def pool_blocks(n_anchors):
+        members = spark.range(-60, n_anchors).selectExpr(
+            "'peru' AS country_norm", "'S2' AS source", "'' AS match_text", "id >= 0 AS is_anchor"
+        )
+        return neighbours._plan_tiles(members, (1000, 1000)).table.first().pool_blocks
+
+    assert (pool_blocks(1), pool_blocks(100_000)) == (2, 1)
