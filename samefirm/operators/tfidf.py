@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from samefirm.columns import COUNTRY, GROUP, ID, SOURCE, TEXT
-from samefirm.functions.batches import as_one_batch, evenly_sized, split_by
+from samefirm.functions.batches import as_one_batch, evenly_sized, release_memory, split_by
 from samefirm.functions.grams import Vocabulary, count_grams, cut_texts, paired_cosines, vectorize
 from samefirm.operators.shards import RECORD_BYTES, ShardPlan
 from samefirm.workspace import checkpointed
@@ -116,7 +116,10 @@ class TfidfModel:
         def run(shard: pa.Table, model: pa.Table) -> pa.Table:
             grams, idf = (model[name].combine_chunks().flatten() for name in ("gram", "idf"))
             vocabulary = Vocabulary(grams, idf.to_numpy(), sizes)
-            return task(as_one_batch(shard.select(columns)), vocabulary)
+            result = task(as_one_batch(shard.select(columns)), vocabulary)
+            # Spark's workers take turns, so in a long job every one of them gets to hold a shard.
+            release_memory()
+            return result
 
         models = plan.copy_to_shards(self.groups.select(*GROUP, "gram", "idf"))
         return plan.grouped(rows).cogroup(plan.grouped(models)).applyInArrow(run, schema)
@@ -157,6 +160,7 @@ def _partial_counts(pool: DataFrame, gram_sizes: Sequence[int]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in evenly_sized(batches):
             yield from map(count_group, split_by(batch, GROUP))
+        release_memory()
 
     schema = f"{COUNTRY} string, {SOURCE} string, gram string, df bigint, total_count bigint"
     return pool.select(*GROUP, TEXT).mapInArrow(count, schema)
