@@ -35,6 +35,8 @@ FOUND_SCHEMA = ", ".join([*(f"{name} string" for name in (*PAIR, *GROUP)), "cosi
 _TILES_PER_CORE = 2
 # Where tiles are plenty, their pool side is up to this many times as long.
 _LENGTHENING = 6
+# Starting an anchor's search afresh costs about as much as bringing in this many pool records.
+_RESTART_COST = 30
 
 
 def nearest_neighbours(
@@ -104,10 +106,10 @@ def search_tile(
 def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPlan:
     """The shape of every grid that has both anchors and pool records.
 
-    Pool blocks are as large as allowed, and lengthened if that leaves enough tiles, since each one
-    adds ``top_k`` exact cosines and rows per anchor, and is searched the faster the further it
-    goes. Anchor blocks are at most half the allowed size. Each one has to lay out the pool anew, so
-    they shrink only as far as is needed for all grids together to keep all cores busy.
+    Each pool block starts every anchor's search afresh, and each anchor block lays out the pool
+    anew. The latter costs far less, so it is mostly the anchors that are cut further, as far as is
+    needed for all grids together to keep all cores busy. Their blocks are at most half the allowed
+    size.
     """
     smallest, largest = tile_side_bytes
     cores = members.sparkSession.sparkContext.defaultParallelism
@@ -123,7 +125,8 @@ def _plan_tiles(members: DataFrame, tile_side_bytes: tuple[int, int]) -> ShardPl
     one_row = sides.selectExpr("sum(anchor_bytes * pool_bytes) AS all_work")
     fair_tiles = f"{_TILES_PER_CORE * cores} * anchor_bytes * pool_bytes / all_work"
     fewest_rows = f"ceil(2 * anchor_bytes / {largest})"
-    enough_columns = f"least(pool_bytes / {largest}, {fair_tiles} / {fewest_rows})"
+    cheapest = f"rint(sqrt({fair_tiles} * pool_bytes / ({_RESTART_COST} * anchor_bytes)))"
+    enough_columns = f"least(pool_bytes / {largest}, {fair_tiles} / {fewest_rows}, {cheapest})"
     for_all_cores = f"least(anchor_bytes / {smallest}, {fair_tiles} / pool_blocks)"
     grids = sides.crossJoin(F.broadcast(one_row)).selectExpr(
         *GROUP,
