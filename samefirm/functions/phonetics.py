@@ -1,15 +1,17 @@
 """Metaphone (Philips, 1990) and Soundex: codes that are equal for words that sound alike."""
 
-import re
 import unicodedata
 from collections.abc import Callable
+from functools import cache, partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from samefirm.functions.ragged import Ragged
 from samefirm.functions.text import convert_distinct, or_empty
 
 # From a column of space-separated lower-case words to their codes, with the spaces kept.
@@ -18,53 +20,83 @@ SoundCode = Callable[[Column], Column]
 # Openings whose first letter is silent.
 SILENT_OPENINGS = ("kn", "gn", "pn", "wr", "ae")
 
-# Spellings and their sounds. At each position the first spelling that fits is used up.
+# Words are fenced by "^" and "$", and "." stands for any character but a to z.
+_NO_VOWEL = "bcdfghjklmnpqrstvwxyz."
+
+# What must come before a spelling, the spelling, what must follow it, and its sound. Spaces part
+# the choices for one character from those for the next. At each position the first spelling that
+# fits is used up; none of several letters can start inside another.
 SOUNDS = (
-    (r"(?P<doubled>[^c])(?=(?P=doubled))", ""),
-    *((f"^{vowel}", vowel.upper()) for vowel in "aeiou"),
-    (r"(?<=m)b$", ""),
-    (r"ch|c(?=ia)", "X"),
-    (r"c[eiy]", "S"),
-    (r"c", "K"),
-    (r"dg[eiy]", "J"),
-    (r"d", "T"),
-    (r"g(?=[eiy])", "J"),
-    (r"gh(?=[^aeiou])|gn$", ""),
-    (r"g", "K"),
-    (r"(?<=[aeiou])h(?![aeiou])", ""),
-    (r"(?<=c)k", ""),
-    (r"ph", "F"),
-    (r"q", "K"),
-    (r"sh|[st](?=i[ao])", "X"),
-    (r"th", "0"),
-    (r"t(?=ch)", ""),
-    (r"v", "F"),
-    (r"^wh", "W"),
-    (r"[wy](?![aeiou])", ""),
-    (r"^x(?=h|i[ao])", "X"),
-    (r"^x", "S"),
-    (r"x", "KS"),
-    (r"z", "S"),
-    *((consonant, consonant.upper()) for consonant in "bfhjklmnprstwy"),
+    *(("^", vowel, "", vowel.upper()) for vowel in "aeiou"),
+    ("m", "b", "$", ""),
+    ("", "c h", "", "X"),
+    ("", "c", "i a", "X"),
+    ("", "c eiy", "", "S"),
+    ("", "c", "", "K"),
+    ("", "d g eiy", "", "J"),
+    ("", "d", "", "T"),
+    ("", "g", "eiy", "J"),
+    ("", "g h", _NO_VOWEL, ""),
+    ("", "g n", "$", ""),
+    ("", "g", "", "K"),
+    ("aeiou", "h", f"{_NO_VOWEL}$", ""),
+    ("c", "k", "", ""),
+    ("", "p h", "", "F"),
+    ("", "q", "", "K"),
+    ("", "s h", "", "X"),
+    *(("", letter, "i ao", "X") for letter in "st"),
+    ("", "t h", "", "0"),
+    ("", "t", "c h", ""),
+    ("", "v", "", "F"),
+    ("^", "w h", "", "W"),
+    *(("", letter, f"{_NO_VOWEL}$", "") for letter in "wy"),
+    *(("^", "x", following, "X") for following in ("h", "i ao")),
+    ("^", "x", "", "S"),
+    ("", "x", "", "KS"),
+    ("", "z", "", "S"),
+    *(("", consonant, "", consonant.upper()) for consonant in "bfhjklmnprstwy"),
 )
 
-_SOUND_OF_GROUP = {f"rule{n}": sound for n, (_, sound) in enumerate(SOUNDS)}
-_ANY_RULE = "|".join(f"(?P<rule{n}>{spelling})" for n, (spelling, _) in enumerate(SOUNDS))
-# Past the first letter only consonants have a sound, so the rules are not tried anywhere else.
-_SPELLINGS = re.compile(f"(?=^[aeiou]|[b-df-hj-np-tv-z])(?:{_ANY_RULE})")
-
 
-def _code(word: str) -> str:
-    letters = unicodedata.normalize("NFKD", word)
-    if letters.startswith(SILENT_OPENINGS):
-        letters = letters[1:]
-    return "".join([_SOUND_OF_GROUP[found.lastgroup] for found in _SPELLINGS.finditer(letters)])
+@cache
+def _is_among(choices: str) -> np.ndarray:
+    return np.isin(np.arange(128), list(choices.encode()))
+
+
+def _fenced(words: pa.Array) -> pa.Array:
+    """The words decomposed, without their silent openings, and written as ``SOUNDS`` reads them."""
+    is_wide = pc.invert(pc.string_is_ascii(words))
+    decomposed = convert_distinct(words.filter(is_wide), partial(unicodedata.normalize, "NFKD"))
+    words = pc.replace_with_mask(words.cast(pa.string()), is_wide, decomposed)
+    words = pc.replace_substring_regex(words, "[^a-z]", ".")
+    is_silent = pc.is_in(pc.utf8_slice_codeunits(words, 0, 2), pa.array(SILENT_OPENINGS))
+    words = pc.if_else(is_silent, pc.utf8_slice_codeunits(words, 1), words)
+    return pc.binary_join_element_wise("^", words, "$", "")
+
+
+def _codes(words: pa.Array) -> pa.Array:
+    """The code of each word. A rule is tried on the letters of all the words at once."""
+    fenced = _fenced(words)
+    letters = np.frombuffer("".join(fenced.to_numpy(zero_copy_only=False)).encode(), np.uint8)
+    # Any letter but c is skipped if the next one is the same.
+    waiting = letters * ((letters != np.roll(letters, -1)) | (letters == ord("c")))
+    rule, is_used_up = np.zeros(len(letters), np.int8), np.zeros(len(letters), bool)
+    for number, (before, spelling, after, _) in enumerate(SOUNDS, 1):
+        at = np.flatnonzero(waiting == ord(spelling[0]))
+        for step, choices in enumerate(f"{before} {spelling} {after}".split(), -bool(before)):
+            at = at[_is_among(choices).take(letters.take(at + step))]
+        rule[at], waiting[at] = number, 0
+        is_used_up[at + np.arange(1, len(spelling.split()))[:, None]] = True
+    sounds = pa.array(["", *(sound for *_, sound in SOUNDS)]).take(rule * ~is_used_up)
+    by_word = Ragged.from_lengths(pc.binary_length(fenced).to_numpy(), sounds)
+    return pc.binary_join(by_word.to_arrow(), "")
 
 
 def metaphone_batch(texts: pa.Array) -> pa.Array:
     """:func:`metaphone` for an Arrow array without nulls."""
     words = pc.split_pattern(texts, " ")
-    codes = convert_distinct(words.flatten(), _code)
+    distinct = words.flatten().dictionary_encode()
+    codes = _codes(distinct.dictionary).take(distinct.indices)
     return pc.binary_join(pa.ListArray.from_arrays(words.offsets, codes), " ")
 
 
