@@ -3,6 +3,7 @@
 import unicodedata
 from collections.abc import Callable
 from functools import cache, partial
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -100,12 +101,21 @@ def metaphone_batch(texts: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(words.offsets, codes), " ")
 
 
+def _metaphone_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """An iterator, so as to differ in kind from the function that normalizes Unicode.
+
+    Spark merges all the steps between two Python functions of one kind, and then computes a
+    cleaned field anew for each of its uses.
+    """
+    return map(metaphone_batch, batches)
+
+
 def metaphone(words: Column | str) -> Column:
     """The code of each space-separated lower-case word, with the spaces kept.
 
     Numbers and words in other scripts have an empty code.
     """
-    return F.arrow_udf(metaphone_batch, StringType())(or_empty(words))
+    return F.arrow_udf(_metaphone_batches, StringType())(or_empty(words))
 
 
 def soundex(words: Column | str) -> Column:

@@ -57,22 +57,21 @@ def normalize_records(
     """
     raw = {name_column, address_column, country_column}
     kept = [column for column in records.columns if column not in raw]
-    name, address, country = F.col("name_clean"), F.col(address_column), F.col(COUNTRY)
+    name, address = F.col("name_clean"), F.col(address_column)
+    country = places.country_label(clean(F.col(country_column)))
+    # Only this step may normalize Unicode. Spark would merge it with any later one that does, and
+    # then compute each field anew for every use.
     cleaned = {
         "name_clean": clean(F.col(name_column)),
-        "country_clean": clean(F.col(country_column)),
-    }
-    forms = {
-        COUNTRY: places.country_label(F.col("country_clean")),
-        "name_core": names.core_name(name),
-        "name_canon": names.canonical_name(name),
         "addr_norm": places.normalized_address(clean(address)),
+        COUNTRY: country,
+        "postal_code": places.postal_code(address, country),
+        "state": places.state(address, country),
     }
+    forms = {"name_core": names.core_name(name), "name_canon": names.canonical_name(name)}
     keys = {
         "sorted_key": names.sorted_token_key("name_core"),
         "phonetic_key": names.phonetic_key("name_core", sounds=sounds),
-        "postal_code": places.postal_code(address, country),
-        "state": places.state(address, country),
         "match_text": F.trim(F.concat_ws(" ", "name_canon", "addr_norm")),
     }
     derived = records.withColumns(cleaned).withColumns(forms).withColumns(keys)
