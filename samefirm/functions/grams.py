@@ -193,11 +193,15 @@ def paired_dots(
 
 
 def paired_cosines(left: pa.Array, right: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
-    """The cosine of the two texts at each position, computed in lots of bounded size."""
+    """The cosine of the two texts at each position, computed in lots of bounded size.
+
+    Pairs with the same ``left`` text share a lot as far as they can.
+    """
     sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in (left, right))
+    order = pc.sort_indices(left.dictionary_encode().indices).to_numpy()
     cosines = np.zeros(len(left))
-    for lot in lots_of(sizes, _PAIRED_BYTES):
-        cosines[lot] = _cosines_of_lot(left[lot], right[lot], vocabulary)
+    for lot in (order[some] for some in lots_of(sizes[order], _PAIRED_BYTES)):
+        cosines[lot] = _cosines_of_lot(left.take(lot), right.take(lot), vocabulary)
     return cosines
 
 

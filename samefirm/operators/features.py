@@ -3,15 +3,16 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samefirm.columns import COUNTRY, FEATURES, ID, PAIR, TEXT
+from samefirm.columns import ANCHOR, CANDIDATE, COUNTRY, FEATURES, ID, PAIR, TEXT
 from samefirm.functions.measures import Measure
 from samefirm.functions.similarity import agreement, jaro_winkler, token_jaccard
 from samefirm.operators.corpus import Corpus
 from samefirm.operators.pairs import attach_records
 from samefirm.operators.shards import ShardPlan
+from samefirm.operators.skew import frequent_keys
 from samefirm.workspace import stored
 
 COSINE = "tfidf_cosine"
@@ -42,6 +43,9 @@ SPELLING_FEATURES = [name for name, (measure, _) in COMPARISONS.items() if measu
 _BYTES_PER_FIELD = 8
 # A record is long if it takes more than this many times the mean.
 _LONG_FROM = 3
+# The most pairs of an anchor, and bytes of texts in each, that may stay together in one shard.
+_PAIRS_TOGETHER = 2_000
+_TEXT_BYTES_TOGETHER = 600
 
 
 def fields_behind(features: Sequence[str]) -> list[str]:
@@ -100,11 +104,18 @@ def plan_pair_shards(pairs: DataFrame, corpus: Corpus, fields: Sequence[str]) ->
 
 
 def _attach_with_cosine(pairs: DataFrame, corpus: Corpus, fields: Sequence[str]) -> DataFrame:
-    """Sharding by the pair, not by either record, also evens out the comparisons that follow."""
+    """Sharding for the cosines also evens out the comparisons that follow."""
+    texts, key = (f"s1_{TEXT}", f"cand_{TEXT}"), PAIR
     if COSINE not in pairs.columns:
-        pairs = pairs.withColumn(COSINE, F.lit(None).cast("double"))
+        pairs, key = pairs.withColumn(COSINE, F.lit(None).cast("double")), _shard_key(pairs, texts)
     plan = plan_pair_shards(pairs, corpus, fields)
-    texts = f"s1_{TEXT}", f"cand_{TEXT}"
     only_if_needed = {text: F.expr(f"if({COSINE} IS NULL, {text}, NULL)") for text in texts}
-    sides = attach_records(pairs, corpus, fields).withColumns(only_if_needed)
-    return corpus.model.fill_cosines(plan.deal_out(sides, PAIR), plan, *texts, COSINE)
+    sides = plan.deal_out(attach_records(pairs, corpus, fields), key).withColumns(only_if_needed)
+    return corpus.model.fill_cosines(sides, plan, *texts, COSINE)
+
+
+def _shard_key(pairs: DataFrame, texts: Sequence[str]) -> Sequence[Column | str]:
+    """An anchor's pairs share a shard, and thus its vector, unless they could overfill one."""
+    if frequent_keys(pairs, [ANCHOR], _PAIRS_TOGETHER) is not None:
+        return PAIR
+    return ANCHOR, F.when(F.octet_length(F.concat(*texts)) > _TEXT_BYTES_TOGETHER, F.col(CANDIDATE))

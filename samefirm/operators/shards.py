@@ -63,8 +63,8 @@ class ShardPlan:
         n_shards = f"ceil(greatest({size} / {largest}, least({size} / {smallest}, {cores})))"
         return cls.of(rows.groupBy(*GROUP).agg(F.expr(f"{n_shards} AS n_shards")))
 
-    def deal_out(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Give each row a ``shard`` of an :meth:`even` plan, by the hash of its unique ``key``."""
+    def deal_out(self, rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+        """Give each row a ``shard`` of an :meth:`even` plan, by a ``key`` that few rows share."""
         shard = F.pmod(F.xxhash64(*key), "n_shards").alias("shard")
         return rows.join(self.table, GROUP).select(*rows.columns, shard)
 

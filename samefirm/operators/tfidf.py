@@ -92,16 +92,12 @@ class TfidfModel:
     ) -> DataFrame:
         """In sharded rows, replace each null of ``output`` by the cosine of two text columns."""
 
-        def fill_batch(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
-            cosines = batch[output].to_numpy(zero_copy_only=False, writable=True)
+        def fill(shard: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Table:
+            cosines = shard[output].to_numpy(zero_copy_only=False, writable=True)
             unknown = np.flatnonzero(np.isnan(cosines))
-            texts = batch[left].take(unknown), batch[right].take(unknown)
+            texts = shard[left].take(unknown), shard[right].take(unknown)
             cosines[unknown] = paired_cosines(*texts, vocabulary)
-            return batch.set_column(batch.column_names.index(output), output, cosines)
-
-        def fill(shard: pa.RecordBatch, vocabulary: Vocabulary) -> pa.Table:
-            filled = [fill_batch(batch, vocabulary) for batch in evenly_sized([shard])]
-            return pa.Table.from_batches(filled or [shard])
+            return pa.table(shard.set_column(shard.column_names.index(output), output, cosines))
 
         return self.apply(rows, plan, fill, rows.drop("shard").schema)
 
